@@ -1,0 +1,95 @@
+"""A stored table that takes inserts, updates and deletes by key."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leadwise.operators.versions import newest_per_key
+from leadwise.sources.files import Location
+from leadwise.sources.store import Store, read_table, write_table
+
+DELETED = "_deleted"
+_POSITION = "_position"
+_SNAPSHOT = "_SNAPSHOT"
+_BATCH = "_batch"
+
+
+class KeyedTable:
+    """A snapshot followed by batches of changed rows; reading takes the last row of each key.
+
+    Applying a batch therefore writes only that batch, however large the table is. Once more than
+    `max_parts` parts have piled up, they are merged into a new snapshot.
+
+    With `version`, the row with the highest value in that column wins instead of the last applied.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        key: Sequence[str],
+        version: str | None = None,
+        max_parts: int = 16,
+    ):
+        self.store = store
+        self.name = name
+        self.key = list(key)
+        self.version = version
+        self.max_parts = max_parts
+
+    def exists(self) -> bool:
+        return self.store.has(self.name)
+
+    def read(self) -> DataFrame:
+        """The table's present rows. Later changes don't affect the returned DataFrame."""
+        self.store.require(self.name)
+        return self._merge([read_table(part) for part in self._parts()])
+
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether the last change came from this micro-batch, which a restart may offer again."""
+        last = next(self.store.versions(self.name), None)
+        return last is not None and (last / f"{_BATCH}-{batch_id}").exists()
+
+    def apply(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Insert or replace rows, all at once or not at all, and return them as written.
+
+        If `changes` has a boolean column named `DELETED`, the rows where it is true are removed.
+        Applying the same changes twice does no harm.
+        """
+        marks = [] if batch_id is None else [f"{_BATCH}-{batch_id}"]
+        written = self._add_part(changes, marks)
+        if len(self._parts()) > self.max_parts:
+            self._add_part(self.read(), [*marks, _SNAPSHOT])
+        return written
+
+    def _add_part(self, rows: DataFrame, marks: Sequence[str]) -> DataFrame:
+        with self.store.new_version(self.name) as folder:
+            write_table(rows, folder)
+            for mark in marks:
+                (folder / mark).write_text("")
+        return read_table(folder)
+
+    def _parts(self) -> list[Location]:
+        """The last snapshot and the batches after it, oldest first."""
+        parts = []
+        for folder in self.store.versions(self.name):
+            parts.append(folder)
+            if (folder / _SNAPSHOT).exists():
+                break
+        return parts[::-1]
+
+    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
+        columns = [name for name in parts[0].columns if name != DELETED]
+        history = [
+            part.select(
+                *columns,
+                (F.col(DELETED) if DELETED in part.columns else F.lit(False)).alias(DELETED),
+                F.lit(position).alias(_POSITION),
+            )
+            for position, part in enumerate(parts)
+        ]
+        rows = reduce(DataFrame.unionByName, history)
+        newest = newest_per_key(rows, self.key, self.version or _POSITION)
+        return newest.where(~F.col(DELETED)).select(columns)
