@@ -58,6 +58,11 @@ def whole_units(quantity: Column) -> Column:
     return F.coalesce(quantity.cast("long"), F.lit(0))
 
 
+def exact_units(quantity: Column) -> Column:
+    """A quantity to six decimals, which add up without rounding error; 0 for a missing one."""
+    return F.coalesce(quantity, F.lit(0)).cast("decimal(20, 6)")
+
+
 def _is_bare(raw: str) -> str:
     """SQL for a quick test that passes only text without padding that cannot be `nan`."""
     return f"{raw} >= '!' AND {raw} < 'N' AND substring({raw}, -1) BETWEEN '!' AND '~'"

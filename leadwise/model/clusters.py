@@ -1,16 +1,21 @@
 """Grouping items by how they are delivered, and marking those that fit no group."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.model.scaling import Scaler
 from leadwise.operators.joins import join_on
-from leadwise.operators.quantiles import QUARTILES, exact_quantiles, fences, value_counts
-from leadwise.sources.scratch import materialize
+from leadwise.operators.quantiles import QUARTILES, fences
 
 TRAITS = ["delay_mean", "delay_std", "lead_mean", "late_share"]
+_SCALED = [f"z_{name}" for name in TRAITS]
+
+# An item is extreme if any trait is more than this many standard deviations from the mean.
+EXTREME_Z = 3
 
 
 def delivery_traits(receipts: DataFrame, min_receipts: int = 3) -> DataFrame:
@@ -28,24 +33,30 @@ def delivery_traits(receipts: DataFrame, min_receipts: int = 3) -> DataFrame:
     )
 
 
-def _assign_clusters(traits: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add `cluster_no`, from 1 by rising mean delay, and the `distance` from its centre."""
-    scaler = Scaler.fit(traits, TRAITS)
-    scaled = {f"z_{name}": scaler.scale(name) for name in TRAITS}
-    assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
-    points = assembler.transform(traits.withColumns(scaled))
+def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """K-means centres by rising mean delay.
+
+    Extreme items take no part; they would attract a centre of their own and so look ordinary.
+    """
+    ordinary = points.where(F.greatest(*map(F.abs, _SCALED)) <= EXTREME_Z)
+    if ordinary.isEmpty():
+        return [[0.0] * len(TRAITS)]
+    vectors = VectorAssembler(inputCols=_SCALED, outputCol="features").transform(ordinary)
     # Starting centres are sampled by row position, so the rows are put in a fixed order.
-    tasks = traits.sparkSession.sparkContext.defaultParallelism
-    ordered = points.repartition(tasks, "item_id").sortWithinPartitions("item_id")
+    tasks = points.sparkSession.sparkContext.defaultParallelism
+    ordered = vectors.repartition(tasks, "item_id").sortWithinPartitions("item_id")
     model = KMeans(k=clusters, seed=seed).fit(ordered)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The `distance` to the nearest centre, and that centre's `cluster_no`."""
     choices = []
     for cluster_no, centre in enumerate(centres, start=1):
-        squares = [(F.col(name) - at) ** 2 for name, at in zip(scaled, centre, strict=True)]
-        distance = F.round(F.sqrt(sum(squares)), 9)
+        squares = [(F.col(name) - at) ** 2 for name, at in zip(_SCALED, centre, strict=True)]
+        distance = F.sqrt(sum(squares))
         choices.append(F.struct(distance.alias("distance"), F.lit(cluster_no).alias("cluster_no")))
-    placed = points.withColumn("nearest", F.array_min(F.array(*choices)))
-    return placed.select(*traits.columns, "nearest.cluster_no", "nearest.distance")
+    return F.array_min(F.array(*choices))
 
 
 def cluster_items(
@@ -57,22 +68,24 @@ def cluster_items(
 ) -> DataFrame:
     """Cluster `delivery_traits`, which are read several times, with k-means on their z-scores.
 
-    An item is unusual if its cluster holds less than `rare_share` of all items, or if it lies more
-    than `fence_factor` interquartile ranges beyond the usual distance from its cluster's centre.
+    An item is unusual if its distance from the nearest centre is `fence_factor` interquartile
+    ranges beyond that of most items, or if its cluster holds less than `rare_share` of all items.
     """
-    item_count = traits.count()
-    if item_count < 2:
-        assigned = traits.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
-    else:
-        assigned = materialize(_assign_clusters(traits, clusters, seed), "clusters")
-    distances = value_counts(assigned, "cluster_no", "distance")
-    limits = exact_quantiles(distances, "cluster_no", QUARTILES).withColumns(fences(fence_factor))
-    reason = F.when(F.col("row_count") < rare_share * item_count, "rare_cluster").when(
-        F.col("distance") > F.col("high_fence"), "far_from_centre"
+    scaler = Scaler.fit(traits, TRAITS)
+    points = traits.withColumns(dict(zip(_SCALED, map(scaler.scale, TRAITS), strict=True)))
+    placed = points.withColumn("nearest", _nearest(_fit_centres(points, clusters, seed)))
+    assigned = placed.select(*traits.columns, "nearest.cluster_no", "nearest.distance")
+
+    quartiles = [F.percentile_approx("distance", at).alias(name) for name, at in QUARTILES.items()]
+    item_count, high_fence = (
+        assigned.agg(F.count("*").alias("item_count"), *quartiles)
+        .select("item_count", fences(fence_factor)["high_fence"])
+        .first()
+    )
+    sizes = assigned.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
+    reason = F.when(F.col("distance") > F.lit(high_fence), "far_from_centre").when(
+        F.col("cluster_size") < rare_share * item_count, "rare_cluster"
     )
-    return join_on(assigned, limits, "cluster_no").select(
-        *assigned.columns,
-        F.col("row_count").alias("cluster_size"),
-        reason.isNotNull().alias("is_unusual"),
-        reason.alias("reason"),
+    return join_on(assigned, sizes, "cluster_no").withColumns(
+        {"is_unusual": reason.isNotNull(), "reason": reason}
     )

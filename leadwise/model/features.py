@@ -167,22 +167,18 @@ class FeatureSpace:
 
     def encode(self, inputs: DataFrame) -> DataFrame:
         """Add the `VECTOR` to rows from `receipt_inputs` or `item_history.with_lookup_inputs`."""
-        scaled = with_item_codes(_with_transformed(inputs, self.transforms)).withColumns(
-            {f"z_{name}": self.scaler.scale(name) for name in self.scaler.means}
-        )
-        indices, values = [], []
-        for block in self.blocks:
-            if block.is_hashed:
-                indices.append(f"{block.start} + {block.source}")
-                values.append("1D")
-            else:
-                value = block.source if block.source in PREFIX_FLAGS else f"z_{block.source}"
-                indices.append(f"IF({value} = 0, -1, {block.start})")
-                values.append(f"double({value})")
-        return scaled.selectExpr(
+        plain = [
+            F.col(block.source) if block.source in PREFIX_FLAGS else self.scaler.scale(block.source)
+            for block in self.blocks
+            if not block.is_hashed
+        ]
+        buckets = [f"{block.start} + {block.source}" for block in self.blocks if block.is_hashed]
+        coded = with_item_codes(_with_transformed(inputs, self.transforms))
+        in_use = "array_remove(transform(_plain, (value, index) -> IF(value = 0, -1, index)), -1)"
+        return coded.withColumn("_plain", F.array(*plain).cast("array<double>")).selectExpr(
             *inputs.columns,
-            f"array_remove(array({', '.join(indices)}), -1) AS feature_indices",
-            f"array_remove(array({', '.join(values)}), 0D) AS feature_values",
+            f"concat({in_use}, array({', '.join(buckets)})) AS feature_indices",
+            f"concat(array_remove(_plain, 0D), array_repeat(1D, {len(buckets)})) AS feature_values",
         )
 
     def labelled(self, inputs: DataFrame) -> DataFrame:

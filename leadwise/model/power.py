@@ -161,10 +161,10 @@ def fit_power_transforms(
 
 def describe_transforms(spark: SparkSession, fitted: Mapping[str, PowerTransform]) -> DataFrame:
     """The fitted parameters as a table; they are null for a variable that had no rows."""
-    rows = [
-        (name, fit.row_count, *((fit.power, fit.center, fit.spread) if fit.row_count else [None] * 3))
-        for name, fit in fitted.items()
-    ]
+    rows = []
+    for name, fit in fitted.items():
+        parameters = (fit.power, fit.center, fit.spread) if fit.row_count else (None, None, None)
+        rows.append((name, fit.row_count, *parameters))
     return small_table(
         spark,
         rows,

@@ -3,13 +3,14 @@
 import json
 import logging
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadwise.functions import values
 from leadwise.model.features import HASH_WIDTHS, VECTOR, Block, FeatureSpace
 from leadwise.model.vectors import for_trees
 from leadwise.operators.item_history import with_lookup_inputs
@@ -30,11 +31,13 @@ MIN_ROWS_PER_TASK = 16_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-def arranged_for_fitting(train: DataFrame, space: FeatureSpace) -> DataFrame:
-    """The training rows, spread over tasks and ordered by `row_id` alone.
+def fitting_rows(
+    train: DataFrame, space: FeatureSpace, add_features: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`label` and `features` for MLlib, spread over tasks and ordered by `row_id` alone.
 
     MLlib samples rows by their position, so this is what makes a fit repeatable whatever files the
-    rows came from. Fewer rows than bins are all repeated equally often, which changes no split.
+    rows came from. If there are fewer rows than bins, all are repeated equally often.
     """
     spark = train.sparkSession
     rows, count = train.select("row_id", "label", *VECTOR), train.count()
@@ -50,7 +53,8 @@ def arranged_for_fitting(train: DataFrame, space: FeatureSpace) -> DataFrame:
         min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
         math.ceil(count / MAX_ROWS_PER_TASK),
     )
-    return rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+    vectors = add_features(rows).select("row_id", "label", "features")
+    return vectors.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,10 +83,11 @@ class LeadTimeModel:
             maxDepth=boosting.max_depth,
             stepSize=boosting.learning_rate,
             seed=boosting.seed,
+            minInstancesPerNode=boosting.min_leaf_rows,
             maxBins=TREE_BINS,
         )
         blocks = [block for block in space.blocks if block.group in groups]
-        trees = learner.fit(for_trees(arranged_for_fitting(train, space), space, blocks))
+        trees = learner.fit(fitting_rows(train, space, lambda rows: for_trees(rows, space, blocks)))
         return cls(space, trees, groups)
 
     @property
@@ -124,9 +129,8 @@ class ModelLeadTimes:
     lookup: DataFrame
 
     def attach(self, rows: DataFrame, quantity: str) -> DataFrame:
-        orders = rows.select(
-            F.struct("*").alias("_row"), *ITEM, F.col(quantity).cast("double").alias("order_qty")
-        )
+        order_qty = values.quantity(quantity).cast("double")
+        orders = rows.select(F.struct("*").alias("_row"), *ITEM, order_qty.alias("order_qty"))
         encoded = self.model.space.encode(with_lookup_inputs(orders, self.lookup))
         lead_days = F.greatest(F.rint("predicted_days"), F.lit(1.0)).cast("int")
         return self.model.predict(encoded).select("_row.*", lead_days.alias("lead_days"))

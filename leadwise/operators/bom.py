@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.functions.labels import work_order_key
-from leadwise.functions.values import whole_units
+from leadwise.functions.values import exact_units, whole_units
 from leadwise.operators.joins import join_on
+from leadwise.operators.ordered import sorted_with
 from leadwise.operators.production import NOT_STARTED
 from leadwise.operators.purchasing import ITEM
 
@@ -38,14 +39,18 @@ def work_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return _with_work_order(join_on(lines, orders.select(WORK_ORDER_KEY), WORK_ORDER_KEY, "semi"))
 
 
-def purchased_lines(lines: DataFrame, purchased: DataFrame) -> DataFrame:
-    """The `work_order_lines` for purchased items, in whole units and with the item's stock."""
-    return join_on(lines, purchased.select("item_id", "stock"), "item_id").select(
+def purchased_lines(lines: DataFrame, purchased: DataFrame, fractions: bool = False) -> DataFrame:
+    """The `work_order_lines` for purchased items, with the item's stock.
+
+    Quantities are cut to whole units, or with `fractions` kept as exact decimals.
+    """
+    units = exact_units if fractions else whole_units
+    return join_on(lines, purchased.select("item_id", "on_hand"), "item_id").select(
         F.col("row_id").alias("bom_row_id"),
         "work_order",
         *ITEM,
-        whole_units(F.col("required_qty")).alias("required_qty"),
-        "stock",
+        units(F.col("required_qty")).alias("required_qty"),
+        units(F.col("on_hand")).alias("stock"),
     )
 
 
@@ -91,7 +96,8 @@ def plan_coverage(pending: DataFrame, lines: DataFrame, purchased: DataFrame) ->
 def product_max_bom(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """A master BOM per product: each material ever drawn and the most drawn on one line.
 
-    `source_orders` names the product's work orders in the order they were exported.
+    Rows are sorted by product and item name. `source_orders` names all of the product's work
+    orders in one text, in the order they were exported.
     """
     material = ["product_name", "item_name", "item_id", "spec", "warehouse"]
     largest = (
@@ -108,7 +114,7 @@ def product_max_bom(lines: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("product_name")
         .agg(F.array_join(in_export_order["mo_no"], ", ").alias("source_orders"))
     )
-    return join_on(largest, sources, "product_name")
+    return sorted_with(largest, "product_name", material[1:], sources)
 
 
 def process_materials(plan: DataFrame, lines: DataFrame) -> DataFrame:

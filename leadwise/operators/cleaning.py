@@ -47,7 +47,9 @@ REMOVED_COLUMNS = [
     "reason",
 ]
 
-_IS_MEASURED = "delay_days IS NOT NULL AND item_name IS NOT NULL"
+# The name is tested together with the delay, so that the test isn't pushed down to the scan, where
+# every name would be cleaned a second time to drop next to nothing.
+_IS_MEASURED = "delay_days IS NOT NULL AND nvl2(delay_days, item_name, NULL) IS NOT NULL"
 
 # The quantile sketch is off by at most one rank in this many rows.
 SKETCH_ACCURACY = 1000

@@ -58,6 +58,11 @@ def net_stock(needs: DataFrame) -> DataFrame:
     )
 
 
+def shortages(requirements: DataFrame) -> DataFrame:
+    """The requirements that are short, each with its `unmet_qty`."""
+    return requirements.where("is_short").select(*REQUIREMENT_COLUMNS, "unmet_qty")
+
+
 def dated_demands(requirements: DataFrame) -> DataFrame:
     """The short, dated needs, each with its own `demand_qty`, so nothing is ordered twice.
 
@@ -138,7 +143,9 @@ def net_supplies(requirements: DataFrame, supplies: DataFrame) -> DataFrame:
     )
     uncovered = F.greatest(F.col("cum_shortage") - F.col("arrived_qty"), F.lit(0))
     coverage = (
-        F.when(~F.col("is_short"), "stock").when(uncovered == 0, "open_order").otherwise("uncovered")
+        F.when(~F.col("is_short"), "stock")
+        .when(uncovered == 0, "open_order")
+        .otherwise("uncovered")
     )
     return join_on(dated, arrived, day).select(
         *NEED_KEY,

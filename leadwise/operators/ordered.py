@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from leadwise.operators.joins import join_on
 from leadwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -22,15 +23,27 @@ _SLICE = "_slice"
 _IS_LAST = "_is_last"
 
 
+def _cut_into_slices(rows: DataFrame, key: str, order: Order) -> DataFrame:
+    """Add each row's slice. The cuts come from a sample and may differ on every evaluation."""
+    return rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window, which left to itself would hash several slices to the same task."""
+    settings = sliced.sparkSession.conf
+    usual = settings.get("spark.sql.shuffle.partitions")
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual)
+    return sliced.repartitionById(max(int(usual), int(initial)), _SLICE)
+
+
 def _within_slices(
     rows: DataFrame, key: str, order: Order, compute: Callable[[DataFrame, WindowSpec], DataFrame]
 ) -> DataFrame:
     """Apply `compute` with a window over each slice, and mark each slice's last row.
 
-    Slice boundaries come from a sample, so the result is written out: everything that follows
-    must see the same slices.
+    The result is written out, so that everything that follows sees the same slices.
     """
-    sliced = rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = _one_task_per_slice(_cut_into_slices(rows, key, order))
     window = Window.partitionBy(key, _SLICE).orderBy(*order)
     is_last = F.lead(F.lit(False), default=True).over(window)
     return materialize(compute(sliced, window).withColumn(_IS_LAST, is_last), "slices")
@@ -104,3 +117,22 @@ def preceding_values(rows: DataFrame, key: str, order: Order, value: str, count:
     carried = _with_carry(_within_slices(rows, key, order, in_slice), key, across_slices)
     preceding = F.coalesce(last(F.concat("_carried", "_recent")), "_recent")
     return carried.select(*rows.columns, preceding.alias("preceding"))
+
+
+def sorted_with(rows: DataFrame, key: str, order: Sequence[str], per_key: DataFrame) -> DataFrame:
+    """Sort `rows` by key and `order`, and add the columns of `per_key`, which has a row per key.
+
+    For values so large that a copy on every row mustn't pass through a shuffle or a sort. Each
+    is sent once to each of its key's slices, and copied onto the rows only once they are in order.
+    """
+    added = [name for name in per_key.columns if name != key]
+    sliced = materialize(_cut_into_slices(rows, key, order), "slices")
+    heads = join_on(sliced.select(key, _SLICE).distinct(), per_key, key)
+    mixed = sliced.withColumn("_is_row", F.lit(True)).unionByName(heads, allowMissingColumns=True)
+    head_first = Window.partitionBy(key, _SLICE).orderBy(F.asc_nulls_first("_is_row"), *order)
+    return (
+        _one_task_per_slice(mixed)
+        .withColumns({name: F.first(name).over(head_first) for name in added})
+        .where("_is_row")
+        .select(*rows.columns, *added)
+    )

@@ -150,7 +150,12 @@ def bottlenecks(log: DataFrame) -> DataFrame:
         for cause, places in BOTTLENECK_PLACES.items()
     ]
     return ranked_lists(means, lists, tie_break="process_name").selectExpr(
-        "cause", "place", "process_name", "mean_after", "mean_before", "count_after AS started_count"
+        "cause",
+        "place",
+        "process_name",
+        "mean_after",
+        "mean_before",
+        "count_after AS started_count",
     )
 
 

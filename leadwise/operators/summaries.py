@@ -71,9 +71,8 @@ def shares(
 
     `populations` maps names to conditions on the rows. The category must have few values.
     """
-    counts = F.create_map(
-        *[part for name, member in populations.items() for part in (F.lit(name), F.count_if(member))]
-    )
+    members = F.array(*map(F.count_if, populations.values()))
+    counts = F.map_from_arrays(F.lit(list(populations)), members)
     total = F.sum(count_name).over(Window.partitionBy("population"))
     return (
         rows.groupBy(category)

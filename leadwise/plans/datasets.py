@@ -21,6 +21,8 @@ DEFAULT_RUN_DATE = date(2026, 3, 2)
 RECEIPT_TABLES = ("receipt_headers", "receipt_lines", "po_headers", "po_lines")
 PLAN_TABLES = ("production_plan", "work_orders", "bom_lines", "item_master")
 
+NEED_DESCRIPTIONS = ("product_name", "process_name", "item_name", "spec")
+
 
 def purchased(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The purchased items. Without a stock column in the item master, their stock is 0."""
@@ -81,7 +83,9 @@ def rule_lead_times(erp: ErpExport) -> RuleLeadTimes:
 
 def calendar(erp: ErpExport) -> PlantCalendar:
     """The plant's calendar. Without a holiday table, only weekends are free."""
-    return PlantCalendar.from_table(erp.read("holidays")) if erp.has("holidays") else PlantCalendar()
+    if not erp.has("holidays"):
+        return PlantCalendar()
+    return PlantCalendar.from_table(erp.read("holidays"))
 
 
 def pending_plan(erp: ErpExport) -> DataFrame:
@@ -98,8 +102,8 @@ def purchased_lines(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> D
 
 
 def requirements(erp: ErpExport, *columns: str) -> DataFrame:
-    """The netted material needs. Of names and specs, they carry only those in `columns`."""
+    """The netted material needs. Of the `NEED_DESCRIPTIONS`, they carry those in `columns`."""
     erp.require(*PLAN_TABLES)
-    unwanted = {"product_name", "process_name", "item_name", "spec"} - set(columns)
+    unwanted = set(NEED_DESCRIPTIONS) - set(columns)
     needs = bom.material_needs(pending_plan(erp), purchased_lines(erp))
     return netting.net_stock(needs.drop(*unwanted))

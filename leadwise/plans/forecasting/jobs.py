@@ -40,7 +40,9 @@ def fit_transforms(fit_rows: DataFrame, store: Store) -> DataFrame:
 
 def apply_transforms(clean: DataFrame, store: Store) -> DataFrame:
     """Apply the saved `power_transforms` to quantity and lead time, and turn the latter back."""
-    saved = {name: PowerTransform(**fit) for name, fit in store.read_json("power_transforms").items()}
+    saved = {
+        name: PowerTransform(**fit) for name, fit in store.read_json("power_transforms").items()
+    }
     lead = saved["lead_days"]
     transformed = clean.select(
         "row_id",
@@ -118,7 +120,9 @@ def evaluate_model(model: LeadTimeModel, store: Store) -> None:
     reports = {
         "model_metrics": lambda: metrics.scorecard(predicted),
         "model_error_bands": lambda: metrics.error_bands(store.write("model_error_detail", detail)),
-        "feature_importance": lambda: explain.feature_importance(model, store.current(MODEL), train),
+        "feature_importance": lambda: explain.feature_importance(
+            model, store.current(MODEL), train
+        ),
         "learning_curve": lambda: explain.learning_curve(model, train, test),
     }
 

@@ -194,6 +194,15 @@ def learning_curve(
     return explain.learning_curve(LeadTimeModel.fit(train, space, boosting), train, test)
 
 
+def model_error_map(
+    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+) -> DataFrame:
+    """The model's test errors for short, medium and long predictions."""
+    train, test, space = jobs.saved_sets(_training_store(spark, data_dir))
+    predicted = LeadTimeModel.fit(train, space, boosting).predict(test)
+    return metrics.error_bands(metrics.error_detail(predicted, "lead_days", "predicted_days"))
+
+
 def quantity_what_if(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """Queries about the raw exports and uploaded files."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ from leadwise.operators import dictionary
 from leadwise.operators.audit import audit_values
 from leadwise.plans.datasets import PLAN_TABLES, RECEIPT_TABLES
 from leadwise.plans.intake import jobs
+from leadwise.session import side_by_side
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.store import Store
 
@@ -48,3 +49,12 @@ def progress_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The process progress rows in the uploaded workbooks and CSV files."""
     files = ErpExport(spark, data_dir).raw("workbook_files")
     return jobs.load_progress_sheets(files, Store.temporary(spark))
+
+
+def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded plans and progress reports that cannot be loaded, each with the reason."""
+    files, store = ErpExport(spark, data_dir).raw("workbook_files"), Store.temporary(spark)
+    loads = (jobs.load_plan_sheets, jobs.load_progress_sheets)
+    side_by_side(spark, [partial(load, files, store) for load in loads])
+    plans, reports = store.read("plan_sheets_quarantine"), store.read("progress_sheets_quarantine")
+    return plans.unionByName(reports)

@@ -30,6 +30,11 @@ def approx_material_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return bom.warehouse_usage(bom.warehouse_sketches(ErpExport(spark, data_dir).read("bom_lines")))
 
 
+def pending_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan rows that still need material: neither produced nor started."""
+    return datasets.pending_plan(ErpExport(spark, data_dir))
+
+
 def plan_bom_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pending plan row takes part in the shortage check, and if not, why."""
     erp = ErpExport(spark, data_dir)
@@ -43,6 +48,26 @@ def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.net_requirements(ErpExport(spark, data_dir), Store.temporary(spark))
 
 
+def shortage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortage list: every need that stock doesn't cover, with the quantity it lacks."""
+    requirements = datasets.requirements(ErpExport(spark, data_dir), *datasets.NEED_DESCRIPTIONS)
+    return netting.shortages(requirements)
+
+
+def fractional_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that run short when quantities keep their fractions.
+
+    Netting in whole units takes a need of 0.9 for none, and so hides shortages of bulk goods.
+    """
+    erp = ErpExport(spark, data_dir)
+    erp.require(*datasets.PLAN_TABLES)
+    purchased = datasets.purchased(erp)
+    lines = bom.purchased_lines(datasets.work_order_lines(erp), purchased, fractions=True)
+    needs = bom.material_needs(datasets.pending_plan(erp), lines).drop(*datasets.NEED_DESCRIPTIONS)
+    short = netting.item_shortages(netting.net_stock(needs)).where("short_count > 0")
+    return short.withColumn("shortage_qty", short["shortage_qty"].cast("double"))
+
+
 def shortage_demands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated shortages, each with its own quantity and numbered per item."""
     requirements = datasets.requirements(ErpExport(spark, data_dir), "item_name", "spec")

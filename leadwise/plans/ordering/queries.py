@@ -26,7 +26,6 @@ from leadwise.sources.store import Store
 
 REVIEW = ReviewCycle(datasets.DEFAULT_RUN_DATE)
 
-_DESCRIPTIONS = ("product_name", "process_name", "item_name", "spec")
 _ORDER = ["order_qty", "lead_days", "eta", "status", "red_qty", "yellow_qty", "grey_qty"]
 
 
@@ -34,7 +33,9 @@ def _with_rule_leads(
     erp: ErpExport, requirements: Callable[[], DataFrame]
 ) -> tuple[DataFrame, RuleLeadTimes]:
     """Work out the requirements and the rule lead times, which share no input, at once."""
-    netted, lead_times = side_by_side(erp.spark, [requirements, lambda: datasets.rule_lead_times(erp)])
+    netted, lead_times = side_by_side(
+        erp.spark, [requirements, lambda: datasets.rule_lead_times(erp)]
+    )
     return netted, lead_times
 
 
@@ -48,7 +49,9 @@ def _demands(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFra
 def _labelled(erp: ErpExport, cycle: ReviewCycle, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The requirements, with the descriptive `columns`, and the labels of the short ones."""
     requirements, lead_times = _with_rule_leads(erp, lambda: datasets.requirements(erp, *columns))
-    demands = netting.dated_demands(requirements).select(*NEED_KEY, "work_order", "item_id", *DEMAND)
+    demands = netting.dated_demands(requirements).select(
+        *NEED_KEY, "work_order", "item_id", *DEMAND
+    )
     coloured = materialize(replenishment.batch_orders(demands, lead_times, cycle), "coloured")
     shortages = requirements.where("is_short")
     return requirements, replenishment.label_shortages(shortages, coloured, cycle)
@@ -136,7 +139,7 @@ def risky_item_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_report(spark: SparkSession, data_dir: str, cycle: ReviewCycle = REVIEW) -> DataFrame:
     """All material requirements with their colours and arrival dates: the planners' main table."""
     store = Store.temporary(spark)
-    requirements, labels = _labelled(ErpExport(spark, data_dir), cycle, *_DESCRIPTIONS)
+    requirements, labels = _labelled(ErpExport(spark, data_dir), cycle, *datasets.NEED_DESCRIPTIONS)
     requirements = requirements.select(netting.REQUIREMENT_COLUMNS)
     store.write_all({"material_requirements": requirements, "labelled_shortages": labels})
     return jobs.build_master_report(store)
@@ -206,6 +209,24 @@ def replenishment_plan(
     )
 
 
+def model_stoppage_risk(
+    spark: SparkSession,
+    data_dir: str,
+    cycle: ReviewCycle = REVIEW,
+    boosting: Boosting = QUICK_BOOSTING,
+) -> DataFrame:
+    """The work orders at risk of a stoppage, going by the lead times that the model predicts."""
+    erp, store = ErpExport(spark, data_dir), Store.temporary(spark)
+    _, requirements = side_by_side(
+        spark,
+        [
+            lambda: train_from_exports(erp, store, boosting),
+            lambda: datasets.requirements(erp, "item_name", "spec"),
+        ],
+    )
+    return jobs.report_stoppage_risk(requirements, store, cycle.run_date)
+
+
 def planning_run(
     spark: SparkSession,
     data_dir: str,

@@ -13,17 +13,43 @@ from pathlib import Path
 from leadwise.sources.schemas import TABLES, Field
 
 _SPACE = r"[\pZ\t-\r\x{85}]"
-_DATE_FORMS = r"\d{8}|\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?"
+_DATE_FORMS = r"\d{4}|-\d\d?-\d\d?|/\d\d?/\d\d?"
 
-# Shorthands for the files to use, as in `stripped(item_name)`.
+
+def _stripped(text: str) -> str:
+    return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def _text(raw: str) -> str:
+    return f"if(lower({_stripped(raw)}) IN ('', 'nan'), NULL, {_stripped(raw)})"
+
+
+def _loose_key(raw: str) -> str:
+    before_dot = f"split_part({_text(raw)}, '.', 1)"
+    return f"nullif({_stripped(before_dot)}, '')"
+
+
+def _date(text: str, forms: str = _DATE_FORMS) -> str:
+    day = rf"regexp_extract({text}, '^((?:19|20|21)\d\d(?:{forms}))(\.0)?( |$)', 1)"
+    return f"try_strptime({day}, ['%Y%m%d', '%Y-%m-%d', '%Y/%m/%d'])::DATE"
+
+
+# Functions of one column that the files may call.
 _SHORTHANDS = {
-    "as_text": "CASE WHEN lower(stripped(@)) NOT IN ('', 'nan') THEN stripped(@) END",
-    "stripped": f"regexp_replace(@, '^{_SPACE}+|{_SPACE}+$', '', 'g')",
+    "without_parentheses": lambda name: _stripped(f"regexp_replace({name}, '[()（）]', '', 'g')"),
+    "loose_key": _loose_key,
+    "loose_sequence": lambda raw: (
+        f"repeat('0', 4 - length({_loose_key(raw)})) || {_loose_key(raw)}"
+    ),
+    "loose_date": lambda raw: _date(_loose_key(raw), r"\d{4}"),
+    "rule_lead": lambda quantity: (
+        f"least(greatest(ceil(coalesce(promised_median, 0)) + {quantity} // 10, 1), 90)::INT"
+    ),
 }
 
 
 def _typed(field: Field) -> str:
-    name, text = field.name, f"as_text({field.name})"
+    name, text = field.name, _text(field.name)
     if field.type == "double":
         return f"CASE WHEN isfinite({name}) THEN {name} END"
     if field.type != "string":
@@ -31,9 +57,7 @@ def _typed(field: Field) -> str:
     if name == "work_order" or name.endswith(("_type", "_no", "_seq")):
         return rf"nullif(regexp_replace({text}, '\.0$', ''), '')"
     if name == "holiday" or name.endswith(("_date", "_start", "_end")):
-        day = rf"regexp_extract(split_part({text}, ' ', 1), '^({_DATE_FORMS})(\.0)?$', 1)"
-        parsed = f"try_strptime({day}, ['%Y%m%d', '%Y-%m-%d', '%Y/%m/%d'])::DATE"
-        return f"CASE WHEN left({text}, 4) BETWEEN '1900' AND '2199' THEN {parsed} END"
+        return _date(text)
     if name.endswith("_days"):
         return rf"nullif(regexp_extract({text}, '^[+-]?\d+(\.\d+)?$'), '')::DOUBLE"
     return text
@@ -69,7 +93,5 @@ def statement(name: str, known: Mapping[str, str] | None = None) -> str:
 
     add(name)
     sql = "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM {name}"
-    for shorthand, meaning in _SHORTHANDS.items():
-        for argument in set(re.findall(rf"\b{shorthand}\(([\w.]+)\)", sql)):
-            sql = sql.replace(f"{shorthand}({argument})", meaning.replace("@", argument))
-    return sql
+    call = rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)"
+    return re.sub(call, lambda match: _SHORTHANDS[match[1]](match[2]), sql)

@@ -29,6 +29,8 @@ class Boosting:
     max_depth: int = 6
     learning_rate: float = 0.05
     seed: int = 42
+    # MLlib doesn't shrink leaf values, so one odd receipt must not get a leaf to itself.
+    min_leaf_rows: int = 10
 
 
 @dataclass(frozen=True)

@@ -16,16 +16,16 @@ from leadwise.sources.schemas import TABLES, Field
 
 # A table in one CSV file, or in one Parquet file no larger than a row group, is read by a single
 # task. Cleaning values costs several times as much as reading them, so its rows are spread first.
-_WORTH_SPREADING_BYTES = 256 * 2**10
+_BYTES_WORTH_A_TASK = 128 * 2**10
 _ROW_GROUP_BYTES = 128 * 2**20
 
-_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 # The stored types from which each declared type can be had without losing meaning.
 _READABLE_FROM = {
-    "string": ("string", "void", "date", "timestamp", "timestamp_ntz", *_NUMBER_TYPES),
-    "double": ("string", "void", *_NUMBER_TYPES),
-    "bigint": ("string", "tinyint", "smallint", "int", "bigint"),
+    "string": ("string", "void", "date", "timestamp", "timestamp_ntz", "decimal", *_INTEGER_TYPES),
+    "double": ("string", "void", "float", "double", "decimal", *_INTEGER_TYPES),
+    "bigint": ("string", *_INTEGER_TYPES),
     "binary": ("binary", "void"),
 }
 
@@ -136,9 +136,11 @@ class ErpExport:
         if place is None:
             raise MissingInput(f"table {table} not found in {self.folder}")
         is_csv = place.path.endswith(".csv")
-        rows = read_csv_text(self.spark, place.path) if is_csv else self.spark.read.parquet(place.path)
+        read = partial(read_csv_text, self.spark) if is_csv else self.spark.read.parquet
+        rows = read(place.path)
         size = place.file_size() or 0
-        if size >= _WORTH_SPREADING_BYTES and (is_csv or size <= _ROW_GROUP_BYTES):
+        tasks = size // _BYTES_WORTH_A_TASK
+        if tasks > 1 and (is_csv or size <= _ROW_GROUP_BYTES):
             cores = self.spark.sparkContext.defaultParallelism
-            return rows.repartition(cores, quoted(rows.columns[0]))
+            return rows.repartition(min(tasks, cores), quoted(rows.columns[0]))
         return rows

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's file system, so any path that Spark reads will do."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -47,9 +49,16 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when Spark exits."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class NewFolder(Location):
+    """A folder made here and now under a random name: the only kind that the library removes."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._handle)
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+
+    def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._handle)

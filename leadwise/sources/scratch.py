@@ -8,14 +8,18 @@ optimizer true sizes.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadwise.errors import MissingInput
-from leadwise.sources.files import Location
+from leadwise.sources.files import Location, NewFolder
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,16 +38,33 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in a folder that this application makes, and that goes when it exits."""
+def _run_folder(spark: SparkSession) -> str:
+    """A folder that this application makes for itself, and that goes when Spark exits."""
     with _run_folders_lock:
         shared = shared_folder(spark)
         run = (shared, spark.sparkContext.applicationId)
         if run not in _run_folders:
-            folder = Location(spark, shared) / f"leadwise-{uuid.uuid4().hex}"
-            folder.create_temporary()
+            folder = NewFolder(Location(spark, shared), "leadwise")
+            folder.remove_on_exit()
             _run_folders[run] = folder.path
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+        return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path for something that needn't outlive the application."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch tables made in the block at its end, as an endless stream must."""
+    folder = NewFolder(Location(spark, _run_folder(spark)), "step")
+    token = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -12,7 +12,7 @@ from leadwise.session import side_by_side
 from leadwise.settings import CleaningRules
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.keyed_table import KeyedTable
-from leadwise.sources.scratch import materialize
+from leadwise.sources.scratch import materialize, short_lived_scratch
 from leadwise.sources.store import Store
 from leadwise.streaming.feed import Feed, LiveTable, keep_aggregate
 
@@ -128,8 +128,10 @@ def track_lead_averages(
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         # Counts are added up, so a batch that is offered again must be passed over.
-        if not table.has_applied(batch_id):
-            stored = table.read() if table.exists() else None
+        if table.has_applied(batch_id):
+            return
+        stored = table.read() if table.exists() else None
+        with short_lived_scratch(erp.spark):
             table.apply(_with_arrivals(stored, materialize(arrived, "batch")), batch_id)
 
     receipts = _eligible_stream(feed, erp, rules).select("item_id", *_RECEIPT)
