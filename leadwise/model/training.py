@@ -29,6 +29,7 @@ TREE_BINS = max(HASH_WIDTHS.values())
 # few enough for its binned copy of them to stay in memory.
 MIN_ROWS_PER_TASK = 16_000
 MAX_ROWS_PER_TASK = 1_000_000
+MIN_TASKS = 2
 
 
 def fitting_rows(
@@ -50,6 +51,7 @@ def fitting_rows(
         copies = F.array_repeat(F.lit(0), math.ceil(TREE_BINS / count))
         rows = rows.withColumn("_copy", F.explode(copies)).drop("_copy")
     tasks = max(
+        MIN_TASKS,
         min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
         math.ceil(count / MAX_ROWS_PER_TASK),
     )

@@ -13,7 +13,7 @@ STATUSES = ("late", "early", "on_time")
 BOXED_LISTS = ("risk_late", "risk_early", "volatile")
 
 
-def describe_days(measure: str) -> list[Column]:
+def _describe_days(measure: str) -> list[Column]:
     """Aggregates for the mean, sample deviation and range of column `<measure>_days`."""
     days = f"{measure}_days"
     return [
@@ -33,9 +33,9 @@ def item_delay_stats(clean: DataFrame) -> DataFrame:
     """Delay and lead-time statistics and risk scores per item name."""
     stats = clean.groupBy("item_name").agg(
         F.count("*").alias("receipt_count"),
-        *describe_days("delay"),
+        *_describe_days("delay"),
         F.expr("coalesce(sum(order_qty), 0) AS amount"),
-        *describe_days("lead"),
+        *_describe_days("lead"),
         F.sum("delay_days").alias("total_days"),
     )
     return stats.select(

@@ -162,7 +162,8 @@ def report_publish(spark: SparkSession, data_dir: str, cycle: ReviewCycle = REVI
 
     def sum_up_history() -> RuleLeadTimes:
         clean = datasets.clean(erp, "item_id", "order_qty", "lead_days", "promised_days")
-        stats, promises = delivery_risk.item_delay_stats(clean), item_history.promised_medians(clean)
+        stats = delivery_risk.item_delay_stats(clean)
+        promises = item_history.promised_medians(clean)
         written = store.write_all({"item_delay_stats": stats, "item_promises": promises})
         return RuleLeadTimes(written["item_promises"])
 

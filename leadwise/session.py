@@ -15,6 +15,8 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     # Jobs and micro-batches repeat more stages than the default of 100 compiled classes covers.
     "spark.sql.codegen.cache.maxEntries": "2000",

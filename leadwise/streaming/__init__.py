@@ -1,5 +1,5 @@
 """Tables that stay up to date while exports stream in.
 
-Late bookings must count in their own month and place, so no job uses a watermark. State stays
-small all the same: it is kept per item, process or month, never per row.
+Late bookings must count in their own month and place, so no job uses a watermark. What a job
+must remember is kept in stored tables, and each batch writes only the rows that it changes.
 """

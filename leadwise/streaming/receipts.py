@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.functions.labels import item_prefix
@@ -12,9 +12,9 @@ from leadwise.session import side_by_side
 from leadwise.settings import CleaningRules
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.keyed_table import KeyedTable
-from leadwise.sources.scratch import materialize, short_lived_scratch
+from leadwise.sources.scratch import materialize
 from leadwise.sources.store import Store
-from leadwise.streaming.feed import Feed, LiveTable, keep_aggregate
+from leadwise.streaming.feed import Feed, LiveTable, keep_merged
 
 LIVE_FACT_COLUMNS = [
     "row_id",
@@ -26,6 +26,7 @@ LIVE_FACT_COLUMNS = [
     *purchasing.FACT_DAYS,
 ]
 
+_DELAY_SUMS = ["delay_sum", "square_sum"]
 _RECEIPT = [*item_history.RECEIPT_ORDER, "lead_days"]
 
 
@@ -60,21 +61,57 @@ def append_facts(feed: Feed, erp: ErpExport, store: Store) -> LiveTable:
     )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _merge_delays(summaries: DataFrame) -> DataFrame:
+    merged = summaries.groupBy("item_name").agg(
+        *_sums("receipt_count", *_DELAY_SUMS),
+        F.min("delay_min").alias("delay_min"),
+        F.max("delay_max").alias("delay_max"),
+    )
+    count = F.col("receipt_count")
+    mean = F.col("delay_sum") / count
+    squares_about_mean = F.greatest(F.col("square_sum") - F.col("delay_sum") * mean, F.lit(0))
+    return merged.select(
+        "item_name",
+        count,
+        mean.alias("delay_mean"),
+        F.sqrt(F.try_divide(squares_about_mean, count - 1)).alias("delay_std"),
+        "delay_min",
+        "delay_max",
+        *_DELAY_SUMS,
+    ).select("*", delivery_risk.origin_distance())
+
+
 def track_delay_stats(
     feed: Feed, erp: ErpExport, store: Store, rules: CleaningRules = CleaningRules()
 ) -> LiveTable:
-    """Keep running delay statistics for each item name that has enough receipts.
+    """Keep running delay statistics per item name, shown once a name has enough receipts.
 
     Outliers stay in: whether a receipt is one depends on receipts that are yet to come.
     """
-    stats = (
-        _eligible_stream(feed, erp, rules)
-        .groupBy("item_name")
-        .agg(F.count("*").alias("receipt_count"), *delivery_risk.describe_days("delay"))
-        .where(F.col("receipt_count") >= rules.min_receipts)
-        .select("*", delivery_risk.origin_distance())
+    parts = _eligible_stream(feed, erp, rules).selectExpr(
+        "item_name",
+        "1L AS receipt_count",
+        "bigint(delay_days) AS delay_sum",
+        "bigint(delay_days) * delay_days AS square_sum",
+        "delay_days AS delay_min",
+        "delay_days AS delay_max",
+    )
+    table = KeyedTable(store, "live_item_delay_stats", ["item_name"])
+    is_supported = F.col("receipt_count") >= rules.min_receipts
+    return LiveTable(
+        keep_merged(parts, _merge_delays, table, feed),
+        lambda: table.read().where(is_supported).drop(*_DELAY_SUMS),
     )
-    return keep_aggregate(stats, KeyedTable(store, "live_item_delay_stats", ["item_name"]), feed)
+
+
+def _merge_statuses(summaries: DataFrame) -> DataFrame:
+    counts = [f"{status}_count" for status in delivery_risk.STATUSES]
+    merged = summaries.groupBy("month_start", "prefix").agg(*_sums(*counts))
+    return merged.withColumn("late_share", F.col("late_count") / sum(map(F.col, counts)))
 
 
 def track_monthly_status(
@@ -82,39 +119,26 @@ def track_monthly_status(
 ) -> LiveTable:
     """Keep counts of late, early and on-time deliveries per booking month and item family."""
     status = delivery_risk.delivery_status()
-    counts = (
-        _eligible_stream(feed, erp, rules)
-        .where("document_date IS NOT NULL")
-        .groupBy(
-            F.trunc("document_date", "month").alias("month_start"),
-            item_prefix(F.col("item_id"), rules.prefixes).alias("prefix"),
-        )
-        .agg(
-            *[F.count_if(status == name).alias(f"{name}_count") for name in delivery_risk.STATUSES],
-            (F.count_if(status == "late") / F.count("*")).alias("late_share"),
-        )
+    booked = _eligible_stream(feed, erp, rules).where("document_date IS NOT NULL")
+    parts = booked.select(
+        F.trunc("document_date", "month").alias("month_start"),
+        item_prefix(F.col("item_id"), rules.prefixes).alias("prefix"),
+        *[(status == name).cast("long").alias(f"{name}_count") for name in delivery_risk.STATUSES],
     )
     table = KeyedTable(store, "live_monthly_delivery_status", ["month_start", "prefix"])
-    return keep_aggregate(counts, table, feed)
-
-
-def _with_arrivals(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
-    """New state for the items that have `arrived` receipts: a count and the five latest."""
-    counts = arrived.groupBy("item_id").agg(F.count("*").alias("receipt_count"))
-    receipts = arrived
-    if stored is not None:
-        earlier = stored.join(counts, "item_id", "semi")
-        receipts = arrived.unionByName(earlier.select("item_id", F.inline("latest")))
-        counts = counts.unionByName(earlier.select(counts.columns))
-        counts = counts.groupBy("item_id").agg(F.sum("receipt_count").alias("receipt_count"))
-    latest = item_history.latest_receipts(receipts).groupBy("item_id")
-    summary = latest.agg(
+    return LiveTable(keep_merged(parts, _merge_statuses, table, feed), table.read)
+
+
+def _merge_latest(summaries: DataFrame) -> DataFrame:
+    counts = summaries.groupBy("item_id").agg(*_sums("receipt_count"))
+    latest = item_history.latest_receipts(summaries.select("item_id", F.inline("latest")))
+    averages = latest.groupBy("item_id").agg(
         F.min_by("row_id", "recency").alias("last_row_id"),
         F.max("order_date").alias("last_order_date"),
         *item_history.latest_averages(),
         F.collect_list(F.struct(*_RECEIPT)).alias("latest"),
     )
-    return counts.join(summary, "item_id")
+    return counts.join(averages, "item_id")
 
 
 def track_lead_averages(
@@ -124,16 +148,9 @@ def track_lead_averages(
 
     An item's five latest receipts are stored with it; no other can ever return to that list.
     """
+    parts = _eligible_stream(feed, erp, rules).select(
+        "item_id", F.expr("1L AS receipt_count"), F.array(F.struct(*_RECEIPT)).alias("latest")
+    )
     table = KeyedTable(store, "live_lead_averages", ["item_id"])
-
-    def update(arrived: DataFrame, batch_id: int) -> None:
-        # Counts are added up, so a batch that is offered again must be passed over.
-        if table.has_applied(batch_id):
-            return
-        stored = table.read() if table.exists() else None
-        with short_lived_scratch(erp.spark):
-            table.apply(_with_arrivals(stored, materialize(arrived, "batch")), batch_id)
-
-    receipts = _eligible_stream(feed, erp, rules).select("item_id", *_RECEIPT)
-    query = feed.start(receipts.writeStream.foreachBatch(update), store, table.name)
+    query = keep_merged(parts, _merge_latest, table, feed)
     return LiveTable(query, lambda: table.read().drop("latest"))

@@ -36,11 +36,11 @@ def runs(spark, small_dir):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(forecasting, "evaluate_model", stop)
         run_planning(erp, store, queries.REVIEW, BOOSTING)
-    resume = f"plan --input {small_dir} --output {store.root} --run-date {DEFAULT_RUN_DATE} --rounds 2"
+    resume = f"plan --input {small_dir} --output {store.root} --run-date {DEFAULT_RUN_DATE}"
     status, unbroken = side_by_side(
         spark,
         [
-            lambda: cli.main(resume.split()),
+            lambda: cli.main([*resume.split(), "--rounds", str(BOOSTING.rounds)]),
             lambda: queries.planning_run(spark, small_dir, boosting=BOOSTING),
         ],
     )

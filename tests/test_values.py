@@ -32,7 +32,7 @@ CELLS = [
 ]
 PADDED = [
     None,
-    *("".join(parts) for parts in itertools.product(["", " ", "\u3000"], CELLS, ["", "\t", "\xa0 "])),
+    *map("".join, itertools.product(["", " ", "\u3000"], CELLS, ["", "\t", "\xa0 "])),
     *(f"{space}20250307{space}" for space in WHITE_SPACE),
 ]
 

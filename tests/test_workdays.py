@@ -27,11 +27,9 @@ def test_business_days_include_both_ends_and_run_backwards(spark):
     assert over_spans(spark, business_days) == expected
 
 
-@pytest.mark.parametrize(
-    "holidays",
-    [[], [date(2024, 1, 6)], [date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 6), date(2024, 1, 9)]],
-)
-def test_working_days_deduct_each_weekday_holiday_once(spark, holidays):
+@pytest.mark.parametrize("january_days", [[], [6], [1, 1, 6, 9]])
+def test_working_days_deduct_each_weekday_holiday_once(spark, january_days):
+    holidays = [date(2024, 1, day) for day in january_days]
     table = small_table(spark, [(day,) for day in [*holidays, None]], "holiday date")
     expected = [
         np.busday_count(start, end + timedelta(1), holidays=holidays)
