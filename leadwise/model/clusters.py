@@ -39,8 +39,10 @@ def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float
     Extreme items take no part; they would attract a centre of their own and so look ordinary.
     """
     ordinary = points.where(F.greatest(*map(F.abs, _SCALED)) <= EXTREME_Z)
-    if ordinary.isEmpty():
-        return [[0.0] * len(TRAITS)]
+    least, greatest = ordinary.select(F.min(F.array(_SCALED)), F.max(F.array(_SCALED))).first()
+    if least == greatest:
+        # K-means needs at least two different points.
+        return [least or [0.0] * len(TRAITS)]
     vectors = VectorAssembler(inputCols=_SCALED, outputCol="features").transform(ordinary)
     # Starting centres are sampled by row position, so the rows are put in a fixed order.
     tasks = points.sparkSession.sparkContext.defaultParallelism

@@ -46,7 +46,8 @@ def exact_quantiles(counts: DataFrame, key: str, quantiles: Mapping[str, float])
     def quantile(share: float) -> Column:
         position = (F.col("row_count") - 1) * share
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (position - F.floor(position)) * (above - below)
+        weight = position - F.floor(position)
+        return F.when(below == above, below).otherwise((1 - weight) * below + weight * above)
 
     named = [quantile(share).alias(name) for name, share in quantiles.items()]
     return join_on(ranked, sizes, key).groupBy(key, "row_count").agg(*named)

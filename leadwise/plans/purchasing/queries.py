@@ -112,7 +112,8 @@ def delivery_status_share(spark: SparkSession, data_dir: str, year: int = REPORT
 def delivery_risk_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Item names ranked by lateness, risk, volatility and total delay."""
     erp = ErpExport(spark, data_dir)
-    screened = datasets.screened(erp, "order_qty", "lead_days", "document_date")
+    columns = ["order_qty", "lead_days", "document_date"]
+    screened = materialize(datasets.screened(erp, *columns), "screened")
     clean, removed = cleaning.kept(screened), cleaning.removed(screened)
     return jobs.report_delivery_risk(clean, removed, Store.temporary(spark), year)
 

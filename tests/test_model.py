@@ -18,6 +18,7 @@ from leadwise.model import explain, features
 from leadwise.model.training import LeadTimeModel
 from leadwise.plans.datasets import DEFAULT_RUN_DATE
 from leadwise.plans.forecasting import jobs, queries
+from leadwise.plans.ordering.jobs import forecast_open_orders
 from leadwise.settings import Boosting
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.store import Store
@@ -241,7 +242,7 @@ def test_a_handful_of_receipts_is_enough_to_train(trained):
     assert predicted == pytest.approx(actual)
 
 
-def test_without_any_history_every_lead_time_is_one_day(spark, tmp_path):
+def test_without_any_history_every_lead_time_is_one_day(spark, store, tmp_path):
     order = {"po_type": "1", "po_no": "1"}
     folder = write_export(
         tmp_path,
@@ -249,5 +250,9 @@ def test_without_any_history_every_lead_time_is_one_day(spark, tmp_path):
         po_headers=[order],
         po_lines=[{**order, "po_seq": "1", "item_id": "E1"}],
     )
-    forecast = named_queries()["open_po_eta"](spark, folder, boosting=Boosting(rounds=1))
+    erp = ErpExport(spark, folder)
+    queries.train_from_exports(erp, store, Boosting(rounds=1))
+    forecast = forecast_open_orders(erp, store, DEFAULT_RUN_DATE)
     assert tuples(forecast, "predicted_lead_days") == [(1,)]
+    jobs.evaluate_model(jobs.saved_model(store), store)
+    assert tuples(store.read("learning_curve")) == [(1, None, None)]

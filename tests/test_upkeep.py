@@ -100,6 +100,14 @@ def test_clusters_separate_habits_and_mark_the_odd_item(spark):
     }
 
 
+@pytest.mark.parametrize("items", [0, 1, 4])
+def test_items_that_are_all_alike_form_one_ordinary_cluster(spark, items):
+    receipts = [(str(item), 1, 5) for item in range(items)] * 3
+    rows = small_table(spark, receipts, "item_id string, delay_days int, lead_days int")
+    clustered = clusters.cluster_items(clusters.delivery_traits(rows))
+    assert tuples(clustered, "cluster_no", "is_unusual") == [(1, False)] * items
+
+
 def test_few_sample_items_are_unusual(spark, medium_dir):
     items = queries.delay_outlier_clusters(spark, medium_dir).toPandas()
     receipts = stated("eligible_receipts", medium_dir).to_pandas().item_id.value_counts()
