@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +28,22 @@ TREE_BINS = max(HASH_WIDTHS.values())
 
 # Training makes many short passes, so a task should have enough rows to be worth starting, and
 # few enough for its binned copy of them to stay in memory.
-MIN_ROWS_PER_TASK = 16_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
 MIN_TASKS = 2
 
 
-def fitting_rows(
-    train: DataFrame, space: FeatureSpace, add_features: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """`label` and `features` for MLlib, spread over tasks and ordered by `row_id` alone.
+def fit_learner(
+    learner: Estimator,
+    train: DataFrame,
+    space: FeatureSpace,
+    add_features: Callable[[DataFrame], DataFrame],
+) -> Model:
+    """Fit an MLlib learner to the `label` of encoded rows.
 
-    MLlib samples rows by their position, so this is what makes a fit repeatable whatever files the
-    rows came from. If there are fewer rows than bins, all are repeated equally often.
+    MLlib samples rows by their position, so they are spread over tasks and ordered by `row_id`
+    alone. The same rows then give the same model, except that on many executors rounding may
+    decide between equally good splits. Fewer rows than bins are all repeated equally often.
     """
     spark = train.sparkSession
     rows, count = train.select("row_id", "label", *VECTOR), train.count()
@@ -56,7 +61,12 @@ def fitting_rows(
         math.ceil(count / MAX_ROWS_PER_TASK),
     )
     vectors = add_features(rows).select("row_id", "label", "features")
-    return vectors.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+    # A learner reads its input several times before it settles down to its own copy.
+    arranged = vectors.repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
+    try:
+        return learner.fit(arranged)
+    finally:
+        arranged.unpersist()
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,7 +99,7 @@ class LeadTimeModel:
             maxBins=TREE_BINS,
         )
         blocks = [block for block in space.blocks if block.group in groups]
-        trees = learner.fit(fitting_rows(train, space, lambda rows: for_trees(rows, space, blocks)))
+        trees = fit_learner(learner, train, space, lambda rows: for_trees(rows, space, blocks))
         return cls(space, trees, groups)
 
     @property

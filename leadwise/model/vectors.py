@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.model.features import Block, FeatureSpace
@@ -17,24 +18,27 @@ def position_sql(space: FeatureSpace, block: Block) -> str:
     return f"element_at(feature_indices, {space.blocks.index(block) - len(space.blocks)})"
 
 
-def _block_columns(rows: DataFrame, space: FeatureSpace, blocks: Sequence[Block]) -> DataFrame:
-    """Add a column `_block<start>` per block: its value, or for a hashed block its bucket."""
-    columns = []
-    for block in blocks:
-        name = f"_block{block.start}"
-        if block.is_hashed:
-            bucket = F.expr(f"double({position_sql(space, block)} - {block.start})")
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": block.width}}
-            columns.append(bucket.alias(name, metadata=nominal))
-        else:
-            entry = f"int(array_position(feature_indices, {block.start})) - 1"
-            columns.append(F.expr(f"coalesce(get(feature_values, {entry}), 0D) AS {name}"))
-    return rows.select("*", *columns)
+def _bucket_sql(space: FeatureSpace, block: Block) -> str:
+    return f"double({position_sql(space, block)} - {block.start})"
 
 
-def _assembled(parts: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(names), outputCol="features")
-    return assembler.transform(parts).select(*keep, "features")
+def _value_per_block(space: FeatureSpace, blocks: Sequence[Block], name: str) -> Column:
+    """A dense vector with each block's value, or for a hashed block its bucket, as a category."""
+    plain = ", ".join(str(block.start) for block in blocks if not block.is_hashed)
+    value = "coalesce(get(feature_values, int(array_position(feature_indices, at)) - 1), 0D)"
+    buckets = ", ".join(_bucket_sql(space, block) for block in blocks if block.is_hashed)
+    values = f"concat(transform(array({plain})::ARRAY<INT>, at -> {value}), array({buckets}))"
+    attributes = {"numeric": [], "nominal": []}
+    for index, block in enumerate(blocks):
+        if block.is_hashed:
+            attributes["nominal"].append({"idx": index, "num_vals": block.width})
+        else:
+            attributes["numeric"].append({"idx": index})
+    described = {
+        "attrs": {kind: each for kind, each in attributes.items() if each},
+        "num_attrs": len(blocks),
+    }
+    return array_to_vector(F.expr(values)).alias(name, metadata={"ml_attr": described})
 
 
 def for_trees(rows: DataFrame, space: FeatureSpace, blocks: Sequence[Block]) -> DataFrame:
@@ -44,18 +48,27 @@ def for_trees(rows: DataFrame, space: FeatureSpace, blocks: Sequence[Block]) ->
     a block's mutually exclusive flags into one categorical feature loses nothing and leaves 25
     features of the 1,299. A split can then test several of a block's flags at once.
     """
-    names = [f"_block{block.start}" for block in blocks]
-    return _assembled(_block_columns(rows, space, blocks), names, rows.columns)
+    return rows.select("*", _value_per_block(space, blocks, "features"))
 
 
 def for_linear_models(rows: DataFrame, space: FeatureSpace) -> DataFrame:
     """Add the whole sparse vector as MLlib `features`."""
-    parts = _block_columns(rows, space, space.blocks)
-    names = {f"_block{block.start}": block.is_hashed for block in space.blocks}
-    hashed = [name for name, is_hashed in names.items() if is_hashed]
+    plain = [block for block in space.blocks if not block.is_hashed]
+    hashed = {f"_{block.source}": block for block in space.blocks if block.is_hashed}
+    parts, names = rows, []
+    if plain:
+        parts, names = rows.select("*", _value_per_block(space, plain, "_plain")), ["_plain"]
     if hashed:
+        # Declaring the number of buckets fixes each block's width without a pass over the rows.
+        buckets = [
+            F.expr(_bucket_sql(space, block)).alias(
+                name, metadata={"ml_attr": {"type": "nominal", "num_vals": block.width}}
+            )
+            for name, block in hashed.items()
+        ]
         flags = [f"{name}_flags" for name in hashed]
-        encoder = OneHotEncoder(inputCols=hashed, outputCols=flags, dropLast=False)
+        parts, names = parts.select("*", *buckets), names + flags
+        encoder = OneHotEncoder(inputCols=list(hashed), outputCols=flags, dropLast=False)
         parts = encoder.fit(parts).transform(parts)
-    columns = [f"{name}_flags" if is_hashed else name for name, is_hashed in names.items()]
-    return _assembled(parts, columns, rows.columns)
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    return assembler.transform(parts).select(*rows.columns, "features")

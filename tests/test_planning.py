@@ -4,8 +4,8 @@ import pytest
 
 from leadwise import cli
 from leadwise.errors import InputError
+from leadwise.model.training import LeadTimeModel
 from leadwise.plans.datasets import DEFAULT_RUN_DATE
-from leadwise.plans.forecasting import jobs as forecasting
 from leadwise.plans.ordering import queries
 from leadwise.plans.ordering.planning import run_planning
 from leadwise.session import side_by_side
@@ -25,16 +25,21 @@ def stop(*_):
     raise Stop
 
 
+def save_half_and_stop(model, folder):
+    model.trees.save(f"{folder}/trees")
+    raise Stop
+
+
 def version_counts(store: Store) -> dict[str, int]:
     return {name: len(list(store.versions(name))) for name in store.root.names()}
 
 
 @pytest.fixture(scope="module")
 def runs(spark, small_dir):
-    """The store of a run stopped in its training stage and resumed, and an unbroken run."""
+    """The store of a run stopped while saving its model and resumed, and an unbroken run."""
     erp, store = ErpExport(spark, small_dir), Store.temporary(spark)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(forecasting, "evaluate_model", stop)
+        patch.setattr(LeadTimeModel, "save", save_half_and_stop)
         run_planning(erp, store, queries.REVIEW, BOOSTING)
     resume = f"plan --input {small_dir} --output {store.root} --run-date {DEFAULT_RUN_DATE}"
     status, unbroken = side_by_side(
@@ -52,7 +57,8 @@ def test_resumed_run_redoes_only_the_broken_stage_and_ends_the_same(runs):
     store, unbroken = runs
     assert_same_rows(store.read("master_report"), unbroken)
     versions = version_counts(store)
-    assert (versions["training_set"], versions["lead_time_model"]) == (1, 2)
+    assert versions["training_set"] == versions["lead_time_model"] == 1
+    assert len((store.root / "lead_time_model").names()) == 2
     reports = ["model_metrics", "model_error_bands", "learning_curve", "open_po_eta_csv"]
     assert all(versions[name] == 1 for name in [*reports, "erp_extract", "order_proposals"])
 
