@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadwise.errors import CheckFailed, InputError, MissingInput
+from leadwise.model.experiments import settings_grid
 from leadwise.model.features import DEFAULT_GROUPS, FEATURE_GROUPS
 from leadwise.plans import datasets
 from leadwise.plans.forecasting import jobs as forecasting
@@ -37,8 +38,8 @@ log = logging.getLogger(__name__)
 
 SUBJECTS = ("intake", "purchasing", "production", "materials", "forecasting", "ordering")
 
+# The streams that look things up in the exports; `order-lines` needs only its feed.
 STREAMS = {
-    "order-lines": lambda feed, erp, store: order_lines.track_order_lines(feed, store),
     "facts": receipts.append_facts,
     "delay-stats": receipts.track_delay_stats,
     "monthly-status": receipts.track_monthly_status,
@@ -277,6 +278,23 @@ def cross_validate(run: Run) -> None:
     forecasting.cross_validate(run.store, run.boosting)
 
 
+@command(*BOOSTING)
+def ablate(run: Run) -> None:
+    """Show what each feature group is worth by training without it."""
+    forecasting.ablate_groups(run.store, run.boosting)
+
+
+@command(
+    ("--depths", {"nargs": "+", "type": int, "default": [4, 6, 8]}),
+    ("--learning-rates", {"nargs": "+", "type": float, "default": [0.025, 0.05, 0.1]}),
+    ("--rounds", {"nargs": "+", "type": int, "default": [100, 300, 1000]}),
+)
+def search_settings(run: Run) -> None:
+    """Rank every combination of the given boosting settings by validation error."""
+    grid = settings_grid(run.args.depths, run.args.learning_rates, run.args.rounds)
+    forecasting.search_settings(run.store.read("clean_receipts"), run.store, grid)
+
+
 @command(*BOOSTING, ("cutoffs", {"nargs": "+", "type": date.fromisoformat}))
 def retrain(run: Run) -> None:
     """Train a model version for each cutoff date, and test it on the orders that followed."""
@@ -347,7 +365,7 @@ def export_csv(run: Run) -> None:
 
 
 @command(
-    ("name", {"choices": STREAMS}),
+    ("name", {"choices": ["order-lines", *STREAMS]}),
     ("--feed", {"required": True, "help": "folder in which export files arrive"}),
     ("--files-per-batch", {"type": int, "default": Feed.files_per_batch}),
     ("--interval", {"help": "keep running, with a batch this often, such as '5 minutes'"}),
@@ -355,7 +373,11 @@ def export_csv(run: Run) -> None:
 def stream(run: Run) -> None:
     """Keep a live table up to date from arriving export files."""
     feed = Feed(run.args.feed, run.args.files_per_batch, run.args.interval)
-    STREAMS[run.args.name](feed, run.erp, run.store).query.awaitTermination()
+    if run.args.name in STREAMS:
+        live = STREAMS[run.args.name](feed, run.erp, run.store)
+    else:
+        live = order_lines.track_order_lines(feed, run.store)
+    live.query.awaitTermination()
 
 
 @command(("name", {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"}))

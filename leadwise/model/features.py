@@ -90,6 +90,7 @@ def with_item_codes(rows: DataFrame) -> DataFrame:
 
 
 def with_name_spec(clean: DataFrame) -> DataFrame:
+    """Add `name_spec` to clean receipts, whose names have been cleaned already."""
     return clean.withColumn("name_spec", name_spec(F.col("item_name"), F.col("spec")))
 
 

@@ -31,14 +31,17 @@ def purchased(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFra
 
 
 def order_sheet(erp: ErpExport) -> DataFrame:
+    """The current order lines under their current headers."""
     return purchasing.order_sheet(erp.current("po_headers"), erp.current("po_lines"))
 
 
 def open_lines(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The undelivered order lines of purchased items."""
     return purchasing.open_lines(order_sheet(erp), purchased(erp, rules))
 
 
 def facts(erp: ErpExport) -> DataFrame:
+    """Every receipt line that has a header, measured against its order line."""
     erp.require(*RECEIPT_TABLES)
     return purchasing.receipt_facts(
         erp.read("receipt_lines"), erp.current("receipt_headers"), order_sheet(erp)
@@ -46,6 +49,7 @@ def facts(erp: ErpExport) -> DataFrame:
 
 
 def eligible(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The facts that pass the cleaning stages which judge each row alone."""
     return cleaning.eligible_receipts(facts(erp), purchased(erp, rules), rules)
 
 
@@ -77,6 +81,7 @@ def history(erp: ErpExport, *columns: str) -> DataFrame:
 
 
 def rule_lead_times(erp: ErpExport) -> RuleLeadTimes:
+    """Model-free lead times from the promises on the clean receipts."""
     promises = item_history.promised_medians(clean(erp, "item_id", "promised_days"))
     return RuleLeadTimes(materialize(promises, "promises"))
 
@@ -89,14 +94,17 @@ def calendar(erp: ErpExport) -> PlantCalendar:
 
 
 def pending_plan(erp: ErpExport) -> DataFrame:
+    """The plan rows that are neither produced nor started."""
     return bom.pending_plan(erp.read("production_plan"))
 
 
 def work_order_lines(erp: ErpExport) -> DataFrame:
+    """The BOM lines of known work orders."""
     return bom.work_order_lines(erp.read("bom_lines"), erp.current("work_orders"))
 
 
 def purchased_lines(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The BOM lines for purchased items. The item master must have its stock column."""
     erp.require("item_master")
     return bom.purchased_lines(work_order_lines(erp), purchased(erp, rules))
 

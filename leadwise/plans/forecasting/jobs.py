@@ -133,6 +133,7 @@ def evaluate_model(model: LeadTimeModel, store: Store) -> None:
 
 
 def saved_model(store: Store) -> LeadTimeModel:
+    """The model that was last saved in full."""
     return LeadTimeModel.load(store.current(MODEL))
 
 
@@ -201,6 +202,18 @@ def cross_validate(store: Store, boosting: Boosting = Boosting()) -> DataFrame:
     return written["repeated_kfold"]
 
 
+def ablate_groups(store: Store, boosting: Boosting = Boosting()) -> DataFrame:
+    """Write `feature_group_ablation`: the test error without each group of the saved features."""
+    trials = experiments.ablate_groups(*saved_sets(store), boosting)
+    return store.write("feature_group_ablation", trials)
+
+
+def search_settings(clean: DataFrame, store: Store, candidates: Sequence[Boosting]) -> DataFrame:
+    """Write `hyperparameter_search`: the candidates ranked without a look at the test receipts."""
+    train = features.with_split(clean).where("split = 'train'")
+    return store.write("hyperparameter_search", experiments.search_settings(train, candidates))
+
+
 def map_baseline_errors(lagged: DataFrame, store: Store) -> DataFrame:
     """Write the error of the five-receipt average per receipt and per band of forecast."""
     detail = store.write("baseline_error_detail", metrics.error_detail(lagged, "lead_days", "ma5"))

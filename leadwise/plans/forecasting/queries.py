@@ -233,15 +233,15 @@ def feature_group_ablation(
     spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
 ) -> DataFrame:
     """What each feature group is worth, shown by training the model without it."""
-    return experiments.ablate_groups(*jobs.saved_sets(_training_store(spark, data_dir)), boosting)
+    return jobs.ablate_groups(_training_store(spark, data_dir), boosting)
 
 
 def hyperparameter_search(
     spark: SparkSession, data_dir: str, candidates: Sequence[Boosting] = QUICK_GRID
 ) -> DataFrame:
     """Depths, learning rates and numbers of rounds, ranked by validation error in days."""
-    receipts = features.with_split(datasets.history(ErpExport(spark, data_dir)))
-    return experiments.search_settings(receipts.where("split = 'train'"), candidates)
+    clean = datasets.history(ErpExport(spark, data_dir))
+    return jobs.search_settings(clean, Store.temporary(spark), candidates)
 
 
 def periodic_retraining(

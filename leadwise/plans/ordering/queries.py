@@ -153,8 +153,13 @@ def work_order_readiness(
     return shortage_risk.work_order_readiness(replenishment.master_report(requirements, labels))
 
 
-def report_publish(spark: SparkSession, data_dir: str, cycle: ReviewCycle = REVIEW) -> DataFrame:
-    """Publish the front end's three tables to a new catalog database, and count them there.
+def report_publish(
+    spark: SparkSession,
+    data_dir: str,
+    cycle: ReviewCycle = REVIEW,
+    target: jobs.ReportTarget | None = None,
+) -> DataFrame:
+    """Publish the front end's three tables to `target`, or a new catalog database, and count them.
 
     They are published twice, so the figures also show that publishing again doubles nothing.
     """
@@ -171,7 +176,7 @@ def report_publish(spark: SparkSession, data_dir: str, cycle: ReviewCycle = REVI
     jobs.plan_replenishment(store, cycle, lead_times)
     jobs.build_master_report(store)
     reports = {table: store.read(table) for table in jobs.PUBLISHED_REPORTS}
-    target = CatalogDatabase(store.section("published"), f"planning_{uuid.uuid4().hex}")
+    target = target or CatalogDatabase(store.section("published"), f"planning_{uuid.uuid4().hex}")
     jobs.publish_reports(reports, target)
     return jobs.publish_reports(reports, target)
 

@@ -81,7 +81,11 @@ def conform(stored: DataFrame, table: str, optional: Collection[str] = ()) -> Da
 
 
 class ErpExport:
-    """The tables under one folder, each as `<table>.parquet` or else `<table>.csv`."""
+    """The tables under one folder, each as `<table>.parquet` or else `<table>.csv`.
+
+    A table may be one file or a folder of files. A single file needs no `row_id` column, as its
+    rows are already in order.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -138,9 +142,14 @@ class ErpExport:
         is_csv = place.path.endswith(".csv")
         read = partial(read_csv_text, self.spark) if is_csv else self.spark.read.parquet
         rows = read(place.path)
-        size = place.file_size() or 0
-        tasks = size // _BYTES_WORTH_A_TASK
+        size = place.file_size()
+        if size is None:
+            return rows
+        if TABLES[table].fields[0].name == "row_id" and "row_id" not in rows.columns:
+            # One task reads a CSV file from start to end, so its ids follow the file's order.
+            position = "monotonically_increasing_id()" if is_csv else "_metadata.row_index"
+            rows = rows.selectExpr(f"{position} + 1 AS row_id", "*")
+        tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
         if tasks > 1 and (is_csv or size <= _ROW_GROUP_BYTES):
-            cores = self.spark.sparkContext.defaultParallelism
-            return rows.repartition(min(tasks, cores), quoted(rows.columns[0]))
+            return rows.repartition(tasks, quoted(rows.columns[0]))
         return rows

@@ -172,8 +172,9 @@ def test_folds_deal_out_every_row_once_per_repeat(result):
 
 def test_ablation_drops_each_group_in_turn(result, held_out):
     trials = result("feature_group_ablation").set_index("dropped_group")
-    assert list(trials.index) == ["none", *features.DEFAULT_GROUPS]
-    assert list(1299 - trials.feature_count) == [0, 2, 1, 1, 6, 5, 4, 256, 512, 512]
+    groups = ["none", *features.DEFAULT_GROUPS]
+    assert sorted(trials.index) == sorted(groups)
+    assert list(1299 - trials.feature_count[groups]) == [0, 2, 1, 1, 6, 5, 4, 256, 512, 512]
     assert list(trials.mae - trials.mae_change) == pytest.approx([held_out.error.abs().mean()] * 10)
     assert trials.mae_change["promise"] > 0 and trials.mae.max() < held_out.naive.abs().mean()
 

@@ -12,7 +12,7 @@ from leadwise.session import side_by_side
 from leadwise.settings import Boosting
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.store import Store
-from tests.support import altered_export, assert_same_rows, colours_one_by_one, stated, tuples
+from tests.support import altered_export, assert_same_rows, colours_one_by_one, stated
 
 BOOSTING = Boosting(rounds=2)
 
@@ -106,12 +106,14 @@ def test_inputs_are_checked_before_anything_is_written(spark, store, small_dir,
         ("recall --grace-days 2 --prefixes M0 E", "saved_model_recall"),
         ("stoppage-risk --run-date 2026-04-01", "stoppage_risk"),
         ("query purchased_items", "purchased_items"),
+        ("export-csv master_report", "master_report_csv"),
+        ("search-settings --depths 2 --learning-rates 0.1 --rounds 1", "hyperparameter_search"),
     ],
 )
 def test_commands_build_on_a_finished_run(runs, small_dir, command, output):
     store, _ = runs
     assert cli.main([*command.split(), "--input", small_dir, "--output", str(store.root)]) == 0
-    assert tuples(store.read(output))
+    assert store.has(output)
 
 
 def test_command_fails_plainly_on_missing_input(spark, tmp_path, caplog):

@@ -75,12 +75,21 @@ def test_keys_stored_as_floats_are_refused(spark, tmp_path):
 
 
 def test_csv_export_with_erp_captions_is_conformed(spark, tmp_path):
-    text = '品號屬性 (MB),"庫存\n數量(MB)",備註,品號 (MB),row_id\nP,2.5,x, 007 ,1\nM,n/a,,E1,2\n'
+    text = '品號屬性 (MB),"庫存\n數量(MB)",備註,品號 (MB)\nP,2.5,x, 007 \nM,n/a,,E1\n'
     (tmp_path / "item_master.csv").write_text(text, "utf-8-sig")
     items = ErpExport(spark, str(tmp_path)).read("item_master")
     assert tuples(items) == [(1, "007", "P", 2.5), (2, "E1", "M", None)]
 
 
+def test_without_row_ids_the_last_row_of_a_file_is_current(spark, tmp_path):
+    items = pa.table({"item_id": ["E1", "E1"], "item_attr": ["P", "M"], "on_hand": [1.0, 2.0]})
+    pq.write_table(items, tmp_path / "item_master.parquet", row_group_size=1)
+    assert tuples(ErpExport(spark, str(tmp_path)).current("item_master"), "item_attr") == [("M",)]
+    pq.write_to_dataset(items, tmp_path / "parts" / "item_master.parquet")
+    with pytest.raises(MissingColumns, match="row_id"):
+        ErpExport(spark, str(tmp_path / "parts")).current("item_master")
+
+
 def test_store_replaces_an_output_only_once_the_new_one_is_complete(spark, store):
     with pytest.raises(MissingInput, match="a, b not found"):
         store.require("a", "b")
