@@ -380,7 +380,7 @@ def stream(run: Run) -> None:
     live.query.awaitTermination()
 
 
-@command(("name", {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"}))
+@command(("name", {"choices": named_queries(), "metavar": "NAME", "help": "see below"}))
 def query(run: Run) -> None:
     """Work out one named query from the exports, and store its result."""
     run.store.write(run.args.name, named_queries()[run.args.name](run.spark, run.erp.folder.path))
@@ -396,6 +396,12 @@ def build_parser() -> argparse.ArgumentParser:
         each.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
         for flag, keywords in options:
             each.add_argument(flag, **keywords)
+    query_help = commands.choices["query"]
+    query_help.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_help.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {function.__doc__.splitlines()[0]}"
+        for name, function in named_queries().items()
+    )
     return parser
 
 

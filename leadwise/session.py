@@ -15,6 +15,9 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, and the rows of one key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadwise.operators.joins import join_on
 from leadwise.operators.versions import newest_per_key
 from leadwise.sources.files import Location
 from leadwise.sources.store import Store, read_table, write_table
@@ -42,10 +43,29 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.store.has(self.name)
 
-    def read(self) -> DataFrame:
-        """The table's present rows. Later changes don't affect the returned DataFrame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table's present rows. Later changes don't affect the returned DataFrame.
+
+        With `matching`, only the rows that agree with one of its rows in all its columns are
+        merged and returned. These must be columns that never change for a given key.
+        """
         self.store.require(self.name)
-        return self._merge([read_table(part) for part in self._parts()])
+        parts = [read_table(part) for part in self._parts()]
+        columns = [name for name in parts[0].columns if name != DELETED]
+        history = [
+            part.select(
+                *columns,
+                (F.col(DELETED) if DELETED in part.columns else F.lit(False)).alias(DELETED),
+                F.lit(position).alias(_POSITION),
+            )
+            for position, part in enumerate(parts)
+        ]
+        rows = reduce(DataFrame.unionByName, history)
+        if matching is not None:
+            rows = join_on(rows, matching.distinct(), matching.columns, "semi")
+        if len(parts) > 1:
+            rows = newest_per_key(rows, self.key, self.version or _POSITION)
+        return rows.where(~F.col(DELETED)).select(columns)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether the last change came from this micro-batch, which a restart may offer again."""
@@ -55,8 +75,8 @@ class KeyedTable:
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace rows, all at once or not at all, and return them as written.
 
-        If `changes` has a boolean column named `DELETED`, the rows where it is true are removed.
-        Applying the same changes twice does no harm.
+        `changes` has one row per key. If it has a boolean column named `DELETED`, the rows where
+        that is true are removed. Applying the same changes twice does no harm.
         """
         marks = [] if batch_id is None else [f"{_BATCH}-{batch_id}"]
         written = self._add_part(changes, marks)
@@ -79,17 +99,3 @@ class KeyedTable:
             if (folder / _SNAPSHOT).exists():
                 break
         return parts[::-1]
-
-    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
-        columns = [name for name in parts[0].columns if name != DELETED]
-        history = [
-            part.select(
-                *columns,
-                (F.col(DELETED) if DELETED in part.columns else F.lit(False)).alias(DELETED),
-                F.lit(position).alias(_POSITION),
-            )
-            for position, part in enumerate(parts)
-        ]
-        rows = reduce(DataFrame.unionByName, history)
-        newest = newest_per_key(rows, self.key, self.version or _POSITION)
-        return newest.where(~F.col(DELETED)).select(columns)

@@ -144,6 +144,8 @@ def test_keyed_table_applies_changes_through_snapshots(spark, store):
         table.apply(changes.withColumn(DELETED, F.isnull("value")), batch_id)
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert dict(tuples(table.read())) == expected
+        only_b = table.read(matching=small_table(spark, [("b",)] * 2, "key string"))
+        assert tuples(only_b) == [row for row in expected.items() if row[0] == "b"]
         assert table.has_applied(batch_id) and not table.has_applied(batch_id + 1)
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
