@@ -1,11 +1,13 @@
 """Bills of materials: what work orders, products and processes are made from."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.functions.labels import work_order_key
 from leadwise.functions.values import exact_units, whole_units
-from leadwise.operators.joins import join_on
+from leadwise.operators.joins import hot_values, join_on, with_hot_values
 from leadwise.operators.ordered import sorted_with
 from leadwise.operators.production import NOT_STARTED
 from leadwise.operators.purchasing import ITEM
@@ -17,7 +19,10 @@ NOT_PRODUCED = "未生產"
 
 
 def _with_work_order(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("work_order", work_order_key(*map(F.col, WORK_ORDER_KEY)))
+    hot_parts = product(*[hot_values(lines, name) for name in WORK_ORDER_KEY])
+    hot = ["-".join(parts) if all(parts) else None for parts in hot_parts]
+    keyed = lines.withColumn("work_order", work_order_key(*map(F.col, WORK_ORDER_KEY)))
+    return with_hot_values(keyed, {"work_order": hot})
 
 
 def _with_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def purchased_lines(lines: DataFrame, purchased: DataFrame, fractions: bool = Fa
 
 def material_needs(pending: DataFrame, lines: DataFrame) -> DataFrame:
     """One need per pending plan row and `purchased_lines` row of its work order."""
-    return join_on(pending, lines, "work_order")
+    return join_on(lines, pending, "work_order")
 
 
 def plan_coverage(pending: DataFrame, lines: DataFrame, purchased: DataFrame) -> DataFrame:
@@ -127,7 +132,7 @@ def process_materials(plan: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.expr("coalesce(sum(required_qty), 0) AS need"))
     )
     return (
-        join_on(steps, needs, "work_order")
+        join_on(needs, steps, "work_order")
         .groupBy("process_name", "item_id")
         .agg(
             F.count("*").alias("work_order_count"),

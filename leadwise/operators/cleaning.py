@@ -12,8 +12,8 @@ Facts pass five stages, each working on the survivors of the one before:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadwise.functions.labels import clean_name
-from leadwise.operators.joins import join_on
+from leadwise.functions.labels import PARENTHESES, clean_name
+from leadwise.operators.joins import hot_values, join_on, with_hot_values
 from leadwise.operators.purchasing import in_scope
 from leadwise.operators.quantiles import QUARTILES, day_quantiles, fences, value_counts
 from leadwise.operators.summaries import summary_rows
@@ -59,13 +59,20 @@ def _within_cap(rules: CleaningRules) -> Column:
     return F.col("promised_days") <= rules.max_promised_days
 
 
+def _with_clean_names(facts: DataFrame) -> DataFrame:
+    unbracketed = str.maketrans("", "", PARENTHESES)
+    hot = [name.translate(unbracketed).strip() for name in hot_values(facts, "item_name") if name]
+    cleaned = facts.withColumn("item_name", clean_name(F.col("item_name")))
+    return with_hot_values(cleaned, {"item_name": hot})
+
+
 def eligible_receipts(facts: DataFrame, purchased: DataFrame, rules: CleaningRules) -> DataFrame:
     """The facts that pass the first three stages, which judge each row alone.
 
     `facts` may be a stream.
     """
     passed = in_scope(facts.where(_IS_MEASURED), purchased).where(_within_cap(rules))
-    return passed.withColumn("item_name", clean_name(F.col("item_name")))
+    return _with_clean_names(passed)
 
 
 def grade_facts(facts: DataFrame, purchased: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -77,11 +84,8 @@ def grade_facts(facts: DataFrame, purchased: DataFrame, rules: CleaningRules) ->
         .when(_within_cap(rules), CAP)
         .otherwise(SCOPE)
     )
-    return (
-        join_on(facts, known, "item_id", "left")
-        .withColumns({"last_stage": last_stage, "item_name": clean_name(F.col("item_name"))})
-        .drop("_purchased")
-    )
+    graded = join_on(facts, known, "item_id", "left").withColumn("last_stage", last_stage)
+    return _with_clean_names(graded.drop("_purchased"))
 
 
 def screen(receipts: DataFrame, rules: CleaningRules) -> DataFrame:

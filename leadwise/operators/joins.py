@@ -1,36 +1,95 @@
-"""An equi-join that stays parallel when one key holds much of a table."""
+"""Equi-joins that stay parallel when one key holds much of a table.
 
-from collections.abc import Sequence
+There are two safeguards. Keys known to be hot are *salted*: their rows stay spread over all tasks,
+and their partners are copied to each. A column's hot values are noted in its metadata when a large
+export is read, and Spark carries that through selections, joins and written tables. The notes only
+steer the work; wrong or missing ones never change a result. Any other oversized partition is left
+to adaptive execution to split.
+"""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadwise.functions.labels import hash_bucket
 from leadwise.operators.versions import has_key_sql
 
+_HOT_VALUES = "hot_values"
 _MATCH = ["_key_hash", "_key"]
 
 
+def with_hot_values(rows: DataFrame, hot: Mapping[str, Sequence[str | None]]) -> DataFrame:
+    """Note which values of the given columns hold a large share of the rows."""
+    for name, values in hot.items():
+        if values and name in rows.columns:
+            rows = rows.withMetadata(name, {_HOT_VALUES: json.dumps(list(values))})
+    return rows
+
+
+def hot_values(rows: DataFrame, name: str) -> list[str | None]:
+    """The values that were noted as hot for a column."""
+    return json.loads(rows.schema[name].metadata.get(_HOT_VALUES, "[]"))
+
+
+def _is_hot(rows: DataFrame, names: Sequence[str]) -> Column | None:
+    """The test for a hot key, or None if there is none. Every part of a hot key is a hot value."""
+    hot = {name: hot_values(rows, name) for name in names}
+    if not all(hot.values()):
+        return None
+    tests = [
+        F.when(F.isnull(name), None in values).otherwise(F.col(name).isin(values))
+        for name, values in hot.items()
+    ]
+    return reduce(and_, tests)
+
+
 def join_on(
     rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Give the rows of `rows.join(other, key, how)` for an inner, left, semi or anti join.
 
-    The columns are those of `rows`, then the rest of `other`. Null keys match nothing.
+    `rows` is the side that may have hot keys. The columns are its own, then the rest of `other`.
+    Null keys match nothing.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle and no later step relies on the join's partitioning. That fails in the commonest case
-    here: `other` was just aggregated by the key, or the result is about to be. Matching on a hash
-    of the key and on the key as one struct gives the join shuffles of its own, so hot keys are
-    always split. It also sorts by one number rather than by look-alike document numbers, and it
-    keeps the optimizer from adding not-null filters that would clean every key twice.
-    Spark still broadcasts a side that it finds to be small.
+    Adaptive execution splits a join partition only if both sides come straight from a shuffle and
+    no later step relies on the join's partitioning. That fails in the commonest case here: `other`
+    was just aggregated by the key, or the result is about to be. Matching on a hash of the key and
+    on the key as one struct gives the join shuffles of its own. It also sorts by one number rather
+    than by look-alike document numbers, and it keeps the optimizer from adding not-null filters
+    that would clean every key twice. Spark still broadcasts a side that it finds to be small.
     """
     names = [key] if isinstance(key, str) else list(key)
+    added = [name for name in other.columns if name not in names]
     key_hash, whole_key = f"xxhash64({', '.join(names)})", f"struct({', '.join(names)}) AS _key"
+
+    if (is_hot := _is_hot(rows, names)) is not None:
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Ids tell a hot key's rows apart, and the task's number helps where there are none.
+        # Unlike a random salt, both stay the same when a lost task is run again.
+        ids = [F.col(name) for name, kind in rows.dtypes if kind == "bigint"]
+        own_salt = F.when(is_hot, hash_bucket(salts, F.spark_partition_id(), *ids)).otherwise(0)
+        last_salt = F.when(is_hot, salts - 1).otherwise(0)
+        rows = rows.withColumn("_salt", own_salt)
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        key_hash += " ^ shiftleft(_salt, 1)"
+
     left = rows.selectExpr("*", f"{key_hash} AS _key_hash", whole_key)
     # Structs with nulls in the same places are equal, so such keys get a hash that isn't.
     right = other.selectExpr(
-        *[name for name in other.columns if name not in names],
-        f"{key_hash} ^ IF({has_key_sql(names)}, 0, 1) AS _key_hash",
-        whole_key,
+        *added, f"{key_hash} ^ IF({has_key_sql(names)}, 0, 1) AS _key_hash", whole_key
     )
-    return left.join(right, _MATCH, how).drop(*_MATCH)
+    return left.join(right, _MATCH, how).drop(*_MATCH, "_salt")
+
+
+def with_details(headers: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each header with each of its details, or once with nulls; the header's columns come first.
+
+    A left join couldn't split a header with very many details, so the headers without any are
+    found separately, from the details' distinct keys.
+    """
+    childless = join_on(headers, details.select(*key).distinct(), key, "anti")
+    return childless.unionByName(join_on(details, headers, key), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadwise.functions.labels import item_prefix
 from leadwise.functions.values import whole_units
 from leadwise.functions.workdays import business_days
-from leadwise.operators.joins import join_on
+from leadwise.operators.joins import join_on, with_details
 from leadwise.settings import ITEM_PREFIXES
 
 ORDER_KEY = ["po_type", "po_no"]
@@ -16,6 +16,15 @@ ORDER_LINE_KEY = [*ORDER_KEY, "po_seq"]
 RECEIPT_KEY = ["receipt_type", "receipt_no"]
 ITEM = ["item_id", "item_name", "spec"]
 
+SHEET_COLUMNS = [
+    *ORDER_LINE_KEY,
+    "order_date",
+    *ITEM,
+    "order_qty",
+    "delivered_qty",
+    "due_date",
+    "confirmed_date",
+]
 FACT_DATES = ["order_date", "due_date", "document_date", "receipt_date", "inspection_date"]
 FACT_DAYS = ["lead_days", "promised_days", "delay_days"]
 
@@ -39,28 +48,26 @@ def in_scope(rows: DataFrame, purchased: DataFrame) -> DataFrame:
     return join_on(rows, purchased.select("item_id"), "item_id", "semi").select(rows.columns)
 
 
+def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The order lines that have a header, with its date."""
+    return join_on(lines, headers.select(*ORDER_KEY, "order_date"), ORDER_KEY).select(SHEET_COLUMNS)
+
+
 def order_sheet(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each order line with its header's date. A header without lines gives one row of nulls."""
-    return join_on(headers.select(*ORDER_KEY, "order_date"), lines, ORDER_KEY, "left").select(
-        *ORDER_LINE_KEY,
-        "order_date",
-        *ITEM,
-        "order_qty",
-        "delivered_qty",
-        "due_date",
-        "confirmed_date",
-    )
+    """The `dated_lines`, and one row with null line columns for each header without lines."""
+    dated = headers.select(*ORDER_KEY, "order_date")
+    return with_details(dated, lines, ORDER_KEY).select(SHEET_COLUMNS)
 
 
-def open_lines(sheet: DataFrame, purchased: DataFrame) -> DataFrame:
+def open_lines(orders: DataFrame, purchased: DataFrame) -> DataFrame:
     """Order lines of purchased items on which nothing has been delivered yet."""
-    undelivered = sheet.fillna({"delivered_qty": 0.0}).where("delivered_qty <= 0")
+    undelivered = orders.fillna({"delivered_qty": 0.0}).where("delivered_qty <= 0")
     return in_scope(undelivered, purchased).select(
         *ORDER_LINE_KEY, *ITEM, "order_qty", "delivered_qty", "order_date", "due_date"
     )
 
 
-def receipt_facts(lines: DataFrame, headers: DataFrame, sheet: DataFrame) -> DataFrame:
+def receipt_facts(lines: DataFrame, headers: DataFrame, orders: DataFrame) -> DataFrame:
     """Measure each receipt line against its order line, in business days.
 
     `lead_days` runs from order to arrival and `promised_days` from order to due date;
@@ -72,7 +79,7 @@ def receipt_facts(lines: DataFrame, headers: DataFrame, sheet: DataFrame) -> Dat
         headers.select(*RECEIPT_KEY, "document_date", "receipt_date", "total_qty"),
         RECEIPT_KEY,
     )
-    ordered = sheet.select(*ORDER_LINE_KEY, "order_date", "order_qty", "delivered_qty", "due_date")
+    ordered = orders.select(*ORDER_LINE_KEY, "order_date", "order_qty", "delivered_qty", "due_date")
     return (
         join_on(received, ordered, ORDER_LINE_KEY, "left")
         .withColumns(
@@ -98,7 +105,7 @@ def receipt_facts(lines: DataFrame, headers: DataFrame, sheet: DataFrame) -> Dat
     )
 
 
-def reconcile_receipts(lines: DataFrame, headers: DataFrame, sheet: DataFrame) -> DataFrame:
+def reconcile_receipts(lines: DataFrame, headers: DataFrame, orders: DataFrame) -> DataFrame:
     """Give every receipt line its slack: calendar days from arrival to the agreed date.
 
     Unlike `receipt_facts`, no line is dropped, each date has a fallback, and positive is early.
@@ -106,7 +113,7 @@ def reconcile_receipts(lines: DataFrame, headers: DataFrame, sheet: DataFrame) -
     received = join_on(
         lines, headers.select(*RECEIPT_KEY, "document_date", "receipt_date"), RECEIPT_KEY, "left"
     )
-    ordered = sheet.selectExpr(
+    ordered = orders.selectExpr(
         *ORDER_LINE_KEY, "order_date", "coalesce(confirmed_date, due_date) AS target_date"
     )
     end_date = F.coalesce("receipt_date", "inspection_date")

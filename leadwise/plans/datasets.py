@@ -30,21 +30,21 @@ def purchased(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFra
     return purchasing.purchased_items(items, rules.prefixes)
 
 
-def order_sheet(erp: ErpExport) -> DataFrame:
-    """The current order lines under their current headers."""
-    return purchasing.order_sheet(erp.current("po_headers"), erp.current("po_lines"))
+def order_lines(erp: ErpExport) -> DataFrame:
+    """The current order lines that have a header, with its date."""
+    return purchasing.dated_lines(erp.current("po_headers"), erp.current("po_lines"))
 
 
 def open_lines(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The undelivered order lines of purchased items."""
-    return purchasing.open_lines(order_sheet(erp), purchased(erp, rules))
+    return purchasing.open_lines(order_lines(erp), purchased(erp, rules))
 
 
 def facts(erp: ErpExport) -> DataFrame:
     """Every receipt line that has a header, measured against its order line."""
     erp.require(*RECEIPT_TABLES)
     return purchasing.receipt_facts(
-        erp.read("receipt_lines"), erp.current("receipt_headers"), order_sheet(erp)
+        erp.read("receipt_lines"), erp.current("receipt_headers"), order_lines(erp)
     )
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadwise.errors import InputError, MissingColumns, MissingInput
 from leadwise.functions.values import quoted, read_values
+from leadwise.operators.joins import with_hot_values
 from leadwise.operators.versions import newest_per_key
 from leadwise.session import side_by_side
 from leadwise.sources.csv_files import read_csv_text
 from leadwise.sources.files import Location
+from leadwise.sources.sampling import find_hot_values, sample_if_large
 from leadwise.sources.schemas import TABLES, Field
 
 # A table in one CSV file, or in one Parquet file no larger than a row group, is read by a single
@@ -91,6 +93,8 @@ class ErpExport:
         self.spark = spark
         self.folder = Location(spark, folder)
         self._stored: dict[str, DataFrame] = {}
+        self._samples: dict[str, DataFrame | None] = {}
+        self._hot_values: dict[str, dict[str, list[str | None]]] = {}
 
     def has(self, table: str) -> bool:
         return self._locate(table) is not None
@@ -125,7 +129,16 @@ class ErpExport:
 
     def read(self, table: str, optional: Collection[str] = ()) -> DataFrame:
         """Every row of a table, with typed values; missing and invalid ones are null."""
-        return read_values(self.raw(table, optional))
+        return with_hot_values(read_values(self.raw(table, optional)), self.hot_values(table))
+
+    def hot_values(self, table: str) -> dict[str, list[str | None]]:
+        """The values of a large table's `links` that joins must spread over many tasks."""
+        self.stored(table)
+        if (sample := self._samples.pop(table, None)) is not None:
+            every_column = [field.name for field in TABLES[table].fields]
+            typed = read_values(conform(sample, table, optional=every_column))
+            self._hot_values[table] = find_hot_values(typed, TABLES[table].links)
+        return self._hot_values.get(table, {})
 
     def current(self, table: str, optional: Collection[str] = ()) -> DataFrame:
         """The last exported version of each key of a table; rows without a full key drop out."""
@@ -142,6 +155,8 @@ class ErpExport:
         is_csv = place.path.endswith(".csv")
         read = partial(read_csv_text, self.spark) if is_csv else self.spark.read.parquet
         rows = read(place.path)
+        if TABLES[table].links:
+            self._samples[table] = sample_if_large(rows)
         size = place.file_size()
         if size is None:
             return rows

@@ -19,10 +19,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. If it has a `key`, rows are exported again whenever they change."""
+    """A table. If it has a `key`, rows are exported again whenever they change.
+
+    `links` are the columns by which many of its rows may refer to the same row of another table.
+    """
 
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
+    links: tuple[str, ...] = ()
     erp_code: str | None = None
 
     @property
@@ -110,6 +114,7 @@ TABLES = {
             _text("inspection_date", "驗收日期"),
             _text("unit", "單位", required=False),
         ),
+        links=("receipt_type", "receipt_no", "po_type", "po_no", "po_seq", "item_id", "item_name"),
         erp_code="PURTH",
     ),
     "work_orders": Table(
@@ -135,6 +140,7 @@ TABLES = {
             _quantity("issued_qty", "已領用量"),
             _text("warehouse", "庫別"),
         ),
+        links=("mo_type", "mo_no", "item_id"),
         erp_code="MOCTB",
     ),
     "production_plan": Table(

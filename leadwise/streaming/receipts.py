@@ -39,12 +39,12 @@ def _prepared(*tables: DataFrame) -> list[DataFrame]:
 def _fact_sources(erp: ErpExport) -> tuple[DataFrame, DataFrame]:
     erp.require("receipt_headers", "po_headers", "po_lines")
     headers = erp.current("receipt_headers").drop("row_id", "remark")
-    return headers, datasets.order_sheet(erp).drop(*purchasing.ITEM, "confirmed_date")
+    return headers, datasets.order_lines(erp).drop(*purchasing.ITEM, "confirmed_date")
 
 
 def _eligible_stream(feed: Feed, erp: ErpExport, rules: CleaningRules) -> DataFrame:
-    headers, sheet, purchased = _prepared(*_fact_sources(erp), datasets.purchased(erp, rules))
-    facts = purchasing.receipt_facts(feed.read(erp.spark, "receipt_lines"), headers, sheet)
+    headers, orders, purchased = _prepared(*_fact_sources(erp), datasets.purchased(erp, rules))
+    facts = purchasing.receipt_facts(feed.read(erp.spark, "receipt_lines"), headers, orders)
     return cleaning.eligible_receipts(facts, purchased, rules)
 
 

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadwise.operators import ordered, quantiles
-from leadwise.operators.joins import join_on
+from leadwise.operators.joins import hot_values, join_on, with_details, with_hot_values
 from leadwise.operators.versions import newest_per_key
+from leadwise.plans import datasets
 from leadwise.session import small_table
-from tests.support import by_key, tuples
+from leadwise.sources.erp import ErpExport
+from leadwise.sources.scratch import materialize
+from tests.support import altered_export, assert_same_rows, by_key, stated, tuples
 
 # Key "hot" spans most slices; "few" has fewer rows than there are slices.
 SIZES = {"a": 1, "few": 7, "hot": 300, "": 20, "z": 2}
@@ -73,17 +76,46 @@ def test_quantiles_are_exact(series, many_slices, method):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_join_on_equals_a_plain_join(spark, how):
+@pytest.mark.parametrize("hot", [{}, {"a": ["x", "y", None], "b": ["x", "y", None]}])
+def test_join_on_equals_a_plain_join_salted_or_not(spark, how, hot):
     keys = list(itertools.product(["x", "", None], ["x", None]))
-    left = small_table(
-        spark, [(*key, 1) for key in [*keys, *keys, ("y", "y")]], "a string, b string, l int"
-    )
+    left = small_table(spark, [*keys, ("y", "y")] * 5, "a string, b string")
     right = small_table(
         spark, [(*key, r) for key in keys for r in (1, 2)], "a string, b string, r int"
     )
-    assert tuples(join_on(left, right, ["a", "b"], how)) == tuples(
-        left.join(right, ["a", "b"], how)
-    )
+    joined = join_on(with_hot_values(left, hot), right, ["a", "b"], how)
+    assert_same_rows(joined, left.join(right, ["a", "b"], how))
+
+
+def test_headers_keep_all_details_or_stand_alone(spark):
+    headers = small_table(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, h int")
+    details = small_table(spark, [("a", 5), ("a", 5), ("c", 6), (None, 7)], "key string, d int")
+    assert_same_rows(with_details(headers, details, ["key"]), headers.join(details, "key", "left"))
+
+
+def test_copies_of_one_receipt_line_are_found_and_salted(
+    spark, medium_dir, tmp_path, with_settings
+):
+    folder = altered_export(medium_dir, tmp_path, receipt_lines=None)
+    lines = ErpExport(spark, medium_dir).stored("receipt_lines")
+    copied = stated("clean_receipts", medium_dir)["row_id"][0].as_py()
+    copies = F.sequence(F.lit(1), F.when(F.col("row_id") == copied, lines.count()).otherwise(1))
+    doubled = lines.withColumn("copy", F.explode(copies)).repartition(8, "row_id", "copy")
+    doubled.drop("copy").write.parquet(f"{folder}/receipt_lines.parquet")
+
+    with with_settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "4m",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    ):
+        eligible = datasets.eligible(ErpExport(spark, folder))
+        per_task = [row[1] for row in eligible.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == stated("eligible_receipts", medium_dir).num_rows + lines.count() - 1
+    assert max(per_task) < lines.count() / 2
+    assert hot_values(materialize(eligible, "test"), "item_name")
 
 
 def test_join_on_lets_a_hot_key_be_split_between_two_aggregations(spark, with_settings):
