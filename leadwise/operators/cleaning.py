@@ -67,7 +67,7 @@ def _with_clean_names(facts: DataFrame) -> DataFrame:
 
 
 def eligible_receipts(facts: DataFrame, purchased: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The facts that pass the first three stages, which judge each row alone.
+    """The facts that pass the first three stages, which look at each row alone.
 
     `facts` may be a stream.
     """

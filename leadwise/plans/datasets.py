@@ -49,7 +49,7 @@ def facts(erp: ErpExport) -> DataFrame:
 
 
 def eligible(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """The facts that pass the cleaning stages which judge each row alone."""
+    """The facts that pass the cleaning stages that look at each row alone."""
     return cleaning.eligible_receipts(facts(erp), purchased(erp, rules), rules)
 
 

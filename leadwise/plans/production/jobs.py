@@ -18,7 +18,7 @@ STEP_DATES = ["planned_start", "planned_end", "actual_start", "actual_end"]
 
 
 def dated_steps(erp: ErpExport) -> DataFrame:
-    """The process log, for jobs that judge by dates and need no hand-entered columns."""
+    """The process log, for jobs that go by dates and need no hand-entered columns."""
     return erp.read("process_log", optional=HAND_ENTERED)
 
 

@@ -19,6 +19,13 @@ from tests.support import altered_export, assert_same_rows, by_key, stated, tupl
 # Key "hot" spans most slices; "few" has fewer rows than there are slices.
 SIZES = {"a": 1, "few": 7, "hot": 300, "": 20, "z": 2}
 
+# With these settings, nothing but salting can spread a hot key's join.
+ONLY_SALTING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 @pytest.fixture
 def series(spark):
@@ -76,7 +83,9 @@ def test_quantiles_are_exact(series, many_slices, method):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-@pytest.mark.parametrize("hot", [{}, {"a": ["x", "y", None], "b": ["x", "y", None]}])
+@pytest.mark.parametrize(
+    "hot", [{}, {"a": ["x", "y", None], "b": ["x", "y", None]}, {"a": [None], "b": [None]}]
+)
 def test_join_on_equals_a_plain_join_salted_or_not(spark, how, hot):
     keys = list(itertools.product(["x", "", None], ["x", None]))
     left = small_table(spark, [*keys, ("y", "y")] * 5, "a string, b string")
@@ -93,31 +102,51 @@ def test_headers_keep_all_details_or_stand_alone(spark):
     assert_same_rows(with_details(headers, details, ["key"]), headers.join(details, "key", "left"))
 
 
+def rows_per_task(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_copies_of_one_receipt_line_are_found_and_salted(
     spark, medium_dir, tmp_path, with_settings
 ):
     folder = altered_export(medium_dir, tmp_path, receipt_lines=None)
+    copied = min(stated("clean_receipts", medium_dir)["row_id"].to_pylist())
     lines = ErpExport(spark, medium_dir).stored("receipt_lines")
-    copied = stated("clean_receipts", medium_dir)["row_id"][0].as_py()
-    copies = F.sequence(F.lit(1), F.when(F.col("row_id") == copied, lines.count()).otherwise(1))
-    doubled = lines.withColumn("copy", F.explode(copies)).repartition(8, "row_id", "copy")
-    doubled.drop("copy").write.parquet(f"{folder}/receipt_lines.parquet")
+    new_ids = F.explode(F.sequence(F.lit(-12_000), F.lit(-1)))
+    copies = lines.where(F.col("row_id") == copied).withColumn("row_id", new_ids)
+    lines.unionByName(copies).write.parquet(f"{folder}/receipt_lines.parquet")
 
-    with with_settings(
-        {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.files.maxPartitionBytes": "4m",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    ):
+    with with_settings(ONLY_SALTING):
         eligible = datasets.eligible(ErpExport(spark, folder))
-        per_task = [row[1] for row in eligible.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == stated("eligible_receipts", medium_dir).num_rows + lines.count() - 1
-    assert max(per_task) < lines.count() / 2
+        per_task = rows_per_task(eligible)
+    assert sum(per_task) == stated("eligible_receipts", medium_dir).num_rows + 12_000
+    assert max(per_task) < 12_000 / 5
     assert hot_values(materialize(eligible, "test"), "item_name")
 
 
+def test_even_identical_rows_without_an_id_stay_spread(spark, with_settings):
+    rows = spark.range(0, 3200, numPartitions=32).selectExpr("substring(id + 10000, 1, 1) AS key")
+    other = small_table(spark, [("1",), ("2",)], "key string")
+    with with_settings(ONLY_SALTING):
+        per_task = rows_per_task(join_on(with_hot_values(rows, {"key": ["1"]}), other, "key"))
+    assert sum(per_task) == 3200 and max(per_task) < 3200 / 4
+
+
+@pytest.mark.parametrize(
+    ("items", "expected"),
+    [([], []), ([""] * 9, [None]), ([" E1"] * 60 + [f"K{n}" for n in range(120)], ["E1"])],
+)
+def test_hot_values_are_sampled_once_a_table_cannot_be_broadcast(
+    spark, tmp_path, with_settings, items, expected
+):
+    (tmp_path / "bom_lines.csv").write_text(
+        "\n".join(["mo_no,item_id", *(f"1,{i}" for i in items)])
+    )
+    assert ErpExport(spark, str(tmp_path)).hot_values("bom_lines") == {}
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ErpExport(spark, str(tmp_path)).hot_values("bom_lines")["item_id"] == expected
+
+
 def test_join_on_lets_a_hot_key_be_split_between_two_aggregations(spark, with_settings):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
     joined = join_on(rows, rows.groupBy("key").agg(F.max("id").alias("last")), "key")
