@@ -5,10 +5,12 @@ outlive the executors that made them, and being Parquet they keep column pruning
 optimizer true sizes.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -30,9 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise MissingInput("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="leadwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -67,9 +70,18 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now and return the written table, cut off from its lineage."""
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize the result of `steps`, and discard the scratch tables made on the way to it."""
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with short_lived_scratch(spark):
+        return _written(steps(), path)
