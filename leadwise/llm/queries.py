@@ -1,12 +1,34 @@
 """Each corpus operator applied to a whole table in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadwise.llm import embedding_join, packing, token_counts, warc
-from leadwise.llm.tables import read_table
+from leadwise.llm import (
+    decontamination,
+    embedding_join,
+    html_extraction,
+    jaccard_join,
+    packing,
+    secret_scan,
+    token_counts,
+    toxicity,
+    url_filter,
+    warc,
+)
+from leadwise.llm.starter_findings import starter_findings
+from leadwise.llm.starter_pages import starter_pages
+from leadwise.llm.tables import broadcast_if_small, read_table
+from leadwise.llm.url_filter import UrlRule
 from leadwise.sources.scratch import scratch_path
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 
 def section_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens in the title and in each paragraph of every document."""
@@ -14,12 +36,34 @@ def section_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents, token_counts.paragraphs())
 
 
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every candidate secret with the forest's verdict, and only a hint at its value."""
+    forest = secret_scan.train_secret_forest(starter_findings(spark))
+    findings = secret_scan.scan_secrets(read_table(spark, sf_dir, "documents"), forest)
+    preview = F.concat(F.left("value", F.lit(4)), F.lit("...")).alias("preview")
+    return findings.select("doc_id", "start", "end", "score", "is_secret", preview)
+
+
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page as it is read back from the archives that it was written to."""
     archives = warc.write_archives(read_table(spark, sf_dir, "pages"), scratch_path(spark, "warc"))
     return warc.index_pages(warc.read_archives(archives))
 
 
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without the frame around it."""
+    pages = read_table(spark, sf_dir, "pages")
+    labelled = starter_pages(spark).union(html_extraction.self_labelled_pages(pages))
+    return html_extraction.extract_main_text(pages, html_extraction.train_extractor(labelled))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the benchmark passages that it holds."""
+    return decontamination.flag_contaminated(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    )
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece goes, with a checksum of its ids in place of the ids themselves."""
     pieces = packing.cut_into_pieces(documents)
@@ -34,3 +78,33 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.9 or more, and the group that they put it in."""
     return embedding_join.link_embeddings(read_table(spark, sf_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict by `URL_RULES`, or else by models of accepted and rejected URLs."""
+    pages = read_table(spark, sf_dir, "pages")
+    labelled = url_filter.starter_labels(url_filter.apply_rules(pages, URL_RULES))
+    return url_filter.filter_urls(pages, URL_RULES, url_filter.train_url_model(labelled))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard index of 0.75 on five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """Train on the labelled documents, but for a fifth that a checksum of the id holds out."""
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
+    texts = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return toxicity.train_toxicity(texts.join(broadcast_if_small(labels), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from training."""
+    documents = read_table(spark, sf_dir, "documents")
+    scores = toxicity.score_toxicity(documents, toxicity_model(spark, sf_dir))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "worst_word")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadwise.sources.files import Location
+from leadwise.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 ROW_GROUP_BYTES = 128 << 20
@@ -46,9 +47,11 @@ def ascii_lower(text: Column) -> Column:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a written table of numbers and strings against `BROADCAST_BYTES`."""
+    """Measure a written table against `BROADCAST_BYTES`. Nested values never count as fitting."""
     width = F.lit(16 * len(table.columns))
     for name, kind in table.dtypes:
+        if kind.startswith(("array", "map", "struct")):
+            return False
         if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(name), F.lit(0))
     return (table.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
@@ -69,3 +72,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     salted = rows.withColumn("_salt", hashed_part(shuffle_partitions(rows.sparkSession), spread_by))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents, with their columns as they are, whose `doc_id` is not among `ids`."""
+    unwanted = broadcast_if_small(materialize(ids.select("doc_id"), "unwanted-ids"))
+    return documents.join(unwanted, "doc_id", "left_anti").select(documents["*"])

@@ -1,0 +1,72 @@
+"""Cutting texts into words so that the usual ways of disguising a word have no effect."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from leadwise.llm.arrays import runs, starts_of, unroll
+
+LONGEST_WORD = 32
+SPELLED_OUT = 4
+# Digits and signs that stand in for the letters they resemble.
+LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+
+
+class Words(NamedTuple):
+    """The distinct words of some texts; and per occurrence, its text and its place among them."""
+
+    distinct: list[str]
+    rows: np.ndarray
+    codes: np.ndarray
+
+
+def _letters(tokens: pa.Array) -> pa.Array:
+    """Tokens in lower case, with look-alikes inside read as letters and all other signs removed."""
+    tokens = pc.utf8_lower(tokens)
+    odd = pc.invert(pc.utf8_is_alpha(tokens))
+    mended = pc.replace_substring_regex(tokens.filter(odd), r"^\PL*$|[^\pL\pM\pN]+$", "")
+    for sign, letter in LOOK_ALIKES.items():
+        mended = pc.replace_substring(mended, sign, letter)
+    return pc.replace_with_mask(tokens, odd, pc.replace_substring_regex(mended, r"[^\pL\pM]+", ""))
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words between white space. Texts must not be null.
+
+    Letters that are spelled out one by one also count as the word that they make. A word of over
+    `LONGEST_WORD` letters, such as a text without spaces, counts as overlapping windows of it.
+    """
+    tokens = pc.utf8_split_whitespace(texts)
+    raw = pc.dictionary_encode(tokens.flatten())
+    cleaned = pc.dictionary_encode(_letters(raw.dictionary))
+    distinct, lengths = cleaned.dictionary.to_pylist(), pc.utf8_length(cleaned.dictionary).to_numpy()
+    rows = pc.list_parent_indices(tokens).to_numpy()
+    codes = cleaned.indices.to_numpy()[raw.indices.to_numpy()]
+    has_letters = lengths[codes] > 0
+    rows, codes = rows[has_letters], codes[has_letters]
+
+    singles = np.flatnonzero(lengths[codes] == 1)
+    firsts, counts = runs(singles - np.arange(len(singles)) + rows[singles] * len(codes))
+    firsts, counts = singles[firsts[counts >= SPELLED_OUT]], counts[counts >= SPELLED_OUT]
+    spelled = [
+        "".join(distinct[code] for code in codes[first : first + count])
+        for first, count in zip(firsts, counts, strict=True)
+    ]
+    rows = np.append(rows, rows[firsts])
+    codes = np.append(codes, len(distinct) + np.arange(len(spelled)))
+    return _in_windows(Words(distinct + spelled, rows, codes), np.append(lengths, counts))
+
+
+def _in_windows(words: Words, lengths: np.ndarray) -> Words:
+    stride = LONGEST_WORD // 2
+    windows = np.maximum((lengths - 1) // stride, lengths > 0)
+    word, window_no = unroll(windows)
+    distinct = [
+        words.distinct[code][start : start + LONGEST_WORD]
+        for code, start in zip(word.tolist(), (window_no * stride).tolist(), strict=True)
+    ]
+    occurrence, nth = unroll(windows[words.codes])
+    codes = starts_of(windows)[words.codes[occurrence]] + nth
+    return Words(distinct, words.rows[occurrence], codes)
