@@ -26,6 +26,8 @@ CANDIDATE = (
     r"|(?<=[=:] ?[\"']?)(?:"
     r"(?<=(?i:password|passwd|pwd|secret|token|key)[\"']? ?[=:] ?[\"']?)[^\s\"',;]{8,}+"
     r"|(?<=://[\w.-]{1,40}:)[^\s@/]{6,200}+(?=@))"
+    r"|(?<=[rsRS] )(?<=(?i:bearer|(?:password|secret|token|key) is) )"
+    r"(?![\p{L}-]++\p{Punct}?(?!\S))[^\s\"',;]{8,}+"
     r"|(?=[\w+/-]{16})(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]++(?:\.[\w-]{10,}+){0,2}(?:==?(?!\w))?)"
 )
 
