@@ -24,6 +24,7 @@ BLOCK_BYTES = 12 << 20
 SENTENCE_END = r"(?<=[.!?])\s+|\n"
 STEM_LENGTHS = range(4, 10)
 WITNESSES_PER_TEXT = 3
+GAPPED_WITNESSES = 200
 NEGATIVES_PER_PASS = 1500
 MARGINS = ("highest", "second", "top_mean")
 # The calibration before any data: a constant, then a weight for each of the margins.
@@ -172,8 +173,16 @@ def _fit_machine(
 ) -> WordMachine:
     """Fit on the most common clean words, then again with those that the machine rates worst.
 
-    Half the landmarks are witnesses, and the rest are the worst mistakes of every pass.
+    Half the landmarks are witnesses, and the rest are the worst mistakes of every pass. Frequent
+    witnesses are also shown with a gap at each place, so that no weight rests on adjacency alone.
     """
+    gapped = {
+        f"{word[:place]}*{word[place:]}": count / len(word)
+        for word, count in list(witnesses.items())[:GAPPED_WITNESSES]
+        for place in range(1, len(word))
+        if count >= len(word)
+    }
+    positives = gapped | witnesses
     pool = [word for word, count in clean.items() if count > witnesses.get(word, 0)] or list(clean)
     common, mistakes, machine = pool[:NEGATIVES_PER_PASS], [], None
     for _ in range(training.passes):
@@ -182,11 +191,11 @@ def _fit_machine(
             mistakes.append([pool[place] for place in worst])
         negatives = list(dict.fromkeys(chain(*zip(*mistakes, strict=True), common)))
         chosen = dict.fromkeys(list(witnesses)[: training.landmarks // 2] + negatives)
-        counts = np.array([*witnesses.values(), *(clean[word] for word in negatives)])
+        counts = np.array([*positives.values(), *(clean[word] for word in negatives)])
         machine = WordMachine(
             Landmarks(list(chosen)[: training.landmarks]),
-            [*witnesses, *negatives],
-            np.repeat([1.0, -1.0], [len(witnesses), len(negatives)]),
+            [*positives, *negatives],
+            np.repeat([1.0, -1.0], [len(positives), len(negatives)]),
             training.cost * np.log1p(counts),
         )
     return machine
