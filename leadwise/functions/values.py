@@ -23,6 +23,7 @@ _TEXT = rf"{_UNLESS_NAN}(.*\S)"
 _KEY = rf"{_UNLESS_NAN}(.*(?=\.0\s*\z)|.*\S)"
 _LOOSE_KEY = rf"{_UNLESS_NAN}([^.]*[^.\s])"
 _NUMBER = r"(?U)^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*\z"
+_FLOAT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 _YEAR = r"(?:19|2[01])[0-9]{2}"
 _AFTER_DATE = r"(?: .*|\s*)\z"
@@ -31,7 +32,7 @@ _ANY_DATE = (
     rf"(?Us)^\s*({_YEAR})(?:([0-9]{{2}})([0-9]{{2}})|([-/])([0-9]{{1,2}})\4([0-9]{{1,2}}))"
     rf"(?:\.0)?{_AFTER_DATE}"
 )
-_LOOSE_DATE = rf"(?Us)^\s*({_YEAR})([0-9]{{2}})([0-9]{{2}})(?:\s*\..*)?{_AFTER_DATE}"
+_LOOSE_DATE = rf"(?Us)^\s*({_YEAR})([0-9]{{2}})([0-9]{{2}})\s*(?:\..*)?\z"
 _SERIAL_DATE = rf"(?Us)^\s*([0-9]{{5}})(?:\.[0-9]+)?{_AFTER_DATE}"
 
 # Spreadsheets store a date as the number of days since this one.
@@ -54,13 +55,13 @@ def blank_to_null(value: Column) -> Column:
 
 
 def whole_units(quantity: Column) -> Column:
-    """A quantity truncated toward zero, with 0 for a missing one."""
-    return F.coalesce(quantity.cast("long"), F.lit(0))
+    """A quantity truncated toward zero, with 0 for one that is missing or beyond 64 bits."""
+    return F.coalesce(quantity.try_cast("long"), F.lit(0))
 
 
 def exact_units(quantity: Column) -> Column:
-    """A quantity to six decimals, which add up without rounding error; 0 for a missing one."""
-    return F.coalesce(quantity, F.lit(0)).cast("decimal(20, 6)")
+    """A quantity to six decimals, which add up exactly; 0 if it is missing or over 32 digits."""
+    return F.coalesce(quantity.try_cast("decimal(38, 6)"), F.lit(0))
 
 
 def _is_bare(raw: str) -> str:
@@ -84,6 +85,11 @@ def key(name: str) -> Column:
     return _extract(raw, _KEY, f"{_is_bare(raw)} AND NOT endswith({raw}, '.0')")
 
 
+def without_point_zero(value: Column) -> Column:
+    """A key made in a spreadsheet, such as `5101.0-2403.0`, without any `.0`; null if emptied."""
+    return F.nullif(strip(F.replace(value, F.lit(".0"))), F.lit(""))
+
+
 def date(name: str) -> Column:
     """A real day of 1900-2199, as yyyyMMdd, yyyy-M-d or yyyy/M/d; a `.0` or a time may follow."""
     raw = quoted(name)
@@ -106,6 +112,12 @@ def quantity(name: str) -> Column:
     return F.expr(f"IF(abs({raw}) < double('inf'), {raw}, NULL)")
 
 
+def stored_double(name: str) -> Column:
+    """A quantity exported as text, as a double: null if missing, and NaN if it is no number."""
+    value = text(name)
+    return F.when(~value.rlike(_FLOAT), float("nan")).otherwise(value.try_cast("double"))
+
+
 def number(name: str) -> Column:
     """A finite number typed as text: optionally signed digits with an optional fraction."""
     value = f"double(nullif(regexp_extract({quoted(name)}, r'{_NUMBER}', 1), ''))"

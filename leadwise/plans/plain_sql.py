@@ -41,7 +41,7 @@ _SHORTHANDS = {
     "loose_sequence": lambda raw: (
         f"repeat('0', 4 - length({_loose_key(raw)})) || {_loose_key(raw)}"
     ),
-    "loose_date": lambda raw: _date(_loose_key(raw), r"\d{4}"),
+    "loose_date": lambda raw: _date(_loose_key(raw), r"\d{4}$"),
     "rule_lead": lambda quantity: (
         f"least(greatest(ceil(coalesce(promised_median, 0)) + {quantity} // 10, 1), 90)::INT"
     ),

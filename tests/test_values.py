@@ -75,7 +75,7 @@ def read_loose_sequence(cell):
 
 
 def read_loose_date(cell):
-    text = (read_loose_key(cell) or "").split(" ")[0]
+    text = read_loose_key(cell) or ""
     return read_date(text) if text.isdigit() else None
 
 
