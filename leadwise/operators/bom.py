@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.functions.labels import work_order_key
-from leadwise.functions.values import exact_units, whole_units
-from leadwise.operators.joins import hot_values, join_on, with_hot_values
+from leadwise.functions.values import exact_units, whole_units, without_point_zero
+from leadwise.operators.joins import hot_values, join_many, join_on, with_hot_values
 from leadwise.operators.ordered import sorted_with
 from leadwise.operators.production import NOT_STARTED
 from leadwise.operators.purchasing import ITEM
@@ -44,6 +44,13 @@ def work_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return _with_work_order(join_on(lines, orders.select(WORK_ORDER_KEY), WORK_ORDER_KEY, "semi"))
 
 
+def as_in_workbooks(lines: DataFrame) -> DataFrame:
+    """`work_order_lines` keyed to match uploaded plans: without any `.0` in the work order."""
+    parts = [without_point_zero(F.col(name)) for name in WORK_ORDER_KEY]
+    rekeyed = lines.withColumn("work_order", work_order_key(*parts))
+    return with_hot_values(rekeyed, {"work_order": hot_values(lines, "work_order")})
+
+
 def purchased_lines(lines: DataFrame, purchased: DataFrame, fractions: bool = False) -> DataFrame:
     """The `work_order_lines` for purchased items, with the item's stock.
 
@@ -61,7 +68,7 @@ def purchased_lines(lines: DataFrame, purchased: DataFrame, fractions: bool = Fa
 
 def material_needs(pending: DataFrame, lines: DataFrame) -> DataFrame:
     """One need per pending plan row and `purchased_lines` row of its work order."""
-    return join_on(lines, pending, "work_order")
+    return join_many(lines, pending, "work_order")
 
 
 def plan_coverage(pending: DataFrame, lines: DataFrame, purchased: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def latest_averages() -> list[Column]:
     ]
 
 
-def lead_history(clean: DataFrame) -> DataFrame:
-    """Per item, the `LEAD_HISTORY` statistics of lead time and the quantity ordered."""
+def lead_history(clean: DataFrame, *more: Column) -> DataFrame:
+    """Per item, the `LEAD_HISTORY` statistics of lead time and quantity, and `more` aggregates."""
     history = clean.groupBy("item_id").agg(
         F.count("*").alias("hist_count"),
         F.avg("lead_days").alias("hist_mean"),
@@ -88,18 +88,18 @@ def lead_history(clean: DataFrame) -> DataFrame:
         F.min("lead_days").alias("hist_min"),
         F.max("lead_days").alias("hist_max"),
         F.expr("coalesce(sum(order_qty), 0) AS hist_amount"),
+        *more,
     )
     return history.selectExpr("*", "coalesce(try_divide(hist_std, hist_mean), hist_std) AS hist_cv")
 
 
+def _first_value(name: str) -> Column:
+    return F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(*RECEIPT_ORDER))).alias(name)
+
+
 def first_seen(clean: DataFrame, *columns: str) -> DataFrame:
     """Per item, the first non-null value of each column, in receipt order."""
-    return clean.groupBy("item_id").agg(
-        *[
-            F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(*RECEIPT_ORDER))).alias(name)
-            for name in columns
-        ]
-    )
+    return clean.groupBy("item_id").agg(*map(_first_value, columns))
 
 
 def promised_medians(clean: DataFrame) -> DataFrame:
@@ -108,11 +108,11 @@ def promised_medians(clean: DataFrame) -> DataFrame:
     return day_quantiles(counts, "item_id", {"promised_median": 0.5}).drop("row_count")
 
 
-def scoring_history(clean: DataFrame) -> DataFrame:
-    """Per item, the `LOOKUP_INPUTS` of a prediction, and `promised_median`."""
+def scoring_history(clean: DataFrame, *more: Column) -> DataFrame:
+    """Per item, the `LOOKUP_INPUTS` of a prediction, `promised_median` and `more` aggregates."""
     averages = latest_receipts(clean).groupBy("item_id").agg(*latest_averages())
     return (
-        lead_history(clean)
+        lead_history(clean, *more)
         .join(averages, "item_id")
         .join(promised_medians(clean), "item_id")
         .withColumn("promised_log", log_days("promised_median"))
@@ -123,8 +123,7 @@ def item_lookup(clean: DataFrame) -> DataFrame:
     """One row per item that sums up its deliveries. `clean` is read several times."""
     quantities = value_counts(clean.fillna({"order_qty": 0.0}), "item_id", "order_qty")
     return (
-        scoring_history(clean)
-        .join(first_seen(clean, "item_name", "spec"), "item_id")
+        scoring_history(clean, _first_value("item_name"), _first_value("spec"))
         .join(exact_quantiles(quantities, "item_id", {"typical_qty": 0.5}), "item_id")
         .select(
             "item_id",

@@ -8,22 +8,22 @@ to adaptive execution to split.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadwise.functions.labels import hash_bucket
-from leadwise.operators.versions import has_key_sql
+from leadwise.operators.versions import has_key_sql, newest_per_key
+from leadwise.session import shuffle_partitions
 
 _HOT_VALUES = "hot_values"
 _MATCH = ["_key_hash", "_key"]
+_TIER_RATIO = 4
 
 
 def with_hot_values(rows: DataFrame, hot: Mapping[str, Sequence[str | None]]) -> DataFrame:
-    """Note which values of the given columns hold a large share of the rows."""
+    """Note which values of the given columns hold a large share of the rows, hottest first."""
     for name, values in hot.items():
         if values and name in rows.columns:
             rows = rows.withMetadata(name, {_HOT_VALUES: json.dumps(list(values))})
@@ -35,25 +35,56 @@ def hot_values(rows: DataFrame, name: str) -> list[str | None]:
     return json.loads(rows.schema[name].metadata.get(_HOT_VALUES, "[]"))
 
 
-def _is_hot(rows: DataFrame, names: Sequence[str]) -> Column | None:
-    """The test for a hot key, or None if there is none. Every part of a hot key is a hot value."""
+def _is_among(name: str, values: Sequence[str | None]) -> Column:
+    return F.when(F.isnull(name), None in values).otherwise(F.col(name).isin(values))
+
+
+def _salt_count(rows: DataFrame, names: Sequence[str]) -> Column | None:
+    """Over how many tasks a key is spread, or None if no key is hot.
+
+    Every part of a hot key is a hot value. The nth hottest value holds at most one row in n, so it
+    needs only that share of the tasks, and the copies of all partners stay few.
+    """
     hot = {name: hot_values(rows, name) for name in names}
     if not all(hot.values()):
         return None
-    tests = [
-        F.when(F.isnull(name), None in values).otherwise(F.col(name).isin(values))
-        for name, values in hot.items()
-    ]
-    return reduce(and_, tests)
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = []
+    for name, values in hot.items():
+        count, rank = F.lit(1), 1
+        while tier := values[rank - 1 : _TIER_RATIO * rank - 1]:
+            count = F.when(_is_among(name, tier), math.ceil(tasks / rank)).otherwise(count)
+            rank *= _TIER_RATIO
+        counts.append(count)
+    return F.least(F.lit(tasks), *counts)
+
+
+def _matchable(
+    rows: DataFrame, other: DataFrame, names: Sequence[str], salt_sql: str = ""
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the `_MATCH` columns, which on the other side replace the key."""
+    key_hash = f"xxhash64({', '.join(names)}){salt_sql}"
+    whole_key = f"struct({', '.join(names)}) AS _key"
+    added = [name for name in other.columns if name not in (*names, "_salt")]
+    # Structs with nulls in the same places are equal, so such keys get a hash that isn't.
+    unless_null = f"{key_hash} ^ IF({has_key_sql(names)}, 0, 1) AS _key_hash"
+    return (
+        rows.selectExpr("*", f"{key_hash} AS _key_hash", whole_key),
+        other.selectExpr(*added, unless_null, whole_key),
+    )
 
 
 def join_on(
-    rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    hot_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give the rows of `rows.join(other, key, how)` for an inner, left, semi or anti join.
 
     `rows` is the side that may have hot keys. The columns are its own, then the rest of `other`.
-    Null keys match nothing.
+    Null keys match nothing. `hot_by` names the parts of the key that make it hot, if not all do.
 
     Adaptive execution splits a join partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. That fails in the commonest case here: `other`
@@ -63,33 +94,51 @@ def join_on(
     that would clean every key twice. Spark still broadcasts a side that it finds to be small.
     """
     names = [key] if isinstance(key, str) else list(key)
-    added = [name for name in other.columns if name not in names]
-    key_hash, whole_key = f"xxhash64({', '.join(names)})", f"struct({', '.join(names)}) AS _key"
-
-    if (is_hot := _is_hot(rows, names)) is not None:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_sql = ""
+    if (salts := _salt_count(rows, hot_by or names)) is not None:
         # Ids tell a hot key's rows apart, and the task's number helps where there are none.
         # Unlike a random salt, both stay the same when a lost task is run again.
         ids = [F.col(name) for name, kind in rows.dtypes if kind == "bigint"]
-        own_salt = F.when(is_hot, hash_bucket(salts, F.spark_partition_id(), *ids)).otherwise(0)
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        rows = rows.withColumn("_salt", own_salt)
-        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        key_hash += " ^ shiftleft(_salt, 1)"
-
-    left = rows.selectExpr("*", f"{key_hash} AS _key_hash", whole_key)
-    # Structs with nulls in the same places are equal, so such keys get a hash that isn't.
-    right = other.selectExpr(
-        *added, f"{key_hash} ^ IF({has_key_sql(names)}, 0, 1) AS _key_hash", whole_key
-    )
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *ids), salts))
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salt_sql = " ^ shiftleft(_salt, 1)"
+    left, right = _matchable(rows, other, names, salt_sql)
     return left.join(right, _MATCH, how).drop(*_MATCH, "_salt")
 
 
+def join_newest(
+    rows: DataFrame, versions: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_on` the version of each key that has the highest `row_id`, leaving that column out.
+
+    If `rows` has no hot key to salt, one shuffle of `versions` serves the choice and the join.
+    """
+    if _salt_count(rows, key) is not None:
+        return join_on(rows, newest_per_key(versions, key).drop("row_id"), key, how)
+    left, right = _matchable(rows, versions, key)
+    wanted = right.drop(*_MATCH, "row_id").columns
+    newest = right.groupBy(_MATCH).agg(*[F.max_by(name, "row_id").alias(name) for name in wanted])
+    return left.join(newest, _MATCH, how).drop(*_MATCH)
+
+
+def join_many(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner `join_on` where `other` may have hot keys too; for those the sides swap roles."""
+    own = set(hot_values(rows, key))
+    theirs = [value for value in hot_values(other, key) if value not in own]
+    if not theirs:
+        return join_on(rows, other, key)
+    is_theirs = _is_among(key, theirs)
+    swapped = join_on(other.where(is_theirs), rows.where(is_theirs), key)
+    return join_on(rows, other.where(~is_theirs), key).unionByName(swapped)
+
+
 def with_details(headers: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each header with each of its details, or once with nulls; the header's columns come first.
 
-    A left join couldn't split a header with very many details, so the headers without any are
-    found separately, from the details' distinct keys.
+    A left join cannot split a header with very many details. If there is one, the headers without
+    any are found separately, from the details' distinct keys.
     """
+    if _salt_count(details, key) is None:
+        return join_on(headers, details, key, "left")
     childless = join_on(headers, details.select(*key).distinct(), key, "anti")
     return childless.unionByName(join_on(details, headers, key), allowMissingColumns=True)

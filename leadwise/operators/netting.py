@@ -74,6 +74,46 @@ def dated_demands(requirements: DataFrame) -> DataFrame:
     )
 
 
+def _open_quantities(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("item_id").agg(F.sum(whole_units(F.col("order_qty"))).alias("open_qty"))
+
+
+def beyond_open_orders(demands: DataFrame, lines: DataFrame) -> DataFrame:
+    """What is left of the demands once open order `lines` cover each item's first ones."""
+    left = F.col("cum_qty") - F.greatest("open_qty", F.lit(0))
+    return (
+        join_on(demands, _open_quantities(lines), "item_id", "left")
+        .withColumns({"cum_qty": left, "demand_qty": F.least("demand_qty", left)})
+        .where("cum_qty > 0")
+        .drop("open_qty")
+    )
+
+
+def reschedule(requirements: DataFrame, starts: DataFrame) -> DataFrame:
+    """Move work orders to their `new_start`, and serve the needs from their `stock` again.
+
+    A work order's needs all move by the days from its earliest one to that date, so they keep their
+    distances. Nothing moves to an earlier day, and a work order without both dates stays.
+    """
+    days = F.greatest(F.datediff("new_start", "first_start"), F.lit(0))
+    shifts = (
+        requirements.groupBy("work_order")
+        .agg(F.min("planned_start").alias("first_start"))
+        .join(starts, "work_order", "left")
+        .select("work_order", days.alias("shift_days"))
+    )
+    need = [*NEED_KEY, "work_order", "item_id", "required_qty", "shift_days"]
+    moved = join_on(requirements, shifts, "work_order").selectExpr(
+        *need,
+        "planned_start AS old_start",
+        "date_add(planned_start, shift_days) AS planned_start",
+        "is_short AS was_short",
+        "stock",
+    )
+    netted = net_stock(moved).withColumnRenamed("planned_start", "new_start")
+    return netted.drop("stock", "unmet_qty")
+
+
 def number_demands(demands: DataFrame) -> DataFrame:
     """Add `demand_no`, which numbers each item's demands from 1."""
     return numbered(demands, "item_id", ["cum_qty"], "demand_no")
@@ -97,11 +137,10 @@ def stock_position(purchased: DataFrame, requirements: DataFrame, lines: DataFra
         F.sum("required_qty").alias("required_qty"),
         F.min(F.when(F.col("is_short"), F.col("planned_start"))).alias("first_short_date"),
     )
-    ordered = lines.groupBy("item_id").agg(F.sum(whole_units(F.col("order_qty"))).alias("open_qty"))
     balance = F.col("stock") - F.col("required_qty") + F.col("open_qty")
     return (
         purchased.join(needed, "item_id", "left")
-        .join(ordered, "item_id", "left")
+        .join(_open_quantities(lines), "item_id", "left")
         .fillna(0, ["required_qty", "open_qty"])
         .select(
             "item_id",
@@ -147,7 +186,7 @@ def net_supplies(requirements: DataFrame, supplies: DataFrame) -> DataFrame:
         .when(uncovered == 0, "open_order")
         .otherwise("uncovered")
     )
-    return join_on(dated, arrived, day).select(
+    return join_on(dated, arrived, day, hot_by=["item_id"]).select(
         *NEED_KEY,
         *day,
         "is_short",

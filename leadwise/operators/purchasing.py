@@ -1,4 +1,7 @@
-"""Purchase orders, goods receipts and the facts that tie them together."""
+"""Purchase orders, goods receipts and the facts that tie them together.
+
+Where lines are joined to `headers`, these may hold several versions; the highest `row_id` counts.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from leadwise.functions.labels import item_prefix
 from leadwise.functions.values import whole_units
 from leadwise.functions.workdays import business_days
-from leadwise.operators.joins import join_on, with_details
+from leadwise.operators.joins import join_newest, join_on, with_details
 from leadwise.settings import ITEM_PREFIXES
 
 ORDER_KEY = ["po_type", "po_no"]
@@ -50,11 +53,12 @@ def in_scope(rows: DataFrame, purchased: DataFrame) -> DataFrame:
 
 def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The order lines that have a header, with its date."""
-    return join_on(lines, headers.select(*ORDER_KEY, "order_date"), ORDER_KEY).select(SHEET_COLUMNS)
+    dated = headers.select(*ORDER_KEY, "row_id", "order_date")
+    return join_newest(lines, dated, ORDER_KEY).select(SHEET_COLUMNS)
 
 
 def order_sheet(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `dated_lines`, and one row with null line columns for each header without lines."""
+    """The `dated_lines`, and a row with null line columns per current header without lines."""
     dated = headers.select(*ORDER_KEY, "order_date")
     return with_details(dated, lines, ORDER_KEY).select(SHEET_COLUMNS)
 
@@ -72,11 +76,11 @@ def receipt_facts(lines: DataFrame, headers: DataFrame, orders: DataFrame) -> Da
 
     `lead_days` runs from order to arrival and `promised_days` from order to due date;
     `delay_days` is their difference, positive when late. Lines without a receipt header are left
-    out; lines without an order keep nulls. `lines` may be a stream.
+    out; lines without an order keep nulls.
     """
-    received = join_on(
+    received = join_newest(
         lines,
-        headers.select(*RECEIPT_KEY, "document_date", "receipt_date", "total_qty"),
+        headers.select(*RECEIPT_KEY, "row_id", "document_date", "receipt_date", "total_qty"),
         RECEIPT_KEY,
     )
     ordered = orders.select(*ORDER_LINE_KEY, "order_date", "order_qty", "delivered_qty", "due_date")
@@ -110,9 +114,8 @@ def reconcile_receipts(lines: DataFrame, headers: DataFrame, orders: DataFrame)
 
     Unlike `receipt_facts`, no line is dropped, each date has a fallback, and positive is early.
     """
-    received = join_on(
-        lines, headers.select(*RECEIPT_KEY, "document_date", "receipt_date"), RECEIPT_KEY, "left"
-    )
+    dated = headers.select(*RECEIPT_KEY, "row_id", "document_date", "receipt_date")
+    received = join_newest(lines, dated, RECEIPT_KEY, "left")
     ordered = orders.selectExpr(
         *ORDER_LINE_KEY, "order_date", "coalesce(confirmed_date, due_date) AS target_date"
     )

@@ -19,7 +19,8 @@ from leadwise.sources.scratch import materialize
 DEFAULT_RUN_DATE = date(2026, 3, 2)
 
 RECEIPT_TABLES = ("receipt_headers", "receipt_lines", "po_headers", "po_lines")
-PLAN_TABLES = ("production_plan", "work_orders", "bom_lines", "item_master")
+BOM_TABLES = ("work_orders", "bom_lines", "item_master")
+PLAN_TABLES = ("production_plan", *BOM_TABLES)
 
 NEED_DESCRIPTIONS = ("product_name", "process_name", "item_name", "spec")
 
@@ -32,7 +33,7 @@ def purchased(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFra
 
 def order_lines(erp: ErpExport) -> DataFrame:
     """The current order lines that have a header, with its date."""
-    return purchasing.dated_lines(erp.current("po_headers"), erp.current("po_lines"))
+    return purchasing.dated_lines(erp.read("po_headers"), erp.current("po_lines"))
 
 
 def open_lines(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -44,7 +45,7 @@ def facts(erp: ErpExport) -> DataFrame:
     """Every receipt line that has a header, measured against its order line."""
     erp.require(*RECEIPT_TABLES)
     return purchasing.receipt_facts(
-        erp.read("receipt_lines"), erp.current("receipt_headers"), order_lines(erp)
+        erp.read("receipt_lines"), erp.read("receipt_headers"), order_lines(erp)
     )
 
 

@@ -38,11 +38,13 @@ def write_csv(rows: DataFrame, path: str, date_format: str = SLASHED_DATES) -> N
     writer.csv(path, dateFormat=date_format)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, with every column as text."""
+def read_csv_text(spark: SparkSession, path: str, has_header: bool = True) -> DataFrame:
+    """Read CSV files that share one header, or have none, with every column as text."""
     if not Location(spark, path).exists():
         raise MissingInput(f"no CSV files at {path}")
-    rows = spark.read.options(**_DIALECT).csv(path, multiLine=True, mode="FAILFAST")
+    rows = spark.read.options(**_DIALECT).csv(
+        path, header=has_header, multiLine=True, mode="FAILFAST"
+    )
     return rows.toDF(*[name.removeprefix(BYTE_ORDER_MARK) for name in rows.columns])
 
 

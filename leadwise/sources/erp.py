@@ -5,9 +5,10 @@ from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadwise.errors import InputError, MissingColumns, MissingInput
-from leadwise.functions.values import quoted, read_values
+from leadwise.functions.values import quoted, read_values, stored_double
 from leadwise.operators.joins import with_hot_values
 from leadwise.operators.versions import newest_per_key
 from leadwise.session import side_by_side
@@ -72,14 +73,16 @@ def conform(stored: DataFrame, table: str, optional: Collection[str] = ()) -> Da
         if header is None:
             if field.required and field.name not in optional:
                 absent.append(field.name)
-            columns.append(f"CAST(NULL AS {field.type}) AS {field.name}")
+            columns.append(F.expr(f"CAST(NULL AS {field.type}) AS {field.name}"))
+        elif (types[header], field.type) == ("string", "double"):
+            columns.append(stored_double(header).alias(field.name))
         elif types[header].split("(")[0] in _READABLE_FROM[field.type]:
-            columns.append(f"TRY_CAST({quoted(header)} AS {field.type}) AS {field.name}")
+            columns.append(F.expr(f"TRY_CAST({quoted(header)} AS {field.type}) AS {field.name}"))
         else:
             raise InputError(f"{table}.{field.name} is {types[header]}, not {field.type}")
     if absent:
         raise MissingColumns(table, absent)
-    return stored.selectExpr(*columns)
+    return stored.select(columns)
 
 
 class ErpExport:
@@ -142,7 +145,14 @@ class ErpExport:
 
     def current(self, table: str, optional: Collection[str] = ()) -> DataFrame:
         """The last exported version of each key of a table; rows without a full key drop out."""
-        return newest_per_key(self.read(table, optional), TABLES[table].key)
+        newest = newest_per_key(self.read(table, optional), TABLES[table].key)
+        return with_hot_values(newest, self.hot_values(table))
+
+    def fingerprint(self, *tables: str) -> int | None:
+        """A number that changes whenever a file of these tables is added, removed or rewritten."""
+        paths = [place.path for place in map(self._locate, tables) if place]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def _locate(self, table: str) -> Location | None:
         places = (self.folder / f"{table}.{kind}" for kind in ("parquet", "csv"))
@@ -155,6 +165,11 @@ class ErpExport:
         is_csv = place.path.endswith(".csv")
         read = partial(read_csv_text, self.spark) if is_csv else self.spark.read.parquet
         rows = read(place.path)
+        if table == "holidays" and _find_headers(rows, table)["holiday"] is None:
+            # A calendar may be a bare list of days. A title in it reads as an invalid date.
+            rows = read(place.path, has_header=False) if is_csv else rows
+            days = quoted(rows.columns[0]) if rows.columns else "NULL"
+            return rows.selectExpr(f"{days} AS holiday")
         if TABLES[table].links:
             self._samples[table] = sample_if_large(rows)
         size = place.file_size()

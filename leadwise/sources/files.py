@@ -20,6 +20,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

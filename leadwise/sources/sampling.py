@@ -3,38 +3,55 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadwise.functions.labels import hash_bucket
+from leadwise.operators.joins import with_hot_values
+from leadwise.session import shuffle_partitions
 
-# A value is hot if it holds more than one part in this many, so a column has fewer than this many.
-HOT_PARTS = 50
+# The files looked into come to about this many stored bytes, and the rows kept from them to this
+# many for each value that can be hot.
+SCANNED_BYTES = 16 * 2**30
+_SAMPLED_BYTES = 5 * 2**10
 
-# The files looked into, and the rows kept from them, come to about this many stored bytes.
-_SCANNED_BYTES = 16 * 2**30
-_SAMPLED_BYTES = 256 * 2**10
+
+def hot_parts(spark: SparkSession) -> int:
+    """A value is hot if it holds more than one part in this many: 2%, or two partitions' worth."""
+    return max(50, shuffle_partitions(spark) // 2)
 
 
 def sample_if_large(scan: DataFrame) -> DataFrame | None:
-    """A few thousand rows of a table that comes straight from files.
+    """Some rows from evenly spaced files, at least one, of a table that comes straight from files.
 
     None if the table is small enough to be broadcast, so that no join of it can be lopsided.
     """
+    spark = scan.sparkSession
     size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    limit = scan.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if size <= max(limit, 0):
+    if size <= max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0):
         return None
-    one_file_in = math.ceil(size / _SCANNED_BYTES)
-    some_files = scan.where(hash_bucket(one_file_in, F.col("_metadata.file_path")) == 0)
-    return some_files.sample(min(_SAMPLED_BYTES * one_file_in / size, 1.0), seed=0)
+    names = sorted(path.rpartition("/")[2] for path in scan.inputFiles())
+    # Counting from the end passes over the first file, which Spark writes even if it has no rows.
+    chosen = names[:: -math.ceil(size / SCANNED_BYTES)]
+    if len(chosen) < len(names):
+        scan = scan.where(F.col("_metadata.file_name").isin(chosen))
+    scanned = size * len(chosen) / len(names)
+    return scan.sample(min(_SAMPLED_BYTES * hot_parts(spark) / scanned, 1.0), seed=0)
 
 
 def find_hot_values(sample: DataFrame, columns: Sequence[str]) -> dict[str, list[str | None]]:
-    """Each column's hot values, which may include null, from one frequent-items sketch apiece."""
-    tops = [f"approx_top_k({name}, {HOT_PARTS}) AS {name}" for name in columns]
+    """Each column's hot values, hottest first and perhaps null, from a frequent-items sketch."""
+    parts = hot_parts(sample.sparkSession)
+    tops = [
+        f"approx_top_k({name}, {parts}, {max(10_000, 8 * parts)}) AS {name}" for name in columns
+    ]
     found = sample.selectExpr("count(*) AS row_count", *tops).first()
     return {
-        name: [value for value, count in found[name] if count * HOT_PARTS > found.row_count]
+        name: [value for value, count in found[name] if count * parts > found.row_count]
         for name in columns
     }
+
+
+def with_sampled_hot_values(written: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Note the hot values of a table that was just written, if it is large enough to have any."""
+    sample = sample_if_large(written)
+    return written if sample is None else with_hot_values(written, find_hot_values(sample, columns))

@@ -84,6 +84,7 @@ TABLES = {
             _text("confirmed_date", "交期確認日", required=False),
         ),
         key=("po_no", "po_seq", "po_type"),
+        links=("po_type", "po_no", "item_id"),
         erp_code="PURTD",
     ),
     "receipt_headers": Table(
@@ -152,7 +153,8 @@ TABLES = {
             _text("planned_start", "預計開工日"),
             _text("production_status", "製令工單生產狀態"),
             _text("execution_status", "執行狀態"),
-        )
+        ),
+        links=("work_order",),
     ),
     "process_log": Table(
         (

@@ -60,6 +60,13 @@ def test_keys_are_not_cleaned_a_second_time_in_a_filter(spark, small_dir):
     assert not [line for line in plan.splitlines() if "Condition" in line and "regexp" in line]
 
 
+def test_headers_are_shuffled_once_for_both_versions_and_join(spark, small_dir, with_settings):
+    erp = ErpExport(spark, small_dir)
+    erp.require(*datasets.RECEIPT_TABLES)
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(datasets.facts(erp)).count("ENSURE_REQUIREMENTS") <= 7
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, unbroken_lineage):
     clean = datasets.clean(ErpExport(spark, small_dir), *item_history.HISTORY_COLUMNS)
     lists = delivery_risk.risk_lists(delivery_risk.item_delay_stats(clean))
