@@ -1,29 +1,34 @@
 """A stored table that takes inserts, updates and deletes by key."""
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from leadwise.functions.labels import hash_bucket
 from leadwise.operators.joins import join_on
 from leadwise.operators.versions import newest_per_key
-from leadwise.sources.files import Location
-from leadwise.sources.store import Store, read_table, write_table
+from leadwise.session import shuffle_partitions
+from leadwise.sources.store import Store
 
 DELETED = "_deleted"
 _POSITION = "_position"
-_SNAPSHOT = "_SNAPSHOT"
-_BATCH = "_batch"
+_BUCKET = "bucket"
+_MANIFEST = "_manifest.json"
 
 
 class KeyedTable:
-    """A snapshot followed by batches of changed rows; reading takes the last row of each key.
+    """Rows in hash buckets, each a snapshot and batches of changes; the last row of a key counts.
 
-    Applying a batch therefore writes only that batch, however large the table is. Once more than
-    `max_parts` parts have piled up, they are merged into a new snapshot.
+    Applying a batch writes only that batch, and looking up some keys reads only their buckets. A
+    bucket in which more than `max_parts` parts have piled up is merged into a new snapshot. Each
+    version's manifest lists the live parts of all buckets, so no others are ever opened.
 
-    With `version`, the row with the highest value in that column wins instead of the last applied.
+    Buckets follow `bucket_by`, columns that never change for a key, or else the key itself. Their
+    number is that of the shuffle partitions when the table is first written, unless given. With
+    `version`, the row with the highest value in that column wins instead of the last applied.
     """
 
     def __init__(
@@ -33,12 +38,16 @@ class KeyedTable:
         key: Sequence[str],
         version: str | None = None,
         max_parts: int = 16,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
     ):
         self.store = store
         self.name = name
         self.key = list(key)
         self.version = version
         self.max_parts = max_parts
+        self.bucket_by = list(bucket_by or key)
+        self.buckets = buckets
 
     def exists(self) -> bool:
         return self.store.has(self.name)
@@ -49,53 +58,69 @@ class KeyedTable:
         With `matching`, only the rows that agree with one of its rows in all its columns are
         merged and returned. These must be columns that never change for a given key.
         """
-        self.store.require(self.name)
-        parts = [read_table(part) for part in self._parts()]
-        columns = [name for name in parts[0].columns if name != DELETED]
-        history = [
-            part.select(
-                *columns,
-                (F.col(DELETED) if DELETED in part.columns else F.lit(False)).alias(DELETED),
-                F.lit(position).alias(_POSITION),
-            )
-            for position, part in enumerate(parts)
-        ]
-        rows = reduce(DataFrame.unionByName, history)
-        if matching is not None:
-            rows = join_on(rows, matching.distinct(), matching.columns, "semi")
-        if len(parts) > 1:
-            rows = newest_per_key(rows, self.key, self.version or _POSITION)
-        return rows.where(~F.col(DELETED)).select(columns)
+        manifest = self._manifest()
+        buckets = manifest["parts"]
+        if matching is not None and set(self.bucket_by) <= set(matching.columns):
+            touched = matching.select(self._bucket(manifest)).distinct()
+            buckets = [str(bucket) for [bucket] in touched.collect()]
+        return self._merged(manifest, buckets, matching)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether the last change came from this micro-batch, which a restart may offer again."""
-        last = next(self.store.versions(self.name), None)
-        return last is not None and (last / f"{_BATCH}-{batch_id}").exists()
+        return self.exists() and self._manifest()["batch_id"] == batch_id
 
-    def apply(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Insert or replace rows, all at once or not at all, and return them as written.
+    def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or replace rows, all at once or not at all.
 
         `changes` has one row per key. If it has a boolean column named `DELETED`, the rows where
         that is true are removed. Applying the same changes twice does no harm.
         """
-        marks = [] if batch_id is None else [f"{_BATCH}-{batch_id}"]
-        written = self._add_part(changes, marks)
-        if len(self._parts()) > self.max_parts:
-            self._add_part(self.read(), [*marks, _SNAPSHOT])
-        return written
+        if self.exists():
+            manifest = self._manifest()
+        else:
+            buckets = self.buckets or shuffle_partitions(self.store.spark)
+            manifest = {"buckets": buckets, "position": 0, "parts": {}}
+        manifest = self._add_version(changes, manifest | {"batch_id": batch_id})
+        tidy = {
+            at: parts for at, parts in manifest["parts"].items() if len(parts) <= self.max_parts
+        }
+        if crowded := manifest["parts"].keys() - tidy:
+            self._add_version(self._merged(manifest, crowded), manifest | {"parts": tidy})
+
+    def _manifest(self) -> dict:
+        return json.loads((self.store.current(self.name) / _MANIFEST).read_text())
+
+    def _bucket(self, manifest: dict) -> Column:
+        return hash_bucket(manifest["buckets"], *map(F.col, self.bucket_by))
+
+    def _merged(
+        self, manifest: dict, buckets: Iterable[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        parts = [manifest["parts"].get(bucket, []) for bucket in buckets]
+        paths = [f"{self.store.root}/{self.name}/{part}" for own in parts for part in own]
+        rows = self.store.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
+        columns = rows.drop(DELETED, _POSITION).columns
+        if matching is not None:
+            rows = join_on(rows, matching.distinct(), matching.columns, "semi")
+        if any(len(own) > 1 for own in parts):
+            rows = newest_per_key(rows, self.key, self.version or _POSITION)
+        return rows.where(~F.col(DELETED)).select(columns)
 
-    def _add_part(self, rows: DataFrame, marks: Sequence[str]) -> DataFrame:
+    def _add_version(self, rows: DataFrame, manifest: dict) -> dict:
+        """Write `rows` as one more part of their buckets, and return the manifest that says so."""
+        position = manifest["position"] + 1
+        is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        rows = rows.withColumns({DELETED: is_deleted, _POSITION: F.lit(position)})
         with self.store.new_version(self.name) as folder:
-            write_table(rows, folder)
-            for mark in marks:
-                (folder / mark).write_text("")
-        return read_table(folder)
-
-    def _parts(self) -> list[Location]:
-        """The last snapshot and the batches after it, oldest first."""
-        parts = []
-        for folder in self.store.versions(self.name):
-            parts.append(folder)
-            if (folder / _SNAPSHOT).exists():
-                break
-        return parts[::-1]
+            bucketed = rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET)
+            bucketed.write.partitionBy(_BUCKET).parquet(folder.path)
+            parts = dict(manifest["parts"])
+            for entry in folder.names():
+                if entry.startswith(f"{_BUCKET}="):
+                    bucket = entry.partition("=")[2]
+                    parts[bucket] = [*parts.get(bucket, []), f"{folder.name}/{entry}"]
+            manifest = manifest | {
+                "position": position, "parts": parts, "schema": rows.schema.jsonValue()
+            }
+            (folder / _MANIFEST).write_text(json.dumps(manifest))
+        return manifest

@@ -1,9 +1,11 @@
 """Streams over arriving receipt lines. Headers, orders and items are as exported at the start."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from leadwise.functions.labels import item_prefix
 from leadwise.operators import cleaning, delivery_risk, item_history, purchasing
@@ -12,9 +14,10 @@ from leadwise.session import side_by_side
 from leadwise.settings import CleaningRules
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.keyed_table import KeyedTable
+from leadwise.sources.schemas import TABLES
 from leadwise.sources.scratch import materialize
 from leadwise.sources.store import Store
-from leadwise.streaming.feed import Feed, LiveTable, keep_merged
+from leadwise.streaming.feed import Feed, LiveTable, for_each_batch, merge_summaries, static_table
 
 LIVE_FACT_COLUMNS = [
     "row_id",
@@ -26,39 +29,66 @@ LIVE_FACT_COLUMNS = [
     *purchasing.FACT_DAYS,
 ]
 
+# Facts never change, so their parts are merged only to keep the number of files down.
+FACT_PARTS = 512
+
 _DELAY_SUMS = ["delay_sum", "square_sum"]
 _RECEIPT = [*item_history.RECEIPT_ORDER, "lead_days"]
 
 
-def _prepared(*tables: DataFrame) -> list[DataFrame]:
-    """Work static tables out once, rather than again for every batch."""
-    writes = [partial(materialize, rows, "static") for rows in tables]
-    return side_by_side(tables[0].sparkSession, writes)
+def _follow_facts(
+    feed: Feed, erp: ErpExport, table: KeyedTable, update: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Start a stream that calls `update` with the facts of each batch of receipt lines."""
+    erp.require("receipt_headers", "po_headers", "po_lines")
+    current = erp.current("receipt_headers").drop("remark")
+    dated = datasets.order_lines(erp).drop(*purchasing.ITEM, "confirmed_date")
+    sources = side_by_side(
+        erp.spark,
+        [
+            partial(static_table, current, purchasing.RECEIPT_KEY),
+            partial(static_table, dated, purchasing.ORDER_LINE_KEY),
+        ],
+    )
 
+    def measure(lines: DataFrame, batch_id: int) -> None:
+        if not table.has_applied(batch_id):
+            headers, orders = (source.read(matching=lines.select(source.key)) for source in sources)
+            update(purchasing.receipt_facts(lines, headers, orders), batch_id)
 
-def _fact_sources(erp: ErpExport) -> tuple[DataFrame, DataFrame]:
-    erp.require("receipt_headers", "po_headers", "po_lines")
-    headers = erp.current("receipt_headers").drop("row_id", "remark")
-    return headers, datasets.order_lines(erp).drop(*purchasing.ITEM, "confirmed_date")
+    arriving = feed.read(erp.spark, "receipt_lines")
+    writer = for_each_batch(arriving, TABLES["receipt_lines"].links, measure)
+    return feed.start(writer, table.store, table.name)
 
 
-def _eligible_stream(feed: Feed, erp: ErpExport, rules: CleaningRules) -> DataFrame:
-    headers, orders, purchased = _prepared(*_fact_sources(erp), datasets.purchased(erp, rules))
-    facts = purchasing.receipt_facts(feed.read(erp.spark, "receipt_lines"), headers, orders)
-    return cleaning.eligible_receipts(facts, purchased, rules)
+def _summarise_eligible(
+    feed: Feed,
+    erp: ErpExport,
+    rules: CleaningRules,
+    part: Sequence[Column | str],
+    merge: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+) -> StreamingQuery:
+    """Merge the `part` of every eligible receipt into `table`, unless it lacks the table's key."""
+    purchased = static_table(datasets.purchased(erp, rules).select("item_id"), ["item_id"])
+
+    def update(facts: DataFrame, batch_id: int) -> None:
+        facts = materialize(facts, "facts")
+        items = purchased.read(matching=facts.select("item_id"))
+        parts = cleaning.eligible_receipts(facts, items, rules).select(*part)
+        merge_summaries(parts.dropna(subset=table.key), merge, table, batch_id)
+
+    return _follow_facts(feed, erp, table, update)
 
 
 def append_facts(feed: Feed, erp: ErpExport, store: Store) -> LiveTable:
-    """Turn each arriving line into a delay fact with `is_late`, appended exactly once."""
-    lines = feed.read(erp.spark, "receipt_lines")
-    facts = purchasing.receipt_facts(lines, *_prepared(*_fact_sources(erp)))
-    flagged = facts.selectExpr(*LIVE_FACT_COLUMNS, "delay_days > 0 AS is_late")
-    folder = f"{store.root}/live_receipt_facts"
-    writer = flagged.writeStream.format("parquet").option("path", folder)
-    return LiveTable(
-        feed.start(writer, store, "live_receipt_facts"),
-        lambda: store.spark.read.schema(flagged.schema).parquet(folder),
-    )
+    """Turn each arriving line into a delay fact with `is_late`, stored exactly once."""
+    table = KeyedTable(store, "live_receipt_facts", ["row_id"], max_parts=FACT_PARTS)
+
+    def append(facts: DataFrame, batch_id: int) -> None:
+        table.apply(facts.selectExpr(*LIVE_FACT_COLUMNS, "delay_days > 0 AS is_late"), batch_id)
+
+    return LiveTable(_follow_facts(feed, erp, table, append), table.read)
 
 
 def _sums(*names: str) -> list[Column]:
@@ -92,18 +122,18 @@ def track_delay_stats(
 
     Outliers stay in: whether a receipt is one depends on receipts that are yet to come.
     """
-    parts = _eligible_stream(feed, erp, rules).selectExpr(
+    part = [
         "item_name",
-        "1L AS receipt_count",
-        "bigint(delay_days) AS delay_sum",
-        "bigint(delay_days) * delay_days AS square_sum",
-        "delay_days AS delay_min",
-        "delay_days AS delay_max",
-    )
+        F.expr("1L AS receipt_count"),
+        F.expr("bigint(delay_days) AS delay_sum"),
+        F.expr("bigint(delay_days) * delay_days AS square_sum"),
+        F.expr("delay_days AS delay_min"),
+        F.expr("delay_days AS delay_max"),
+    ]
     table = KeyedTable(store, "live_item_delay_stats", ["item_name"])
     is_supported = F.col("receipt_count") >= rules.min_receipts
     return LiveTable(
-        keep_merged(parts, _merge_delays, table, feed),
+        _summarise_eligible(feed, erp, rules, part, _merge_delays, table),
         lambda: table.read().where(is_supported).drop(*_DELAY_SUMS),
     )
 
@@ -119,14 +149,14 @@ def track_monthly_status(
 ) -> LiveTable:
     """Keep counts of late, early and on-time deliveries per booking month and item family."""
     status = delivery_risk.delivery_status()
-    booked = _eligible_stream(feed, erp, rules).where("document_date IS NOT NULL")
-    parts = booked.select(
+    part = [
         F.trunc("document_date", "month").alias("month_start"),
         item_prefix(F.col("item_id"), rules.prefixes).alias("prefix"),
         *[(status == name).cast("long").alias(f"{name}_count") for name in delivery_risk.STATUSES],
-    )
+    ]
     table = KeyedTable(store, "live_monthly_delivery_status", ["month_start", "prefix"])
-    return LiveTable(keep_merged(parts, _merge_statuses, table, feed), table.read)
+    query = _summarise_eligible(feed, erp, rules, part, _merge_statuses, table)
+    return LiveTable(query, table.read)
 
 
 def _merge_latest(summaries: DataFrame) -> DataFrame:
@@ -148,9 +178,7 @@ def track_lead_averages(
 
     An item's five latest receipts are stored with it; no other can ever return to that list.
     """
-    parts = _eligible_stream(feed, erp, rules).select(
-        "item_id", F.expr("1L AS receipt_count"), F.array(F.struct(*_RECEIPT)).alias("latest")
-    )
+    part = ["item_id", F.expr("1L AS receipt_count"), F.array(F.struct(*_RECEIPT)).alias("latest")]
     table = KeyedTable(store, "live_lead_averages", ["item_id"])
-    query = keep_merged(parts, _merge_latest, table, feed)
+    query = _summarise_eligible(feed, erp, rules, part, _merge_latest, table)
     return LiveTable(query, lambda: table.read().drop("latest"))

@@ -4,16 +4,19 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from leadwise.operators import ordered, quantiles
+from leadwise.operators import bom, netting, ordered, quantiles
 from leadwise.operators.joins import hot_values, join_on, with_details, with_hot_values
 from leadwise.operators.versions import newest_per_key
 from leadwise.plans import datasets
 from leadwise.session import small_table
+from leadwise.sources import sampling
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.scratch import materialize
+from leadwise.streaming.feed import Feed, for_each_batch
 from tests.support import altered_export, assert_same_rows, by_key, stated, tuples
 
 # Key "hot" spans most slices; "few" has fewer rows than there are slices.
@@ -124,6 +127,74 @@ def test_copies_of_one_receipt_line_are_found_and_salted(
     assert hot_values(materialize(eligible, "test"), "item_name")
 
 
+def all_equal(**values):
+    """A change that gives every row of a table the same values in some columns."""
+
+    def change(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([row | values for row in rows.to_pylist()], rows.schema)
+
+    return change
+
+
+def assert_spread(rows) -> None:
+    per_task = rows_per_task(rows)
+    assert sum(per_task) > 1000 and max(per_task) < sum(per_task) / 5
+
+
+def test_open_lines_of_one_item_are_spread(spark, medium_dir, tmp_path, with_settings):
+    item = stated("purchased_items", medium_dir)["item_id"][0].as_py()
+    folder = altered_export(medium_dir, tmp_path, po_lines=all_equal(item_id=item, delivered_qty=0))
+    with with_settings(ONLY_SALTING):
+        assert_spread(datasets.open_lines(ErpExport(spark, folder)))
+
+
+def test_plan_rows_of_one_work_order_are_spread(spark, medium_dir, tmp_path, with_settings):
+    order = min(stated("material_requirements", medium_dir)["work_order"].to_pylist())
+    pending = all_equal(work_order=order, production_status="未生產", execution_status="未開始")
+    erp = ErpExport(spark, folder := altered_export(medium_dir, tmp_path, production_plan=pending))
+    with with_settings(ONLY_SALTING):
+        needs = bom.material_needs(datasets.pending_plan(erp), datasets.purchased_lines(erp))
+        assert_spread(needs)
+    assert needs.count() == stated("material_requirements", folder).num_rows
+
+
+def test_needs_of_one_item_and_day_meet_their_supplies_spread(spark, with_settings):
+    needs = spark.range(4000).selectExpr(
+        "id AS plan_row_id", "id AS bom_row_id", "id AS cum_shortage", "true AS is_short",
+        "left(id + 10000, 1) AS item_id", "date_from_unix_date(int(id / 10000)) AS planned_start",
+    )
+    supplies = needs.selectExpr("item_id", "planned_start AS arrival", "1L AS supply_qty")
+    with with_settings(ONLY_SALTING):
+        assert_spread(netting.net_supplies(with_hot_values(needs, {"item_id": ["1"]}), supplies))
+
+
+def test_a_streamed_batch_is_salted_like_a_stored_table(spark, store, tmp_path, with_settings):
+    lines = spark.range(4000).selectExpr("id AS row_id", "'E1' AS item_id")
+    lines.write.parquet(folder := str(tmp_path / "feed"))
+    items, feed = small_table(spark, [("E1",), ("E2",)], "item_id string"), Feed(folder)
+    writer = for_each_batch(
+        feed.read(spark, "receipt_lines"),
+        ["item_id"],
+        lambda batch, _: assert_spread(join_on(batch, items, "item_id")),
+    )
+    with with_settings(ONLY_SALTING):
+        (query := feed.start(writer, store, "spread")).awaitTermination()
+    assert query.lastProgress.numInputRows == 4000
+
+
+def test_a_sample_of_a_few_huge_files_finds_values_by_partition_count(
+    spark, with_settings, monkeypatch
+):
+    monkeypatch.setattr(sampling, "SCANNED_BYTES", 1)
+    rows = spark.range(0, 30_000, numPartitions=3).selectExpr(
+        "string(IF(id % 100 = 0, 0, id)) AS key"
+    )
+    written = materialize(rows, "test")
+    for partitions, expected in (("32", []), ("2000", ["0"])):
+        with with_settings({**ONLY_SALTING, "spark.sql.shuffle.partitions": partitions}):
+            assert hot_values(sampling.with_sampled_hot_values(written, ["key"]), "key") == expected
+
+
 def test_even_identical_rows_without_an_id_stay_spread(spark, with_settings):
     rows = spark.range(0, 3200, numPartitions=32).selectExpr("substring(id + 10000, 1, 1) AS key")
     other = small_table(spark, [("1",), ("2",)], "key string")
