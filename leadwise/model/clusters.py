@@ -8,47 +8,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.model.scaling import Scaler
+from leadwise.model.training import arranged_for_fitting
 from leadwise.operators.joins import join_on
 from leadwise.operators.quantiles import QUARTILES, fences
 
 TRAITS = ["delay_mean", "delay_std", "lead_mean", "late_share"]
 _SCALED = [f"z_{name}" for name in TRAITS]
 
-# An item is extreme if any trait is more than this many standard deviations from the mean.
-EXTREME_Z = 3
-
-
-def delivery_traits(receipts: DataFrame, min_receipts: int = 3) -> DataFrame:
-    """The `TRAITS` of each item that has enough receipts to show any."""
-    return (
-        receipts.groupBy("item_id")
-        .agg(
-            F.count("*").alias("receipt_count"),
-            F.avg("delay_days").alias("delay_mean"),
-            F.round(F.coalesce(F.stddev_samp("delay_days"), F.lit(0.0)), 9).alias("delay_std"),
-            F.avg("lead_days").alias("lead_mean"),
-            F.avg((F.col("delay_days") > 0).cast("int")).alias("late_share"),
-        )
-        .where(F.col("receipt_count") >= min_receipts)
+# Traits count in proportion up to about this many days, and logarithmically beyond.
+DAMPED_FROM = 30
+
+
+def delivery_traits(receipts: DataFrame) -> DataFrame:
+    """The `TRAITS` of every item."""
+    return receipts.groupBy("item_id").agg(
+        F.count("*").alias("receipt_count"),
+        F.avg("delay_days").alias("delay_mean"),
+        F.round(F.coalesce(F.stddev_samp("delay_days"), F.lit(0.0)), 9).alias("delay_std"),
+        F.avg("lead_days").alias("lead_mean"),
+        F.avg((F.col("delay_days") > 0).cast("int")).alias("late_share"),
+    )
+
+
+def _points(traits: DataFrame) -> DataFrame:
+    """Add z-scores of the traits, damped so that no extreme item squeezes the rest together."""
+    damped = traits.withColumns(
+        {f"z_{name}": F.asinh(F.col(name) / DAMPED_FROM) for name in TRAITS}
     )
+    scaler = Scaler.fit(damped, _SCALED)
+    return damped.withColumns({name: scaler.scale(name) for name in _SCALED})
 
 
 def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """K-means centres by rising mean delay.
+    """K-means centres of all items, by rising mean delay.
 
-    Extreme items take no part; they would attract a centre of their own and so look ordinary.
+    An item weighs less the further out it lies, or extreme ones would draw centres to themselves
+    and so look ordinary.
     """
-    ordinary = points.where(F.greatest(*map(F.abs, _SCALED)) <= EXTREME_Z)
-    least, greatest = ordinary.select(F.min(F.array(_SCALED)), F.max(F.array(_SCALED))).first()
+    point = F.array(_SCALED)
+    count, least, greatest = points.select(F.count("*"), F.min(point), F.max(point)).first()
     if least == greatest:
         # K-means needs at least two different points.
         return [least or [0.0] * len(TRAITS)]
-    vectors = VectorAssembler(inputCols=_SCALED, outputCol="features").transform(ordinary)
-    # Starting centres are sampled by row position, so the rows are put in a fixed order.
-    tasks = points.sparkSession.sparkContext.defaultParallelism
-    ordered = vectors.repartition(tasks, "item_id").sortWithinPartitions("item_id")
-    model = KMeans(k=clusters, seed=seed).fit(ordered)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    vectors = VectorAssembler(inputCols=_SCALED, outputCol="features").transform(points)
+    weighted = vectors.withColumn("weight", (1 + sum(F.col(name) ** 2 for name in _SCALED)) ** -2)
+    learner = KMeans(k=clusters, seed=seed, weightCol="weight", initMode="random")
+    model = learner.fit(arranged_for_fitting(weighted, "item_id", count))
+    return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
@@ -66,28 +72,35 @@ def cluster_items(
     clusters: int = 5,
     rare_share: float = 0.02,
     fence_factor: float = 3.0,
+    min_receipts: int = 3,
     seed: int = 42,
 ) -> DataFrame:
     """Cluster `delivery_traits`, which are read several times, with k-means on their z-scores.
 
     An item is unusual if its distance from the nearest centre is `fence_factor` interquartile
     ranges beyond that of most items, or if its cluster holds less than `rare_share` of all items.
+    Every item is fitted and placed, but one with under `min_receipts` is never called unusual; its
+    `reason` is `too_few_receipts`.
     """
-    scaler = Scaler.fit(traits, TRAITS)
-    points = traits.withColumns(dict(zip(_SCALED, map(scaler.scale, TRAITS), strict=True)))
+    points = _points(traits)
     placed = points.withColumn("nearest", _nearest(_fit_centres(points, clusters, seed)))
     assigned = placed.select(*traits.columns, "nearest.cluster_no", "nearest.distance")
 
-    quartiles = [F.percentile_approx("distance", at).alias(name) for name, at in QUARTILES.items()]
+    is_known = F.col("receipt_count") >= min_receipts
+    # Rounded distances take few values, so their quartiles are exact in bounded memory.
+    distance = F.when(is_known, F.round("distance", 2))
+    quartiles = [F.percentile(distance, at).alias(name) for name, at in QUARTILES.items()]
     item_count, high_fence = (
         assigned.agg(F.count("*").alias("item_count"), *quartiles)
         .select("item_count", fences(fence_factor)["high_fence"])
         .first()
     )
     sizes = assigned.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
-    reason = F.when(F.col("distance") > F.lit(high_fence), "far_from_centre").when(
-        F.col("cluster_size") < rare_share * item_count, "rare_cluster"
+    reason = (
+        F.when(~is_known, "too_few_receipts")
+        .when(distance > F.lit(high_fence), "far_from_centre")
+        .when(F.col("cluster_size") < rare_share * item_count, "rare_cluster")
     )
     return join_on(assigned, sizes, "cluster_no").withColumns(
-        {"is_unusual": reason.isNotNull(), "reason": reason}
+        {"is_unusual": is_known & reason.isNotNull(), "reason": reason}
     )

@@ -59,11 +59,11 @@ def power_variables() -> dict[str, Column]:
 
 
 def transformed_quantity(transforms: Mapping[str, PowerTransform]) -> Column:
-    """The order quantity under its fitted transform, or as ln(1 + x) if there is none."""
+    """The order quantity under its fitted transform; without one ln(1 + x), or 0 if undefined."""
     quantity = power_variables()["order_qty"]
     if "order_qty" in transforms:
         return transforms["order_qty"].apply(quantity)
-    return F.log1p(F.greatest(quantity, F.lit(0.0)))
+    return F.coalesce(F.log1p(quantity), F.lit(0.0))
 
 
 def with_split(

@@ -1,9 +1,8 @@
 """Fitting, saving and applying the boosted trees that predict lead time."""
 
 import json
-import logging
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -11,71 +10,68 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadwise.errors import InputError
 from leadwise.functions import values
-from leadwise.model.features import HASH_WIDTHS, VECTOR, Block, FeatureSpace
-from leadwise.model.vectors import for_trees
+from leadwise.model.features import Block, FeatureSpace
+from leadwise.model.vectors import BucketEffects, bucket_effects, for_trees
 from leadwise.operators.item_history import with_lookup_inputs
 from leadwise.operators.purchasing import ITEM
-from leadwise.session import small_table
 from leadwise.settings import Boosting
 from leadwise.sources.files import Location
 from leadwise.sources.scratch import shared_folder
 
-log = logging.getLogger(__name__)
+TREE_BINS = 128
 
-# MLlib's trees need a bin for every bucket of the widest block, and at least as many rows.
-TREE_BINS = max(HASH_WIDTHS.values())
-
-# Training makes many short passes, so a task should have enough rows to be worth starting, and
-# few enough for its binned copy of them to stay in memory.
-MIN_ROWS_PER_TASK = 50_000
+# Training makes thousands of short passes, each with a fixed cost per task, so the number of tasks
+# grows with the square root of the rows until a task's binned copy of them would outgrow memory.
+ROWS_FOR_ONE_TASK = 4_000
 MAX_ROWS_PER_TASK = 1_000_000
-MIN_TASKS = 2
 
 
-def fit_learner(
-    learner: Estimator,
-    train: DataFrame,
-    space: FeatureSpace,
-    add_features: Callable[[DataFrame], DataFrame],
-) -> Model:
-    """Fit an MLlib learner to the `label` of encoded rows.
+def arranged_for_fitting(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Spread and order `count` rows by their key alone, whatever the size of the cluster.
 
-    MLlib samples rows by their position, so they are spread over tasks and ordered by `row_id`
-    alone. The same rows then give the same model, except that on many executors rounding may
-    decide between equally good splits. Fewer rows than bins are all repeated equally often.
+    MLlib samples rows by their position. The same rows now give the same model, except that
+    rounding may decide between equally good choices.
     """
-    spark = train.sparkSession
-    rows, count = train.select("row_id", "label", *VECTOR), train.count()
-    if count == 0:
-        log.warning("there are no receipts to train on; the model will predict a constant")
-        firsts = [block.start for block in space.blocks if block.is_hashed]
-        blank = (0, 0.0, firsts, [1.0] * len(firsts))
-        rows, count = small_table(spark, [blank], rows.schema.toDDL()), 1
-    if count < TREE_BINS:
-        copies = F.array_repeat(F.lit(0), math.ceil(TREE_BINS / count))
-        rows = rows.withColumn("_copy", F.explode(copies)).drop("_copy")
-    tasks = max(
-        MIN_TASKS,
-        min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-        math.ceil(count / MAX_ROWS_PER_TASK),
-    )
-    vectors = add_features(rows).select("row_id", "label", "features")
-    # A learner reads its input several times before it settles down to its own copy.
-    arranged = vectors.repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
+    tasks = math.ceil(max(math.sqrt(count / ROWS_FOR_ONE_TASK), count / MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
+
+
+def fit_learner(learner: Estimator, train: DataFrame) -> Model | None:
+    """Fit an MLlib learner to the `features` and `label` of rows. No rows give no model."""
+    if not (count := train.count()):
+        return None
+    rows = arranged_for_fitting(train.select("row_id", "label", "features"), "row_id", count)
     try:
-        return learner.fit(arranged)
+        # A learner reads its input several times before it settles down to its own copy.
+        return learner.fit(rows.persist())
     finally:
-        arranged.unpersist()
+        rows.unpersist()
+
+
+def predict_days(model: Model | None, rows: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Turn `features` into `prediction`, on the label's scale, and unrounded `predicted_days`."""
+    if model is not None:
+        scored = model.transform(rows)
+    elif rows.isEmpty():
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        raise InputError("cannot predict lead times: there were no clean receipts to train on")
+    return scored.drop("features").withColumn("predicted_days", space.to_days(F.col("prediction")))
 
 
 @dataclass(frozen=True, eq=False)
 class LeadTimeModel:
-    """Boosted trees, with the transformations they were trained under and the groups they read."""
+    """Boosted trees, with the transformations they were trained under and the groups they read.
+
+    Without train rows there are no `trees`. Such a model is never saved and scores no row.
+    """
 
     space: FeatureSpace
-    trees: GBTRegressionModel
+    trees: GBTRegressionModel | None
     groups: tuple[str, ...]
+    effects: BucketEffects
 
     @classmethod
     def fit(
@@ -99,8 +95,9 @@ class LeadTimeModel:
             maxBins=TREE_BINS,
         )
         blocks = [block for block in space.blocks if block.group in groups]
-        trees = fit_learner(learner, train, space, lambda rows: for_trees(rows, space, blocks))
-        return cls(space, trees, groups)
+        effects = bucket_effects(train, space)
+        trees = fit_learner(learner, for_trees(train, space, blocks, effects))
+        return cls(space, trees, groups, effects)
 
     @property
     def blocks(self) -> list[Block]:
@@ -108,26 +105,33 @@ class LeadTimeModel:
 
     @property
     def rounds(self) -> int:
-        return self.trees.getNumTrees
+        return 0 if self.trees is None else self.trees.getNumTrees
 
     def tree_inputs(self, encoded: DataFrame) -> DataFrame:
-        return for_trees(encoded, self.space, self.blocks)
+        return for_trees(encoded, self.space, self.blocks, self.effects)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add `prediction`, on the label's scale, and the unrounded `predicted_days`."""
-        scored = self.trees.transform(self.tree_inputs(encoded)).drop("features")
-        return scored.withColumn("predicted_days", self.space.to_days(F.col("prediction")))
+        return predict_days(self.trees, self.tree_inputs(encoded), self.space)
 
     def save(self, folder: Location) -> None:
         self.trees.save(f"{folder}/trees")
-        described = {"groups": self.groups, "feature_space": self.space.to_dict()}
-        (folder / "model.json").write_text(json.dumps(described, indent=2))
+        described = {
+            "groups": self.groups,
+            "feature_space": self.space.to_dict(),
+            "bucket_effects": self.effects,
+        }
+        (folder / "model.json").write_text(json.dumps(described))
 
     @classmethod
     def load(cls, folder: Location) -> "LeadTimeModel":
         described = json.loads((folder / "model.json").read_text())
-        space = FeatureSpace.from_dict(described["feature_space"])
-        return cls(space, GBTRegressionModel.load(f"{folder}/trees"), tuple(described["groups"]))
+        return cls(
+            FeatureSpace.from_dict(described["feature_space"]),
+            GBTRegressionModel.load(f"{folder}/trees"),
+            tuple(described["groups"]),
+            described["bucket_effects"],
+        )
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,6 +1,7 @@
 """Handing the sparse feature vectors to MLlib, in the form that suits each kind of learner."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 
 from leadwise.model.features import Block, FeatureSpace
 
+BucketEffects = Mapping[str, list[float]]
+
+# A bucket's mean label is shrunk as if the bucket also held this many average rows.
+PRIOR_ROWS = 20
+
 
 def position_sql(space: FeatureSpace, block: Block) -> str:
     """SQL for the position that a row uses in a block: the only one, or that of its bucket."""
@@ -19,36 +25,51 @@ def position_sql(space: FeatureSpace, block: Block) -> str:
 
 
 def _bucket_sql(space: FeatureSpace, block: Block) -> str:
-    return f"double({position_sql(space, block)} - {block.start})"
+    return f"{position_sql(space, block)} - {block.start}"
 
 
-def _value_per_block(space: FeatureSpace, blocks: Sequence[Block], name: str) -> Column:
-    """A dense vector with each block's value, or for a hashed block its bucket, as a category."""
-    plain = ", ".join(str(block.start) for block in blocks if not block.is_hashed)
+def _dense_vector(plain: Sequence[Block], more_sql: Sequence[str] = ()) -> Column:
+    """The values of blocks that aren't hashed, followed by any further values."""
+    starts = ", ".join(str(block.start) for block in plain)
     value = "coalesce(get(feature_values, int(array_position(feature_indices, at)) - 1), 0D)"
-    buckets = ", ".join(_bucket_sql(space, block) for block in blocks if block.is_hashed)
-    values = f"concat(transform(array({plain})::ARRAY<INT>, at -> {value}), array({buckets}))"
-    attributes = {"numeric": [], "nominal": []}
-    for index, block in enumerate(blocks):
-        if block.is_hashed:
-            attributes["nominal"].append({"idx": index, "num_vals": block.width})
-        else:
-            attributes["numeric"].append({"idx": index})
-    described = {
-        "attrs": {kind: each for kind, each in attributes.items() if each},
-        "num_attrs": len(blocks),
+    values = f"transform(array({starts})::ARRAY<INT>, at -> {value})"
+    return array_to_vector(F.expr(f"concat({values}, array({', '.join(more_sql)}))"))
+
+
+def bucket_effects(train: DataFrame, space: FeatureSpace) -> BucketEffects:
+    """For each hashed block, the shrunken mean `label` of each bucket's rows; 0 if it has none."""
+    hashed = [block for block in space.blocks if block.is_hashed]
+    positions = ", ".join(position_sql(space, block) for block in hashed)
+    # Decimals add up to the same sum in any order.
+    effect = f"double(sum(label::DECIMAL(8, 3))) / (count(*) + {PRIOR_ROWS})"
+    used = train.selectExpr(f"explode(array({positions})::ARRAY<INT>) AS position", "label")
+    found = dict(used.groupBy("position").agg(F.expr(effect)).collect())
+    return {
+        block.source: [
+            round(found.get(block.start + bucket, 0.0), 5) for bucket in range(block.width)
+        ]
+        for block in hashed
     }
-    return array_to_vector(F.expr(values)).alias(name, metadata={"ml_attr": described})
 
 
-def for_trees(rows: DataFrame, space: FeatureSpace, blocks: Sequence[Block]) -> DataFrame:
-    """Add MLlib `features` for the given blocks, with each hashed block as one category.
+def for_trees(
+    rows: DataFrame, space: FeatureSpace, blocks: Sequence[Block], effects: BucketEffects
+) -> DataFrame:
+    """Add MLlib `features` for the given blocks, with each hashed block as its bucket's effect.
 
-    MLlib's trees hold every feature of every row densely and visit them all on each pass. Folding
-    a block's mutually exclusive flags into one categorical feature loses nothing and leaves 25
-    features of the 1,299. A split can then test several of a block's flags at once.
+    MLlib's trees hold every feature of every row densely and visit them all on each pass, so a
+    block's mutually exclusive flags are folded into one feature, which leaves 25 of the 1,299.
+    Under squared error, the best way to part the buckets in two is a threshold on their mean labels
+    (Fisher, 1958), and a threshold is far cheaper to find and to test than a set of categories.
     """
-    return rows.select("*", _value_per_block(space, blocks, "features"))
+    folded = [
+        f"get(from_json('{json.dumps(effects[block.source])}', 'ARRAY<DOUBLE>'), "
+        f"{_bucket_sql(space, block)})"
+        for block in blocks
+        if block.is_hashed
+    ]
+    plain = [block for block in blocks if not block.is_hashed]
+    return rows.withColumn("features", _dense_vector(plain, folded))
 
 
 def for_linear_models(rows: DataFrame, space: FeatureSpace) -> DataFrame:
@@ -57,11 +78,11 @@ def for_linear_models(rows: DataFrame, space: FeatureSpace) -> DataFrame:
     hashed = {f"_{block.source}": block for block in space.blocks if block.is_hashed}
     parts, names = rows, []
     if plain:
-        parts, names = rows.select("*", _value_per_block(space, plain, "_plain")), ["_plain"]
+        parts, names = rows.withColumn("_plain", _dense_vector(plain)), ["_plain"]
     if hashed:
         # Declaring the number of buckets fixes each block's width without a pass over the rows.
         buckets = [
-            F.expr(_bucket_sql(space, block)).alias(
+            F.expr(f"double({_bucket_sql(space, block)})").alias(
                 name, metadata={"ml_attr": {"type": "nominal", "num_vals": block.width}}
             )
             for name, block in hashed.items()

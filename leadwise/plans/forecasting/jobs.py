@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from leadwise.plans import datasets
 from leadwise.session import side_by_side
 from leadwise.settings import Boosting, CleaningRules
 from leadwise.sources.erp import ErpExport
+from leadwise.sources.scratch import materialize
 from leadwise.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -102,44 +103,68 @@ def saved_sets(store: Store) -> tuple[DataFrame, DataFrame, FeatureSpace]:
 def train_model(
     store: Store, boosting: Boosting = Boosting(), evaluate: bool = True
 ) -> LeadTimeModel:
-    """Train on the saved training set and save the model with its transformations."""
+    """Train on the saved training set and save the model with its transformations.
+
+    Without train rows nothing is saved, and an earlier model stays current.
+    """
     train, _, space = saved_sets(store)
     model = LeadTimeModel.fit(train, space, boosting)
-    with store.new_version(MODEL) as folder:
-        model.save(folder)
+    if model.rounds:
+        with store.new_version(MODEL) as folder:
+            model.save(folder)
+    else:
+        log.warning("there are no clean receipts to train on; no model is saved")
     if evaluate:
         evaluate_model(model, store)
     return model
 
 
+def rank_features(model: LeadTimeModel, store: Store) -> DataFrame:
+    """The importance of each feature to the model that was just saved."""
+    train = store.read("training_set").where("split = 'train'")
+    return explain.feature_importance(model, next(store.versions(MODEL), None), train)
+
+
 def evaluate_model(model: LeadTimeModel, store: Store) -> None:
-    """Write the saved model's test metrics and errors, feature importance and learning curve."""
+    """Write the saved model's predictions, test errors, feature importance and learning curve."""
     train, test, _ = saved_sets(store)
-    predicted = model.predict(test)
-    detail = metrics.error_detail(predicted, "lead_days", "predicted_days")
-    reports = {
-        "model_metrics": lambda: metrics.scorecard(predicted),
-        "model_error_bands": lambda: metrics.error_bands(store.write("model_error_detail", detail)),
-        "feature_importance": lambda: explain.feature_importance(
-            model, store.current(MODEL), train
-        ),
-        "learning_curve": lambda: explain.learning_curve(model, train, test),
-    }
 
-    def write(name: str) -> None:
-        store.write(name, reports[name]())
+    def score() -> None:
+        scored = model.predict(store.read("training_set")).drop(*features.VECTOR)
+        predicted = store.write("model_predictions", scored).where("split = 'test'")
+        detail = metrics.error_detail(predicted, "lead_days", "predicted_days")
+        store.write_all(
+            {
+                "model_metrics": metrics.scorecard(predicted),
+                "model_error_detail": detail,
+                "model_error_bands": metrics.error_bands(detail),
+            }
+        )
+
+    reports = [
+        score,
+        lambda: store.write("feature_importance", rank_features(model, store)),
+        lambda: store.write("learning_curve", explain.learning_curve(model, train, test)),
+    ]
+    side_by_side(store.spark, reports)
+
 
-    side_by_side(store.spark, [partial(write, name) for name in reports])
+def _had_no_history(store: Store) -> bool:
+    return not store.has(MODEL) and store.has("training_set") and saved_sets(store)[0].isEmpty()
 
 
 def saved_model(store: Store) -> LeadTimeModel:
-    """The model that was last saved in full."""
+    """The model that was last saved in full, or one without trees if there was nothing to learn."""
+    if _had_no_history(store):
+        train, _, space = saved_sets(store)
+        return LeadTimeModel.fit(train, space)
     return LeadTimeModel.load(store.current(MODEL))
 
 
 def saved_lead_times(store: Store) -> ModelLeadTimes:
     """The saved model with the saved item lookup, ready to give lead times."""
-    store.require(MODEL, LOOKUP)
+    if not _had_no_history(store):
+        store.require(MODEL, LOOKUP)
     return ModelLeadTimes(saved_model(store), store.read(LOOKUP))
 
 
@@ -150,14 +175,15 @@ def measure_recall(
 
     Only purchased items count; if the item master cannot be read, the code prefix decides.
     """
-    store.require(MODEL, "training_set")
-    test = store.read("training_set").where("split = 'test'")
+    model, test = saved_model(store), store.read("training_set").where("split = 'test'")
     try:
-        test = purchasing.in_scope(test, datasets.purchased(erp, rules))
+        # Damage inside a file shows only when its rows are read.
+        purchased = materialize(datasets.purchased(erp, rules).select("item_id"), "purchased")
+        test = purchasing.in_scope(test, purchased)
     except TABLE_FAULTS as fault:
         log.warning("going by item prefix, as the item master is unreadable: %s", fault)
         test = test.where(item_prefix(F.col("item_id"), rules.prefixes).isNotNull())
-    predicted = saved_model(store).predict(test)
+    predicted = model.predict(test)
     recall = metrics.delivery_recall(predicted, "lead_days", "predicted_days", [grace_days])
     return store.write(
         "saved_model_recall", recall.drop("grace_days").withColumnRenamed("row_count", "test_rows")

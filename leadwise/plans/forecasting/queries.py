@@ -1,7 +1,7 @@
 """Queries about the inputs, training and accuracy of the lead-time model.
 
 A query starts from the exports alone, so those that need the model train it first. They do so
-with `QUICK_BOOSTING` unless told otherwise; training is repeatable, so all get the same model.
+with `Boosting.configured()` unless told otherwise. Training is repeatable, so all get one model.
 """
 
 from collections.abc import Sequence
@@ -23,10 +23,6 @@ from leadwise.sources.erp import ErpExport
 from leadwise.sources.scratch import materialize
 from leadwise.sources.store import Store
 
-# The first tree counts in full, so a few rounds already give most of the model's accuracy.
-QUICK_BOOSTING = Boosting(rounds=10)
-QUICK_GRID = tuple(experiments.settings_grid((4, 6), (0.05, 0.2), (10, 20)))
-
 RETRAINING_CUTOFFS = (date(2025, 1, 1), date(2025, 7, 1), date(2026, 1, 1))
 
 _LAG_COLUMNS = ["row_id", "item_id", "order_date", "lead_days"]
@@ -38,13 +34,13 @@ def _training_store(spark: SparkSession, data_dir: str, extras: bool = False) ->
     return store
 
 
-def train_from_exports(erp: ErpExport, store: Store, boosting: Boosting) -> None:
+def train_from_exports(erp: ErpExport, store: Store, boosting: Boosting | None) -> None:
     """Put a trained model and the item lookup, which every prediction needs, into `store`."""
     clean = datasets.history(erp)
 
     def train() -> None:
         jobs.build_training_set(clean, store, extras=False)
-        jobs.train_model(store, boosting, evaluate=False)
+        jobs.train_model(store, boosting or Boosting.configured(), evaluate=False)
 
     side_by_side(erp.spark, [train, lambda: jobs.build_item_lookup(clean, erp, store)])
 
@@ -151,12 +147,12 @@ def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_time_model_train(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: Boosting | None = None
 ) -> DataFrame:
     """Train, evaluate and save the model; return its prediction for every clean receipt."""
     store = _training_store(spark, data_dir)
-    model = jobs.train_model(store, boosting)
-    return model.predict(store.read("training_set")).select(
+    model = jobs.train_model(store, boosting or Boosting.configured())
+    return store.read("model_predictions").select(
         "row_id",
         "item_id",
         "split",
@@ -168,38 +164,38 @@ def lead_time_model_train(
 
 
 def saved_model_recall(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: Boosting | None = None
 ) -> DataFrame:
     """How many late, off-schedule and on-time deliveries the reloaded model foresees."""
     store = _training_store(spark, data_dir)
-    jobs.train_model(store, boosting, evaluate=False)
+    jobs.train_model(store, boosting or Boosting.configured(), evaluate=False)
     return jobs.measure_recall(ErpExport(spark, data_dir), store)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: Boosting | None = None
 ) -> DataFrame:
     """The model's features by name, ranked by their share of its error reduction."""
     store = _training_store(spark, data_dir)
-    model = jobs.train_model(store, boosting, evaluate=False)
-    train, _, _ = jobs.saved_sets(store)
-    return explain.feature_importance(model, store.current(jobs.MODEL), train)
+    model = jobs.train_model(store, boosting or Boosting.configured(), evaluate=False)
+    return jobs.rank_features(model, store)
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: Boosting | None = None
 ) -> DataFrame:
     """The model's train and test error after each boosting round."""
     train, test, space = jobs.saved_sets(_training_store(spark, data_dir))
-    return explain.learning_curve(LeadTimeModel.fit(train, space, boosting), train, test)
+    model = LeadTimeModel.fit(train, space, boosting or Boosting.configured())
+    return explain.learning_curve(model, train, test)
 
 
 def model_error_map(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: Boosting | None = None
 ) -> DataFrame:
     """The model's test errors for short, medium and long predictions."""
     train, test, space = jobs.saved_sets(_training_store(spark, data_dir))
-    predicted = LeadTimeModel.fit(train, space, boosting).predict(test)
+    predicted = LeadTimeModel.fit(train, space, boosting or Boosting.configured()).predict(test)
     return metrics.error_bands(metrics.error_detail(predicted, "lead_days", "predicted_days"))
 
 
@@ -207,7 +203,7 @@ def quantity_what_if(
     spark: SparkSession,
     data_dir: str,
     factors: Sequence[int] = jobs.QUANTITY_FACTORS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Each item's predicted lead time at multiples of its typical order quantity."""
     store = Store.temporary(spark)
@@ -216,44 +212,50 @@ def quantity_what_if(
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: Boosting | None = None
 ) -> DataFrame:
     """The boosted trees against a forest, a ridge regression and a constant, on the test rows."""
-    return jobs.compare_models(_training_store(spark, data_dir), boosting)
+    return jobs.compare_models(_training_store(spark, data_dir), boosting or Boosting.configured())
 
 
 def repeated_kfold(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: Boosting | None = None
 ) -> DataFrame:
     """The model's error on each fold of a five-fold cross-validation, repeated three times."""
-    return jobs.cross_validate(_training_store(spark, data_dir, extras=True), boosting)
+    return jobs.cross_validate(
+        _training_store(spark, data_dir, extras=True), boosting or Boosting.configured()
+    )
 
 
 def feature_group_ablation(
-    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: Boosting | None = None
 ) -> DataFrame:
     """What each feature group is worth, shown by training the model without it."""
-    return jobs.ablate_groups(_training_store(spark, data_dir), boosting)
+    return jobs.ablate_groups(_training_store(spark, data_dir), boosting or Boosting.configured())
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, candidates: Sequence[Boosting] = QUICK_GRID
+    spark: SparkSession, data_dir: str, candidates: Sequence[Boosting] = ()
 ) -> DataFrame:
     """Depths, learning rates and numbers of rounds, ranked by validation error in days."""
     clean = datasets.history(ErpExport(spark, data_dir))
-    return jobs.search_settings(clean, Store.temporary(spark), candidates)
+    rounds = Boosting.configured().rounds
+    grid = candidates or experiments.settings_grid((4, 6), (0.05, 0.2), (rounds, 2 * rounds))
+    return jobs.search_settings(clean, Store.temporary(spark), grid)
 
 
 def periodic_retraining(
     spark: SparkSession,
     data_dir: str,
     cutoffs: Sequence[date] = RETRAINING_CUTOFFS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """The error of a model retrained every half year, on the orders that followed each time."""
     erp = ErpExport(spark, data_dir)
     clean = datasets.history(erp, *item_history.HISTORY_COLUMNS, "receipt_date")
-    return upkeep.retrain_periodically(clean, Store.temporary(spark), cutoffs, boosting)
+    return upkeep.retrain_periodically(
+        clean, Store.temporary(spark), cutoffs, boosting or Boosting.configured()
+    )
 
 
 def delay_outlier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from leadwise.operators.lead_times import RuleLeadTimes
 from leadwise.operators.netting import DEMAND, NEED_KEY
 from leadwise.operators.purchasing import ITEM
 from leadwise.plans import datasets
-from leadwise.plans.forecasting.queries import QUICK_BOOSTING, train_from_exports
+from leadwise.plans.forecasting.queries import train_from_exports
 from leadwise.plans.materials.jobs import net_requirements
 from leadwise.plans.ordering import jobs
 from leadwise.plans.ordering.planning import run_planning
@@ -153,6 +153,12 @@ def work_order_readiness(
     return shortage_risk.work_order_readiness(replenishment.master_report(requirements, labels))
 
 
+def plan_reschedule(spark: SparkSession, data_dir: str, cycle: ReviewCycle = REVIEW) -> DataFrame:
+    """Which needs gain or lose their stock when work orders move to their suggested starts."""
+    master = replenishment.master_report(*_labelled(ErpExport(spark, data_dir), cycle))
+    return jobs.reschedule_plan(master, Store.temporary(spark))
+
+
 def report_publish(
     spark: SparkSession,
     data_dir: str,
@@ -185,7 +191,7 @@ def open_po_eta(
     spark: SparkSession,
     data_dir: str,
     cycle: ReviewCycle = REVIEW,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """When the model expects each undelivered order line to arrive."""
     erp, store = ErpExport(spark, data_dir), Store.temporary(spark)
@@ -193,18 +199,26 @@ def open_po_eta(
     return jobs.forecast_open_orders(erp, store, cycle.run_date)
 
 
+def _model_and_shortages(erp: ErpExport, boosting: Boosting | None) -> Store:
+    """A store that holds a trained model, the item lookup and the shortages."""
+    store = Store.temporary(erp.spark)
+
+    def find_shortages() -> None:
+        requirements = datasets.requirements(erp, *datasets.NEED_DESCRIPTIONS)
+        store.write("material_shortages", netting.shortages(requirements))
+
+    side_by_side(erp.spark, [lambda: train_from_exports(erp, store, boosting), find_shortages])
+    return store
+
+
 def replenishment_plan(
     spark: SparkSession,
     data_dir: str,
     cycle: ReviewCycle = REVIEW,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """One purchase proposal per short item, sized by the lead times that the model predicts."""
-    erp, store = ErpExport(spark, data_dir), Store.temporary(spark)
-    side_by_side(
-        spark,
-        [lambda: train_from_exports(erp, store, boosting), lambda: net_requirements(erp, store)],
-    )
+    store = _model_and_shortages(ErpExport(spark, data_dir), boosting)
     return jobs.plan_replenishment(store, cycle).selectExpr(
         *ITEM,
         "order_qty + grey_qty AS pool_qty",
@@ -215,11 +229,35 @@ def replenishment_plan(
     )
 
 
+def model_order_trace(
+    spark: SparkSession,
+    data_dir: str,
+    cycle: ReviewCycle = REVIEW,
+    boosting: Boosting | None = None,
+) -> DataFrame:
+    """Each quantity tried for the model's proposals, its predicted arrival, and the decision."""
+    store = _model_and_shortages(ErpExport(spark, data_dir), boosting)
+    jobs.plan_replenishment(store, cycle)
+    return jobs.trace_replenishment(store, cycle)
+
+
+def model_purchase_batches(
+    spark: SparkSession,
+    data_dir: str,
+    cycle: ReviewCycle = REVIEW,
+    boosting: Boosting | None = None,
+) -> DataFrame:
+    """What open orders leave of the shortages, in 30-day batches with the model's lead times."""
+    erp = ErpExport(spark, data_dir)
+    store = _model_and_shortages(erp, boosting)
+    return jobs.batch_purchases(datasets.open_lines(erp), store, cycle.run_date, cycle.review_days)
+
+
 def model_stoppage_risk(
     spark: SparkSession,
     data_dir: str,
     cycle: ReviewCycle = REVIEW,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """The work orders at risk of a stoppage, going by the lead times that the model predicts."""
     erp, store = ErpExport(spark, data_dir), Store.temporary(spark)
@@ -237,7 +275,9 @@ def planning_run(
     spark: SparkSession,
     data_dir: str,
     cycle: ReviewCycle = REVIEW,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """The master report from the whole chain of jobs, with a freshly trained model."""
-    return run_planning(ErpExport(spark, data_dir), Store.temporary(spark), cycle, boosting)
+    return run_planning(
+        ErpExport(spark, data_dir), Store.temporary(spark), cycle, boosting or Boosting.configured()
+    )

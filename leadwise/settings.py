@@ -1,5 +1,6 @@
 """Business rules and model settings, with the values used unless a caller gives others."""
 
+import os
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -32,6 +33,11 @@ class Boosting:
     # MLlib doesn't shrink leaf values, so one odd receipt must not get a leaf to itself.
     min_leaf_rows: int = 10
 
+    @classmethod
+    def configured(cls) -> "Boosting":
+        """The defaults, with the rounds that the environment variable `LEADWISE_ROUNDS` names."""
+        return cls(rounds=int(os.environ.get("LEADWISE_ROUNDS", cls.rounds)))
+
 
 @dataclass(frozen=True)
 class ReviewCycle:

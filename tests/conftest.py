@@ -67,14 +67,28 @@ def many_slices(with_settings) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session", autouse=True)
+def short_training() -> Iterator[None]:
+    """Let the queries that train a model stop after ten rounds."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("LEADWISE_ROUNDS", "10")
+        yield
+
+
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_dir("sf0.01")
 
 
 def _roughen(table: pa.Table) -> pa.Table:

@@ -12,8 +12,10 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from leadwise.cli import named_queries
+from leadwise.errors import InputError
 from leadwise.model import explain, features
 from leadwise.model.training import LeadTimeModel
 from leadwise.plans.datasets import DEFAULT_RUN_DATE
@@ -38,6 +40,8 @@ MODEL_QUERIES = [
     "quantity_what_if",
     "replenishment_plan",
     "model_stoppage_risk",
+    "model_order_trace",
+    "model_purchase_batches",
 ]
 
 
@@ -57,7 +61,7 @@ def result(spark, small_dir):
 @pytest.fixture(scope="module")
 def trained(spark, small_dir) -> Store:
     store = Store.temporary(spark)
-    queries.train_from_exports(ErpExport(spark, small_dir), store, queries.QUICK_BOOSTING)
+    queries.train_from_exports(ErpExport(spark, small_dir), store, Boosting.configured())
     return store
 
 
@@ -109,12 +113,15 @@ def test_recall_follows_from_the_predictions(result, held_out):
         ]
 
 
+@pytest.mark.parametrize("damaged", [slice(-8, None), slice(4, 600)], ids=["footer", "pages"])
 def test_recall_goes_by_prefix_if_the_item_master_is_unreadable(
-    spark, trained, held_out, small_dir, tmp_path
+    spark, trained, held_out, small_dir, tmp_path, damaged
 ):
-    folder = altered_export(small_dir, tmp_path)
-    # A deliberately corrupt file.
-    (tmp_path / "item_master.parquet").write_bytes(b"not parquet")
+    folder, file = altered_export(small_dir, tmp_path), tmp_path / "item_master.parquet"
+    # The file is corrupted on purpose.
+    content = bytearray(file.read_bytes())
+    content[damaged] = b"\xff" * len(content[damaged])
+    file.write_bytes(content)
     recall = jobs.measure_recall(ErpExport(spark, folder), trained)
     assert tuples(recall, "test_rows") == [(len(held_out),)] * 3
 
@@ -182,7 +189,7 @@ def test_ablation_drops_each_group_in_turn(result, held_out):
 def test_search_ranks_settings_on_a_part_of_the_train_rows(result, held_out):
     trials = result("hyperparameter_search").sort_values("place")
     train_rows = len(result("lead_time_model_train")) - len(held_out)
-    assert len(trials) == len(queries.QUICK_GRID) and trials.validation_mae.is_monotonic_increasing
+    assert len(trials) == 8 and trials.validation_mae.is_monotonic_increasing
     assert list(trials.is_best) == [True] + [False] * (len(trials) - 1)
     assert list(trials.validation_rows.unique()) == [pytest.approx(train_rows / 5, rel=0.3)]
     assert trials.validation_mae.iloc[0] <= 0.7 * held_out.naive.abs().mean()
@@ -235,25 +242,75 @@ def test_stoppage_risk_can_go_by_the_model(spark, result, trained, small_dir):
     assert at_risk.max_days_late.to_dict() == expected.to_dict()
 
 
-def test_a_handful_of_receipts_is_enough_to_train(trained):
+def test_trace_explains_the_models_proposals(result, small_dir):
+    trace = result("model_order_trace").sort_values(["item_id", "demand_no"])
+    demand = ["item_id", "demand_no", "work_order", "need_date", "demand_qty"]
+    by_rule = stated("order_trace", small_dir).to_pandas().sort_values(demand[:2])
+    assert list(trace.columns) == list(by_rule.columns)
+    assert trace[demand].values.tolist() == by_rule[demand].values.tolist()
+    last = trace[trace.decision != "grey"].groupby("item_id").last()
+    plan = result("replenishment_plan").set_index("item_id").sort_index()
+    tested = last[["tested_qty", "tested_lead_days", "tested_eta"]]
+    assert tested.values.tolist() == plan[["order_qty", "lead_days", "eta"]].values.tolist()
+
+
+def test_batches_hold_what_open_orders_leave(spark, result, trained, small_dir):
+    open_qty = stated("item_stock_position", small_dir).to_pandas().set_index("item_id").open_qty
+    demands = stated("shortage_demands", small_dir).to_pandas().sort_values("demand_no")
+    expected = {}
+    for item, rows in demands.groupby("item_id"):
+        coming, first_date, first = max(open_qty[item], 0), None, rows.iloc[0]
+        for row in rows.itertuples():
+            covered = min(coming, row.demand_qty)
+            coming -= covered
+            if covered < row.demand_qty:
+                first_date = first_date or row.need_date
+                key = (
+                    item, (row.need_date - first_date).days // 30 + 1, first.item_name, first.spec
+                )
+                expected[key] = expected.get(key, 0) + row.demand_qty - covered
+    batches = result("model_purchase_batches")
+    assert {row[:4]: row.batch_qty for row in batches.itertuples(index=False)} == expected != {}
+    assert list(batches.lead_days) == model_leads(spark, trained, batches, "batch_qty")
+    for batch in batches.itertuples():
+        assert batch.order_by_date == batch.first_need_date - timedelta(batch.lead_days)
+        assert batch.is_overdue == (batch.order_by_date < DEFAULT_RUN_DATE)
+
+
+@pytest.mark.parametrize("count", [6, 511, 512])
+def test_every_leaf_holds_its_minimum_of_real_rows(trained, count):
     train, _, space = jobs.saved_sets(trained)
-    few = train.orderBy("row_id").limit(6)
+    few = train.orderBy("row_id").limit(count)
     model = LeadTimeModel.fit(few, space, Boosting(rounds=1))
-    actual, predicted = np.transpose(tuples(model.predict(few), "lead_days", "predicted_days"))
-    assert predicted == pytest.approx(actual)
+    leaves = model.predict(few).toPandas().prediction.value_counts()
+    assert leaves.sum() == count and leaves.min() >= min(count, Boosting.min_leaf_rows)
 
 
-def test_without_any_history_every_lead_time_is_one_day(spark, store, tmp_path):
+def test_the_model_does_not_depend_on_the_cluster(trained, monkeypatch):
+    train, test, space = jobs.saved_sets(trained)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    again = LeadTimeModel.fit(train.repartition(5), space, Boosting.configured())
+    assert tuples(again.predict(test)) == tuples(jobs.saved_model(trained).predict(test))
+
+
+def test_without_any_history_no_model_is_saved_and_no_order_scored(spark, store, tmp_path):
+    nothing = ErpExport(spark, write_export(tmp_path / "nothing"))
+    queries.train_from_exports(nothing, store, Boosting(rounds=1))
+    jobs.evaluate_model(jobs.saved_model(store), store)
+    assert not store.has(jobs.MODEL) and store.read("learning_curve").isEmpty()
+    assert forecast_open_orders(nothing, store, DEFAULT_RUN_DATE).isEmpty()
+
     order = {"po_type": "1", "po_no": "1"}
-    folder = write_export(
-        tmp_path,
+    one_order = write_export(
+        tmp_path / "one order",
         item_master=[{"item_id": "E1", "item_attr": "P"}],
         po_headers=[order],
         po_lines=[{**order, "po_seq": "1", "item_id": "E1"}],
     )
-    erp = ErpExport(spark, folder)
-    queries.train_from_exports(erp, store, Boosting(rounds=1))
-    forecast = forecast_open_orders(erp, store, DEFAULT_RUN_DATE)
-    assert tuples(forecast, "predicted_lead_days") == [(1,)]
-    jobs.evaluate_model(jobs.saved_model(store), store)
-    assert tuples(store.read("learning_curve")) == [(1, None, None)]
+    with pytest.raises(InputError, match="no clean receipts"):
+        forecast_open_orders(ErpExport(spark, one_order), store, DEFAULT_RUN_DATE)
+
+
+def test_queries_train_in_full_unless_told_otherwise(monkeypatch):
+    monkeypatch.delenv("LEADWISE_ROUNDS")
+    assert Boosting.configured() == Boosting(rounds=1000)
