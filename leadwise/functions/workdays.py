@@ -72,3 +72,16 @@ class PlantCalendar:
         counts = F.from_json(F.lit(json.dumps([0, *accumulate(closed)])), "array<int>")
         offset = F.least(F.greatest(F.datediff(day, F.lit(first)), F.lit(0)), F.lit(span))
         return F.get(counts, offset)
+
+
+class RowCalendar(PlantCalendar):
+    """A calendar that differs from row to row, held in a column as an array of distinct dates."""
+
+    def __init__(self, column: str):
+        super().__init__()
+        self.column = column
+
+    def _holidays_before(self, day: Column) -> Column:
+        return F.size(
+            F.filter(self.column, lambda closed: (closed < day) & (F.weekday(closed) < 5))
+        )

@@ -5,6 +5,8 @@ and more working days than planned point to labour. The planners also enter a ve
 of days by hand; the bottleneck dashboard is drawn from those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ NOT_STARTED = "未開始"
 DONE = "已完成"
 YES = "是"
 
+STEP_DATES = ["planned_start", "planned_end", "actual_start", "actual_end"]
+STEP_COLUMNS = ("work_order", "process_name", "process_status", *STEP_DATES)
+
 CAUSES = ("material", "labour")
 VERDICTS = ("both", "material_only", "labour_only", "none")
 
@@ -62,16 +67,12 @@ def measure_steps(log: DataFrame, calendar: PlantCalendar) -> DataFrame:
     )
 
 
-def attribute_delays(log: DataFrame, calendar: PlantCalendar) -> DataFrame:
-    """The started steps, each flagged as delayed by material, by labour, both or neither."""
+def attribute_delays(
+    log: DataFrame, calendar: PlantCalendar, columns: Sequence[str] = STEP_COLUMNS
+) -> DataFrame:
+    """The started steps' `columns`, flagged as delayed by material, by labour, both or neither."""
     return measure_steps(log.where(is_started()), calendar).select(
-        "work_order",
-        "process_name",
-        "process_status",
-        "planned_start",
-        "planned_end",
-        "actual_start",
-        "actual_end",
+        *columns,
         "start_delay_days",
         "is_material_delay",
         "planned_workdays",

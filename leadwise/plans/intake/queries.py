@@ -30,7 +30,8 @@ def extract_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erp_dictionary_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the tables named in the data dictionary; one manifest row per written column."""
-    return jobs.extract_erp_tables(ErpExport(spark, data_dir), Store.temporary(spark))
+    erp = ErpExport(spark, data_dir)
+    return jobs.extract_erp_tables(erp, Store.temporary(spark), row_ids=False)
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadwise.operators import bom, netting
 from leadwise.operators.purchasing import ITEM
 from leadwise.plans import datasets
+from leadwise.plans.intake.jobs import extract_erp_tables, open_extract
 from leadwise.plans.materials import jobs
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.store import Store
@@ -48,6 +49,14 @@ def material_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.net_requirements(ErpExport(spark, data_dir), Store.temporary(spark))
 
 
+def uploaded_plan_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The material needs of the uploaded plans, netted against the stock in the ERP extract."""
+    erp, store = ErpExport(spark, data_dir), Store.temporary(spark)
+    extract_erp_tables(erp, store, only=datasets.BOM_TABLES)
+    extract = open_extract(store, *datasets.BOM_TABLES)
+    return jobs.net_uploaded_plans(erp.raw("workbook_files"), extract, store)
+
+
 def shortage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortage list: every need that stock doesn't cover, with the quantity it lacks."""
     requirements = datasets.requirements(ErpExport(spark, data_dir), *datasets.NEED_DESCRIPTIONS)

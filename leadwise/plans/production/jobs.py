@@ -3,9 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from leadwise.functions.workdays import RowCalendar
 from leadwise.operators import production
+from leadwise.operators.joins import join_on
 from leadwise.plans import datasets
+from leadwise.plans.intake.jobs import load_progress_sheets
 from leadwise.session import side_by_side
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.scratch import materialize
@@ -14,7 +18,6 @@ from leadwise.sources.store import Store
 log = logging.getLogger(__name__)
 
 HAND_ENTERED = ["material_flag", "labour_flag", "material_delay_days", "labour_delay_days"]
-STEP_DATES = ["planned_start", "planned_end", "actual_start", "actual_end"]
 
 
 def dated_steps(erp: ErpExport) -> DataFrame:
@@ -24,7 +27,7 @@ def dated_steps(erp: ErpExport) -> DataFrame:
 
 def assessed_steps(erp: ErpExport) -> DataFrame:
     """The process log's names, statuses and hand-entered columns."""
-    steps = erp.read("process_log", optional=STEP_DATES)
+    steps = erp.read("process_log", optional=production.STEP_DATES)
     return steps.select("process_name", "process_status", *HAND_ENTERED)
 
 
@@ -42,6 +45,32 @@ def attribute_delays(erp: ErpExport, store: Store) -> DataFrame:
     return written
 
 
+def attribute_uploaded_delays(files: DataFrame, store: Store) -> DataFrame:
+    """Write `uploaded_progress_delays`: the uploads' started steps under each file's own holidays.
+
+    Without a holiday sheet only weekends are free; `progress_without_calendar` lists such files.
+    """
+    steps, calendars = load_progress_sheets(files, store), store.read("progress_calendars")
+    holidays = F.coalesce("holidays", F.array())
+    dated = join_on(steps, calendars, "file_id", "left").withColumns(
+        {"holidays": holidays, "holiday_count": F.size(holidays)}
+    )
+    columns = [*steps.columns, "holiday_count"]
+    flagged = production.attribute_delays(dated, RowCalendar("holidays"), columns)
+    lacking = steps.select("file_id").distinct().join(calendars, "file_id", "anti")
+    written = store.write_all(
+        {
+            "uploaded_progress_delays": flagged,
+            "progress_without_calendar": files.select("file_id", "file_name").join(
+                lacking, "file_id"
+            ),
+        }
+    )
+    counts = side_by_side(store.spark, [rows.count for rows in written.values()])
+    log.info("kept %d started steps; %d files have no holiday sheet", *counts)
+    return written["uploaded_progress_delays"]
+
+
 def measure_durations(erp: ErpExport, store: Store) -> DataFrame:
     """Write `process_durations` for all steps, and `started_process_durations`."""
     durations = production.step_durations(dated_steps(erp), datasets.calendar(erp))

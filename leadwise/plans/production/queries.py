@@ -15,6 +15,12 @@ def process_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.attribute_delays(ErpExport(spark, data_dir), Store.temporary(spark))
 
 
+def uploaded_progress_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cause of delay of each started step in the uploads, under each workbook's holidays."""
+    files = ErpExport(spark, data_dir).raw("workbook_files")
+    return jobs.attribute_uploaded_delays(files, Store.temporary(spark))
+
+
 def process_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned and actual durations of all steps, started or not."""
     return jobs.measure_durations(ErpExport(spark, data_dir), Store.temporary(spark))

@@ -47,6 +47,11 @@ def receipt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_receipt_facts(ErpExport(spark, data_dir), Store.temporary(spark))
 
 
+def extract_receipt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt facts, worked out from the dictionary extract instead of the exports."""
+    return jobs.build_facts_from_extract(Store.temporary(spark), ErpExport(spark, data_dir))
+
+
 def facts_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt facts after a trip through spreadsheet-friendly CSV files."""
     facts = datasets.facts(ErpExport(spark, data_dir))

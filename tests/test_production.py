@@ -1,5 +1,6 @@
 """Delay attribution and the production dashboard."""
 
+from leadwise.operators.production import STEP_DATES
 from leadwise.plans.production import jobs
 from leadwise.sources.erp import ErpExport
 from tests.support import altered_export, assert_same_rows, stated, tuples, write_export
@@ -10,7 +11,7 @@ def step(name, status, planned, actual):
     return {
         "process_name": name,
         "process_status": status,
-        **dict(zip(jobs.STEP_DATES, dates, strict=True)),
+        **dict(zip(STEP_DATES, dates, strict=True)),
     }
 
 

@@ -136,8 +136,9 @@ def test_csv_reader_names_what_is_absent(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path / "csv"), schema)
 
 
-def test_keyed_table_applies_changes_through_snapshots(spark, store):
-    table, expected = KeyedTable(store, "table", ["key"], max_parts=2), {}
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_keyed_table_applies_changes_through_snapshots(spark, store, buckets):
+    table, expected = KeyedTable(store, "table", ["key"], max_parts=2, buckets=buckets), {}
     batches = [{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None}, {"b": 4, "c": None}, {"d": 5}]
     for batch_id, batch in enumerate(batches):
         changes = small_table(spark, batch.items(), "key string, value int")
@@ -147,7 +148,29 @@ def test_keyed_table_applies_changes_through_snapshots(spark, store):
         only_b = table.read(matching=small_table(spark, [("b",)] * 2, "key string"))
         assert tuples(only_b) == [row for row in expected.items() if row[0] == "b"]
         assert table.has_applied(batch_id) and not table.has_applied(batch_id + 1)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2 * buckets
+
+
+def test_a_batch_of_one_key_reads_and_merges_only_its_own_bucket(spark, store):
+    table = KeyedTable(store, "table", ["id"], max_parts=1, buckets=16)
+    table.apply(spark.range(1000).withColumn("value", F.lit(0)))
+    before = set(table.read().inputFiles())
+    table.apply(spark.range(7, 8).withColumn("value", F.lit(1)))
+    one = table.read(matching=spark.range(7, 8))
+    assert tuples(one) == [(7, 1)] and table.read().count() == 1000
+    assert len(before) == 16 and len(before - set(table.read().inputFiles())) == 1
+    assert len(one.inputFiles()) == 1
+
+
+def test_a_table_is_read_in_even_ranges_of_a_text_key(spark, database):
+    keys = [("none",), ("it's",), *((f"{number:04d}",) for number in range(98))]
+    options = {"createTableColumnTypes": "DOCUMENT VARCHAR(8)"}
+    source = Database(spark, database.url, options, connections=4)
+    source.replace("documents", small_table(spark, keys * 2, "DOCUMENT string"))
+    with_nulls = "(SELECT NULLIF(DOCUMENT, 'none') AS DOCUMENT FROM documents) AS some_null"
+    rows = source.read_in_even_ranges(with_nulls, "DOCUMENT")
+    assert sorted(map(len, rows.rdd.glom().collect())) == [50, 50, 50, 50]
+    assert set(tuples(rows)) == {(None,), *keys[1:]}
 
 
 @pytest.mark.parametrize("connections", [1, 5])
