@@ -20,7 +20,7 @@ from leadwise.settings import CleaningRules, ReviewCycle
 from leadwise.sources.csv_files import DASHED_DATES
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.scratch import materialize
-from leadwise.sources.store import Store
+from leadwise.sources.store import Store, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -62,19 +62,76 @@ def plan_replenishment(
 ) -> DataFrame:
     """From the saved shortages, write `labelled_shortages` and the `order_proposals` by arrival.
 
-    Lead times come from the saved model unless others are given.
+    Lead times come from the saved model unless others are given. `order_decisions` keeps what was
+    decided for each demand, for `trace_replenishment`.
     """
     shortages = store.read("material_shortages")
     lead_times = lead_times or saved_lead_times(store)
     demands = netting.dated_demands(shortages).select(
         *netting.NEED_KEY, "work_order", *ITEM, *netting.DEMAND
     )
-    coloured = materialize(replenishment.batch_orders(demands, lead_times, cycle), "coloured")
-    labels = replenishment.label_shortages(shortages, coloured, cycle)
-    replenishment.check_colours(coloured)
+    coloured = store.write(
+        "order_decisions", replenishment.batch_orders(demands, lead_times, cycle)
+    )
+
+    def write_labels() -> None:
+        with store.new_version("labelled_shortages") as folder:
+            write_table(replenishment.label_shortages(shortages, coloured, cycle), folder)
+            replenishment.check_colours(read_table(folder))
+
     proposals = replenishment.described_proposals(coloured).orderBy("eta", "item_id")
-    written = store.write_all({"labelled_shortages": labels, "order_proposals": proposals})
-    return written["order_proposals"]
+    writes = [partial(store.write, "order_proposals", proposals), write_labels]
+    return side_by_side(store.spark, writes)[0]
+
+
+def trace_replenishment(store: Store, cycle: ReviewCycle) -> DataFrame:
+    """Write `order_trace`: the decisions behind the proposals that were saved for this review."""
+    store.require("material_shortages", "order_decisions")
+    demands = netting.dated_demands(store.read("material_shortages")).select(
+        *netting.NEED_KEY, "work_order", "item_id", *netting.DEMAND
+    )
+    numbered = netting.number_demands(replenishment.within_horizon(demands, cycle))
+    numbers = numbered.select(*netting.NEED_KEY, "demand_no")
+    coloured = store.read("order_decisions").join(numbers, netting.NEED_KEY)
+    return store.write("order_trace", replenishment.order_trace(numbered, coloured, cycle))
+
+
+def batch_purchases(
+    open_lines: DataFrame,
+    store: Store,
+    run_date: date,
+    batch_days: int = 30,
+    lead_times: LeadTimes | None = None,
+) -> DataFrame:
+    """Write `purchase_batches` for the saved shortages that the open order lines don't cover.
+
+    Lead times come from the saved model unless others are given.
+    """
+    demands = netting.dated_demands(store.read("material_shortages")).select(*ITEM, *netting.DEMAND)
+    left = netting.beyond_open_orders(replenishment.under_first_description(demands), open_lines)
+    lead_times = lead_times or saved_lead_times(store)
+    batches = shortage_risk.purchase_batches(left, lead_times, run_date, batch_days)
+    columns = dict.fromkeys(["item_id", "batch_no", "item_name", "spec", *batches.columns])
+    return store.write("purchase_batches", batches.select(*columns))
+
+
+def reschedule_plan(
+    master: DataFrame, store: Store, chosen_starts: DataFrame | None = None
+) -> DataFrame:
+    """Write `rescheduled_requirements`: the needs once work orders start when they can.
+
+    `master` is the master report with each item's opening `stock`. Planners' `chosen_starts`
+    (`work_order`, `new_start`) replace the suggested dates; of several, the latest counts.
+    """
+    readiness = shortage_risk.work_order_readiness(master)
+    starts = readiness.selectExpr("work_order", "suggested_start AS new_start")
+    if chosen_starts is not None:
+        chosen = chosen_starts.groupBy("work_order").agg(F.max("new_start").alias("chosen"))
+        starts = starts.join(chosen, "work_order", "left").selectExpr(
+            "work_order", "coalesce(chosen, new_start) AS new_start"
+        )
+    rescheduled = netting.reschedule(master, materialize(starts, "starts"))
+    return store.write("rescheduled_requirements", rescheduled)
 
 
 def build_master_report(store: Store) -> DataFrame:

@@ -60,7 +60,8 @@ def test_resumed_run_redoes_only_the_broken_stage_and_ends_the_same(runs):
     assert versions["training_set"] == versions["lead_time_model"] == 1
     assert len((store.root / "lead_time_model").names()) == 2
     reports = ["model_metrics", "model_error_bands", "learning_curve", "open_po_eta_csv"]
-    assert all(versions[name] == 1 for name in [*reports, "erp_extract", "order_proposals"])
+    orders = ["order_proposals", "order_trace", "purchase_batches"]
+    assert all(versions[name] == 1 for name in [*reports, "erp_extract", *orders])
 
 
 def test_master_report_colours_follow_from_its_own_arrival_dates(runs, small_dir):
@@ -89,6 +90,26 @@ def test_finished_run_is_kept_unless_its_settings_change(spark, runs, small_dir,
         run_planning(erp, store, queries.REVIEW, Boosting(rounds=3))
 
 
+def test_an_export_changed_in_place_starts_the_run_again(
+    spark, store, small_dir, tmp_path, monkeypatch
+):
+    extracts = []
+    monkeypatch.setattr(
+        "leadwise.plans.intake.jobs.extract_erp_tables", lambda *_: extracts.append(1)
+    )
+    monkeypatch.setattr("leadwise.plans.purchasing.jobs.build_receipt_facts", stop)
+
+    def extracts_after_a_run() -> int:
+        with pytest.raises(Stop):
+            run_planning(ErpExport(spark, folder), store, queries.REVIEW, BOOSTING)
+        return len(extracts)
+
+    folder = altered_export(small_dir, tmp_path / "exports")
+    assert extracts_after_a_run() == extracts_after_a_run() == 1
+    altered_export(small_dir, tmp_path / "exports", bom_lines=lambda rows: rows.slice(1))
+    assert extracts_after_a_run() == 2
+
+
 def test_inputs_are_checked_before_anything_is_written(spark, store, small_dir, tmp_path):
     folder = altered_export(
         small_dir, tmp_path, work_orders=None, bom_lines=lambda t: t.drop_columns(["required_qty"])
@@ -105,6 +126,9 @@ def test_inputs_are_checked_before_anything_is_written(spark, store, small_dir,
         ("what-if --factors 3", "quantity_what_if"),
         ("recall --grace-days 2 --prefixes M0 E", "saved_model_recall"),
         ("stoppage-risk --run-date 2026-04-01", "stoppage_risk"),
+        ("reschedule --from-extract", "rescheduled_requirements"),
+        ("uploaded-requirements --from-extract", "uploaded_shortages"),
+        ("uploaded-delays", "progress_without_calendar"),
         ("query purchased_items", "purchased_items"),
         ("export-csv master_report", "master_report_csv"),
         ("search-settings --depths 2 --learning-rates 0.1 --rounds 1", "hyperparameter_search"),
