@@ -13,8 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadwise.errors import CheckFailed, InputError, MissingInput
+from leadwise.functions.values import read_values
 from leadwise.model.experiments import settings_grid
 from leadwise.model.features import DEFAULT_GROUPS, FEATURE_GROUPS
+from leadwise.operators.joins import join_on
 from leadwise.plans import datasets
 from leadwise.plans.forecasting import jobs as forecasting
 from leadwise.plans.forecasting import upkeep
@@ -27,6 +29,7 @@ from leadwise.plans.purchasing import jobs as purchasing
 from leadwise.session import build_session
 from leadwise.settings import Boosting, CleaningRules, ReviewCycle
 from leadwise.sources.catalog import CatalogDatabase
+from leadwise.sources.csv_files import read_csv_text
 from leadwise.sources.database import Database
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.store import Store
@@ -72,6 +75,10 @@ JDBC: list[Option] = [
     ("--jdbc-option", {"action": "append", "default": [], "metavar": "KEY=VALUE"}),
 ]
 UPLOADS: list[Option] = [("--uploads", {"help": "read files from this folder, not from a table"})]
+FROM_EXTRACT: Option = (
+    "--from-extract",
+    {"action": "store_true", "help": "read the ERP's tables from the stored extract"},
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -99,6 +106,12 @@ class Run:
 
     @property
     def erp(self) -> ErpExport:
+        if getattr(self.args, "from_extract", False):
+            return intake.open_extract(self.store, *datasets.RECEIPT_TABLES, *datasets.BOM_TABLES)
+        return self.exports
+
+    @property
+    def exports(self) -> ErpExport:
         if self.args.input is None:
             raise MissingInput(f"{self.args.command} needs --input")
         return ErpExport(self.spark, self.args.input)
@@ -113,11 +126,15 @@ class Run:
             raise MissingInput(f"{self.args.command} needs --jdbc-url")
         return Database(self.spark, self.args.jdbc_url, _pairs(self.args.jdbc_option))
 
+    @property
+    def open_table(self) -> intake.TableOpener | None:
+        return partial(intake.database_table, self.database) if self.args.jdbc_url else None
+
     @property
     def files(self) -> DataFrame:
         if self.args.uploads:
             return read_upload_folder(self.spark, self.args.uploads)
-        return self.erp.raw("workbook_files")
+        return self.exports.raw("workbook_files")
 
     @property
     def rules(self) -> CleaningRules:
@@ -125,24 +142,23 @@ class Run:
 
     @property
     def boosting(self) -> Boosting:
-        return self._settings(Boosting)
+        return self._settings(Boosting, rounds=Boosting.configured().rounds)
 
     @property
     def cycle(self) -> ReviewCycle:
         return self._settings(ReviewCycle)
 
-    def _settings(self, kind: type):
+    def _settings(self, kind: type, **defaults):
         """Settings of one kind: their defaults, overridden by the options of the same names."""
         given = {
             field.name: getattr(self.args, field.name, None) for field in dataclasses.fields(kind)
         }
-        return kind(
-            **{
-                name: tuple(value) if isinstance(value, list) else value
-                for name, value in given.items()
-                if value is not None
-            }
-        )
+        options = {
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in given.items()
+            if value is not None
+        }
+        return kind(**defaults | options)
 
 
 COMMANDS: dict[str, tuple[Callable[[Run], object], Sequence[Option]]] = {}
@@ -167,8 +183,7 @@ def plan(run: Run) -> None:
 @command(*JDBC)
 def extract(run: Run) -> None:
     """Extract the data dictionary's tables, from the exports or from the ERP's database."""
-    open_table = partial(intake.database_table, run.database) if run.args.jdbc_url else None
-    intake.extract_erp_tables(run.erp, run.store, open_table)
+    intake.extract_erp_tables(run.erp, run.store, run.open_table)
 
 
 @command(*JDBC, ("tables", {"nargs": "+", "metavar": "TABLE[=SPLIT_COLUMN]"}))
@@ -191,19 +206,25 @@ def load_sheets(run: Run) -> None:
     intake.load_progress_sheets(run.files, run.store)
 
 
-@command()
+@command(FROM_EXTRACT)
 def facts(run: Run) -> None:
     """Measure every receipt against its purchase order."""
     purchasing.build_receipt_facts(run.erp, run.store)
 
 
+@command(*JDBC)
+def extract_facts(run: Run) -> None:
+    """Extract just the purchasing tables, and measure the receipts in that extract."""
+    purchasing.build_facts_from_extract(run.store, run.erp, run.open_table)
+
+
 @command()
 def reconcile(run: Run) -> None:
     """Match receipts to orders under forgiving key rules."""
     purchasing.reconcile_receipts(run.erp, run.store)
 
 
-@command(*RULES)
+@command(*RULES, FROM_EXTRACT)
 def clean(run: Run) -> None:
     """Clean the stored facts, and sum them up per item name."""
     purchasing.clean_receipts(run.store.read("receipt_facts"), run.erp, run.store, run.rules)
@@ -223,13 +244,19 @@ def process_delays(run: Run) -> None:
     production.measure_durations(run.erp, run.store)
 
 
+@command(*UPLOADS)
+def uploaded_delays(run: Run) -> None:
+    """Attribute the delays in uploaded progress reports, each under its own holiday sheet."""
+    production.attribute_uploaded_delays(run.files, run.store)
+
+
 @command()
 def bottlenecks(run: Run) -> None:
     """Write the production dashboard."""
     production.report_bottlenecks(run.erp, run.store)
 
 
-@command()
+@command(FROM_EXTRACT)
 def product_bom(run: Run) -> None:
     """Derive a master bill of materials per product."""
     materials.build_product_bom(run.erp, run.store)
@@ -248,6 +275,12 @@ def requirements(run: Run) -> None:
     materials.net_requirements(run.erp, run.store, run.rules)
 
 
+@command(*UPLOADS, *RULES, FROM_EXTRACT)
+def uploaded_requirements(run: Run) -> None:
+    """Net stock against the material needs of uploaded plans."""
+    materials.net_uploaded_plans(run.files, run.erp, run.store, run.rules)
+
+
 @command(("--groups", {"nargs": "+", "choices": FEATURE_GROUPS, "default": DEFAULT_GROUPS}))
 def training_set(run: Run) -> None:
     """Turn the stored clean receipts into training and test sets."""
@@ -302,17 +335,16 @@ def retrain(run: Run) -> None:
     upkeep.retrain_periodically(history, run.store, run.args.cutoffs, run.boosting)
 
 
-@command(*RULES)
+@command(*RULES, FROM_EXTRACT)
 def lookup(run: Run) -> None:
     """Build the item lookup from the stored clean receipts."""
     forecasting.build_item_lookup(run.store.read("clean_receipts"), run.erp, run.store, run.rules)
 
 
-@command(*RULES)
+@command(*RULES, ("--whole-history", {"action": "store_true", "help": "the export has it all"}))
 def refresh_lookup(run: Run) -> None:
     """Add a new export of receipts to the stored item lookup."""
-    eligible = datasets.eligible(run.erp, run.rules)
-    run.store.write("lookup_changes", upkeep.refresh_item_lookup(eligible, run.store, run.rules))
+    upkeep.refresh_from_export(run.erp, run.store, run.rules, run.args.whole_history)
 
 
 @command(("--factors", {"nargs": "+", "type": int, "default": forecasting.QUANTITY_FACTORS}))
@@ -321,7 +353,7 @@ def what_if(run: Run) -> None:
     forecasting.predict_by_quantity(run.store, run.args.factors)
 
 
-@command(*CYCLE, *RULES, ("--business-days", {"action": "store_true"}))
+@command(*CYCLE, *RULES, FROM_EXTRACT, ("--business-days", {"action": "store_true"}))
 def open_orders(run: Run) -> None:
     """Predict when each undelivered order line will arrive."""
     run_date, business_days = run.args.run_date, run.args.business_days
@@ -330,8 +362,25 @@ def open_orders(run: Run) -> None:
 
 @command(*CYCLE)
 def replenish(run: Run) -> None:
-    """Batch the stored shortages into purchase proposals."""
+    """Batch the stored shortages into purchase proposals, and trace the decisions."""
     ordering.plan_replenishment(run.store, run.cycle)
+    ordering.trace_replenishment(run.store, run.cycle)
+
+
+@command(*CYCLE, *RULES, FROM_EXTRACT)
+def purchase_batches(run: Run) -> None:
+    """Group the stored shortages that open orders don't cover into dated purchase batches."""
+    open_lines = datasets.open_lines(run.erp, run.rules)
+    ordering.batch_purchases(open_lines, run.store, run.cycle.run_date, run.cycle.review_days)
+
+
+@command(*RULES, FROM_EXTRACT, ("--starts", {"help": "CSV of chosen work_order and new_start"}))
+def reschedule(run: Run) -> None:
+    """Move work orders to their suggested or chosen starts, and net the stock again."""
+    stock = datasets.purchased(run.erp, run.rules).select("item_id", "stock")
+    chosen = read_values(read_csv_text(run.spark, run.args.starts)) if run.args.starts else None
+    master = join_on(run.store.read("master_report"), stock, "item_id")
+    ordering.reschedule_plan(master, run.store, chosen)
 
 
 @command(*CYCLE)
@@ -380,10 +429,13 @@ def stream(run: Run) -> None:
     live.query.awaitTermination()
 
 
-@command(("name", {"choices": named_queries(), "metavar": "NAME", "help": "see below"}))
+@command(*BOOSTING, ("name", {"choices": named_queries(), "metavar": "NAME", "help": "see below"}))
 def query(run: Run) -> None:
     """Work out one named query from the exports, and store its result."""
-    run.store.write(run.args.name, named_queries()[run.args.name](run.spark, run.erp.folder.path))
+    function = named_queries()[run.args.name]
+    if "boosting" in inspect.signature(function).parameters:
+        function = partial(function, boosting=run.boosting)
+    run.store.write(run.args.name, function(run.spark, run.erp.folder.path))
 
 
 def build_parser() -> argparse.ArgumentParser:

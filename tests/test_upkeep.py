@@ -3,9 +3,13 @@
 import random
 from datetime import date, timedelta
 
+import pyarrow.compute as pc
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from leadwise import cli
+from leadwise.errors import InputError
 from leadwise.model import clusters
 from leadwise.operators import cleaning, item_history
 from leadwise.plans import datasets
@@ -15,7 +19,7 @@ from leadwise.session import small_table
 from leadwise.settings import Boosting, CleaningRules
 from leadwise.sources.erp import ErpExport
 from leadwise.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, stated, tuples
+from tests.support import altered_export, assert_same_rows, stated, tuples
 
 
 def export(spark, first_row_id, *receipts):
@@ -60,6 +64,25 @@ def test_refresh_inserts_updates_and_deletes_even_after_a_stop(spark, store, mon
     assert_same_rows(store.read(LOOKUP), item_history.item_lookup(from_scratch))
 
 
+def test_refresh_keeps_the_history_behind_a_lookup(spark, store, small_dir, tmp_path):
+    last_old = pc.approximate_median(stated("clean_receipts", small_dir)["row_id"]).as_py()
+    is_old = pc.field("row_id") <= last_old
+    old = altered_export(small_dir, tmp_path / "old", receipt_lines=lambda t: t.filter(is_old))
+    new = altered_export(small_dir, tmp_path / "new", receipt_lines=lambda t: t.filter(~is_old))
+    for command, folder in (
+        ("facts", old), ("clean", old), ("lookup", old), ("refresh-lookup", new)
+    ):
+        assert cli.main([command, "--input", folder, "--output", str(store.root)]) == 0
+    assert_same_rows(store.read(LOOKUP), stated("item_feature_lookup", small_dir))
+
+
+def test_refresh_refuses_to_replace_a_lookup_whose_receipts_are_unknown(spark, store):
+    store.write(LOOKUP, item_history.item_lookup(export(spark, 0, *[("old", "nut", 0)] * 3)))
+    with pytest.raises(InputError, match="whole history"):
+        upkeep.refresh_item_lookup(export(spark, 9, *[("new", "bolt", 0)] * 3), store)
+    assert tuples(store.read(LOOKUP), "item_id") == [("old",)]
+
+
 def test_each_model_version_is_tested_on_the_orders_that_followed(spark, small_dir):
     clean = stated("clean_receipts", small_dir).to_pandas()
     versions = sorted(queries.periodic_retraining(spark, small_dir).collect())
@@ -95,7 +118,8 @@ def test_clusters_separate_habits_and_mark_the_odd_item(spark):
     items = clusters.cluster_items(clusters.delivery_traits(rows), clusters=2)
     assert tuples(items.where("is_unusual"), "item_id") == [("odd",)]
     habit = F.regexp_extract("item_id", "[a-z]+", 0)
-    assert set(tuples(items.where("NOT is_unusual"), habit, "cluster_no")) == {
+    assert tuples(items.where("item_id = 'rare'"), "reason") == [("too_few_receipts",)]
+    assert set(tuples(items.where("reason IS NULL"), habit, "cluster_no")) == {
         ("early", 1), ("late", 2)
     }
 
@@ -108,8 +132,15 @@ def test_items_that_are_all_alike_form_one_ordinary_cluster(spark, items):
     assert tuples(clustered, "cluster_no", "is_unusual") == [(1, False)] * items
 
 
-def test_few_sample_items_are_unusual(spark, medium_dir):
-    items = queries.delay_outlier_clusters(spark, medium_dir).toPandas()
-    receipts = stated("eligible_receipts", medium_dir).to_pandas().item_id.value_counts()
-    assert sorted(items.item_id) == sorted(receipts[receipts >= 3].index)
-    assert 0 < items.is_unusual.mean() < 0.1 and items.is_unusual[items.delay_std.idxmax()]
+def test_every_sample_item_gets_the_same_verdict_on_any_cluster(
+    spark, medium_dir, with_settings, monkeypatch
+):
+    items = queries.delay_outlier_clusters(spark, medium_dir).toArrow()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with with_settings({"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(queries.delay_outlier_clusters(spark, medium_dir), items)
+
+    items, receipts = items.to_pandas(), stated("eligible_receipts", medium_dir).to_pandas()
+    assert sorted(items.item_id) == sorted(receipts.item_id.unique())
+    known = items[items.receipt_count >= 3]
+    assert 0 < known.is_unusual.mean() < 0.1 and known.is_unusual[known.delay_std.idxmax()]
