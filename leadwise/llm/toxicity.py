@@ -6,7 +6,7 @@ word of a clean sentence is a negative, and a toxic sentence is represented by o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,8 @@ from leadwise.llm.tables import hashed_part, text_or_empty, without_ids
 from leadwise.llm.words import split_words
 from leadwise.sources.scratch import materialize, short_lived_scratch
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 2 << 20
+REMEMBERED_WORDS = 300_000
 SENTENCE_END = r"(?<=[.!?])\s+|\n"
 STEM_LENGTHS = range(4, 10)
 WITNESSES_PER_TEXT = 3
@@ -201,6 +202,21 @@ def _fit_machine(
     return machine
 
 
+def _word_margins(
+    words: list[str], machine: WordMachine | None, known: dict[str, float]
+) -> np.ndarray:
+    """The words' margins. Those of the first words that a task meets are kept in `known`."""
+    if machine is None:
+        return -np.ones(len(words))
+    margins = np.fromiter(map(known.get, words, repeat(np.nan)), float, len(words))
+    is_new = np.isnan(margins)
+    new = list(compress(words, is_new.tolist()))
+    margins[is_new] = machine.margins(new)
+    if len(known) < REMEMBERED_WORDS:
+        known.update(zip(new, margins[is_new].tolist(), strict=True))
+    return margins
+
+
 def _top_margins(texts: DataFrame, machine: WordMachine | None) -> DataFrame:
     """Per text: its two highest word margins, the mean of the highest hundredth, and the word.
 
@@ -210,9 +226,10 @@ def _top_margins(texts: DataFrame, machine: WordMachine | None) -> DataFrame:
     (key,) = texts.drop("text").columns
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, float] = {}
         for block in blocks(batches, "text", BLOCK_BYTES):
             words = split_words(block["text"])
-            margins = machine.margins(words.distinct) if machine else -np.ones(len(words.distinct))
+            margins = _word_margins(words.distinct, machine, known)
             notable = np.flatnonzero((margins > -1)[words.codes])
             notable = notable[np.lexsort((-margins[words.codes[notable]], words.rows[notable]))]
             rows, codes = words.rows[notable], words.codes[notable]
