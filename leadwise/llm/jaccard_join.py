@@ -6,17 +6,18 @@ group of n near copies costs about n verifications, not n squared.
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadwise.llm.components import connected_components
 from leadwise.llm.shingle_index import BLOCK_BYTES, profile_documents
-from leadwise.llm.tables import broadcast_if_small, hashed_part, look_up
+from leadwise.llm.tables import broadcast_if_small, fits_broadcast, hashed_part, look_up
 from leadwise.sources.scratch import materialize, materialize_steps
 
-# A signature's documents are split into tiles of at most about 2 ** TILE_BAND.
-TILE_BAND = 14
+# The documents that share a signature are split into tiles of at most about this many.
+TILE_ROWS = 256
 
 
 def near_duplicate_groups(
@@ -39,11 +40,11 @@ def near_duplicate_groups(
 
     def steps() -> DataFrame:
         profiles = materialize(profile_documents(texts, width, percent, block_bytes), "profiles")
-        profiles = profiles.withColumn("digest", F.expr("if(doc_id IS NULL, NULL, digest)"))
-        members = profiles.select("doc_id", "size", "digest")
-        sets = _distinct_sets(profiles)
-        roots = _link_all(sets, _equal_set_links(members, sets), percent)
-        return members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
+        linkable = profiles.where("digest IS NOT NULL").withColumnRenamed("doc_id", "node")
+        copies = _exact_copies(linkable.select("node", "digest"))
+        sets = linkable.join(broadcast_if_small(copies), ["node", "digest"], "left_anti")
+        roots = _link_all(sets, copies.select("node", "partner"), percent).toDF("doc_id", "root")
+        return profiles.join(broadcast_if_small(roots), "doc_id", "left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"
         )
 
@@ -72,17 +73,15 @@ def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 75)
     return kept.select(documents["*"])
 
 
-def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One row for each set that may have a partner, under the smallest id that has it."""
-    carried = [F.any_value(name).alias(name) for name in ("size", "shared", "signatures")]
-    sets = profiles.where("digest IS NOT NULL").groupBy("digest")
-    return materialize(sets.agg(F.min("doc_id").alias("node"), *carried), "distinct-sets")
-
-
-def _equal_set_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    firsts = sets.select("digest", "node")
-    copies = look_up(members.where("digest IS NOT NULL"), firsts, "digest", "doc_id")
-    return copies.where("doc_id != node").select("doc_id", "node")
+def _exact_copies(digests: DataFrame) -> DataFrame:
+    """The documents whose set a smaller id has too, with the smallest such id as `partner`."""
+    firsts = (
+        digests.groupBy("digest")
+        .agg(F.min("node").alias("partner"), F.max("node").alias("last"))
+        .where("partner < last")
+    )
+    paired = look_up(digests, materialize(firsts.drop("last"), "firsts"), "digest", "node")
+    return materialize(paired.where("partner < node"), "exact-copies")
 
 
 def _link_all(sets: DataFrame, known_links: DataFrame, percent: int) -> DataFrame:
@@ -92,13 +91,13 @@ def _link_all(sets: DataFrame, known_links: DataFrame, percent: int) -> DataFram
     halves the candidate pairs between different groups. All pairs that are left are then verified.
     """
     affordable, open_pairs = 4 * sets.count(), math.inf
-    postings = _postings(sets.withColumn("root", F.col("node")))
-    attempt = 0
-    while True:
+    # Until the holders of a signature are counted, the band of its rarest token bounds them.
+    postings = _postings(sets, F.col("node")).withColumn("holders", F.expr("shiftleft(1L, band)"))
+    for attempt in count():
         links = _verified(_promising_pairs(postings, attempt), sets, percent)
         known_links = connected_components(links.union(known_links))
         grouped = sets.join(broadcast_if_small(known_links), "node", "left")
-        postings = _open_postings(_postings(grouped.withColumn("root", F.coalesce("root", "node"))))
+        postings = _open_postings(_postings(grouped, F.coalesce("root", "node")))
         strays = postings.where("root != main_root")
         before, open_pairs = open_pairs, strays.agg(F.sum("holders")).first()[0]
         if open_pairs is None:
@@ -106,17 +105,11 @@ def _link_all(sets: DataFrame, known_links: DataFrame, percent: int) -> DataFram
         if open_pairs <= affordable or 2 * open_pairs > before:
             links = _verified(_remaining_pairs(strays, postings), sets, percent)
             return connected_components(links.union(known_links))
-        attempt += 1
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """A row per set and signature. The band of its rarest token bounds how many sets have it."""
-    tiles = F.expr(f"shiftleft(1, greatest(band - {TILE_BAND}, 0))")
-    return (
-        sets.select("node", "root", "size", F.inline("signatures"))
-        .withColumns({"tiles": tiles, "tile": hashed_part(tiles, "node", "signature")})
-        .drop("band")
-    )
+def _postings(sets: DataFrame, root: Column) -> DataFrame:
+    """A row per set and signature, with the `root` of the set's group so far."""
+    return sets.select("node", root.alias("root"), "size", F.inline("signatures"))
 
 
 def _open_postings(postings: DataFrame) -> DataFrame:
@@ -124,34 +117,31 @@ def _open_postings(postings: DataFrame) -> DataFrame:
 
     A set that is out of reach of all others under a signature is left out there.
     """
-    per_group = postings.groupBy("signature", "root").agg(
-        F.count("*").alias("holders"),
-        F.max("tiles").alias("tiles"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-    )
-    shared = (
-        per_group.groupBy("signature")
+    bounds = [F.min("size").alias("size"), F.max("reach").alias("reach")]
+    contested = (
+        postings.groupBy("signature", "root")
+        .agg(F.count("*").alias("holders"), *bounds)
+        .groupBy("signature")
         .agg(
             F.count("*").alias("groups"),
             F.sum("holders").alias("holders"),
             F.max(F.struct("holders", "root"))["root"].alias("main_root"),
-            F.max("tiles").alias("tiles"),
-            F.min("least_size").alias("least_size"),
-            F.max("most_reach").alias("most_reach"),
+            *bounds,
         )
-        .where("groups > 1 AND least_size <= most_reach")
-        .withColumn("tile", _every_tile())
-        .drop("groups", "tiles")
-    )
-    within_reach = postings.join(shared, ["signature", "tile"]).where(
-        "size <= most_reach AND least_size <= reach"
+        .where("groups > 1 AND size <= reach")
+        .selectExpr("signature", "holders", "main_root", "size AS smallest", "reach AS farthest")
     )
-    return materialize(within_reach.drop("least_size", "most_reach"), "open-postings")
+    counted = look_up(postings, materialize(contested, "contested"), "signature", "node")
+    within_reach = counted.where("size <= farthest AND smallest <= reach")
+    return materialize(within_reach.drop("smallest", "farthest"), "open-postings")
+
+
+def _tile_count() -> Column:
+    return F.ceil(F.col("holders") / TILE_ROWS).cast("int")
 
 
-def _every_tile() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+def _own_tile() -> Column:
+    return hashed_part(_tile_count(), "node", "signature")
 
 
 def _could_link() -> Column:
@@ -168,7 +158,7 @@ def _promising_pairs(postings: DataFrame, attempt: int) -> DataFrame:
         F.col("size") / F.col("reach"), F.xxhash64("node", F.lit(attempt))
     )
     leader = F.first(F.struct("node", "root", "size", "reach")).over(tile)
-    led = postings.withColumn("other", leader).where(_could_link())
+    led = postings.withColumn("tile", _own_tile()).withColumn("other", leader).where(_could_link())
     votes = led.groupBy("node", F.col("other.node").alias("partner")).count()
     preference = F.struct("count", F.xxhash64("partner", F.lit(attempt)))
     return votes.groupBy("node").agg(F.max_by("partner", preference).alias("partner"))
@@ -177,9 +167,10 @@ def _promising_pairs(postings: DataFrame, attempt: int) -> DataFrame:
 def _remaining_pairs(strays: DataFrame, postings: DataFrame) -> DataFrame:
     """All candidates between groups. One of any such pair is outside its signature's main group."""
     other = F.struct("node", "root", "size", "reach").alias("other")
-    probes = strays.select("signature", _every_tile().alias("tile"), other)
+    every_tile = F.explode(F.sequence(F.lit(0), _tile_count() - 1)).alias("tile")
     return (
-        postings.join(probes, ["signature", "tile"])
+        postings.withColumn("tile", _own_tile())
+        .join(strays.select("signature", every_tile, other), ["signature", "tile"])
         .where(_could_link())
         .selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS partner")
         .distinct()
@@ -188,9 +179,12 @@ def _remaining_pairs(strays: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar. A set with many candidates is copied to several tasks."""
-    pairs = materialize(pairs, "candidates")
+    pairs = candidates = materialize(pairs, "candidates")
+    are_few = fits_broadcast(candidates)
     for side, opposite in (("node", "partner"), ("partner", "node")):
-        own = sets.select(F.col("node").alias(side), F.struct("size", "shared").alias(f"{side}_set"))
+        ids = candidates.select(side).distinct().toDF("node")
+        wanted = sets.join(F.broadcast(ids) if are_few else ids, "node", "left_semi")
+        own = wanted.select("node", F.struct("size", "shared")).toDF(side, f"{side}_set")
         pairs = look_up(pairs, own, side, opposite)
     common = F.size(F.array_intersect("node_set.shared", "partner_set.shared")).cast("long")
     both = F.col("node_set.size") + F.col("partner_set.size")

@@ -33,7 +33,8 @@ def profile_documents(
 
     `shared` holds the tokens that other documents may have too, and `digest` identifies the whole
     set. If too few are shared for any document to be similar, the digest is null and both arrays
-    are empty, which is the case for most of a corpus.
+    are empty, which is the case for most of a corpus and for rows without an id. The arrays of a
+    repeated row are empty too.
     """
     total = texts.agg(F.sum(F.length("text") + 64)).first()[0]
     parts = max(parts_for(total, block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
@@ -101,13 +102,16 @@ def _profile(block: pa.Table, replies: pa.Table, width: int, shards: int, percen
     counter = np.unique(_counter_keys(np.concatenate(sets), shards), return_inverse=True)[1]
     all_bands = _joined(replies.sort_by("shard")["bands"], np.int8)[counter]
 
-    digests, tokens, bands = [], [], []
-    for own, first, needed in zip(sets, starts_of(sizes), least_overlap(sizes, percent), strict=True):
-        own_bands = all_bands[first : first + len(own)]
+    digests, tokens, bands, seen = [], [], [], set()
+    for doc_id, own, first in zip(block["doc_id"].to_pylist(), sets, starts_of(sizes), strict=True):
+        own_bands, digest, order = all_bands[first : first + len(own)], None, slice(0)
         shared = np.count_nonzero(own_bands > 1)
-        can_link = 0 < needed <= shared
-        order = np.argsort(own_bands, kind="stable")[-shared:] if can_link else slice(0)
-        digests.append(xxhash.xxh3_128_digest(own) if can_link else None)
+        if doc_id is not None and 0 < least_overlap(len(own), percent) <= shared:
+            digest = xxhash.xxh3_128_digest(own)
+            if (doc_id, digest) not in seen:
+                seen.add((doc_id, digest))
+                order = np.argsort(own_bands, kind="stable")[-shared:]
+        digests.append(digest)
         tokens.append(own[order])
         bands.append(own_bands[order])
 

@@ -69,7 +69,7 @@ def test_similar_sets_share_a_signature_within_reach(percent, bands):
 
 
 def test_groups_are_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE_BAND", 5)
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 32)
     chance = random.Random(8)
     texts = [None, "", " \n", "One", "one", "a b c d e", "A B C D E", "a a a a a a a", "a a a a a"]
     for size, copies, most_changes in ((12, 10, 1), (60, 150, 3), (40, 1100, 1), (30_000, 3, 700)):
