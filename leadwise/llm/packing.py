@@ -102,7 +102,8 @@ def pack(
     # A sequence's id leaves its pool's number as the remainder, so the column starts as that.
     pooled = pieces.withColumn("sequence_id", hashed_part(pools, pieces["*"]))
     schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
-    return pooled.groupBy("sequence_id").applyInArrow(place, schema)
+    by_pool = pooled.repartitionById(pools, "sequence_id").groupBy("sequence_id")
+    return by_pool.applyInArrow(place, schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
