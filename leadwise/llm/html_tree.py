@@ -37,6 +37,9 @@ ARTICLE_WORDS = "article body content entry main post prose story text".split()
 FRAME_HINT, ARTICLE_HINT, HIDDEN = 1, 2, 4
 HINTS = dict.fromkeys(FRAME_WORDS, FRAME_HINT) | dict.fromkeys(ARTICLE_WORDS, ARTICLE_HINT)
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to turn thousands of digits into a number.
+ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 FEATURES = 9
 FEATURE_VALUES = 64
@@ -48,7 +51,7 @@ def _hints(attributes: list[tuple[str, str | None]]) -> int:
         if name in ("class", "id", "role", "itemprop"):
             for word in NAME_PART.findall(value or ""):
                 found |= HINTS.get(word.lower(), 0)
-        elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
+        elif name == "hidden" or (name == "style" and NOT_DISPLAYED.search(value or "")):
             return HIDDEN
     return found
 
@@ -62,12 +65,15 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__()
-        self.parents, self.tags, self.hints, self.texts, self.linked = [-1], ["#page"], [0], [""], [0]
+        self.parents, self.tags, self.hints = [-1], ["#page"], [0]
+        self.texts, self.linked = [""], [0]
         self._path, self._open = [0], Counter()
         self._pending, self._pending_links = [], 0
         self._in_link, self._unread = False, None
-        self.feed(html.removeprefix("\ufeff"))
-        self.close()
+        self.feed(ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+        # A blank ends the last text. An unfinished tag or comment is dropped, as in a browser;
+        # `close` would read it as text, in time that grows with the square of its length.
+        self.feed(" ")
         self._end_text()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -125,7 +131,12 @@ class PageTree(HTMLParser):
             self._pending, self._pending_links = [], 0
 
     def features(self) -> list[tuple[int, ...]]:
-        """For each node, `FEATURES` small numbers below `FEATURE_VALUES`, each a category."""
+        """For each node, `FEATURES` categories numbered below `FEATURE_VALUES`.
+
+        These are a constant, its tag and hints, the length and number of blocks and the share of
+        link text below it, its share of the page's other text, how its own paragraphs compare with
+        the fullest node's, and where it stands relative to the headline.
+        """
         parents, tags = self.parents, self.tags
         chars, linked = [len(text) for text in self.texts], self.linked.copy()
         blocks, own_prose = [int(size > 0) for size in chars], [0] * len(tags)
@@ -161,7 +172,7 @@ class PageTree(HTMLParser):
         ]
 
     def declared_text(self) -> str | None:
-        """The main text by the page's own markup, if it has just one `article` outside any frame."""
+        """The main text by the page's own markup, if just one `article` is outside any frame."""
         framed, article = [False], [None]
         for node in range(1, len(self.tags)):
             parent, tag = self.parents[node], self.tags[node]
@@ -171,4 +182,6 @@ class PageTree(HTMLParser):
             article.append(None if framed[node] else node if tag == "article" else article[parent])
         if len(set(article) - {None}) != 1:
             return None
-        return "\n".join(text for text, own in zip(self.texts, article, strict=True) if text and own)
+        return "\n".join(
+            text for text, own in zip(self.texts, article, strict=True) if text and own
+        )
