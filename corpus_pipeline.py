@@ -36,8 +36,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     redacted = secret_scan.redact_secrets(docs, forest)
     if "n_chars" not in docs.columns:
         return redacted
-    masked = F.col("text").contains(secret_scan.MASK)
-    return redacted.withColumn("n_chars", F.when(masked, F.length("text")).otherwise(F.col("n_chars")))
+    new_length = F.when(F.col("text").contains(secret_scan.MASK), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

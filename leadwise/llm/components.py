@@ -35,7 +35,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """From two columns of linked ids: each `node` that can reach a smaller id, and the least, `root`.
+    """From two columns of linked ids: each `node` that reaches a smaller id, the least as `root`.
 
     In each pass, tasks take even shares of the links, whatever their nodes, and contract them to
     stars. Every node then takes its smallest neighbour as parent, and the links move up to the

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from leadwise.llm.arrays import flattened, lists, starts_of
 from leadwise.llm.components import connected_components, stars
-from leadwise.llm.tables import hashed_part, look_up, parts_for
+from leadwise.llm.tables import draw, hashed_part, look_up, parts_for
 from leadwise.sources.scratch import materialize, materialize_steps
 
 MOST_PIVOTS = 2048
@@ -106,8 +106,8 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 
 
 def _pivots(distinct: DataFrame, count: int) -> np.ndarray:
-    """Vectors drawn by hash, so dense regions get more cells; shorter ones are padded with zeros."""
-    drawn = distinct.orderBy(F.xxhash64("node"), "node").limit(count).select("vector").toArrow()
+    """Vectors drawn by hash, so dense regions get more cells, and padded to one length."""
+    drawn = draw(distinct, count, "node").select("vector").toArrow()
     groups = [_unit(matrix) for _, matrix in _by_length(drawn["vector"])] or [np.ones((1, 1))]
     width = groups[-1].shape[1]
     return np.vstack([np.pad(group, ((0, 0), (0, width - group.shape[1]))) for group in groups])
@@ -158,14 +158,18 @@ def _tiles(assigned: DataFrame, cell_rows: int) -> DataFrame:
 
     The tile (`low`, `high`) joins a chunk of residents with itself or with any later chunk.
     """
-    members = assigned.select("node", "copies", "vector", F.posexplode("cells").alias("nth", "cell"))
+    members = assigned.select(
+        "node", "copies", "vector", F.posexplode("cells").alias("nth", "cell")
+    )
     resident = F.col("nth") == 0
     chunks = members.groupBy("cell").agg(
         F.ceil(F.count_if(resident) / (2 * cell_rows)).cast("int").alias("own"),
         F.ceil(F.count_if(~resident) / (2 * cell_rows)).cast("int").alias("visiting"),
     )
     own, visiting = F.col("own"), F.col("visiting")
-    chunk = F.when(resident, hashed_part(own, "node")).otherwise(own + hashed_part(visiting, "node"))
+    chunk = F.when(resident, hashed_part(own, "node")).otherwise(
+        own + hashed_part(visiting, "node")
+    )
     partners = F.sequence(F.lit(0), own + F.when(resident, visiting).otherwise(0) - 1)
     # There is a row of chunk counts per pivot, so `MOST_PIVOTS` bounds the broadcast.
     return (

@@ -1,7 +1,8 @@
 """Extracting the main text of web pages with a graphical model over their DOM trees."""
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from leadwise.errors import InputError
 from leadwise.llm.arrays import blocks
 from leadwise.llm.html_tree import FEATURE_VALUES, FEATURES, PageTree
-from leadwise.llm.tables import text_or_empty
+from leadwise.llm.tables import draw, text_or_empty
 from leadwise.llm.tree_crf import Forest, fit_weights, node_states
+from leadwise.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 19
 PAGES_PER_STEP = 25
@@ -30,17 +32,18 @@ def self_labelled_pages(pages: DataFrame, sample_pages: int = 250) -> DataFrame:
             texts = [PageTree(html).declared_text() for html in batch["html"].to_pylist()]
             yield batch.append_column("text", pa.array(texts, pa.string())).drop_null()
 
-    html = pages.select(text_or_empty("html").alias("html"))
-    drawn = html.orderBy(F.xxhash64("html")).limit(sample_pages)
-    return drawn.mapInArrow(label, "html string, text string")
+    drawn = draw(pages, sample_pages, "page_id", "html").select(text_or_empty("html").alias("html"))
+    return materialize(drawn.mapInArrow(label, "html string, text string"), "labelled-pages")
 
 
-def train_extractor(labelled: DataFrame, sample_pages: int = 2000, epochs: int = 10) -> np.ndarray:
+def train_extractor(
+    labelled: DataFrame, sample_pages: int = 2000, max_nodes: int = 3000, epochs: int = 10
+) -> np.ndarray:
     """Fit the model's weights on pages (`html`, `text`) whose main text has a line per block.
 
-    At most `sample_pages` are drawn by hash. Tasks parse and label them, and only the nodes'
-    features and states are collected. Rows with a null are ignored, and it is an `InputError` if
-    none are left.
+    At most `sample_pages` are drawn by hash. Tasks parse and label them, and the features and
+    states of those with at most `max_nodes` are collected. Rows with a null are ignored, and it is
+    an `InputError` if none are left.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +57,9 @@ def train_extractor(labelled: DataFrame, sample_pages: int = 2000, epochs: int =
                 }
             )
 
-    drawn = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text"))
+    drawn = draw(labelled.select("html", "text").dropna(), sample_pages, "html", "text")
     schema = "parents array<long>, features binary, states binary"
-    pages = drawn.limit(sample_pages).mapInArrow(describe, schema).collect()
+    pages = drawn.mapInArrow(describe, schema).where(F.size("parents") <= max_nodes).collect()
     if not pages:
         raise InputError("there are no labelled pages to learn from")
     batches = []
@@ -97,16 +100,29 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float =
             )
 
     return pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        text_or_empty("html").alias("html"),
     ).mapInArrow(extract, EXTRACTED)
 
 
 def _true_states(tree: PageTree, main_text: str) -> bytes:
-    """Align the page's blocks with the lines of its main text, and derive each node's state."""
-    leaves = [node for node, text in enumerate(tree.texts) if text]
-    lines = [" ".join(line.split()) for line in main_text.split("\n")]
-    alignment = SequenceMatcher(None, [tree.texts[node] for node in leaves], lines, autojunk=False)
-    is_content = np.zeros(len(tree.texts), bool)
-    for first, _, count in alignment.get_matching_blocks():
-        is_content[leaves[first : first + count]] = True
+    """Find the lines of the main text among the page's blocks, and derive each node's state.
+
+    Going forwards finds where the text ends. Going back from there takes the latest block for each
+    line, and so passes over a menu that repeats the headline.
+    """
+    blocks_with = defaultdict(list)
+    for node, text in enumerate(tree.texts):
+        blocks_with[text].append(node)
+    found, position = [], 0
+    for line in filter(None, (" ".join(line.split()) for line in main_text.split("\n"))):
+        nodes = blocks_with[line]
+        if (at := bisect_left(nodes, position)) < len(nodes):
+            found.append(nodes)
+            position = nodes[at] + 1
+    is_content = [False] * len(tree.texts)
+    for nodes in reversed(found):
+        position = nodes[bisect_left(nodes, position) - 1]
+        is_content[position] = True
     return bytes(node_states(tree.parents, is_content))

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from leadwise.llm.components import connected_components
 from leadwise.llm.shingle_index import BLOCK_BYTES, profile_documents
-from leadwise.llm.tables import broadcast_if_small, fits_broadcast, hashed_part, look_up
+from leadwise.llm.tables import (
+    broadcast_if_small,
+    bytes_or_empty,
+    fits_broadcast,
+    hashed_part,
+    look_up,
+)
 from leadwise.sources.scratch import materialize, materialize_steps
 
 # The documents that share a signature are split into tiles of at most about this many.
@@ -33,10 +39,7 @@ def near_duplicate_groups(
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
-    texts = documents.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), bytes_or_empty("text").alias("text"))
 
     def steps() -> DataFrame:
         profiles = materialize(profile_documents(texts, width, percent, block_bytes), "profiles")

@@ -100,7 +100,7 @@ def pack(
         )
 
     # A sequence's id leaves its pool's number as the remainder, so the column starts as that.
-    pooled = pieces.withColumn("sequence_id", hashed_part(pools, pieces["*"]))
+    pooled = pieces.withColumn("sequence_id", hashed_part(pools, "doc_id", "piece", "length"))
     schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
     by_pool = pooled.repartitionById(pools, "sequence_id").groupBy("sequence_id")
     return by_pool.applyInArrow(place, schema)

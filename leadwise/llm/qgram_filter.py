@@ -108,7 +108,7 @@ class PassageIndex:
         ]
 
     def search(self, text: np.ndarray, edges: np.ndarray) -> Iterator[Matches]:
-        """The best alignment in each band that passes, for folded texts that lie between `edges`."""
+        """The best alignment in each band that passes, for folded texts between `edges`."""
         for passages, diagonals in self._full_bands(text):
             reach = diagonals + (2 << self.strip_bits) + self.lengths[passages]
             first_rows = np.searchsorted(edges[1:-1], diagonals, "right")
@@ -116,7 +116,9 @@ class PassageIndex:
             rows = first_rows[band] + step
             for begin in range(0, len(band), BANDS_AT_ONCE):
                 part = slice(begin, begin + BANDS_AT_ONCE)
-                yield self._align(text, edges, rows[part], passages[band[part]], diagonals[band[part]])
+                yield self._align(
+                    text, edges, rows[part], passages[band[part]], diagonals[band[part]]
+                )
 
     def _full_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passage and lowest diagonal of each band with as many hits as the lemma demands."""

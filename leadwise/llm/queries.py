@@ -107,4 +107,6 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out from training."""
     documents = read_table(spark, sf_dir, "documents")
     scores = toxicity.score_toxicity(documents, toxicity_model(spark, sf_dir))
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "worst_word")
+    return scores.select(
+        "doc_id", _held_out().alias("held_out"), "score", "predicted", "worst_word"
+    )

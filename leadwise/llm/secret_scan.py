@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadwise.errors import InputError
+from leadwise.llm.tables import draw
+from leadwise.sources.scratch import materialize
 
 CONTEXT_CHARS = 40
 MASK = "[SECRET]"
@@ -77,13 +79,10 @@ def train_secret_forest(
     an `InputError` if none are left.
     """
     columns = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
-    drawn = (
-        findings.where("value != '' AND is_secret IS NOT NULL")
-        .orderBy(F.xxhash64(*columns), "is_secret")
-        .limit(max_findings)
-    )
-    if drawn.isEmpty():
+    labelled = materialize(findings.where("value != '' AND is_secret IS NOT NULL"), "findings")
+    if labelled.isEmpty():
         raise InputError("there are no labelled findings to learn from")
+    drawn = draw(labelled, max_findings, *columns, "is_secret")
     examples = drawn.select(
         array_to_vector(_features(*columns, dictionary)).alias("features"),
         F.col("is_secret").cast("double").alias("label"),
@@ -173,10 +172,10 @@ def _with_candidates(documents: DataFrame, forest: SecretForest, path: str) -> D
         )
 
     described = F.transform(F.transform(zipped, with_context), with_features)
+    scored = f"struct(c.value, c.gap, c.before, c.after, {forest.votes} AS score)"
     return cut.select("row", described.alias("described"), "gaps").selectExpr(
         "row",
-        f"transform(described, c -> struct(c.value, c.gap, c.before, c.after, {forest.votes} AS score))"
-        " AS candidates",
+        f"transform(described, c -> {scored}) AS candidates",
         "element_at(gaps, -1) AS tail",
     )
 

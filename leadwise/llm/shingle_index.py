@@ -29,7 +29,7 @@ PROFILES = (
 def profile_documents(
     texts: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per row of `texts` (`doc_id`, binary `text`): the `size` of its set, and how to find partners.
+    """Per row of `texts` (`doc_id`, binary `text`): its set's `size` and `signatures`.
 
     `shared` holds the tokens that other documents may have too, and `digest` identifies the whole
     set. If too few are shared for any document to be similar, the digest is null and both arrays
@@ -38,7 +38,7 @@ def profile_documents(
     """
     total = texts.agg(F.sum(F.length("text") + 64)).first()[0]
     parts = max(parts_for(total, block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    by_block = texts.withColumn("block", hashed_part(parts, "doc_id")).groupBy("block")
+    by_block = texts.withColumn("block", hashed_part(parts, "doc_id", "text")).groupBy("block")
     questions = by_block.applyInArrow(
         lambda block: _ask(block, width, parts), "shard int, asker int, keys binary, counts binary"
     )

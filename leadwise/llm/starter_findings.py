@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from leadwise.llm.secret_scan import DICTIONARY
 
-SYLLABLES = [start + vowel for start in ("", *"bdghlmnrstw", "ch", "nd", "st", "th") for vowel in "aeio"]
+SYLLABLES = [
+    start + vowel for start in ("", *"bdghlmnrstw", "ch", "nd", "st", "th") for vowel in "aeio"
+]
 # What a placeholder `{name:count}` or `{name:least-most}` in a shape is filled with.
 SYMBOLS = {
     "digit": list(string.digits),
@@ -79,7 +81,9 @@ LOOK_ALIKES = (
 def _segments(shape: str) -> Column:
     """A shape as (fixed text, symbol set, least count, most count), one after the other."""
     parts = re.findall(r"(?s)([^{]*)(?:\{(\S+?):(\d+)-?(\d*)\}|$)", shape)
-    rows = [[text, name or "x", least or "0", most or least or "0"] for text, name, least, most in parts]
+    rows = [
+        [text, name or "x", least or "0", most or least or "0"] for text, name, least, most in parts
+    ]
     return F.lit(rows)
 
 

@@ -35,7 +35,9 @@ class _Layout:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def links(self, most_words: int = 2) -> str:
-        links = [f'<a href="/">{self.words(1, most_words)}</a>' for _ in range(self.chance.randint(2, 6))]
+        links = [
+            f'<a href="/">{self.words(1, most_words)}</a>' for _ in range(self.chance.randint(2, 6))
+        ]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self.sometimes() else " | ".join(links)
 
     def blurb(self, most_words: int = 30) -> str:
@@ -103,7 +105,9 @@ class _Layout:
             body = self.part("div", "entry-content", body)
         if self.markup != "none" and self.sometimes(0.2):
             body += self.comments()
-        return self.part(self.chance.choice(["article", "article", "main"]), "post", headline + body)
+        return self.part(
+            self.chance.choice(["article", "article", "main"]), "post", headline + body
+        )
 
     def page(self) -> str:
         def some_of(*parts: str) -> str:

@@ -6,6 +6,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadwise.session import shuffle_partitions
 from leadwise.sources.files import Location
 from leadwise.sources.scratch import materialize
 
@@ -23,10 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def parts_for(total: int | None, per_part: int) -> int:
     """How many parts `total` units need if each takes `per_part`; at least one."""
     return max(1, math.ceil((total or 0) / per_part))
@@ -37,11 +34,30 @@ def hashed_part(parts: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
 
+def hashed_share(*keys: str | Column) -> Column:
+    """A number from 0 up to 1 that depends on the keys alone."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+
+
+def draw(rows: DataFrame, count: int, *keys: str | Column) -> DataFrame:
+    """Up to `count` rows, in the order of a hash of their keys and the same in every run.
+
+    A threshold on the hash comes first, or every task would send its own `count` rows to one place.
+    """
+    likely = rows.where(hashed_share(*keys) * rows.count() < 2 * count + 30)
+    return likely.orderBy(hashed_share(*keys)).limit(count)
+
+
 def text_or_empty(column: str) -> Column:
     """A text column with null as the empty text, and invalid UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def bytes_or_empty(column: str) -> Column:
+    """A text column's UTF-8 bytes, with null as none."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
+
+
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -129,7 +129,11 @@ def _count_block(block: pa.RecordBatch, vocabulary: Vocabulary, rule: Rule) -> p
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: Rule
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: Rule,
 ) -> dict[str, np.ndarray]:
     """Join sorted token spans to the sections that tile the same text, and count per section."""
     first = np.searchsorted(ends, token_starts, "right")

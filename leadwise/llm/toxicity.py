@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadwise.llm.arrays import blocks, runs, unroll
-from leadwise.llm.logistic import fit_logistic, sigmoid
+from leadwise.llm.logistic import fit_logistic
 from leadwise.llm.string_kernel import Landmarks, WordMachine
-from leadwise.llm.tables import hashed_part, text_or_empty, without_ids
+from leadwise.llm.tables import hashed_share, text_or_empty, without_ids
 from leadwise.llm.words import split_words
 from leadwise.sources.scratch import materialize, short_lived_scratch
 
@@ -36,11 +36,12 @@ PRIOR_WEIGHTS = np.array([0.0, 4.0, 1.0, 1.0])
 class ToxicityTraining:
     """Bounds and settings of training.
 
-    About `sample_chars` characters of toxic texts and as many of clean ones are drawn by hash. The
-    machine sees the `max_witnesses` most frequent witnesses, and in each of its `passes` adds the
-    worst mistakes among the `max_clean_words` most frequent clean words to its negatives.
+    Per class, at most about `sample_rows` texts and `sample_chars` characters are drawn by hash.
+    The machine sees the `max_witnesses` most frequent witnesses, and in each of its `passes` adds
+    the worst mistakes among the `max_clean_words` most frequent clean words to its negatives.
     """
 
+    sample_rows: int = 20_000
     sample_chars: int = 8_000_000
     max_witnesses: int = 2000
     max_clean_words: int = 100_000
@@ -66,7 +67,7 @@ def train_toxicity(
     word that sets toxic texts apart from clean ones, the model finds every text clean.
     """
     with short_lived_scratch(labelled.sparkSession):
-        sample = materialize(_sample(labelled, training.sample_chars), "toxicity-sample")
+        sample = _sample(labelled, training)
         occurrences = materialize(_sentence_words(sample), "sentence-words")
         vocabulary = materialize(_count_sentences(occurrences), "vocabulary")
         witnesses = _toxic_sentences(occurrences, vocabulary).groupBy("word").count()
@@ -101,14 +102,20 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return without_ids(documents, score_toxicity(documents, model).where("predicted = 1"))
 
 
-def _sample(labelled: DataFrame, chars: int) -> DataFrame:
+def _sample(labelled: DataFrame, training: ToxicityTraining) -> DataFrame:
+    """Thin each class to its number of rows, which needs no text to count, and then by size."""
     rows = labelled.select(text_or_empty("text").alias("text"), F.col("toxic").cast("long"))
-    rows = materialize(rows.where("toxic IN (0, 1) AND text != ''"), "labelled-texts")
-    # Each row is charged some characters more, so that the number of rows is bounded too.
-    totals = dict(rows.groupBy("toxic").agg(F.sum(F.length("text") + 50)).collect())
-    total = F.when(F.col("toxic") == 1, totals.get(1, 0)).otherwise(totals.get(0, 0))
-    drawn = rows.where(hashed_part(1 << 30, "text") / (1 << 30) * total < chars)
-    return drawn.distinct()
+    rows = rows.where("toxic IN (0, 1)")
+    bounds = [(F.lit(1), training.sample_rows), (F.length("text"), training.sample_chars)]
+    for step, (size, bound) in enumerate(bounds):
+        totals = dict(rows.groupBy("toxic").agg(F.sum(size)).collect())
+        clean, toxic = (bound / (totals.get(label) or 1) for label in (0, 1))
+        lot = hashed_share("text", F.lit(step))
+        # The first test needs no label, so it can run before the texts are joined to theirs.
+        drawn = rows.where(lot < max(clean, toxic))
+        drawn = drawn.where(lot < F.when(F.col("toxic") == 1, toxic).otherwise(clean))
+        rows = materialize(drawn.where("text != ''").distinct(), "toxicity-sample")
+    return rows
 
 
 def _sentence_words(sample: DataFrame) -> DataFrame:
@@ -155,7 +162,9 @@ def _toxic_sentences(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame
     cues = stemmed.join(telling, "stem").groupBy("word").agg(F.max("evidence").alias("evidence"))
 
     best = F.max(F.struct("evidence", "word")).alias("best")
-    sentences = occurrences.where("toxic = 1").join(cues, "word").groupBy("text_key", "sentence_key")
+    sentences = occurrences.where("toxic = 1").join(cues, "word").groupBy(
+        "text_key", "sentence_key"
+    )
     in_text = Window.partitionBy("text_key").orderBy(F.desc("best.evidence"), "sentence_key")
     chosen = (F.row_number().over(in_text) <= WITNESSES_PER_TEXT) & (
         F.col("best.evidence") >= 0.85 * F.first("best.evidence").over(in_text)

@@ -34,7 +34,9 @@ class Forest:
 
         `weights` is indexed by feature, the feature's value, and the two states.
         """
-        potentials = sum(table[values] for table, values in zip(weights, self.features.T, strict=True))
+        potentials = sum(
+            table[values] for table, values in zip(weights, self.features.T, strict=True)
+        )
         from_children = np.zeros((len(self.parents), len(STATES)))
         given_parent = np.empty_like(potentials)
         for nodes in [*reversed(self.levels), self.roots]:

@@ -144,16 +144,18 @@ def filter_urls(
 
 
 def log_ratios(addresses: DataFrame, model: UrlModel) -> DataFrame:
-    """The `log_ratio` of each distinct `address`. Smoothing is worked out once per distinct gram."""
+    """The `log_ratio` of each distinct `address`. Each distinct gram is smoothed once."""
     positions = addresses.select(F.xxhash64("address").alias("address_key"), _grams(model.order))
     levels = _with_suffixes(positions.select("gram").distinct(), model.order)
-    levels = look_up(look_up(levels, model.shares, "suffix", "gram"), model.escapes, "context", "gram")
+    levels = look_up(levels, model.shares, "suffix", "gram")
+    levels = look_up(levels, model.escapes, "context", "gram")
 
     def probability(verdict: str) -> Column:
         smoothed = F.lit(UNSEEN_CHARACTER)
         for length in range(model.order + 1):
-            share = F.expr(f"coalesce(max(if(context_length = {length}, {verdict}_share, NULL)), 0)")
-            escape = F.expr(f"coalesce(max(if(context_length = {length}, {verdict}_escape, NULL)), 1)")
+            at_length = f"FILTER (WHERE context_length = {length})"
+            share = F.expr(f"coalesce(max({verdict}_share) {at_length}, 0)")
+            escape = F.expr(f"coalesce(max({verdict}_escape) {at_length}, 1)")
             smoothed = share + escape * smoothed
         return smoothed
 

@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from leadwise.errors import InputError
 from leadwise.llm.arrays import blocks
-from leadwise.llm.tables import broadcast_if_small, look_up, shuffle_partitions
+from leadwise.llm.tables import broadcast_if_small, bytes_or_empty, look_up, text_or_empty
 from leadwise.llm.warc_records import BLANK_LINE, encode_record, read_records, sha1_label
+from leadwise.session import shuffle_partitions
 from leadwise.sources.files import Location
 from leadwise.sources.scratch import materialize
 
@@ -97,7 +98,7 @@ def write_archives(
     captured: datetime | None = None,
     level: int = 1,
 ) -> DataFrame:
-    """Write a record per page (`page_id`, `url`, `html`), and list the archives (`path`, `records`).
+    """Write a record per page (`page_id`, `url`, `html`), and list the files (`path`, `records`).
 
     Of pages with equal payloads of at least `revisit_from_bytes`, the one with the smallest id is
     a response and the others are revisits of it. The header `Page-ID` keeps the id. A null html is
@@ -128,10 +129,10 @@ def write_archives(
         system.move(unfinished, f"{directory}/{name}")
         yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [count]})
 
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = bytes_or_empty("html")
     pages = pages.select(
         F.col("page_id").cast("long"),
-        F.make_valid_utf8("url").alias("url"),
+        text_or_empty("url").alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
@@ -216,9 +217,10 @@ def index_pages(records: DataFrame) -> DataFrame:
     keyed = entries.withColumn("payload_key", F.concat("holder", "payload_digest"))
     resolved = look_up(keyed, materialize(responses, "responses"), "payload_key", "page_id")
     unresolved = is_revisit & F.col("full_bytes").isNull()
+    payload_bytes = F.when(is_revisit, F.col("full_bytes")).otherwise(F.col("own_bytes"))
     return resolved.select(
         "page_id",
-        F.when(is_revisit, F.col("full_bytes")).otherwise(F.col("own_bytes")).alias("payload_bytes"),
+        payload_bytes.alias("payload_bytes"),
         "payload_digest",
         "record_type",
         F.when(is_revisit, F.col("response_id")).alias("refers_to"),

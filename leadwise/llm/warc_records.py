@@ -91,11 +91,11 @@ def _decode_record(content: bytes) -> dict:
         http_head, _, payload = block.partition(BLANK_LINE)
         record["http_head"] = http_head.decode("latin-1")
     # A revisit's payload digest is that of the record it refers to.
-    own_digest = None if headers.get("warc-type") == "revisit" else headers.get("warc-payload-digest")
+    is_revisit = headers.get("warc-type") == "revisit"
     status = "ok"
     if not _digest_holds(headers.get("warc-block-digest"), block):
         status = "bad_block_digest"
-    elif not _digest_holds(own_digest, payload):
+    elif not is_revisit and not _digest_holds(headers.get("warc-payload-digest"), payload):
         status = "bad_payload_digest"
     return record | {"status": status, "payload": payload}
 

@@ -41,7 +41,8 @@ def split_words(texts: pa.Array) -> Words:
     tokens = pc.utf8_split_whitespace(texts)
     raw = pc.dictionary_encode(tokens.flatten())
     cleaned = pc.dictionary_encode(_letters(raw.dictionary))
-    distinct, lengths = cleaned.dictionary.to_pylist(), pc.utf8_length(cleaned.dictionary).to_numpy()
+    distinct = cleaned.dictionary.to_pylist()
+    lengths = pc.utf8_length(cleaned.dictionary).to_numpy()
     rows = pc.list_parent_indices(tokens).to_numpy()
     codes = cleaned.indices.to_numpy()[raw.indices.to_numpy()]
     has_letters = lengths[codes] > 0

@@ -33,7 +33,9 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize(("percent", "hits_at_once"), [(0, 10**6), (10, 10**6), (10, 50), (30, 10**6)])
+@pytest.mark.parametrize(
+    ("percent", "hits_at_once"), [(0, 10**6), (10, 10**6), (10, 50), (30, 10**6)]
+)
 def test_filter_loses_no_match_and_alignment_invents_none(monkeypatch, percent, hits_at_once):
     monkeypatch.setattr(qgram_filter, "HITS_AT_ONCE", hits_at_once)
     chance = random.Random(percent)
@@ -65,20 +67,38 @@ def test_filter_loses_no_match_and_alignment_invents_none(monkeypatch, percent,
 
 def test_reformatted_and_partial_leaks_are_found_and_odd_rows_pass(spark):
     chance = random.Random(12)
-    question, essay = "Which river flows through Köln, and where does it end?", " ".join(made_up_words(chance, 200))
-    shouted, filler = "WHICH RIVER -- FLOWS THROUGH KÖLN\n\nAND WHERE DOES IT END", "🙂 lorem " * 200_000
-    texts = [None, "", "yes", f"{filler}{shouted}!", question.replace("river", "rivr"), essay[300:700], question[:30]]
+    question = "Which river flows through Köln, and where does it end?"
+    essay = " ".join(made_up_words(chance, 200))
+    shouted = "WHICH RIVER -- FLOWS THROUGH KÖLN\n\nAND WHERE DOES IT END"
+    filler = "🙂 lorem " * 200_000
+    texts = [
+        None,
+        "",
+        "yes",
+        f"{filler}{shouted}!",
+        question.replace("river", "rivr"),
+        essay[300:700],
+        question[:30],
+    ]
     rows = documents(spark, [*enumerate(texts), (4, texts[4]), (None, question)])
-    items = small_table(spark, [(1, question), (1, question), (2, essay), (3, "yes"), (4, None), (None, "")], ITEMS)
+    items = small_table(
+        spark, [(1, question), (1, question), (2, essay), (3, "yes"), (4, None), (None, "")], ITEMS
+    )
 
     matches = decontamination.find_passages(rows, items, batch_chars=1500).where("item_id = 1")
     assert tuples(matches, "doc_id", "start", "end", "edits") == [
         (3, len(filler), len(filler + shouted), 0), (4, 0, 52, 1), (4, 0, 52, 1), (None, 0, 53, 0)
     ]
-    flags = tuples(decontamination.flag_contaminated(rows, items), "doc_id", "contaminated", "n_items")
-    assert flags == [(at, at in (3, 4, 5), at in (3, 4, 5)) for at in (0, 1, 2, 3, 4, 4, 5, 6, None)]
+    flags = tuples(
+        decontamination.flag_contaminated(rows, items), "doc_id", "contaminated", "n_items"
+    )
+    assert flags == [
+        (at, at in (3, 4, 5), at in (3, 4, 5)) for at in (0, 1, 2, 3, 4, 4, 5, 6, None)
+    ]
     kept = decontamination.drop_contaminated(rows, items)
-    assert kept.columns == rows.columns and tuples(kept, "doc_id") == [(0,), (1,), (2,), (6,), (None,)]
+    assert kept.columns == rows.columns and tuples(kept, "doc_id") == [
+        (0,), (1,), (2,), (6,), (None,)
+    ]
     assert decontamination.drop_contaminated(rows, items.limit(0)).count() == rows.count()
     assert decontamination.flag_contaminated(rows.limit(0), items).isEmpty()
     with pytest.raises(ValueError):
@@ -90,6 +110,10 @@ def test_sample_documents_with_an_item_are_flagged_and_no_others(spark, medium_d
     texts = {row["doc_id"]: row["text"] for row in sample_rows(medium_dir, "documents")}
     flagged = queries.benchmark_contamination(spark, medium_dir).where("contaminated")
     ids = {row.doc_id for row in flagged.collect()}
-    assert ids >= {key for key, text in texts.items() if any(item in text for item in items)} != set()
-    fragments = [item[start : start + 30] for item in items for start in range(0, len(item) - 30, 15)]
+    assert ids >= {
+        key for key, text in texts.items() if any(item in text for item in items)
+    } != set()
+    fragments = [
+        item[start : start + 30] for item in items for start in range(0, len(item) - 30, 15)
+    ]
     assert all(any(fragment in texts[key] for fragment in fragments) for key in ids)

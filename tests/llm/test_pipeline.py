@@ -53,6 +53,8 @@ def test_each_stage_removes_its_own_cases_only(spark, planted, medium_dir):
 
 def test_empty_tables_give_no_sequences(spark, small_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
-        spark.read.parquet(f"{small_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+        spark.read.parquet(f"{small_dir}/{table}.parquet").limit(0).write.parquet(
+            f"{tmp_path}/{table}.parquet"
+        )
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.isEmpty() and "sequence_id" in pieces.columns

@@ -37,8 +37,14 @@ def with_source(rows):
 
 def test_held_out_findings_are_told_apart(spark, forest):
     unseen = starter_findings(spark, per_shape=150).exceptAll(starter_findings(spark)).collect()
-    texts = documents(spark, [(at, row.before + row.value + row.after) for at, row in enumerate(unseen)])
-    flagged = {row.doc_id for row in secret_scan.scan_secrets(with_source(texts), forest).collect() if row.is_secret}
+    texts = documents(
+        spark, [(at, row.before + row.value + row.after) for at, row in enumerate(unseen)]
+    )
+    flagged = {
+        row.doc_id
+        for row in secret_scan.scan_secrets(with_source(texts), forest).collect()
+        if row.is_secret
+    }
     secrets = {at for at, row in enumerate(unseen) if row.is_secret}
     assert len(flagged & secrets) >= 0.97 * max(len(secrets), len(flagged))
 
@@ -50,7 +56,9 @@ def test_context_decides_and_spans_are_exact(spark, forest):
         "API_KEY=your_api_key_here and db://admin:{}@host, card 4026083977531332 and {}"
     )
     text = template.format(HEX, PASSWORD, ACCESS_KEY)
-    rows = with_source(documents(spark, [(1, text), (1, text), (2, None), (3, ""), (None, ACCESS_KEY)]))
+    rows = with_source(
+        documents(spark, [(1, text), (1, text), (2, None), (3, ""), (None, ACCESS_KEY)])
+    )
 
     findings = secret_scan.scan_secrets(rows, forest)
     spans = tuples(findings, "doc_id", "start", "end", "value", "is_secret")
@@ -58,10 +66,16 @@ def test_context_decides_and_spans_are_exact(spark, forest):
     assert len(spans) == 7 and all(text[start:end] == value for _, start, end, value, _ in spans)
     assert [value for *_, value, is_secret in spans if is_secret] == [HEX, PASSWORD, ACCESS_KEY]
 
-    redacted, masked = secret_scan.redact_secrets(rows, forest), template.format(*[secret_scan.MASK] * 3)
+    redacted, masked = secret_scan.redact_secrets(rows, forest), template.format(
+        *[secret_scan.MASK] * 3
+    )
     assert redacted.columns == rows.columns
-    assert tuples(redacted, "doc_id", "text") == [(1, masked), (1, masked), (2, None), (3, ""), (None, secret_scan.MASK)]
-    assert not re.search("Python|Arrow|Pandas|UDF", physical_plan(findings) + physical_plan(redacted))
+    assert tuples(redacted, "doc_id", "text") == [
+        (1, masked), (1, masked), (2, None), (3, ""), (None, secret_scan.MASK)
+    ]
+    assert not re.search(
+        "Python|Arrow|Pandas|UDF", physical_plan(findings) + physical_plan(redacted)
+    )
     assert "Exchange" not in physical_plan(redacted)
     assert secret_scan.scan_secrets(rows.limit(0), forest).isEmpty()
 
@@ -73,7 +87,9 @@ def test_training_needs_findings(spark):
 
 def test_sample_credentials_are_found_and_nothing_else(spark, medium_dir):
     planted = re.compile(r'(?i:(?<=token = ")[0-9a-f]{40})|AKIA[0-9A-Z]{16}')
-    assert tuples(queries.secret_findings(spark, medium_dir).where("is_secret"), "doc_id", "start", "end") == sorted(
+    assert tuples(
+        queries.secret_findings(spark, medium_dir).where("is_secret"), "doc_id", "start", "end"
+    ) == sorted(
         (row["doc_id"], *match.span())
         for row in sample_rows(medium_dir, "documents")
         for match in planted.finditer(row["text"])

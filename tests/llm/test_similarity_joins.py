@@ -39,7 +39,9 @@ def test_hashed_shingles_overlap_as_the_words_do():
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(200)]
     hashed = [set(own) for own in shingle_sets([text.encode() for text in texts], 5)]
     exact = list(map(shingles, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in exact for b in exact
+    ]
     assert [len(own) for own in shingle_sets([b"", b" \n"], 5)] == [0, 0]
 
 
@@ -56,7 +58,10 @@ def test_similar_sets_share_a_signature_within_reach(percent, bands):
     counts = np.array(list(map(len, sets)))
     tokens = np.array([token for _, token in ordered], np.uint64)
     found = signatures(
-        OrderedSets(counts + private, counts, tokens, np.array([band for band, _ in ordered], np.int8)), percent
+        OrderedSets(
+            counts + private, counts, tokens, np.array([band for band, _ in ordered], np.int8)
+        ),
+        percent,
     )
     reach = [{} for _ in sets]
     for owner, key, _, most in zip(*found, strict=True):
@@ -65,7 +70,9 @@ def test_similar_sets_share_a_signature_within_reach(percent, bands):
     for a, b in combinations(range(len(sets)), 2):
         if similar(whole[a], whole[b], percent):
             shared = reach[a].keys() & reach[b].keys()
-            assert any(reach[a][key] >= len(whole[b]) and reach[b][key] >= len(whole[a]) for key in shared)
+            assert any(
+                reach[a][key] >= len(whole[b]) and reach[b][key] >= len(whole[a]) for key in shared
+            )
 
 
 def test_groups_are_those_of_all_pairs(spark, monkeypatch):
@@ -84,9 +91,15 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch):
     chance.shuffle(texts)
 
     sets = list(map(shingles, texts))
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a]) < 2 * len(sets[b]) < 4 * len(sets[a]) and similar(sets[a], sets[b])]
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if len(sets[a]) < 2 * len(sets[b]) < 4 * len(sets[a]) and similar(sets[a], sets[b])
+    ]
     roots = smallest_reachable(range(len(sets)), links)
-    groups = jaccard_join.near_duplicate_groups(documents(spark, enumerate(texts)), block_bytes=50_000)
+    groups = jaccard_join.near_duplicate_groups(
+        documents(spark, enumerate(texts)), block_bytes=50_000
+    )
     assert tuples(groups) == [(at, len(own), roots[at]) for at, own in enumerate(sets)]
 
 
@@ -101,7 +114,12 @@ def test_one_document_of_each_group_stays(spark):
 def test_components_of_a_graph_spread_over_tasks(spark):
     chance = random.Random(9)
     path = chance.sample(range(-20, 20), 40)
-    links = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(100, 160)), (7, 7), (99, 99)]
+    links = [
+        *zip(path, path[1:], strict=False),
+        *((500, leaf) for leaf in range(100, 160)),
+        (7, 7),
+        (99, 99),
+    ]
     roots = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(small_table(spark, [*links, (1, None)], "a long, b long"), 30)
     assert dict(found.collect()) == {node: root for node, root in roots.items() if root != node}
@@ -110,8 +128,12 @@ def test_components_of_a_graph_spread_over_tasks(spark):
 def test_a_hot_key_is_spread_when_its_table_cannot_be_broadcast(spark, monkeypatch, with_settings):
     monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     rows = spark.range(8000).selectExpr("id", "if(id % 4 > 0, 0, id) AS key")
-    with with_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = tables.look_up(rows, spark.range(5).selectExpr("id AS key", "id AS found"), "key", "id")
+    with with_settings(
+        {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
+        joined = tables.look_up(
+            rows, spark.range(5).selectExpr("id AS key", "id AS found"), "key", "id"
+        )
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
     assert max(task[1] for task in tasks) < 3000 and sum(task[2] for task in tasks) == 6002
 
@@ -141,7 +163,16 @@ def test_clustered_vectors_visit_few_cells():
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 0.0]]
+    odd = [
+        None,
+        [],
+        [0.0, 0.0],
+        [0.0, 0.0],
+        [1.0, None],
+        [math.nan, 1.0],
+        [math.inf, 1.0],
+        [1.0, 1.0, 0.0],
+    ]
     sound = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0]), (22, [1.0, 1.0])]
     rows = [*enumerate(odd), *sound, (None, [1.0, 1.0])]
     table = with_clashing_columns(small_table(spark, rows, "vec_id long, embedding array<double>"))

@@ -83,7 +83,9 @@ def test_odd_documents_and_sections(spark):
 
 
 def test_a_token_that_spans_two_fields_counts_once(spark):
-    records = small_table(spark, [(1, "infor", "mation"), (2, None, "x")], "doc_id long, q string, a string")
+    records = small_table(
+        spark, [(1, "infor", "mation"), (2, None, "x")], "doc_id long, q string, a string"
+    )
     counted = token_counts.count_field_tokens(records, ["q", "a"], separator="")
     assert tuples(counted, "doc_id", "section", "n_tokens", "n_crossing") == [
         (1, "a", 1, 1), (1, "q", 0, 1), (2, "a", 1, 0), (2, "q", 0, 0)

@@ -44,7 +44,9 @@ def test_kernel_and_its_landmark_approximation():
 
 def test_disguises_are_undone_within_each_text():
     words = split_words(pa.array(["I.d.1.o.t! 42 --", "a b c", "d e f g", "", "x" * 40]))
-    assert sorted((row, words.distinct[code]) for row, code in zip(words.rows, words.codes, strict=True)) == [
+    assert sorted(
+        (row, words.distinct[code]) for row, code in zip(words.rows, words.codes, strict=True)
+    ) == [
         (0, "idiot"),
         *((1, letter) for letter in "abc"),
         *((2, word) for word in ("d", "defg", "e", "f", "g")),
@@ -57,7 +59,9 @@ def test_disguises_are_undone_within_each_text():
 def model(spark) -> toxicity.ToxicityModel:
     chance, rows = random.Random(13), [(None, 1), ("idiot", None), ("", 0), ("42", 1)]
     for number in range(600):
-        words = made_up_words(chance, 8) + chance.sample(["idiom", "studio", "worth", "path", "less"], 1)
+        words = made_up_words(chance, 8) + chance.sample(
+            ["idiom", "studio", "worth", "path", "less"], 1
+        )
         if number % 4 == 0:
             words.insert(chance.randrange(9), chance.choice(INSULTS))
         rows.append((" ".join(words), int(number % 4 == 0)))
@@ -65,7 +69,16 @@ def model(spark) -> toxicity.ToxicityModel:
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
-    toxic = ["idiot", "STUPID!", "i.d.i.o.t", "s t u p i d", "stuupid", "worthxless", "pathhetic", "1d10t"]
+    toxic = [
+        "idiot",
+        "STUPID!",
+        "i.d.i.o.t",
+        "s t u p i d",
+        "stuupid",
+        "worthxless",
+        "pathhetic",
+        "1d10t",
+    ]
     clean = ["idiom", "studio", "worth less", "path", "stapled", "x y z w"]
     rows = documents(spark, enumerate(f"bade {word} gohu" for word in toxic + clean))
     assert tuples(toxicity.score_toxicity(rows, model), "doc_id", "predicted") == list(
@@ -75,9 +88,14 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
 
 def test_odd_documents(spark, model):
     ending = "bade gohu " * 200_000 + "you stupid idiot"
-    rows = documents(spark, [(1, None), (2, ""), (3, "?! 12"), (4, ending), (5, "ba"), (5, "ba"), (None, "idiot")])
+    rows = documents(
+        spark,
+        [(1, None), (2, ""), (3, "?! 12"), (4, ending), (5, "ba"), (5, "ba"), (None, "idiot")],
+    )
     scores = tuples(toxicity.score_toxicity(rows, model), "doc_id", "predicted", "score")
-    assert [row[:2] for row in scores] == [(1, 0), (2, 0), (3, 0), (4, 1), (5, 0), (5, 0), (None, 1)]
+    assert [row[:2] for row in scores] == [
+        (1, 0), (2, 0), (3, 0), (4, 1), (5, 0), (5, 0), (None, 1)
+    ]
     assert all(0 <= row[2] <= 1 for row in scores)
     kept = toxicity.drop_toxic(rows, model)
     assert kept.columns == rows.columns and kept.count() == 6
@@ -87,12 +105,16 @@ def test_odd_documents(spark, model):
 @pytest.mark.parametrize("rows", [[], [("you idiot", 1)], [("fine", 0)]])
 def test_without_both_labels_everything_is_clean(spark, rows):
     model = toxicity.train_toxicity(small_table(spark, rows, LABELLED))
-    assert tuples(toxicity.score_toxicity(documents(spark, [(1, "you idiot")]), model), "predicted") == [(0,)]
+    assert tuples(
+        toxicity.score_toxicity(documents(spark, [(1, "you idiot")]), model), "predicted"
+    ) == [(0,)]
 
 
 def test_held_out_sample_documents(spark, medium_dir):
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(medium_dir, "labels")}
     scores = queries.toxicity_scores(spark, medium_dir).where("held_out").collect()
-    outcomes = Counter((labels[row.doc_id], row.predicted) for row in scores if row.doc_id in labels)
+    outcomes = Counter(
+        (labels[row.doc_id], row.predicted) for row in scores if row.doc_id in labels
+    )
     assert outcomes[1, 1] >= 4 * outcomes[1, 0] and outcomes[0, 0] >= 30 * outcomes[0, 1]
     assert outcomes[1, 1] > 0

@@ -40,7 +40,12 @@ def made_up_urls(seed: int, count: int) -> list[tuple[str, str]]:
     for _ in range(count):
         site, page = made_up_words(chance, 2)
         rows.append((f"{site}.test/🙂{page}", "allow"))
-        rows.append((f"{site}-{chance.choice(['win', 'prize'])}{chance.randint(1, 999)}.test/{page}", "block"))
+        rows.append(
+            (
+                f"{site}-{chance.choice(['win', 'prize'])}{chance.randint(1, 999)}.test/{page}",
+                "block",
+            )
+        )
     return sorted(set(rows))
 
 
@@ -70,19 +75,35 @@ def test_ratios_are_witten_bell_and_separate_held_out_urls(spark):
     assert not re.search("Python|Arrow|Pandas|UDF", physical_plan(judged)) and model.slope != 1
 
     counted = labelled.where(hashed_part(url_filter.CALIBRATION_FOLDS, "url") != 0).collect()
-    allowed, blocked = ([row.url for row in counted if row.verdict == verdict] for verdict in url_filter.VERDICTS)
+    allowed, blocked = (
+        [row.url for row in counted if row.verdict == verdict] for verdict in url_filter.VERDICTS
+    )
     assert tuples(judged, "page_id", "verdict", "log_ratio") == [
-        (at, verdict, pytest.approx((log_likelihood(blocked, url) - log_likelihood(allowed, url)) / (len(url) + 1), abs=1e-4))
+        (
+            at,
+            verdict,
+            pytest.approx(
+                (log_likelihood(blocked, url) - log_likelihood(allowed, url)) / (len(url) + 1),
+                abs=1e-4,
+            ),
+        )
         for at, (url, verdict) in enumerate(unseen)
     ]
 
 
 def test_an_untrained_model_allows_whatever_no_rule_blocks(spark):
     model = url_filter.train_url_model(small_table(spark, [], LABELLED))
-    rows = [(1, None), (2, "http://a.com/de/"), (2, "http://a.com/de/"), (None, "http://a/" + "x" * 200_000)]
+    rows = [
+        (1, None),
+        (2, "http://a.com/de/"),
+        (2, "http://a.com/de/"),
+        (None, "http://a/" + "x" * 200_000),
+    ]
     pages = with_clashing_columns(small_table(spark, rows, PAGES))
     judged = url_filter.filter_urls(pages, queries.URL_RULES, model)
-    assert tuples(judged, "page_id", "verdict") == [(1, "allow"), (2, "block"), (2, "block"), (None, "allow")]
+    assert tuples(judged, "page_id", "verdict") == [
+        (1, "allow"), (2, "block"), (2, "block"), (None, "allow")
+    ]
     assert url_filter.filter_urls(pages.limit(0), [], model).isEmpty()
 
 

@@ -26,7 +26,8 @@ def digest(html: str | None) -> str:
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
 def test_pages_come_back_as_they_were_written(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
-    tricky, large = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", random.Random(6).randbytes(10**6).hex()
+    tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    large = random.Random(6).randbytes(10**6).hex()
     rows = [
         (7, "http://a/", tricky),
         (3, "http://b/\r\nWARC-Type: x", tricky),
@@ -42,7 +43,14 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path, monkeypatch, broa
     records = warc.read_archives(warc.list_archives(spark, folder))
     first = {7: 3, 9: 3, 5: 4}
     assert tuples(warc.index_pages(records)) == [
-        (key, len((html or "").encode()), digest(html), "revisit" if key in first else "response", first.get(key), "ok")
+        (
+            key,
+            len((html or "").encode()),
+            digest(html),
+            "revisit" if key in first else "response",
+            first.get(key),
+            "ok",
+        )
         for key, _, html in sorted(rows, key=lambda row: row[0] or 99)
     ]
     payloads = dict(tuples(records.where("record_type = 'response'"), "url", "payload"))
@@ -54,7 +62,9 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path, monkeypatch, broa
 
 
 def test_small_payloads_can_be_exempt_and_a_used_folder_is_refused(spark, tmp_path):
-    pages = small_table(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES)
+    pages = small_table(
+        spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES
+    )
     archives = warc.write_archives(pages, str(tmp_path), revisit_from_bytes=3)
     index = warc.index_pages(warc.read_archives(archives))
     assert tuples(index, "page_id", "refers_to") == [(1, None), (2, None), (3, None), (4, 3)]
