@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadwise.llm.arrays import blocks, runs, unroll
 from leadwise.llm.logistic import fit_logistic
 from leadwise.llm.string_kernel import Landmarks, WordMachine
-from leadwise.llm.tables import hashed_share, text_or_empty, without_ids
+from leadwise.llm.tables import broadcast_if_small, hashed_share, text_or_empty, without_ids
 from leadwise.llm.words import split_words
 from leadwise.sources.scratch import materialize, short_lived_scratch
 
@@ -162,9 +162,8 @@ def _toxic_sentences(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame
     cues = stemmed.join(telling, "stem").groupBy("word").agg(F.max("evidence").alias("evidence"))
 
     best = F.max(F.struct("evidence", "word")).alias("best")
-    sentences = occurrences.where("toxic = 1").join(cues, "word").groupBy(
-        "text_key", "sentence_key"
-    )
+    cued = occurrences.join(broadcast_if_small(materialize(cues, "cues")), "word")
+    sentences = cued.where("toxic = 1").groupBy("text_key", "sentence_key")
     in_text = Window.partitionBy("text_key").orderBy(F.desc("best.evidence"), "sentence_key")
     chosen = (F.row_number().over(in_text) <= WITNESSES_PER_TEXT) & (
         F.col("best.evidence") >= 0.85 * F.first("best.evidence").over(in_text)
