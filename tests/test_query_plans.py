@@ -5,7 +5,7 @@ import re
 import pytest
 
 from leadwise.cli import named_queries
-from leadwise.operators import delivery_risk, item_history
+from leadwise.operators import delivery_risk, item_history, replenishment
 from leadwise.plans import datasets
 from leadwise.sources.erp import ErpExport
 
@@ -72,3 +72,15 @@ def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, unbroken_linea
     lists = delivery_risk.risk_lists(delivery_risk.item_delay_stats(clean))
     assert "row_number(), 15, Partial" in physical_plan(lists)
     assert "row_number(), 5, Partial" in physical_plan(item_history.latest_receipts(clean))
+
+
+def test_proposals_read_their_demands_once_and_join_nothing_back(spark):
+    coloured = spark.range(10).selectExpr(
+        "string(id % 3) AS item_id",
+        "date_add(date '2026-03-02', int(id)) AS need_date",
+        "date_add(date '2026-03-05', int(id % 2)) AS candidate_eta",
+        "if(id < 3, 'red', 'yellow') AS colour",
+        *("id AS cum_qty", "3L AS demand_qty", "int(3 + id % 2) AS lead_days"),
+    )
+    plan = physical_plan(replenishment.order_proposals(coloured))
+    assert "Join" not in plan and plan.count("ENSURE_REQUIREMENTS") == 2
