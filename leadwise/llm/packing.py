@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadwise.llm.arrays import blocks, starts_of, unroll
-from leadwise.llm.bin_completion import complete_bins
+from leadwise.llm.bin_completion import Bin, complete_bins
 from leadwise.llm.tables import hashed_part, parts_for, text_or_empty
 from leadwise.llm.vocabulary import Vocabulary
 from leadwise.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 BLOCK_BYTES = 1 << 20
+POOLS_MERGED = 16
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -72,6 +74,9 @@ def pack(
     lengths and one task packs it in bounded memory. `steps_per_piece` bounds the search; whenever
     it stops, every piece is placed, in no more sequences than best fit needs for the pool.
 
+    Each pool then hands its emptiest sequences on to a pool that `POOLS_MERGED` share, which packs
+    them anew if that saves a sequence. This repeats until one pool is left.
+
     Other columns are carried along, but for an earlier `sequence_id` or `offset`. Pieces of equal
     length are placed in the order of `doc_id` and `piece`, and a repeated piece is placed again.
     A length that is null or not from 1 to `capacity` is a `ValueError`.
@@ -83,27 +88,61 @@ def pack(
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces don't have a length from 1 to {capacity}")
     pools = parts_for(total, pool_pieces)
+    # Longer than the name of any column that is carried along.
+    pool_no = "_pool".ljust(max(map(len, pieces.columns)) + 1, "_")
+    schema = StructType(pieces.schema.fields[:])
+    schema.add("sequence_id", "long").add("offset", "long").add(pool_no, "integer")
 
     def place(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
+        number = key[0].as_py()
         counts = Counter(pool["length"].to_numpy().tolist())
         bins = complete_bins(counts, capacity, steps_per_piece * max(len(pool), pool_pieces))
-        slots = np.array([length for held in bins for length in held])
-        sequence, slot_no = unroll(np.fromiter(map(len, bins), np.int64))
-        before = starts_of(slots)
-        offsets = before - before[np.arange(len(slots)) - slot_no]
-        by_length = np.argsort(slots, kind="stable")
-        return (
-            pool.drop_columns("sequence_id")
-            .append_column("sequence_id", [sequence[by_length] * pools + key[0].as_py()])
-            .append_column("offset", [offsets[by_length]])
-        )
-
-    # A sequence's id leaves its pool's number as the remainder, so the column starts as that.
-    pooled = pieces.withColumn("sequence_id", hashed_part(pools, "doc_id", "piece", "length"))
-    schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
-    by_pool = pooled.repartitionById(pools, "sequence_id").groupBy("sequence_id")
-    return by_pool.applyInArrow(place, schema)
+        earlier_ids = np.unique(pool["sequence_id"].drop_null().to_numpy())
+        if not len(earlier_ids):
+            pool = _fill(pool, bins, np.arange(len(bins)) * pools + number)
+        elif len(bins) < len(earlier_ids):
+            pool = _fill(pool, bins, earlier_ids)
+        stays = ~_in_emptiest_sequences(pool, capacity, pool_pieces // POOLS_MERGED)
+        next_pool = pa.array(np.full(len(pool), number // POOLS_MERGED, np.int32), mask=stays)
+        return pool.drop_columns(pool_no).append_column(pool_no, next_pool)
+
+    def pack_pools(pooled: DataFrame, count: int) -> DataFrame:
+        by_pool = pooled.repartitionById(count, pool_no).groupBy(pool_no)
+        return materialize(by_pool.applyInArrow(place, schema), "placed")
+
+    unplaced = dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long"))
+    first_pool = hashed_part(pools, "doc_id", "piece", "length")
+    dealt = pieces.withColumns({**unplaced, pool_no: first_pool})
+    settled, latest, open_pools = [], pack_pools(dealt, pools), pools
+    while open_pools > 1:
+        open_pools = parts_for(open_pools, POOLS_MERGED)
+        settled.append(latest.where(F.isnull(pool_no)))
+        latest = pack_pools(latest.where(F.isnotnull(pool_no)), open_pools)
+    return reduce(DataFrame.union, settled, latest).drop(pool_no)
+
+
+def _fill(pool: pa.Table, bins: list[Bin], sequence_ids: np.ndarray) -> pa.Table:
+    """Give each piece a slot of its length in `bins`, which take the first of `sequence_ids`."""
+    slots = np.array([length for held in bins for length in held])
+    sequence, slot_no = unroll(np.fromiter(map(len, bins), np.int64))
+    before = starts_of(slots)
+    offsets = before - before[np.arange(len(slots)) - slot_no]
+    by_length = np.argsort(slots, kind="stable")
+    return (
+        pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
+        .drop_columns(["sequence_id", "offset"])
+        .append_column("sequence_id", [sequence_ids[sequence[by_length]]])
+        .append_column("offset", [offsets[by_length]])
+    )
+
+
+def _in_emptiest_sequences(pool: pa.Table, capacity: int, count: int) -> np.ndarray:
+    """Mark about `count` pieces: all those of the sequences that have the most room left."""
+    _, sequence = np.unique(pool["sequence_id"].to_numpy(), return_inverse=True)
+    tokens = np.bincount(sequence, pool["length"].to_numpy())
+    emptiest = np.argsort(tokens, kind="stable")
+    pieces_before = starts_of(np.bincount(sequence)[emptiest])
+    return np.isin(sequence, emptiest[(pieces_before <= count) & (tokens[emptiest] < capacity)])
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
