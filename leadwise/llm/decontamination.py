@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leadwise.llm.arrays import blocks, lists, runs, starts_of
 from leadwise.llm.qgram_filter import BLANK, Matches, PassageIndex, fold, folding_table
 from leadwise.llm.tables import hashed_part, parts_for, text_or_empty, without_ids
+from leadwise.llm.workers import map_texts
 from leadwise.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
@@ -71,7 +72,7 @@ def find_passages(
                 for block in blocks(batches, "text", BLOCK_BYTES):
                     yield from _search_block(block, index, batch, table.value)
 
-        return materialize(texts.mapInArrow(scan, MATCHES), "matches")
+        return materialize(map_texts(texts, scan, MATCHES), "matches")
 
     parts = parts_for(passages.count() * rules.passage_chars, batch_chars)
     part = hashed_part(parts, "item_id", "passage_no", "letters")

@@ -15,6 +15,7 @@ from leadwise.llm.arrays import blocks, starts_of, unroll
 from leadwise.llm.bin_completion import Bin, complete_bins
 from leadwise.llm.tables import hashed_part, parts_for, text_or_empty
 from leadwise.llm.vocabulary import Vocabulary
+from leadwise.llm.workers import map_texts
 from leadwise.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -59,7 +60,7 @@ def cut_into_pieces(
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    return texts.mapInArrow(cut, PIECES)
+    return map_texts(texts, cut, PIECES)
 
 
 def pack(

@@ -17,6 +17,7 @@ from leadwise.llm.arrays import blocks, lists, runs, starts_of
 from leadwise.llm.prefixes import OrderedSets, least_overlap, signatures
 from leadwise.llm.shingles import shingle_sets
 from leadwise.llm.tables import hashed_part, parts_for
+from leadwise.llm.workers import released
 
 BLOCK_BYTES = 6 << 20
 STRIP_BYTES = 1 << 18
@@ -40,11 +41,12 @@ def profile_documents(
     parts = max(parts_for(total, block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     by_block = texts.withColumn("block", hashed_part(parts, "doc_id", "text")).groupBy("block")
     questions = by_block.applyInArrow(
-        lambda block: _ask(block, width, parts), "shard int, asker int, keys binary, counts binary"
+        lambda block: released(_ask(block, width, parts)),
+        "shard int, asker int, keys binary, counts binary",
     )
     answers = questions.groupBy("shard").applyInArrow(_answer, "shard int, asker int, bands binary")
     return by_block.cogroup(answers.groupBy("asker")).applyInArrow(
-        lambda block, replies: _profile(block, replies, width, parts, percent), PROFILES
+        lambda block, replies: released(_profile(block, replies, width, parts, percent)), PROFILES
     )
 
 

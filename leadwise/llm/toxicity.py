@@ -18,6 +18,7 @@ from leadwise.llm.logistic import fit_logistic
 from leadwise.llm.string_kernel import Landmarks, WordMachine
 from leadwise.llm.tables import broadcast_if_small, hashed_share, text_or_empty, without_ids
 from leadwise.llm.words import split_words
+from leadwise.llm.workers import map_texts
 from leadwise.sources.scratch import materialize, short_lived_scratch
 
 BLOCK_BYTES = 2 << 20
@@ -130,9 +131,8 @@ def _sentence_words(sample: DataFrame) -> DataFrame:
     sentences = sample.select(
         F.xxhash64("text").alias("text_key"), "toxic", F.split("text", SENTENCE_END).alias("parts")
     ).select("text_key", "toxic", F.explode("parts").alias("sentence"))
-    return sentences.withColumn("sentence_key", F.xxhash64("sentence")).mapInArrow(
-        split, "text_key long, toxic long, sentence_key long, word string"
-    )
+    keyed = sentences.withColumn("sentence_key", F.xxhash64("sentence"))
+    return map_texts(keyed, split, "text_key long, toxic long, sentence_key long, word string")
 
 
 def _count_sentences(occurrences: DataFrame) -> DataFrame:
@@ -261,4 +261,4 @@ def _top_margins(texts: DataFrame, machine: WordMachine | None) -> DataFrame:
             )
 
     schema = f"{key} long, highest double, second double, top_mean double, worst_word string"
-    return texts.mapInArrow(summarise, schema)
+    return map_texts(texts, summarise, schema)
