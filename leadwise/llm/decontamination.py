@@ -23,19 +23,25 @@ MATCHES = "doc_id long, item_id long, passage_no int, start long, end long, edit
 class MatchRules:
     """When a text counts as holding a benchmark item.
 
-    Both are lower-cased, and whatever is neither letter nor digit becomes one blank. An item longer
-    than `passage_chars` is cut into passages of that length that overlap by at least half, so that
-    a leaked part is found too. A passage matches with up to `edit_percent` insertions, deletions
-    and substitutions per hundred characters. Items under `min_chars` say nothing and match nothing.
+    Both are lower-cased, and whatever is neither letter nor digit becomes one blank. A text holds
+    an item if it has all of it, or any excerpt of `excerpt_chars` or more wherever that starts,
+    with up to `edit_percent` insertions, deletions and substitutions per hundred characters. Items
+    under `min_chars` say nothing and match nothing.
+
+    An item longer than `passage_chars` is searched and reported as passages of that length. They
+    overlap so far that the cuts have no effect on which texts hold the item.
     """
 
     edit_percent: int = 10
     passage_chars: int = 200
     min_chars: int = 20
+    excerpt_chars: int = 60
 
     def __post_init__(self):
         if not (0 <= self.edit_percent <= 50 and 0 < self.min_chars <= self.passage_chars <= 1000):
             raise ValueError("need edit_percent <= 50 and 0 < min_chars <= passage_chars <= 1000")
+        if not 0 < 2 * self.excerpt_chars <= self.passage_chars:
+            raise ValueError("need 0 < 2 * excerpt_chars <= passage_chars")
 
 
 def find_passages(
@@ -47,8 +53,10 @@ def find_passages(
     """A row per document (`doc_id`, `text`) and passage of `benchmark` (`item_id`, `text`) in it.
 
     `start` and `end` are the code points of the occurrence with the fewest `edits`, the first on a
-    tie. The corpus is never shuffled: the passages go to it in batches of about `batch_chars`, one
-    scan for each, which also bounds what is broadcast.
+    tie. If only excerpts of the passage occur, the one furthest within its budget is given.
+
+    The corpus is never shuffled: the passages go to it in batches of about `batch_chars`, one scan
+    for each, which also bounds what is broadcast.
 
     Null texts are empty and match nothing. A repeated document is searched again, a repeated item
     counts once, and other columns are ignored.
@@ -68,7 +76,7 @@ def find_passages(
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(batch):
                 letters = [cell.values.to_numpy().view(np.uint32) for cell in batch["letters"]]
-                index = PassageIndex(letters, rules.edit_percent)
+                index = PassageIndex(letters, rules.edit_percent, rules.excerpt_chars)
                 for block in blocks(batches, "text", BLOCK_BYTES):
                     yield from _search_block(block, index, batch, table.value)
 
@@ -110,12 +118,15 @@ def drop_contaminated(
 
 
 def _cut_passages(items: pa.RecordBatch, rules: MatchRules, table: np.ndarray) -> pa.RecordBatch:
+    # One half of a matching excerpt matches too, so only those under twice the least length need
+    # to lie within one passage.
+    stride = min(rules.passage_chars // 2, rules.passage_chars - 2 * rules.excerpt_chars + 2)
     rows, numbers, passages = [], [], []
     for row, text in enumerate(items["text"].to_pylist()):
         letters = fold(text + " ", table)[0][:-1]
         if len(letters) >= rules.min_chars:
             excess = max(len(letters) - rules.passage_chars, 0)
-            starts = np.linspace(0, excess, -(-2 * excess // rules.passage_chars) + 1).astype(int)
+            starts = np.linspace(0, excess, -(-excess // stride) + 1).astype(int)
             rows += [row] * len(starts)
             numbers += range(len(starts))
             passages += [letters[start : start + rules.passage_chars] for start in starts]
@@ -140,15 +151,20 @@ def _search_block(
         return
     every = Matches(*map(np.concatenate, zip(*found, strict=True)))
     pair = every.rows * len(passages) + every.passages
-    order = np.lexsort((every.ends, every.starts, every.edits, pair))
-    best = Matches(*(values[order[runs(pair[order])[0]]] for values in every))
+    is_excerpt = every.letters < index.lengths[every.passages]
+    cost = 100 * every.edits - index.percent * every.letters
+    order = np.lexsort((every.ends, every.starts, -every.letters, cost, is_excerpt, pair))
+    best = every.take(order[runs(pair[order])[0]])
+    # An excerpt may start or end on a blank, such as the one that parts two texts.
+    firsts = best.starts + (folded[best.starts] == BLANK)
+    lasts = best.ends - 1 - (folded[best.ends - 1] == BLANK)
     yield pa.record_batch(
         {
             "doc_id": block["doc_id"].take(best.rows),
             "item_id": passages["item_id"].take(best.passages).combine_chunks(),
             "passage_no": passages["passage_no"].take(best.passages).combine_chunks(),
-            "start": source[best.starts] - origins[best.rows],
-            "end": source[best.ends - 1] + 1 - origins[best.rows],
+            "start": source[np.minimum(firsts, lasts)] - origins[best.rows],
+            "end": source[lasts] + 1 - origins[best.rows],
             "edits": best.edits.astype(np.int32),
         }
     )

@@ -4,6 +4,9 @@ By the q-gram lemma (Jokinen and Ukkonen, 1991), a passage of m characters that
 k edits shares at least m + 1 - q(k + 1) q-grams with that stretch of text. These lie on k + 1
 neighbouring diagonals (text position minus passage position). Bands that overlap by more than k
 diagonals therefore hold them all in one band, and the filter loses nothing.
+
+The lemma holds for an excerpt of a passage as well, so a band passes with the least that it demands
+for any length of excerpt. Where the whole passage doesn't match, the band is aligned locally.
 """
 
 import sys
@@ -14,7 +17,7 @@ import numpy as np
 
 from leadwise.llm.arrays import GOLDEN, code_points, runs, starts_of, unroll
 
-GRAM_SIZES = (8, 6, 4, 2, 1)
+GRAM_SIZES = (8, 7, 6, 4, 2, 1)
 HITS_AT_ONCE = 1 << 21
 BANDS_AT_ONCE = 2048
 BLANK, NO_CHARACTER = ord(" "), 0
@@ -46,61 +49,89 @@ def _grams(characters: np.ndarray, q: int) -> np.ndarray:
 
 
 class Matches(NamedTuple):
-    """Verified occurrences, at positions of the folded text."""
+    """Occurrences of so many `letters` of a passage, at positions of the folded text."""
 
     rows: np.ndarray
     passages: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     edits: np.ndarray
+    letters: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Matches":
+        return Matches(*(values[chosen] for values in self))
 
 
 class _GramTable:
-    """Where each q-gram occurs in the passages, by the leading bits of its key."""
+    """Where each q-gram occurs in the passages, by the leading bits of its key.
+
+    The few q-grams that share those bits count as equal, which can only add hits.
+    """
 
     def __init__(self, passages: Sequence[np.ndarray], members: np.ndarray, q: int):
         grams = [_grams(passages[member], q) for member in members]
         owner, offsets = unroll(np.fromiter(map(len, grams), np.int64))
         order = np.argsort(keys := np.concatenate(grams))
         self.q, self.bits = q, len(keys).bit_length() + 4
-        self.keys, self.passages, self.offsets = keys[order], members[owner[order]], offsets[order]
-        counts = np.bincount(self._slots(self.keys), minlength=1 << self.bits)
+        self.places = ((members[owner] << 32) - offsets)[order]
+        counts = np.bincount(self._slots(keys), minlength=1 << self.bits)
         self.taken, self.edges = counts > 0, np.append(0, np.cumsum(counts)).astype(np.int32)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - self.bits)).view(np.int64)
 
-    def hits(self, text: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and diagonal of every shared q-gram, for overlapping stretches of text."""
-        keys = _grams(text, self.q)
-        slots = self._slots(keys)
+    def hits(self, text: np.ndarray, overlap: int) -> Iterator[np.ndarray]:
+        """Each shared q-gram's passage times 2^32 plus its diagonal, for overlapping stretches."""
+        slots = self._slots(_grams(text, self.q))
         positions = np.flatnonzero(self.taken.take(slots))
-        firsts = self.edges[slots[positions]]
-        counts = self.edges[slots[positions] + 1] - firsts
+        slots = slots.take(positions)
+        firsts = self.edges.take(slots)
+        counts = self.edges[1:].take(slots) - firsts
         for begin, length in zip(*runs(starts_of(counts) // HITS_AT_ONCE), strict=True):
-            end = np.searchsorted(positions, positions[begin + length - 1] + overlap)
-            hit, nth = unroll(counts[begin:end])
-            at, entry = positions[begin + hit], firsts[begin + hit] + nth
-            same = self.keys[entry] == keys[at]
-            yield self.passages[entry[same]], at[same] - self.offsets[entry[same]]
+            part = slice(begin, np.searchsorted(positions, positions[begin + length - 1] + overlap))
+            entries = np.repeat(firsts[part] - starts_of(counts[part]), counts[part])
+            entries += np.arange(len(entries))
+            yield self.places.take(entries) + np.repeat(positions[part], counts[part])
+
+
+class _Bands(NamedTuple):
+    """Bands to verify, a column each: the `letters` of a passage and a `window` of one text."""
+
+    rows: np.ndarray
+    passages: np.ndarray
+    origins: np.ndarray
+    letters: np.ndarray
+    window: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Bands":
+        return _Bands(*(values.take(chosen, axis=-1) for values in self))
 
 
 class PassageIndex:
-    """Folded passages, each allowed `edit_percent` edits per hundred characters."""
+    """Folded passages, each allowed `edit_percent` edits per hundred characters.
 
-    def __init__(self, passages: Sequence[np.ndarray], edit_percent: int):
+    With `excerpt_chars`, any stretch of a passage that is at least so long matches too.
+    """
+
+    def __init__(
+        self, passages: Sequence[np.ndarray], edit_percent: int, excerpt_chars: int | None = None
+    ):
         self.lengths = np.fromiter(map(len, passages), np.int64)
         self.budgets = self.lengths * edit_percent // 100
         self.longest, self.most_edits = int(self.lengths.max()), int(self.budgets.max())
+        self.percent, self.shortest = edit_percent, min(excerpt_chars or self.longest, self.longest)
         self.letters = np.full((len(passages), self.longest), NO_CHARACTER, np.uint32)
         self.letters[unroll(self.lengths)] = np.concatenate(passages)
         # A band is two strips of diagonals, so neighbouring bands overlap by one strip.
         self.strip_bits = self.most_edits.bit_length()
+        self.width = (2 << self.strip_bits) + 2 * self.most_edits
 
-        # Each passage takes the longest q-grams of which the lemma still demands a good number.
-        sizes = np.array(GRAM_SIZES)
-        bounds = self.lengths[:, None] + 1 - sizes * (self.budgets[:, None] + 1)
-        choice = (10 * bounds >= np.minimum(self.lengths, 70)[:, None]).argmax(axis=1)
+        # Each passage takes the longest q-grams of which the lemma still demands a good number,
+        # whatever the length of the excerpt.
+        demands = self._lemma(np.arange(self.longest + 1)[:, None], np.array(GRAM_SIZES))
+        demands[self.shortest :] = np.minimum.accumulate(demands[self.shortest :])
+        bounds, least = demands[self.lengths], np.minimum(self.lengths, self.shortest)
+        choice = (10 * bounds >= np.minimum(least, 70)[:, None]).argmax(axis=1)
         self.bounds = bounds[np.arange(len(passages)), choice]
         self.tables = [
             _GramTable(passages, np.flatnonzero(choice == chosen), GRAM_SIZES[chosen])
@@ -116,53 +147,142 @@ class PassageIndex:
             rows = first_rows[band] + step
             for begin in range(0, len(band), BANDS_AT_ONCE):
                 part = slice(begin, begin + BANDS_AT_ONCE)
-                yield self._align(
+                bands = self._cut_bands(
                     text, edges, rows[part], passages[band[part]], diagonals[band[part]]
                 )
+                for found in self._verify(bands):
+                    spans = [found.starts, found.ends]
+                    starts, ends = np.clip(spans, edges[found.rows], edges[found.rows + 1])
+                    yield found._replace(starts=starts, ends=ends)
+
+    def _lemma(self, length: np.ndarray | int, q: np.ndarray | int) -> np.ndarray | int:
+        """How many q-grams of a stretch of this length survive its edits."""
+        return length + 1 - q * (length * self.percent // 100 + 1)
 
     def _full_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passage and lowest diagonal of each band with as many hits as the lemma demands."""
         for table in self.tables:
-            for passages, diagonals in table.hits(text, self.longest + self.most_edits):
-                strips = np.sort(passages << 32 | (diagonals + self.longest) >> self.strip_bits)
-                firsts, counts = runs(strips)
-                strips = strips[firsts]
-                counts[:-1] += counts[1:] * (np.diff(strips) == 1)
-                full = strips[counts >= self.bounds[strips >> 32]]
-                yield full >> 32, ((full & 0xFFFFFFFF) << self.strip_bits) - self.longest
-
-    def _align(
+            for hits in table.hits(text, self.longest + self.most_edits):
+                strips = (hits + self.longest) >> self.strip_bits
+                strips.sort()
+                later = strips[self.bounds.min() - 1 :]
+                likely = np.unique(strips[np.flatnonzero(later - strips[: len(later)] <= 1)])
+                counts = np.searchsorted(strips, likely + 2) - np.searchsorted(strips, likely)
+                passages, diagonals = np.divmod(likely << self.strip_bits, 1 << 32)
+                full = counts >= self.bounds[passages]
+                yield passages[full], diagonals[full] - self.longest
+
+    def _cut_bands(
         self,
         text: np.ndarray,
         edges: np.ndarray,
         rows: np.ndarray,
         passages: np.ndarray,
         diagonals: np.ndarray,
-    ) -> Matches:
-        """Edit distance with free ends in the text, for all bands at once, a column per band.
-
-        A band is widened by the edit budget on both sides. Each cell holds its cost times `COST`
-        plus the diagonal that its alignment started on.
-        """
-        width = (2 << self.strip_bits) + 2 * self.most_edits
-        origins, lengths = diagonals - self.most_edits, self.lengths[passages]
-        positions = origins + np.arange(width + lengths.max())[:, None]
+    ) -> _Bands:
+        """The characters of each band, widened by the edit budget on both sides."""
+        origins = diagonals - self.most_edits
+        positions = origins + np.arange(self.width + self.longest)[:, None]
         inside = (positions >= edges[rows]) & (positions < edges[rows + 1])
         window = np.where(inside, text.take(positions, mode="clip"), NO_CHARACTER)
+        return _Bands(rows, passages, origins, self.letters[passages].T, window)
+
+    def _verify(self, bands: _Bands) -> Iterator[Matches]:
+        """In each band the whole passage, or else its best excerpt that is long enough."""
+        offsets = self._excerpt_offsets(bands)
+        is_short = self.lengths[bands.passages] <= self.shortest
+        if not len(left := np.flatnonzero(offsets.any(axis=0) | is_short)):
+            return
+        whole = self._align(bands.take(left))
+        found = whole.edits <= self.budgets[whole.passages]
+        yield whole.take(found)
+
+        if not len(left := left[~found & ~is_short[left]]):
+            return
+        best = self._align_locally(bands.take(left), offsets[:, left], 0)
+        found = best.letters >= self.shortest
+        yield best.take(found)
+
+        # A short, clean stretch can outscore a long one with edits, so each offset is tried alone.
+        left = left[~found]
+        firsts, band = np.nonzero(offsets[:, left])
+        for begin in range(0, len(band), BANDS_AT_ONCE):
+            part = slice(begin, begin + BANDS_AT_ONCE)
+            only = np.arange(self.longest)[:, None] == firsts[part]
+            tried = bands.take(left[band[part]])
+            best = self._align_locally(tried, only, firsts[part] + self.shortest)
+            yield best.take(best.letters >= self.shortest)
+
+    def _excerpt_offsets(self, bands: _Bands) -> np.ndarray:
+        """Mark the offsets at which the lemma, now for 4-grams, lets an excerpt start."""
+        letters, window = bands.letters.astype(np.uint8, "C"), bands.window.astype(np.uint8)
+        shared = np.zeros(letters.shape, bool)
+        for diagonal in range(self.width):
+            same = window[diagonal : diagonal + self.longest] == letters
+            pairs = same[:-1] & same[1:]
+            shared[:-3] |= pairs[:-2] & pairs[2:]
+        before = np.cumsum(shared, axis=0, dtype=np.int16) - shared
+
+        # Cutting an excerpt down to the least length with the same budget leaves a match.
+        sizes = np.arange(self.shortest, self.longest + 1)
+        room = (self.lengths[bands.passages] - np.arange(self.longest)[:, None]).astype(np.int16)
+        offsets = np.zeros(letters.shape, bool)
+        for size in sizes[runs(sizes * self.percent // 100)[0]].tolist():
+            count, grams = self.longest - size + 1, max(size - 3, 0)
+            enough = before[grams : grams + count] - before[:count] >= self._lemma(size, 4)
+            offsets[:count] |= enough & (room[:count] >= size)
+        return offsets
+
+    def _align(self, bands: _Bands) -> Matches:
+        """Edit distance of whole passages with free ends in the text, for all bands at once.
 
-        slope = np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(slope, len(rows), axis=1)
-        final, insertions = np.empty_like(cells), slope * COST
-        for place, letters in enumerate(self.letters[passages, : lengths.max()].T):
-            skipping_letter = cells[1:] + COST
-            cells += (window[place : place + width] != letters) * np.int32(COST)
-            np.minimum(cells[:-1], skipping_letter, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - insertions) + insertions
+        Each cell holds its cost times `COST` plus the diagonal that its alignment started on.
+        """
+        lengths = self.lengths[bands.passages]
+        slope = np.arange(self.width, dtype=np.int32)[:, None]
+        cells = np.repeat(slope, len(lengths), axis=1)
+        final = np.empty_like(cells)
+        for place in range(lengths.max()):
+            cells = _next_cells(cells, bands, place, np.int32(COST))
             if (ended := lengths == place + 1).any():
                 final[:, ended] = cells[:, ended]
 
         edits, start_diagonals = np.divmod(final.min(axis=0), COST)
-        spans = origins + [start_diagonals, final.argmin(axis=0) + lengths]
-        starts, ends = np.clip(spans, edges[rows], edges[rows + 1])
-        found = edits <= self.budgets[passages]
-        return Matches(rows[found], passages[found], starts[found], ends[found], edits[found])
+        starts, ends = bands.origins + [start_diagonals, final.argmin(axis=0) + lengths]
+        return Matches(bands.rows, bands.passages, starts, ends, edits, lengths)
+
+    def _align_locally(
+        self, bands: _Bands, offsets: np.ndarray, least_ends: np.ndarray | int
+    ) -> Matches:
+        """The excerpt that stays furthest within its budget, or one of no letters if none does.
+
+        It starts at one of the marked `offsets` of its passage and ends at `least_ends` or later.
+        An edit costs 100 and a letter earns `percent`. A cell holds its cost and the offset and the
+        diagonal that it started on, as three digits to the base `COST`.
+        """
+        lengths, slope = self.lengths[bands.passages], np.arange(self.width)[:, None]
+        cells = np.full((self.width, len(lengths)), COST**4)
+        lowest, starts, ends, letters = np.zeros((4, len(lengths)), np.int64)
+        for place in range(lengths.max()):
+            fresh = (self.percent * place * COST + place) * COST + slope
+            np.minimum(cells, fresh, out=cells, where=offsets[place])
+            cells = _next_cells(cells, bands, place, np.int64(100 * COST**2))
+            cost, origin = np.divmod(cells.min(axis=0), COST**2)
+            (first, diagonal), end = np.divmod(origin, COST), place + 1
+            cost -= self.percent * end
+            better = (cost < lowest) | (cost == lowest) & (end - first > letters)
+            better &= (least_ends <= end) & (end <= lengths)
+            lowest[better], letters[better] = cost[better], end - first[better]
+            starts[better] = (first + diagonal)[better]
+            ends[better] = end + cells[:, better].argmin(axis=0)
+        starts, ends = bands.origins + [starts, ends]
+        edits = (lowest + self.percent * letters) // 100
+        return Matches(bands.rows, bands.passages, starts, ends, edits, letters)
+
+
+def _next_cells(cells: np.ndarray, bands: _Bands, place: int, edit: np.integer) -> np.ndarray:
+    """The cheapest alignments on each diagonal after the passages' letter at `place`."""
+    following = cells + (bands.window[place : place + len(cells)] != bands.letters[place]) * edit
+    np.minimum(following[:-1], cells[1:] + edit, out=following[:-1])
+    insertions = np.arange(len(cells), dtype=cells.dtype)[:, None] * edit
+    return np.minimum.accumulate(following - insertions) + insertions

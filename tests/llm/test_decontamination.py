@@ -53,7 +53,7 @@ def test_filter_loses_no_match_and_alignment_invents_none(monkeypatch, percent,
     index = qgram_filter.PassageIndex(list(map(code_points, passages)), percent)
     found, joined = {}, "".join(texts)
     for matches in index.search(code_points(joined), np.cumsum([0, *map(len, texts)])):
-        for row, passage, start, end, edits in zip(*matches, strict=True):
+        for row, passage, start, end, edits, _ in zip(*matches, strict=True):
             if edits < found.get((row, passage), 999):
                 assert least_edits(passages[passage], joined[start:end]) <= edits
                 found[row, passage] = edits
@@ -65,6 +65,75 @@ def test_filter_loses_no_match_and_alignment_invents_none(monkeypatch, percent,
     }
 
 
+def holds_excerpt(passage: str, text: str, percent: int, least: int) -> bool:
+    """Fill a full table for every offset of the passage, a row of `cells` each."""
+    wanted, letters, steps = code_points(passage), code_points(text), np.arange(len(text) + 1)
+    cells = np.zeros((len(passage) + 1, len(text) + 1), int)
+    for size in range(1, len(passage) + 1):
+        cells, differs = cells[:-1], wanted[size - 1 :, None] != letters
+        cells = np.hstack([cells[:, :1] + 1, np.minimum(cells[:, 1:] + 1, cells[:, :-1] + differs)])
+        cells = np.minimum.accumulate(cells - steps, axis=1) + steps
+        if size >= min(least, len(passage)) and cells.min() <= size * percent // 100:
+            return True
+    return False
+
+
+@pytest.mark.parametrize(
+    ("percent", "least", "hits_at_once"),
+    [(0, 20, 10**6), (10, 60, 10**6), (10, 25, 50), (20, 30, 10**6)],
+)
+def test_edited_excerpts_match_as_in_a_full_table(monkeypatch, percent, least, hits_at_once):
+    monkeypatch.setattr(qgram_filter, "HITS_AT_ONCE", hits_at_once)
+    chance = random.Random(least)
+
+    def noise(length: int) -> str:
+        return "".join(chance.choices("abcdeš", k=length))
+
+    passages, texts = [noise(length) for length in (3, least, least + 9, 2 * least + 15)], [""]
+    for passage in passages[1:] * 25:
+        size = chance.randint(least - 5, len(passage))
+        start = chance.randint(0, len(passage) - size)
+        edits = max(size * percent // 100 + chance.randint(-2, 3), 0)
+        copy = edited(passage[start : start + size], edits, chance)
+        texts.append(noise(chance.choice([0, 30])) + copy + noise(chance.choice([0, 30])))
+
+    index = qgram_filter.PassageIndex(list(map(code_points, passages)), percent, least)
+    found, joined = set(), "".join(texts)
+    for matches in index.search(code_points(joined), np.cumsum([0, *map(len, texts)])):
+        for row, passage, start, end, _, letters in zip(*matches, strict=True):
+            if (row, passage) not in found:
+                assert holds_excerpt(passages[passage], joined[start:end], percent, letters)
+                found.add((row, passage))
+    assert found == {
+        (row, number)
+        for row, text in enumerate(texts)
+        for number, passage in enumerate(passages)
+        if holds_excerpt(passage, text, percent, least)
+    }
+
+
+def test_excerpts_are_found_at_every_offset_of_an_item(spark):
+    chance = random.Random(5)
+    items = ["".join(made_up_words(chance, 200))[:length] for length in (90, 200, 430)]
+    excerpts = [
+        (number, item[start : start + size])
+        for number, item in enumerate(items)
+        for size in (50, 60, 150)
+        for start in range(len(item) - size + 1)
+    ]
+    rows = documents(spark, [(at, f"Zzz, {text}") for at, (_, text) in enumerate(excerpts)])
+    matches = decontamination.find_passages(rows, small_table(spark, enumerate(items), ITEMS))
+    expected = [
+        (at, number, 5, 5 + len(text))
+        for at, (number, text) in enumerate(excerpts)
+        if len(text) >= 60
+    ]
+    assert set(tuples(matches, "doc_id", "item_id")) == {row[:2] for row in expected}
+    exact = matches.where("edits = 0").groupBy("doc_id", "item_id")
+    spans = exact.agg({"start": "min", "end": "max"})
+    assert tuples(spans, "doc_id", "item_id", "min(start)", "max(end)") == expected
+
+
 def test_reformatted_and_partial_leaks_are_found_and_odd_rows_pass(spark):
     chance = random.Random(12)
     question = "Which river flows through Köln, and where does it end?"
