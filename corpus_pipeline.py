@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadwise.llm import decontamination, jaccard_join, queries, secret_scan, toxicity
+from leadwise.llm import decontamination, jaccard_join, packing, queries, secret_scan, toxicity
 from leadwise.llm.starter_findings import starter_findings
 from leadwise.llm.tables import read_table
 from leadwise.sources.scratch import materialize_steps
@@ -41,8 +41,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens."""
-    return queries.packing_plan(docs)
+    """Place every piece of every document, with its token `ids`, in a sequence of 2,048 tokens.
+
+    `packing.assemble_sequences` needs only these rows to give a row per sequence.
+    """
+    return packing.pack(packing.cut_into_pieces(docs))
 
 
 STAGES = [

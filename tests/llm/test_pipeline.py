@@ -2,13 +2,16 @@
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from leadwise.llm import packing
 from leadwise.llm.secret_scan import MASK
+from leadwise.llm.vocabulary import Vocabulary
 from leadwise.session import small_table
 from leadwise.sources.scratch import materialize
-from tests.llm.support import sample_rows, with_clashing_columns
+from tests.llm.support import documents, sample_rows, with_clashing_columns
 from tests.support import tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,6 +54,16 @@ def test_each_stage_removes_its_own_cases_only(spark, planted, medium_dir):
     assert [key for (key,) in tuples(pieces.where("piece = 0"), "doc_id")] == ids["secrets"]
 
 
+def test_sequences_can_be_built_from_the_last_stage_alone(spark, small_dir):
+    texts = {1: f'token = "{MASK}"', 2: "A short text."}
+    placed = corpus_pipeline.pack_sequences(spark, documents(spark, texts.items()), small_dir)
+    [sequence], vocabulary = packing.assemble_sequences(placed).collect(), Vocabulary(spark, None)
+    assert sorted(sequence.doc_ids) == [1, 2]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [
+        token for key in sequence.doc_ids for token in [*vocabulary.encode(texts[key]), 0]
+    ]
+
+
 def test_empty_tables_give_no_sequences(spark, small_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{small_dir}/{table}.parquet").limit(0).write.parquet(
