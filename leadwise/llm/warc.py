@@ -29,7 +29,7 @@ from leadwise.sources.scratch import materialize
 BLOCK_BYTES = 4 << 20
 RECORDS = (
     "path string, offset long, stored_bytes long, status string, "
-    "headers map<string, string>, http_head string, payload binary"
+    "headers map<string, string>, http_head string, payload binary, payload_bytes long"
 )
 # The profile that the WARC standard names for a revisit with an unchanged payload.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -155,13 +155,15 @@ def header(name: str) -> Column:
 
 
 def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 28) -> DataFrame:
-    """A row per record of the listed archives (`path`), each file read once from start to end.
+    """A row per record of the listed archives (`path`), each file read from start to end.
 
     A member is inflated piece by piece, framed by its `Content-Length`, and checked against its
     block and payload digests. `status` is `ok` or names the fault: `bad_gzip`, `truncated`,
-    `too_large` (over `max_record_bytes` inflated), `bad_header`, `bad_length`, `bad_block_digest`
-    or `bad_payload_digest`. Reading goes on at the next member, so every byte of a file belongs to
-    one row's `offset` and `stored_bytes`.
+    `bad_header`, `bad_length`, `bad_block_digest` or `bad_payload_digest`. Reading goes on at the
+    next member, so every byte of a file belongs to one row's `offset` and `stored_bytes`.
+
+    A record of over `max_record_bytes` inflated is checked in the same way. If it is sound, its
+    status is `too_large`: the row has the headers and `payload_bytes`, but a null `payload`.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
@@ -196,15 +198,15 @@ def index_pages(records: DataFrame) -> DataFrame:
     """Describe each record's full payload, which for a revisit is that of the response it names.
 
     `refers_to` is that response's page id. A revisit without one among the sound responses, or
-    with another digest than it, gets the status `unresolved`.
+    with another digest than it, gets the status `unresolved`. A sound record is `ok` at any size.
     """
     entries = records.select(
         header("Page-ID").try_cast("long").alias("page_id"),
-        F.length("payload").cast("long").alias("own_bytes"),
+        F.col("payload_bytes").alias("own_bytes"),
         F.substring_index(header("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
         F.coalesce(header("WARC-Refers-To"), "record_id").alias("holder"),
         "record_type",
-        "status",
+        F.when(F.col("status") == "too_large", "ok").otherwise(F.col("status")).alias("status"),
     )
     entries = materialize(entries, "archive-index")
     is_revisit = F.col("record_type") == "revisit"

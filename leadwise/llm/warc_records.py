@@ -4,12 +4,14 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
 READ_BYTES = 1 << 14
+HEAD_BYTES = 1 << 20
 
 
 def sha1_label(content: bytes) -> str:
@@ -58,15 +60,48 @@ def _members(archive: BinaryIO, most_bytes: int) -> Iterator[tuple[int, int, byt
         offset = end
 
 
-def _digest_holds(label: str | None, content: bytes) -> bool:
-    """Check `algorithm:value`, in base 32 or 16. No label, or an unknown algorithm, passes."""
-    algorithm, _, value = (label or "").lower().partition(":")
-    algorithm = algorithm.replace("-", "")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, content).digest()
-    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
-    return value.rstrip("=") in (in_base32, digest.hex())
+def _inflated(archive: BinaryIO, offset: int) -> Iterator[bytes]:
+    """The content of the member at `offset`, a chunk at a time."""
+    archive.seek(offset)
+    inflater = zlib.decompressobj(GZIP_WINDOW)
+    while not inflater.eof and (chunk := archive.read(READ_BYTES)):
+        yield inflater.decompress(chunk)
+
+
+class _Digest:
+    """Checks `algorithm:value`, in base 32 or 16. No label, or an unknown algorithm, passes."""
+
+    def __init__(self, label: str | None):
+        algorithm, _, self.value = (label or "").lower().partition(":")
+        algorithm = algorithm.replace("-", "")
+        is_known = algorithm in ("md5", "sha1", "sha256", "sha512")
+        self.state = hashlib.new(algorithm) if is_known else None
+
+    def update(self, part: bytes) -> None:
+        if self.state:
+            self.state.update(part)
+
+    def holds(self) -> bool:
+        if not self.state:
+            return True
+        digest = self.state.digest()
+        in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+        return self.value.rstrip("=") in (in_base32, digest.hex())
+
+
+def _split_head(parts: Iterator[bytes], most_bytes: int) -> tuple[bytes | None, Iterator[bytes]]:
+    """What precedes the first blank line, or None if that is too much to hold, and what follows."""
+    held, size, tail = [], 0, b""
+    for part in parts:
+        before, blank, after = (tail + part).partition(BLANK_LINE)
+        if not blank:
+            before, tail = before[: 1 - len(BLANK_LINE)], before[1 - len(BLANK_LINE) :]
+        if (size := size + len(before)) <= most_bytes:
+            held.append(before)
+        if blank:
+            parts, tail = chain([after], parts), b""
+            break
+    return b"".join(held) + tail if size <= most_bytes else None, parts
 
 
 def _header_fields(head: bytes) -> dict[str, str]:
@@ -76,32 +111,65 @@ def _header_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip(" \t") for name, _, value in fields}
 
 
-def _decode_record(content: bytes) -> dict:
-    head, _, rest = content.partition(BLANK_LINE)
+def _decode_record(parts: Iterator[bytes], head_bytes: int, keeps_payload: bool) -> dict:
+    """Frame and verify a record part by part. Only its heads need to fit in memory."""
+    head, rest = _split_head(parts, head_bytes)
+    if not head or not head.startswith(b"WARC/"):
+        return {"status": "bad_header"}
     headers = _header_fields(head)
     declared = headers.get("content-length", "")
-    if not head.startswith(b"WARC/") or not declared.isdecimal() or len(declared) > 18:
+    if not declared.isdecimal() or len(declared) > 18:
         return {"status": "bad_header"}
+    # A revisit's payload digest is that of the record it refers to.
+    is_revisit = headers.get("warc-type") == "revisit"
+    payload_digest = _Digest(None if is_revisit else headers.get("warc-payload-digest"))
+    block_digest, closing = _Digest(headers.get("warc-block-digest")), bytearray()
+
+    def block(left: int) -> Iterator[bytes]:
+        for part in rest:
+            closing.extend(part[left : left + len(BLANK_LINE) + 1 - len(closing)])
+            block_digest.update(inside := part[:left])
+            left -= len(inside)
+            yield inside
+
+    http_head, payload = None, block(int(declared))
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http_head, payload = _split_head(payload, head_bytes)
+    kept, size = [], 0
+    for part in payload:
+        payload_digest.update(part)
+        size += len(part)
+        if keeps_payload:
+            kept.append(part)
+
     record = {"headers": list(headers.items())}
-    block, closing = rest[: int(declared)], rest[int(declared) :]
     if closing != BLANK_LINE:
         return record | {"status": "bad_length"}
-    payload = block
-    if headers.get("content-type", "").lower().startswith("application/http"):
-        http_head, _, payload = block.partition(BLANK_LINE)
+    if http_head is not None:
         record["http_head"] = http_head.decode("latin-1")
-    # A revisit's payload digest is that of the record it refers to.
-    is_revisit = headers.get("warc-type") == "revisit"
-    status = "ok"
-    if not _digest_holds(headers.get("warc-block-digest"), block):
+    if keeps_payload:
+        record["payload"] = b"".join(kept)
+    status = "ok" if keeps_payload else "too_large"
+    if not block_digest.holds():
         status = "bad_block_digest"
-    elif not is_revisit and not _digest_holds(headers.get("warc-payload-digest"), payload):
+    elif not payload_digest.holds():
         status = "bad_payload_digest"
-    return record | {"status": status, "payload": payload}
+    return record | {"status": status, "payload_bytes": size}
 
 
 def read_records(archive: BinaryIO, most_bytes: int) -> Iterator[dict]:
-    """Every record of an archive in order, and a row with only a `status` for each damaged part."""
+    """Every record of an archive in order, and a row with only a `status` for each damaged part.
+
+    A record of over `most_bytes` is inflated a second time, and verified without being held.
+    """
+    head_bytes = max(most_bytes, HEAD_BYTES)
     for offset, stored_bytes, content, fault in _members(archive, most_bytes):
-        record = {"status": fault} if fault else _decode_record(content)
+        if fault == "too_large":
+            position = archive.tell()
+            record = _decode_record(_inflated(archive, offset), head_bytes, keeps_payload=False)
+            archive.seek(position)
+        elif fault:
+            record = {"status": fault}
+        else:
+            record = _decode_record(iter([content]), head_bytes, keeps_payload=True)
         yield {"offset": offset, "stored_bytes": stored_bytes, **record}

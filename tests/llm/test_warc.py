@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from leadwise.errors import InputError
-from leadwise.llm import queries, tables, warc
+from leadwise.llm import queries, tables, warc, warc_records
 from leadwise.llm.warc_records import encode_record, read_records, sha1_label
 from leadwise.session import small_table
 from tests.llm.support import sample_rows, with_clashing_columns
@@ -96,6 +96,40 @@ def test_each_kind_of_damage_is_named_and_reading_goes_on():
     assert list(read_records(io.BytesIO(b""), 1)) == []
 
 
+def test_an_oversized_page_and_its_revisit_get_verified_rows(spark, tmp_path):
+    large = random.Random(3).randbytes(100_000).hex()
+    pages = small_table(spark, [(1, "u", large), (2, "u", large), (3, "u", "small")], PAGES)
+    records = warc.read_archives(warc.write_archives(pages, str(tmp_path)), max_record_bytes=5000)
+    assert tuples(warc.index_pages(records)) == [
+        (1, len(large), digest(large), "response", None, "ok"),
+        (2, len(large), digest(large), "revisit", 1, "ok"),
+        (3, 5, digest("small"), "response", None, "ok"),
+    ]
+
+
+@pytest.mark.parametrize("read_bytes", [1, 7, 1 << 14])
+def test_damage_in_an_oversized_record_is_named(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_records, "READ_BYTES", read_bytes)
+    body, headers = b"x" * 981, {"Content-Type": "application/http"}
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + body
+    sound = encode_record(headers | {"WARC-Payload-Digest": sha1_label(body)}, block, 0)
+    plain = gzip.decompress(sound)
+    # These members are made up for the test, and corrupted on purpose.
+    damaged = [
+        ("bad_header", gzip.compress(body)),
+        ("bad_length", gzip.compress(plain + b"x")),
+        ("bad_length", gzip.compress(plain[:-9])),
+        ("bad_block_digest", gzip.compress(plain.replace(b"xx\r", b"xy\r"))),
+        ("bad_payload_digest", encode_record({"WARC-Payload-Digest": sha1_label(b"")}, body, 6)),
+    ]
+    archive = b"".join(member + sound for _, member in damaged)
+    records = list(read_records(io.BytesIO(archive), most_bytes=100))
+    assert [record["status"] for record in records[::2]] == [fault for fault, _ in damaged]
+    for record in records[1::2]:
+        assert (record["status"], record["payload_bytes"]) == ("too_large", len(body))
+        assert record["http_head"] == "HTTP/1.1 200 OK" and "payload" not in record
+
+
 def test_records_of_other_writers_are_read():
     label = f"SHA-256:{hashlib.sha256(b'body').hexdigest()}"
     head = f"WARC/1.0\r\nwarc-block-digest: {label}\r\nNote: one\r\n two\r\ncontent-length:4"
