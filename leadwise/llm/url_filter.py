@@ -86,16 +86,23 @@ def train_url_model(labelled: DataFrame, order: int = 4, min_context: int = 3) -
     """Learn from rows (`url`, `verdict` allow or block); other rows are ignored.
 
     Contexts are up to `order` characters long, but one that a verdict has seen fewer than
-    `min_context` times is left to its shorter ones, so the order varies with the evidence. A fifth
-    of the URLs are kept out of the counts and calibrate the ratio, with both verdicts weighted
-    equally. Repeated URLs count once.
+    `min_context` times is left to its shorter ones, so the order varies with the evidence. The ratio
+    is calibrated on a fifth of the URLs under a model of the others, with both verdicts weighted
+    equally. The model that is returned counts all URLs, and repeated ones once.
     """
     examples = labelled.where(F.col("verdict").isin(*VERDICTS)).select(_address(), "verdict")
     examples = materialize(examples.distinct(), "labelled-urls")
     held_out = hashed_part(CALIBRATION_FOLDS, "address") == 0
+    trial = _counted(examples.where(~held_out), order, min_context)
+    line = _calibrated(trial, examples.where(held_out))
+    model = _counted(examples, order, min_context)
+    return replace(model, slope=line.slope, intercept=line.intercept)
+
+
+def _counted(examples: DataFrame, order: int, min_context: int) -> UrlModel:
+    """The Markov models of rows (`address`, `verdict`), not yet calibrated."""
     longest = (
-        examples.where(~held_out)
-        .select("verdict", _grams(order))
+        examples.select("verdict", _grams(order))
         .groupBy("gram")
         .agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
     )
@@ -112,10 +119,9 @@ def train_url_model(labelled: DataFrame, order: int = 4, min_context: int = 3) -
     shares = look_up(counts, contexts, "context", "suffix").selectExpr(
         "suffix", *(f"{verdict} / {verdict}_mass AS {verdict}_share" for verdict in VERDICTS)
     )
-    model = UrlModel(
+    return UrlModel(
         order, materialize(shares, "url-shares"), contexts.drop("allow_mass", "block_mass")
     )
-    return _calibrated(model, examples.where(held_out))
 
 
 def filter_urls(

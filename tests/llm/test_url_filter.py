@@ -74,7 +74,7 @@ def test_ratios_are_witten_bell_and_separate_held_out_urls(spark):
     judged = url_filter.filter_urls(pages, [], model)
     assert not re.search("Python|Arrow|Pandas|UDF", physical_plan(judged)) and model.slope != 1
 
-    counted = labelled.where(hashed_part(url_filter.CALIBRATION_FOLDS, "url") != 0).collect()
+    counted = labelled.collect()
     allowed, blocked = (
         [row.url for row in counted if row.verdict == verdict] for verdict in url_filter.VERDICTS
     )
@@ -91,6 +91,16 @@ def test_ratios_are_witten_bell_and_separate_held_out_urls(spark):
     ]
 
 
+def test_a_host_known_only_from_the_calibration_urls_is_blocked(spark):
+    rare = small_table(spark, [(f"qxzzyqj.test/{page}", "block") for page in range(40)], LABELLED)
+    rare = rare.where(hashed_part(url_filter.CALIBRATION_FOLDS, "url") == 0)
+    common = small_table(spark, made_up_urls(1, 50), LABELLED)
+    model = url_filter.train_url_model(common.union(rare))
+    assert model.shares.where("suffix = 'qxzzy' AND block_share > 0").count() == 1
+    pages = small_table(spark, [(1, "http://qxzzyqj.test/")], PAGES)
+    assert tuples(url_filter.filter_urls(pages, [], model), "verdict") == [("block",)]
+
+
 def test_an_untrained_model_allows_whatever_no_rule_blocks(spark):
     model = url_filter.train_url_model(small_table(spark, [], LABELLED))
     rows = [
