@@ -8,12 +8,14 @@ from leadwise.llm import (
     embedding_join,
     html_extraction,
     jaccard_join,
+    mixing,
     packing,
     secret_scan,
     token_counts,
     toxicity,
     url_filter,
     warc,
+    whitening,
 )
 from leadwise.llm.starter_findings import starter_findings
 from leadwise.llm.starter_pages import starter_pages
@@ -28,6 +30,9 @@ URL_RULES = (
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 )
+# Fixed-point codes of embedding entries: steps per unit, and the code of zero.
+CODE_STEPS, ZERO_CODE = 64, 1_000_000
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def section_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,3 +115,40 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", _held_out().alias("held_out"), "score", "predicted", "worst_word"
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A row per usable vector and leading component, with the vector in fixed-point codes.
+
+    `deviation` is the vector's exact squared distance from the mean, times the square of their
+    number `n`; it is null if that exceeds 64 bits. A vector whose codes do is unusable.
+    """
+    code = f"try_add(floor({CODE_STEPS} * double(entry)), {ZERO_CODE})"
+    vectors = read_table(spark, sf_dir, "embeddings").selectExpr(
+        "vec_id", f"transform(embedding, entry -> {code}) AS embedding"
+    )
+    model = whitening.fit_whitening(vectors)
+    n = F.lit(model.count).cast("long")
+    sums = F.lit(model.sums).cast("array<long>")
+    offsets = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    deviation = F.aggregate(squares, F.expr("0L"), lambda total, square: F.try_add(total, square))
+    coordinates = whitening.whiten(vectors.withColumn("deviation", deviation), model).select(
+        "vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened")
+    )
+    return coordinates.where("place IS NOT NULL").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document a curriculum takes that ramps up to the `SOURCE_WEIGHTS`."""
+    sizes = mixing.measure_documents(read_table(spark, sf_dir, "documents"))
+    schedule = mixing.ramp_schedule(sizes, SOURCE_WEIGHTS)
+    return mixing.words_taken(mixing.mix_sources(sizes, schedule))

@@ -86,9 +86,9 @@ def train_url_model(labelled: DataFrame, order: int = 4, min_context: int = 3) -
     """Learn from rows (`url`, `verdict` allow or block); other rows are ignored.
 
     Contexts are up to `order` characters long, but one that a verdict has seen fewer than
-    `min_context` times is left to its shorter ones, so the order varies with the evidence. The ratio
-    is calibrated on a fifth of the URLs under a model of the others, with both verdicts weighted
-    equally. The model that is returned counts all URLs, and repeated ones once.
+    `min_context` times is left to its shorter ones, so the order varies with the evidence. The
+    ratio is calibrated on a fifth of the URLs under a model of the others, with both verdicts
+    weighted equally. The model that is returned counts all URLs, and repeated ones once.
     """
     examples = labelled.where(F.col("verdict").isin(*VERDICTS)).select(_address(), "verdict")
     examples = materialize(examples.distinct(), "labelled-urls")
