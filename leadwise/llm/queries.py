@@ -17,7 +17,7 @@ from leadwise.llm import (
     warc,
     whitening,
 )
-from leadwise.llm.starter_findings import starter_findings
+from leadwise.llm.starter_findings import starter_forest
 from leadwise.llm.starter_pages import starter_pages
 from leadwise.llm.tables import broadcast_if_small, read_table
 from leadwise.llm.url_filter import UrlRule
@@ -43,9 +43,9 @@ def section_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every candidate secret with the forest's verdict, and only a hint at its value."""
-    forest = secret_scan.train_secret_forest(starter_findings(spark))
-    findings = secret_scan.scan_secrets(read_table(spark, sf_dir, "documents"), forest)
-    preview = F.concat(F.left("value", F.lit(4)), F.lit("...")).alias("preview")
+    documents = read_table(spark, sf_dir, "documents")
+    findings = secret_scan.scan_secrets(documents, starter_forest(spark))
+    preview = F.expr("concat(left(value, least(4, length(value) DIV 4)), '...') AS preview")
     return findings.select("doc_id", "start", "end", "score", "is_secret", preview)
 
 
@@ -113,7 +113,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     scores = toxicity.score_toxicity(documents, toxicity_model(spark, sf_dir))
     return scores.select(
-        "doc_id", _held_out().alias("held_out"), "score", "predicted", "worst_word"
+        "doc_id", _held_out().alias("held_out"), "score", "predicted", "worst_passage"
     )
 
 

@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,18 +19,33 @@ from leadwise.sources.scratch import materialize
 
 CONTEXT_CHARS = 40
 MASK = "[SECRET]"
+FINDING = ("value", "before", "after", "path")
 
-# A private key; a value given to a name like `password` or in a URL; any long token but a word.
+# A key runs to its end line. One that was cut off takes the headers and encoded lines that follow.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z0-9]++ )*?PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]*+-----"
+    r"|(?:(?:\s|\\[rn])*+(?:[\w-]++: [^\r\n\\]*+|[\w+/=]{20,}+|[\w+/=]++(?![^\r\n\\\"'])))*+)"
+)
+_ASSIGNED = (
+    r"(?<=(?i:password|passwd|pwd|secret|token|key)[\"']? ?[=:] ?[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|[^\s\"',;]++)"
+)
+# The second form finds the password behind a user name of any length.
+_IN_URL = r"(?<=\S:)(?:(?<=://[\w.%+-]{0,40}:)[^\s@/]++|[^\s@/:]++)(?=@)"
+_ANNOUNCED = (
+    r"(?<=[rsRS] )(?<=(?i:bearer|(?:password|secret|token|key) is) )"
+    r"(?![\p{L}-]++\p{Punct}?(?!\S))[^\s\"',;]++"
+)
+_UNNAMED = (
+    r"(?=[\w+/-]{16})(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]++(?:\.[\w-]{10,}+)*+(?:==?(?!\w))?"
+)
+
+# A private key; a value of any length that is given to a name like `password`, stands in a URL or
+# is announced in prose; and without any of that, a token of 16 or more characters that is no word.
 CANDIDATE = (
-    r"(?<![\w+/-])(?=[^\s]{8})(?:"
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-    r"(?:(?s:.{0,8000}?)-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*+)"
-    r"|(?<=[=:] ?[\"']?)(?:"
-    r"(?<=(?i:password|passwd|pwd|secret|token|key)[\"']? ?[=:] ?[\"']?)[^\s\"',;]{8,}+"
-    r"|(?<=://[\w.-]{1,40}:)[^\s@/]{6,200}+(?=@))"
-    r"|(?<=[rsRS] )(?<=(?i:bearer|(?:password|secret|token|key) is) )"
-    r"(?![\p{L}-]++\p{Punct}?(?!\S))[^\s\"',;]{8,}+"
-    r"|(?=[\w+/-]{16})(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]++(?:\.[\w-]{10,}+){0,2}(?:==?(?!\w))?)"
+    rf"(?<![\w+/-])(?:{_PRIVATE_KEY}|(?<=[=:] |[=:\"'])(?:{_IN_URL}|{_ASSIGNED})"
+    rf"|{_ANNOUNCED}|{_UNNAMED})"
 )
 
 # How the credentials of some well-known services begin.
@@ -65,35 +80,51 @@ class SecretForest:
     votes: str
     dictionary: Sequence[str]
 
+    @classmethod
+    def of(
+        cls, model: RandomForestClassificationModel, dictionary: Sequence[str]
+    ) -> "SecretForest":
+        votes = [_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees]
+        return cls(f"({' + '.join(votes)}) / {len(votes)}", tuple(dictionary))
+
 
 def train_secret_forest(
+    findings: DataFrame, dictionary: Sequence[str] = DICTIONARY, **settings: int
+) -> SecretForest:
+    """`fit_trees` with its `settings`, and write the trees out as SQL."""
+    return SecretForest.of(fit_trees(findings, dictionary, **settings), dictionary)
+
+
+def finding_features(dictionary: Sequence[str] = DICTIONARY) -> Column:
+    """What the forest reads of a finding (`value`, `before`, `after`, `path`), as an array."""
+    return _features(*(F.coalesce(name, F.lit("")) for name in FINDING), dictionary)
+
+
+def fit_trees(
     findings: DataFrame,
     dictionary: Sequence[str] = DICTIONARY,
     trees: int = 31,
     depth: int = 10,
     max_findings: int = 200_000,
-) -> SecretForest:
+) -> RandomForestClassificationModel:
     """Fit on findings (`value`, `before`, `after`, `path`, `is_secret`) that someone has triaged.
 
     At most `max_findings` are drawn, by hash. Rows without a value or label are ignored, and it is
     an `InputError` if none are left.
     """
-    columns = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
     labelled = materialize(findings.where("value != '' AND is_secret IS NOT NULL"), "findings")
     if labelled.isEmpty():
         raise InputError("there are no labelled findings to learn from")
-    drawn = draw(labelled, max_findings, *columns, "is_secret")
+    drawn = draw(labelled, max_findings, *FINDING, "is_secret")
     examples = drawn.select(
-        array_to_vector(_features(*columns, dictionary)).alias("features"),
+        array_to_vector(finding_features(dictionary)).alias("features"),
         F.col("is_secret").cast("double").alias("label"),
     ).persist()
     try:
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1)
-        forest = learner.setFeatureSubsetStrategy("0.5").fit(examples)
+        return learner.setFeatureSubsetStrategy("0.5").fit(examples)
     finally:
         examples.unpersist()
-    votes = [_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees]
-    return SecretForest(f"({' + '.join(votes)}) / {trees}", tuple(dictionary))
 
 
 def scan_secrets(
@@ -104,7 +135,8 @@ def scan_secrets(
     `start` and `end` are code points, `score` is the forest's vote, and `is_secret` tells if that
     reaches `threshold`. With `value`, `before`, `after` and `path`, the rows can be triaged and fed
     back to `train_secret_forest`. A null or empty text has no candidates, a null path is empty, a
-    repeated row is reported once, and other columns are ignored.
+    repeated row is reported once, other columns are ignored, and no rows give none. Texts and
+    candidates may be of any length.
     """
     rows = documents.select("doc_id", "text", F.col(path).alias("path"))
     candidates = (
@@ -192,6 +224,11 @@ def _features(
         return before.rlike(rf"(?i)(?:{words})s?(?:\W+is)?\W*$")
 
     words = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
+    # A long user name fills the whole context, or is a candidate itself and leaves only the colon.
+    in_url = before.rlike(rf"(?://[^\s/]*|^\S{{{CONTEXT_CHARS - 1}}}|^):$")
+    in_url &= after.startswith("@")
+    # A host such as example.org says nothing about the value beside it.
+    example_word = rf"(?i)(?<![a-z.@/])(?:{EXAMPLE_WORDS})(?![a-z]|\.\w)"
     features = {
         "length": length,
         "class changes": F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]")) / length,
@@ -205,9 +242,10 @@ def _features(
         "dictionary coverage": share(f"(?i){words}"),
         "settings path": path.rlike(f"(?i){SETTINGS_PATHS}"),
         "example path": path.rlike(f"(?i){EXAMPLE_PATHS}"),
-        "named as a secret": named(SECRET_WORDS) | (before.endswith(":") & after.startswith("@")),
+        "named as a secret": named(SECRET_WORDS) | in_url,
+        "named as a password": named("passw(?:or)?d|pwd") | in_url,
         "named as an identifier": named(IDENTIFIER_WORDS),
-        "called an example": F.concat(before, after).rlike(rf"(?i)(?<![.@])(?:{EXAMPLE_WORDS})"),
+        "called an example": F.concat_ws(" ", before, after).rlike(example_word),
     }
     return F.array(*(feature.cast("double") for feature in features.values()))
 
@@ -220,4 +258,6 @@ def _tree_sql(lines: Iterator[str]) -> str:
     feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
     below = _tree_sql(lines)
     next(lines)
-    return f"if(c.features[{feature}] <= {threshold}D, {below}, {_tree_sql(lines)})"
+    above = _tree_sql(lines)
+    split = f"if(c.features[{feature}] <= {threshold}D, {below}, {above})"
+    return below if below == above else split

@@ -6,12 +6,14 @@ often mistaken for one. None of them opens anything.
 
 import re
 import string
-from collections.abc import Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadwise.llm.secret_scan import DICTIONARY
+from leadwise.llm.secret_scan import DICTIONARY, SecretForest, train_secret_forest
+from leadwise.session import small_table
 
 SYLLABLES = [
     start + vowel for start in ("", *"bdghlmnrstw", "ch", "nd", "st", "th") for vowel in "aeio"
@@ -32,97 +34,135 @@ SYMBOLS = {
     "syllable": SYLLABLES,
     "SYLLABLE": [syllable.upper() for syllable in (*SYLLABLES, "th", "sch", "nt", "r", "n")],
     "x": ["x"],
+    "constant": ["true", "false", "null", "None", "required", "TODO", "****", "...", "$VALUE", "="],
 }
 
+PASSWORDS = ("password: ", 'password = "', "DB_PASSWD=", '"pwd": "')
 NAMED = ('token = "', "API_KEY=", '"secret": "', "password: ", "Bearer ", "the access key is ")
 IDENTIFIED = ("commit ", "sha256: ", 'checksum = "', '"id": "', "etag: ", "revision ", "md5 ")
 IN_PROSE = ("", "and then ", "as follows.\n", "see ", "first | ", "(")
 ANYWHERE = NAMED + IN_PROSE
-PATHS = ("", "web", "src/main.py", ".env", "deploy/app.yaml", "tests/test_api.py", "docs/intro.md")
+UNTELLING_NAMES = ("MAILER=", "upstream: ", 'signing = "')
+CALLED_EXAMPLES = ('for example, token = "', "a dummy API_KEY=", 'FAKE_SECRET = "')
 
-# Shapes of values, each with the texts that it may follow.
+ENDINGS = ("", ",", " and so on", "\n", " at https://example.org", " # rotate monthly")
+DISCLAIMERS = (" # a fake value", " (just an example)", " is a placeholder")
+
+SETTINGS_FILES = (".env", "deploy/app.yaml", "config/production.ini")
+OTHER_FILES = ("", "web", "src/main.py", "forum")
+LIVE_FILES = SETTINGS_FILES + OTHER_FILES
+EXAMPLE_FILES = ("tests/test_api.py", "docs/intro.md", "fixtures/user.json", ".env.example")
+ANY_FILE = LIVE_FILES + EXAMPLE_FILES
+
+
+class Kind(NamedTuple):
+    """A shape of values, with the texts before and after them and the paths where they occur."""
+
+    shape: str
+    before: tuple[str, ...]
+    path: tuple[str, ...] = ANY_FILE
+    after: tuple[str, ...] = ENDINGS
+
+
+# What a service issued is a secret wherever it lies. A merely random value is one by its name or by
+# lying in a settings file, and is none in tests and documentation or where it is called an example.
 SECRETS = (
-    ("AKIA{CAPITAL:16}", IN_PROSE),
-    ("ASIA{CAPITAL:16}", ANYWHERE),
-    ("ghp_{mixed:36}", ANYWHERE),
-    ("xoxb-{digit:12}-{digit:12}-{mixed:24}", ANYWHERE),
-    ("sk_live_{mixed:24-40}", ANYWHERE),
-    ("AIza{mixed:35}", ANYWHERE),
-    ("eyJ{mixed:20-40}.eyJ{mixed:30-90}.{mixed:43}", ANYWHERE),
-    ("-----BEGIN PRIVATE KEY-----\n{base64:60-300}\n-----END PRIVATE KEY-----", ANYWHERE),
-    ("{hex:32-64}", NAMED),
-    ("{HEX:32-64}", NAMED),
-    ("{mixed:16-48}", NAMED),
-    ("{base64:40}", NAMED),
-    ("{typed:8-20}", NAMED),
-    ("{syllable:3-5}{digit:2-4}{typed:1-2}", NAMED),
+    Kind("AKIA{CAPITAL:16}", IN_PROSE),
+    Kind("ASIA{CAPITAL:16}", ANYWHERE),
+    Kind("ghp_{mixed:36}", ANYWHERE),
+    Kind("xoxb-{digit:12}-{digit:12}-{mixed:24}", ANYWHERE),
+    Kind("sk_live_{mixed:24-40}", ANYWHERE),
+    Kind("AIza{mixed:35}", ANYWHERE),
+    Kind("eyJ{mixed:20-40}.eyJ{mixed:30-90}.{mixed:43}", ANYWHERE),
+    Kind("-----BEGIN PRIVATE KEY-----\n{base64:60-900}\n-----END PRIVATE KEY-----", ANYWHERE),
+    Kind("{hex:32-64}", NAMED, LIVE_FILES),
+    Kind("{HEX:32-64}", NAMED, LIVE_FILES),
+    Kind("{mixed:16-48}", NAMED, LIVE_FILES),
+    Kind("{base64:40-300}", NAMED, LIVE_FILES),
+    Kind("{typed:8-20}", NAMED, LIVE_FILES),
+    Kind("{typed:4-8}", PASSWORDS, LIVE_FILES),
+    Kind("{syllable:2-5}{digit:1-4}{typed:0-2}", PASSWORDS + NAMED, LIVE_FILES),
+    Kind("{mixed:4-40}", ("db://admin:", "https://ci-bot:"), LIVE_FILES, ("@host/app",)),
+    Kind("{mixed:24-48}", UNTELLING_NAMES, SETTINGS_FILES),
 )
 LOOK_ALIKES = (
-    ("{hex:32-64}", IDENTIFIED + IN_PROSE),
-    ("{HEX:32-64}", IDENTIFIED + IN_PROSE),
-    ("{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}", IDENTIFIED + IN_PROSE),
-    ("{base64:20-200}", (*IDENTIFIED, "image/png;base64,")),
-    ("{digit:16-24}", IDENTIFIED + IN_PROSE),
-    ("{digit:4}-{digit:4}-{digit:4}-{digit:4}", IN_PROSE),
-    ("{SYLLABLE:7-14}", IN_PROSE),
-    ("{syllable:4-8}-{syllable:4-8}{digit:0-4}", IN_PROSE),
-    ("{Word:3-6}{digit:0-2}", ANYWHERE),
-    ("{WORD_:1-4}HERE", ANYWHERE),
-    ("{word_:1-4}value", ANYWHERE),
-    ("<{word_:1-3}key>", NAMED),
-    ("{word/:3-8}{digit:0-5}", IN_PROSE),
-    ("{x:8-40}", ANYWHERE),
-    ("ghp_{x:20-36}", ANYWHERE),
-    ("sk_live_{word_:2-4}here", ANYWHERE),
-    ("AKIA{CAPITAL:9}EXAMPLE", ANYWHERE),
+    Kind("{hex:32-64}", NAMED, EXAMPLE_FILES),
+    Kind("{mixed:16-48}", NAMED, EXAMPLE_FILES),
+    Kind("{typed:4-20}", PASSWORDS + NAMED, EXAMPLE_FILES),
+    Kind("{hex:32-64}", NAMED, LIVE_FILES, DISCLAIMERS),
+    Kind("{typed:4-20}", PASSWORDS + NAMED, LIVE_FILES, DISCLAIMERS),
+    Kind("{mixed:16-48}", CALLED_EXAMPLES, LIVE_FILES),
+    Kind("{mixed:24-48}", UNTELLING_NAMES + IN_PROSE, OTHER_FILES + EXAMPLE_FILES),
+    Kind("{hex:32-64}", IDENTIFIED + IN_PROSE),
+    Kind("{HEX:32-64}", IDENTIFIED + IN_PROSE),
+    Kind("{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}", IDENTIFIED + IN_PROSE),
+    Kind("{base64:20-200}", (*IDENTIFIED, "image/png;base64,")),
+    Kind("{digit:16-24}", IDENTIFIED + IN_PROSE),
+    Kind("{digit:4}-{digit:4}-{digit:4}-{digit:4}", IN_PROSE),
+    Kind("{SYLLABLE:7-14}", IN_PROSE),
+    Kind("{syllable:4-8}-{syllable:4-8}{digit:0-4}", IN_PROSE),
+    Kind("{syllable:1-4}", ("key: ", "token=", 'sort_key = "')),
+    Kind("{syllable:2-5}{digit:0-3}", ("mailto:", "email:"), after=("@example.org",)),
+    Kind("{digit:1-3}", ("key: ", "token=")),
+    Kind("{constant:1}", PASSWORDS + NAMED),
+    Kind("{Word:1-6}{digit:0-2}", ANYWHERE),
+    Kind("{WORD_:1-4}HERE", ANYWHERE),
+    Kind("{word_:1-4}value", ANYWHERE),
+    Kind("<{word_:1-3}key>", NAMED),
+    Kind("{word/:3-8}{digit:0-5}", IN_PROSE),
+    Kind("{x:3-40}", ANYWHERE),
+    Kind("ghp_{x:20-36}", ANYWHERE),
+    Kind("sk_live_{word_:2-4}here", ANYWHERE),
+    Kind("AKIA{CAPITAL:9}EXAMPLE", ANYWHERE),
+)
+
+_KINDS = (
+    "kind long, segments array<struct<text: string, symbols: array<string>, least: int, most: int>>"
+    ", before array<string>, path array<string>, after array<string>, is_secret boolean"
 )
 
 
-def _segments(shape: str) -> Column:
-    """A shape as (fixed text, symbol set, least count, most count), one after the other."""
+def _segments(shape: str) -> list[tuple[str, list[str], int, int]]:
+    """A shape as (fixed text, symbols, least count, most count), one after the other."""
     parts = re.findall(r"(?s)([^{]*)(?:\{(\S+?):(\d+)-?(\d*)\}|$)", shape)
-    rows = [
-        [text, name or "x", least or "0", most or least or "0"] for text, name, least, most in parts
+    return [
+        (text, SYMBOLS.get(name, []), int(least or 0), int(most or least or 0))
+        for text, name, least, most in parts
     ]
-    return F.lit(rows)
 
 
-def _one_of(choices: Column | Sequence[str], *salt: Column) -> Column:
-    choices = F.lit(choices if isinstance(choices, Column) else list(choices))
-    return F.get(choices, F.pmod(F.xxhash64("id", *salt), F.size(choices)).cast("int"))
+def _one_of(choices: Column | str, *salt: Column) -> Column:
+    return F.get(choices, F.pmod(F.xxhash64("kind", "nth", *salt), F.size(choices)).cast("int"))
 
 
 def starter_findings(spark: SparkSession, per_shape: int = 120) -> DataFrame:
     """Rows for `train_secret_forest`, the same in every run."""
-    shapes = [
-        F.struct(
-            _segments(shape).alias("segments"),
-            F.lit(list(contexts)).alias("contexts"),
-            F.lit(is_secret).alias("is_secret"),
-        )
-        for is_secret, group in ((True, SECRETS), (False, LOOK_ALIKES))
-        for shape, contexts in group
+    kinds = [
+        (number, _segments(shape), *places, number < len(SECRETS))
+        for number, (shape, *places) in enumerate(SECRETS + LOOK_ALIKES)
     ]
-    symbol_sets = F.map_from_arrays(
-        F.lit(list(SYMBOLS)),
-        F.array(*(F.split(F.lit(" ".join(symbols)), " ") for symbols in SYMBOLS.values())),
-    )
 
     def filled(segment: Column, place: Column) -> Column:
-        count = _one_of(F.sequence(segment[2].cast("int"), segment[3].cast("int")), place)
-        slots = F.array_repeat(segment[1], count)
-        drawn = F.transform(slots, lambda name, nth: _one_of(symbol_sets[name], place, nth))
-        return F.concat(segment[0], F.array_join(drawn, ""))
+        slots = F.array_repeat(place, _one_of(F.sequence(segment["least"], segment["most"]), place))
+        drawn = F.transform(slots, lambda _, slot: _one_of(segment["symbols"], place, slot))
+        return F.concat(segment["text"], F.array_join(drawn, ""))
 
-    shape = F.get(F.array(*shapes), (F.col("id") % len(shapes)).cast("int"))
+    before, after, path = (_one_of(name, F.lit(name)) for name in ("before", "after", "path"))
+    closing_quote = F.when(before.endswith('"'), '"').otherwise("")
     return (
-        spark.range(0, per_shape * len(shapes), numPartitions=1)
-        .withColumn("shape", shape)
+        small_table(spark, kinds, _KINDS)
+        .select("*", F.posexplode(F.array_repeat(F.lit(0), per_shape)).alias("nth", "unused"))
         .select(
-            F.array_join(F.transform("shape.segments", filled), "").alias("value"),
-            _one_of(F.col("shape.contexts"), F.lit("before")).alias("before"),
-            _one_of(("", '"', " and so on", ".\n"), F.lit("after")).alias("after"),
-            _one_of(PATHS, F.lit("path")).alias("path"),
-            "shape.is_secret",
+            F.array_join(F.transform("segments", filled), "").alias("value"),
+            before.alias("before"),
+            F.concat(closing_quote, after).alias("after"),
+            path.alias("path"),
+            "is_secret",
         )
     )
+
+
+@lru_cache(maxsize=1)
+def starter_forest(spark: SparkSession) -> SecretForest:
+    """The forest of the `starter_findings`. It depends on no input, so a session fits it once."""
+    return train_secret_forest(starter_findings(spark))

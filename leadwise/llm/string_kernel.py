@@ -1,135 +1,193 @@
-"""A support vector machine on words, with a subsequence kernel and Nyström landmarks.
+"""A support vector machine on windows of text, with a subsequence kernel and Nyström landmarks.
 
-The kernel (Lodhi and others, JMLR 2002) counts the subsequences that two words share, each damped
-by `DECAY` for every character that it skips, so `idxiot` stays close to `idiot`. Words are
-represented by their kernel values with a few landmark words (Williams and Seeger, NIPS 2000), which
-makes the machine linear. Its weights are then folded back onto the landmarks' subsequences, so that
-scoring a word costs the same however many landmarks there are.
+The kernel (Lodhi and others, JMLR 2002) counts the subsequences that two strings share, each damped
+by `DECAY` for every character that it skips. Blanks are characters like any other, so `mo ron`
+stays close to `moron`, and a phrase is more than its words. A window is represented by its kernel
+values with a few landmark strings (Williams and Seeger, NIPS 2000), which makes the machine linear.
+
+The fitted weights are folded back onto the landmarks' subsequences. A window's margin is then a sum
+over the subsequences in it, and running sums give it for all overlapping windows of a text at once.
+Strings are rows of `WINDOW` codes from `letters`, filled up with `NOTHING`.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
-from leadwise.llm.arrays import GOLDEN, code_points, runs, scramble, starts_of, unroll
+from leadwise.llm.arrays import unroll
+from leadwise.llm.letters import ALPHABET, NOTHING
 
 ORDERS = (3, 4, 5)
 MOST_GAPS = 2
-DECAY = 0.6
-GAP_BITS = np.uint64(3)
-FEATURES_AT_ONCE = 1 << 16
-
+DECAY = 0.7
+LONGEST_SPAN = ORDERS[-1] + MOST_GAPS
+WINDOW, STRIDE = 24, 4
+LETTERS_AT_ONCE = 1 << 15
+WINDOWS_AT_ONCE = 64
 
-def _patterns(length: int, order: int) -> np.ndarray:
-    """Every choice of `order` positions in a word that skips at most `MOST_GAPS` between them."""
-    shapes = np.array([(0, *rest) for rest in combinations(range(1, order + MOST_GAPS), order - 1)])
-    placed = (np.arange(length)[:, None, None] + shapes).reshape(-1, order)
-    return placed[placed[:, -1] < length]
 
+def as_strings(rows: Iterable[bytes]) -> np.ndarray:
+    """Rows of codes, each cut or filled up to the length of a window."""
+    joined = b"".join(row[:WINDOW].ljust(WINDOW, bytes([NOTHING])) for row in rows)
+    return np.frombuffer(joined, np.uint8).reshape(-1, WINDOW)
 
-def _subsequence_keys(letters: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    """A hash per word and pattern, with the number of skipped characters in its lowest bits."""
-    keys = letters[:, patterns[:, 0]]
-    for column in patterns.T[1:]:
-        keys *= GOLDEN
-        keys += letters[:, column]
-    gaps = patterns[:, -1] - patterns[:, 0] + 1 - patterns.shape[1]
-    return keys & ~GAP_BITS | gaps.astype(np.uint64)
 
+def _at(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Look up slots that are known to be in range, which takes half as long without the check."""
+    return table.take(slots, mode="wrap")
 
-def features(words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The words as sparse unit vectors, whose dot products are the normalised kernel.
 
-    Yields the places of some words in `words`, how many subsequences each has, and the keys and
-    values of these in order of word. A blank at each end lets the kernel see where a word begins.
-    """
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    letters = scramble(code_points(f" {'  '.join(words)} ").astype(np.uint64))
-    starts, damping = starts_of(lengths), DECAY ** np.arange(MOST_GAPS + 1, dtype=np.float32)
-    for length in np.unique(lengths):
-        patterns = [_patterns(length, order) for order in ORDERS]
-        width = sum(map(len, patterns))
-        members = np.flatnonzero(lengths == length)
-        for some in np.array_split(members, -(-len(members) * width // FEATURES_AT_ONCE)):
-            own = letters[starts[some, None] + np.arange(length)]
-            keys = np.hstack([_subsequence_keys(own, of_order) for of_order in patterns])
-            keys = np.sort(np.ascontiguousarray(keys)).ravel()
-            values, keys = damping[(keys & GAP_BITS).view(np.int64)], keys | GAP_BITS
-            is_first = np.append(True, keys[1:] != keys[:-1])
-            is_first[::width] = True
-            values = np.bincount(np.cumsum(is_first) - 1, values)
-            counts = np.count_nonzero(is_first.reshape(-1, width), axis=1)
-            norms = np.sqrt(np.add.reduceat(values * values, starts_of(counts)))
-            yield some, counts, keys[is_first], values / np.repeat(norms, counts)
+def _end_to_end(strings: np.ndarray) -> np.ndarray:
+    return np.pad(strings, ((0, 0), (0, LONGEST_SPAN))).ravel()
 
 
 class Landmarks:
-    """Landmark words, listed under each of their subsequences."""
-
-    def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        places, counts, keys, values = map(np.concatenate, zip(*features(words), strict=True))
-        order = np.argsort(keys, kind="stable")
-        self.owners, self.values = np.repeat(places, counts)[order], values[order]
-        self.firsts, self.counts = runs(keys[order])
-        self.keys = pd.Index(keys[order][self.firsts])
-        spectrum, axes = np.linalg.eigh(self.kernel(words))
-        self.whitening = axes[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-
-    def kernel(self, words: Sequence[str]) -> np.ndarray:
-        """The kernel of each word (rows) with each landmark (columns)."""
-        matrix = np.zeros((len(words), len(self.words)))
-        for places, counts, keys, values in features(words):
-            slot = self.keys.get_indexer(keys)
-            known = np.flatnonzero(slot >= 0)
-            match, nth = unroll(self.counts[slot[known]])
-            feature = known[match]
-            entry = self.firsts[slot[feature]] + nth
-            cells = np.repeat(places, counts)[feature] * len(self.words) + self.owners[entry]
-            np.add.at(matrix.ravel(), cells, values[feature] * self.values[entry])
+    """Landmark strings, listed under their subsequences.
+
+    Every subsequence of theirs has a *slot* in a trie. Those that they lack fall on unused slots.
+    """
+
+    def __init__(self, strings: np.ndarray):
+        self.strings, self.slot_count = strings, ALPHABET ** ORDERS[0]
+        self.children = np.zeros(0, np.intp)
+        for order in ORDERS[:-1]:
+            known = len(self.children)
+            slots = np.unique(self._features(strings, order)[1])
+            stems = slots[slots >= known]
+            self.children = np.pad(self.children, (0, self.slot_count - known))
+            self.children[stems] = self.slot_count + ALPHABET * np.arange(len(stems))
+            self.slot_count += ALPHABET * len(stems)
+        owners, slots, values = self._features(strings)
+        by_slot = np.argsort(slots, kind="stable")
+        self.owners, self.slots, self.values = owners[by_slot], slots[by_slot], values[by_slot]
+
+    def subsequences(
+        self, codes: np.ndarray, deepest: int = ORDERS[-1]
+    ) -> Iterator[tuple[int, float, np.ndarray]]:
+        """For each way to pick letters: its span, its damping, and the slot from each position."""
+        padded = np.pad(codes, (0, LONGEST_SPAN)).astype(np.intp)
+
+        def extended(stems: np.ndarray, order: int, first: int) -> Iterator[tuple]:
+            for offset in range(first, order + MOST_GAPS):
+                slots = stems + padded[offset : offset + len(codes)]
+                if order >= ORDERS[0]:
+                    yield offset + 1, DECAY ** (offset + 1 - order), slots
+                if order < deepest:
+                    longer = slots * ALPHABET if order < ORDERS[0] else _at(self.children, slots)
+                    yield from extended(longer, order + 1, offset + 1)
+
+        return extended(padded[: len(codes)] * ALPHABET, 2, 1)
+
+    def kernel(self, strings: np.ndarray) -> np.ndarray:
+        """The kernel of each string (rows) with each landmark (columns)."""
+        matrix = np.zeros((len(strings), len(self.strings)), np.float32)
+        edges = np.bincount(self.slots + 1, minlength=self.slot_count + 1).cumsum()
+        for first in range(0, len(strings), WINDOWS_AT_ONCE):
+            part = matrix[first : first + WINDOWS_AT_ONCE]
+            rows, slots, values = self._features(strings[first : first + WINDOWS_AT_ONCE])
+            feature, nth = unroll(edges[slots + 1] - edges[slots])
+            entry = edges[slots[feature]] + nth
+            cells = rows[feature] * len(self.strings) + self.owners[entry]
+            part.ravel()[:] = np.bincount(cells, values[feature] * self.values[entry], part.size)
         return matrix
 
-    def embed(self, words: Sequence[str]) -> np.ndarray:
-        """Nyström features: vectors whose dot products approximate the kernel."""
-        return self.kernel(words) @ self.whitening
+    def whitening(self) -> np.ndarray:
+        """The map from kernel values to Nyström features, whose products are near the kernel."""
+        spectrum, axes = np.linalg.eigh(self.kernel(self.strings).astype(float))
+        is_used = spectrum > 1e-5 * spectrum[-1]
+        return (axes[:, is_used] / np.sqrt(spectrum[is_used])).astype(np.float32)
+
+    def _features(self, strings: np.ndarray, deepest: int = ORDERS[-1]) -> list[np.ndarray]:
+        """The string, the slot and the damping of every subsequence in the strings."""
+        codes, found = _end_to_end(strings), []
+        for span, damping, slots in self.subsequences(codes, deepest):
+            places = np.flatnonzero((codes[: 1 - span] != NOTHING) & (codes[span - 1 :] != NOTHING))
+            rows = places // (WINDOW + LONGEST_SPAN)
+            found.append((rows, slots[places], np.full(len(places), damping)))
+        return list(map(np.concatenate, zip(*found, strict=True)))
+
 
+def _fit_linear_svm(points: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+    """Minimise the squared hinge loss by Newton steps (Keerthi and DeCoste, JMLR 2005).
+
+    The last weight is the bias, which is all but free of the penalty.
+    """
+    penalty = np.append(np.ones(points.shape[1] - 1), 1e-4) / cost
 
-def _fit_linear_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton steps (Keerthi and DeCoste, JMLR 2005)."""
+    def shortfall(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (points @ weights.astype(np.float32)), 0)
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signs * (points @ weights), 0) ** 2
+        return penalty @ weights**2 + (shortfall(weights) ** 2).sum()
 
     weights = np.zeros(points.shape[1])
     for _ in range(50):
-        support = signs * (points @ weights) < 1
-        weighted = points[support].T * costs[support]
-        curvature = weighted @ points[support] + np.eye(len(weights))
-        step = np.linalg.solve(curvature, weighted @ signs[support]) - weights
+        support = np.flatnonzero(shortfall(weights))
+        curvature, pull = np.diag(penalty), np.zeros(len(weights))
+        for some in np.array_split(support, len(support) // 1024 + 1):
+            block = points[some].astype(float)
+            curvature += block.T @ block
+            pull += signs[some] @ block
+        step = np.linalg.solve(curvature, pull) - weights
+        before = loss(weights)
         weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
-        if np.linalg.norm(step) < 1e-6:
+        if loss(weights) > before * (1 - 1e-5):
             break
     return weights
 
 
-class WordMachine:
-    """A fitted machine, as a weight per subsequence. Margins above 0 are on the positive side."""
-
-    def __init__(
-        self, landmarks: Landmarks, words: Sequence[str], signs: np.ndarray, costs: np.ndarray
-    ):
-        points = np.column_stack([landmarks.embed(words), np.ones(len(words))])
-        weights = _fit_linear_svm(points, signs, costs)
-        shares = landmarks.values * (landmarks.whitening @ weights[:-1])[landmarks.owners]
-        self.keys, self.bias = landmarks.keys, weights[-1]
-        # The zero at the end is the weight of every subsequence that no landmark has.
-        self.weights = np.append(np.add.reduceat(shares, landmarks.firsts), 0)
-
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        margins = np.full(len(words), self.bias)
-        for places, counts, keys, values in features(words):
-            terms = self.weights[self.keys.get_indexer(keys)] * values
-            margins[places] += np.add.reduceat(terms, starts_of(counts))
-        return margins
+@dataclass(frozen=True, eq=False)
+class Machine:
+    """A margin is the kernel values with the `landmarks` times `coefficients`, plus `bias`."""
+
+    landmarks: np.ndarray
+    coefficients: np.ndarray
+    bias: float
+
+    @classmethod
+    def fit(
+        cls, landmarks: np.ndarray, windows: np.ndarray, signs: np.ndarray, cost: float
+    ) -> "Machine":
+        index = Landmarks(landmarks)
+        whitening = index.whitening()
+        points = np.ones((len(windows), whitening.shape[1] + 1), np.float32)
+        for some in np.array_split(np.arange(len(windows)), len(windows) // 2048 + 1):
+            points[some, :-1] = index.kernel(windows[some]) @ whitening
+        weights = _fit_linear_svm(points, signs, cost)
+        return cls(landmarks, whitening @ weights[:-1], float(weights[-1]))
+
+
+class Scanner:
+    """A machine as a weight per subsequence, for scoring whole texts."""
+
+    def __init__(self, machine: Machine):
+        self.landmarks, self.bias = Landmarks(machine.landmarks), machine.bias
+        self.weights = np.zeros(self.landmarks.slot_count, np.float32)
+        shares = self.landmarks.values * machine.coefficients[self.landmarks.owners]
+        slots, inverse = np.unique(self.landmarks.slots, return_inverse=True)
+        self.weights[slots] = np.bincount(inverse, shares)
+
+    def margins(self, codes: np.ndarray) -> np.ndarray:
+        """The margin of the window at every `STRIDE`th position. Above 0 is the positive side."""
+        sums = [
+            self._sums(codes[first : first + LETTERS_AT_ONCE + WINDOW])[: LETTERS_AT_ONCE // STRIDE]
+            for first in range(0, len(codes), LETTERS_AT_ONCE)
+        ]
+        return np.concatenate([np.empty(0), *sums]) + self.bias
+
+    def margins_of(self, strings: np.ndarray) -> np.ndarray:
+        return self.margins(strings.ravel())[:: WINDOW // STRIDE]
+
+    def _sums(self, codes: np.ndarray) -> np.ndarray:
+        """A window holds the subsequences that end by its end, less those that start before it."""
+        by_shape = defaultdict(float)
+        for span, damping, slots in self.landmarks.subsequences(codes):
+            by_shape[span, damping] += _at(self.weights, slots)
+        changes = np.zeros(len(codes) + WINDOW)
+        for (span, damping), weights in by_shape.items():
+            damped = (weights * damping).astype(float)
+            changes[span - 1 : span - 1 + len(codes)] += damped
+            changes[WINDOW:] -= damped
+        return np.cumsum(changes)[WINDOW - 1 : -1 : STRIDE]

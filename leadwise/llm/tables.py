@@ -2,8 +2,9 @@
 
 import math
 import string
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadwise.session import shuffle_partitions
@@ -62,28 +63,60 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a written table against `BROADCAST_BYTES`. Nested values never count as fitting."""
+def _size(table: DataFrame) -> Column | None:
+    """An aggregate for the bytes that a table takes in memory; None if it has nested values."""
     width = F.lit(16 * len(table.columns))
     for name, kind in table.dtypes:
         if kind.startswith(("array", "map", "struct")):
-            return False
+            return None
         if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(name), F.lit(0))
-    return (table.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
+    return F.coalesce(F.sum(width), F.lit(0))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a written table against `BROADCAST_BYTES`. Nested values never count as fitting."""
+    size = _size(table)
+    return size is not None and table.agg(size).first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+class Written(NamedTuple):
+    """A scratch table, with what was measured while it was written."""
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+    figures: list
+
+    def for_join(self, derived: DataFrame | None = None) -> DataFrame:
+        """The table, or one `derived` from it that is no larger, broadcast if it is small."""
+        rows = self.rows if derived is None else derived
+        return F.broadcast(rows) if self.is_small else rows
+
+
+def write_measured(rows: DataFrame, label: str, *figures: Column) -> Written:
+    """Materialize rows, taking their count, size and aggregate `figures` in the same job."""
+    size, seen = _size(rows), Observation()
+    wanted = [F.count("*"), F.lit(False) if size is None else size <= BROADCAST_BYTES, *figures]
+    named = [figure.alias(f"figure{place}") for place, figure in enumerate(wanted)]
+    written = materialize(rows.observe(seen, *named), label)
+    count, is_small, *found = seen.get.values()
+    return Written(written, count, is_small, found)
+
+
+def look_up(rows: DataFrame, table: DataFrame | Written, key: str, spread_by: str) -> DataFrame:
     """Left join a written table with one row per key, however many of `rows` share a key.
 
     A table too large to broadcast is joined on the key and a salt made from `spread_by`. Each of
     its rows is copied only to the salts that ask for it, so hot keys needn't be known beforehand.
     """
-    if fits_broadcast(table):
+    is_small = table.is_small if isinstance(table, Written) else fits_broadcast(table)
+    table = table.rows if isinstance(table, Written) else table
+    if is_small:
         return rows.join(F.broadcast(table), key, "left")
     salted = rows.withColumn("_salt", hashed_part(shuffle_partitions(rows.sparkSession), spread_by))
     copies = salted.select(key, "_salt").distinct().join(table, key)
@@ -92,5 +125,5 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents, with their columns as they are, whose `doc_id` is not among `ids`."""
-    unwanted = broadcast_if_small(materialize(ids.select("doc_id"), "unwanted-ids"))
+    unwanted = write_measured(ids.select("doc_id"), "unwanted-ids").for_join()
     return documents.join(unwanted, "doc_id", "left_anti").select(documents["*"])

@@ -1,61 +1,69 @@
 """Scoring toxicity with a subsequence-kernel support vector machine trained on sentences.
 
-A sentence is as toxic as its worst word, so the machine is trained in multiple-instance form: every
-word of a clean sentence is a negative, and a toxic sentence is represented by one *witness* word.
+The machine reads overlapping windows of text, blanks included (see `string_kernel`). A sentence is
+as toxic as its worst window, so training takes the multiple-instance form: every window of a clean
+sentence is a negative, and a toxic sentence stands for its witness (see `toxic_sentences`).
 """
 
-from collections.abc import Iterator
+import random
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress, repeat
+from itertools import chain, cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.llm.arrays import blocks, runs, unroll
+from leadwise.llm.letters import BLANK, FIRST_LATIN, FIRST_SHARED, NOTHING, Letters, fold
 from leadwise.llm.logistic import fit_logistic
-from leadwise.llm.string_kernel import Landmarks, WordMachine
-from leadwise.llm.tables import broadcast_if_small, hashed_share, text_or_empty, without_ids
-from leadwise.llm.words import split_words
+from leadwise.llm.string_kernel import STRIDE, WINDOW, Machine, Scanner, as_strings
+from leadwise.llm.tables import hashed_share, text_or_empty, without_ids, write_measured
+from leadwise.llm.toxic_sentences import BLOCK_BYTES, Witness, find_witnesses, sentences_of
 from leadwise.llm.workers import map_texts
-from leadwise.sources.scratch import materialize, short_lived_scratch
-
-BLOCK_BYTES = 2 << 20
-REMEMBERED_WORDS = 300_000
-SENTENCE_END = r"(?<=[.!?])\s+|\n"
-STEM_LENGTHS = range(4, 10)
-WITNESSES_PER_TEXT = 3
-GAPPED_WITNESSES = 200
-NEGATIVES_PER_PASS = 1500
+from leadwise.sources.scratch import short_lived_scratch
+
 MARGINS = ("highest", "second", "top_mean")
+# `top_mean` is taken over one peak for every so many letters of a text.
+LETTERS_PER_PEAK = 200
+# The length of the part of a misjudged window that becomes a landmark.
+CULPRIT = 8
 # The calibration before any data: a constant, then a weight for each of the margins.
 PRIOR_WEIGHTS = np.array([0.0, 4.0, 1.0, 1.0])
+UNTRAINED = Machine(as_strings([b""]), np.zeros(1), -1.0)
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Bounds and settings of training.
+    """Every bound and setting of training. Scoring has none.
 
     Per class, at most about `sample_rows` texts and `sample_chars` characters are drawn by hash.
-    The machine sees the `max_witnesses` most frequent witnesses, and in each of its `passes` adds
-    the worst mistakes among the `max_clean_words` most frequent clean words to its negatives.
+    The `max_cues` best supported cues label up to `sentences_per_text` sentences of a toxic text,
+    and `max_witnesses` of these are the positives. They are joined by `gapped_copies` with an
+    inserted character, and set against `half_copies` that keep only half of the insult. Each of the
+    `passes` adds the `negatives_per_pass` clean windows that the machine so far rates worst.
     """
 
     sample_rows: int = 20_000
     sample_chars: int = 8_000_000
+    max_cues: int = 50_000
+    sentences_per_text: int = 8
     max_witnesses: int = 2000
-    max_clean_words: int = 100_000
+    gapped_copies: int = 2000
+    half_copies: int = 1000
+    negatives_per_pass: int = 1500
     landmarks: int = 600
     passes: int = 3
-    cost: float = 10.0
+    cost: float = 0.04
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, if there was anything to learn from, and the weights that calibrate it."""
+    """The machine, and the weights that turn a text's `MARGINS` into a probability."""
 
-    machine: WordMachine | None
+    machine: Machine
     calibration: np.ndarray
 
 
@@ -64,38 +72,49 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from rows (`text`, `toxic` 0 or 1), each a sentence or a whole document.
 
-    Rows with any other label or without text are ignored, and a repeated row counts once. Without a
-    word that sets toxic texts apart from clean ones, the model finds every text clean.
+    Rows with any other label or without text are ignored, and a repeated row counts once. If
+    nothing sets toxic texts apart from clean ones, as in an empty table, every text is found clean.
     """
     with short_lived_scratch(labelled.sparkSession):
-        sample = _sample(labelled, training)
-        occurrences = materialize(_sentence_words(sample), "sentence-words")
-        vocabulary = materialize(_count_sentences(occurrences), "vocabulary")
-        witnesses = _toxic_sentences(occurrences, vocabulary).groupBy("word").count()
-        positives = _most_frequent(witnesses, training.max_witnesses)
-        clean = vocabulary.where("clean > 0").selectExpr("word", "clean AS count")
-        negatives = _most_frequent(clean, training.max_clean_words)
-        if not positives or not negatives:
-            return ToxicityModel(None, PRIOR_WEIGHTS)
-        machine = _fit_machine(positives, negatives, training)
-        rows = np.array(sorted(_top_margins(sample, machine).select("toxic", *MARGINS).collect()))
+        sample, (clean_chars, toxic_chars) = _sample(labelled, training)
+        bounds = training.max_cues, training.sentences_per_text, training.max_witnesses
+        has_both = clean_chars and toxic_chars
+        witnesses = find_witnesses(sample, toxic_chars / clean_chars, *bounds) if has_both else []
+        if not witnesses:
+            return ToxicityModel(UNTRAINED, PRIOR_WEIGHTS)
+        clean = sample.where("toxic = 0")
+        usual = _worst_windows(clean, UNTRAINED, training.negatives_per_pass)
+        gapped = list(islice(_gapped(witnesses), training.gapped_copies))
+        halves = list(islice(_halved(witnesses, usual), training.half_copies))
+        machine = _fit_machine(clean, witnesses, gapped, usual, halves, training)
+        scored = _top_margins(sample, machine).select("toxic", *MARGINS).toArrow()
+
+    # A tenth of the altered copies count as short texts, or a gap would look like weak evidence.
+    scanner, rows = Scanner(machine), [np.column_stack([*scored.itercolumns()])]
+    for label, copies in enumerate([halves[::10], gapped[::10]]):
+        margins = np.clip(scanner.margins_of(as_strings(copies)), -1, 1)
+        rows += [[label, margin, -1, margin] for margin in margins]
+    rows = np.vstack(rows)
+    rows = rows[np.lexsort(rows.T)]
     inputs = np.column_stack([np.ones(len(rows)), rows[:, 1:]])
     return ToxicityModel(machine, fit_logistic(inputs, rows[:, 0], PRIOR_WEIGHTS))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per document (`doc_id`, `text`): `score` from 0 to 1, `predicted`, and its `worst_word`.
+    """Per document (`doc_id`, `text`): `score` from 0 to 1, `predicted`, and its `worst_passage`.
 
-    Every word of the text is scored, without a shuffle. A null text or one without words gets the
-    lowest score. Each row is scored by itself, repeated or not; other columns are ignored.
+    Every window of the text is scored, however long it is, and without a shuffle. The passage is
+    the window with the highest margin, the first on a tie, and null unless that is above 0. A null
+    text is empty and scores low. Each row is scored by itself, repeated or not; other columns are
+    ignored, and no rows give none.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     bias, *weights = model.calibration.tolist()
     terms = zip(weights, MARGINS, strict=True)
     score = 1 / (1 + F.exp(-sum((weight * F.col(name) for weight, name in terms), F.lit(bias))))
-    return _top_margins(texts, model.machine).select(
-        "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "worst_word"
-    )
+    predicted = (score >= 0.5).cast("int").alias("predicted")
+    margins = _top_margins(texts, model.machine)
+    return margins.select("doc_id", score.alias("score"), predicted, "worst_passage")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,162 +122,136 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return without_ids(documents, score_toxicity(documents, model).where("predicted = 1"))
 
 
-def _sample(labelled: DataFrame, training: ToxicityTraining) -> DataFrame:
-    """Thin each class to its number of rows, which needs no text to count, and then by size."""
+def _sample(labelled: DataFrame, training: ToxicityTraining) -> tuple[DataFrame, list[int | None]]:
+    """Thin each class by rows, which needs no text to count, then by size; give the sizes too."""
     rows = labelled.select(text_or_empty("text").alias("text"), F.col("toxic").cast("long"))
     rows = rows.where("toxic IN (0, 1)")
-    bounds = [(F.lit(1), training.sample_rows), (F.length("text"), training.sample_chars)]
-    for step, (size, bound) in enumerate(bounds):
-        totals = dict(rows.groupBy("toxic").agg(F.sum(size)).collect())
-        clean, toxic = (bound / (totals.get(label) or 1) for label in (0, 1))
+    totals = rows.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    sizes = [F.sum(F.when(F.col("toxic") == label, F.length("text"))) for label in (0, 1)]
+    for step, bound in enumerate([training.sample_rows, training.sample_chars]):
+        clean, toxic = (bound / (total or 1) for total in totals)
         lot = hashed_share("text", F.lit(step))
         # The first test needs no label, so it can run before the texts are joined to theirs.
         drawn = rows.where(lot < max(clean, toxic))
         drawn = drawn.where(lot < F.when(F.col("toxic") == 1, toxic).otherwise(clean))
-        rows = materialize(drawn.where("text != ''").distinct(), "toxicity-sample")
-    return rows
-
-
-def _sentence_words(sample: DataFrame) -> DataFrame:
-    """A row per sentence and word in it, with the label of the sentence's text."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "sentence", BLOCK_BYTES):
-            words = split_words(block["sentence"])
-            spelled = pa.array(words.distinct, pa.string()).take(words.codes)
-            yield block.drop_columns("sentence").take(words.rows).append_column("word", spelled)
+        written = write_measured(drawn.where("text != ''").distinct(), "toxicity-sample", *sizes)
+        rows, totals = written.rows, written.figures
+    return rows, totals
 
-    sentences = sample.select(
-        F.xxhash64("text").alias("text_key"), "toxic", F.split("text", SENTENCE_END).alias("parts")
-    ).select("text_key", "toxic", F.explode("parts").alias("sentence"))
-    keyed = sentences.withColumn("sentence_key", F.xxhash64("sentence"))
-    return map_texts(keyed, split, "text_key long, toxic long, sentence_key long, word string")
 
+def _gapped(witnesses: Sequence[Witness]) -> Iterator[bytes]:
+    """Witnesses with a blank, another letter or a doubled letter inside the insult."""
+    chance = random.Random(0)
+    for window, start, end in cycle(witnesses):
+        place = chance.randrange(start + 2, end - 1)
+        extra = chance.choice([BLANK, chance.randrange(FIRST_LATIN, FIRST_SHARED), window[place]])
+        yield window[:place] + bytes([extra]).strip(b"\0") + window[place:]
 
-def _count_sentences(occurrences: DataFrame) -> DataFrame:
-    """Per word, the distinct sentences of toxic and of clean texts that have it."""
-    distinct = occurrences.select("word", "toxic", "sentence_key").distinct()
-    return distinct.groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
-    )
 
-
-def _toxic_sentences(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Label the sentences that make a text toxic, each with its witness `word`.
-
-    A word's evidence is the lower confidence bound of the log odds of toxic to clean sentences, for
-    the word or for a stem of it, so that rare inflections support each other. Of a toxic text's
-    sentences, those few are taken whose best word comes close to the text's best; the others may
-    well be harmless and get no label.
-    """
-    toxic, clean = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
-    odds = (toxic or 1) / (clean or 1)
-    stems = [F.substring(F.concat("word", F.lit(" ")), 1, length) for length in STEM_LENGTHS]
-    stem = F.explode(F.array_distinct(F.array(*stems, F.concat("word", F.lit(" ")))))
-    stemmed = vocabulary.withColumn("stem", stem)
-    for_stem, against = F.sum("toxic") + odds / (1 + odds), F.sum("clean") + 1 / (1 + odds)
-    bound = F.log(for_stem / against / odds) - 2 / F.sqrt(for_stem)
-    telling = stemmed.groupBy("stem").agg(bound.alias("evidence")).where("evidence > 0")
-    cues = stemmed.join(telling, "stem").groupBy("word").agg(F.max("evidence").alias("evidence"))
-
-    best = F.max(F.struct("evidence", "word")).alias("best")
-    cued = occurrences.join(broadcast_if_small(materialize(cues, "cues")), "word")
-    sentences = cued.where("toxic = 1").groupBy("text_key", "sentence_key")
-    in_text = Window.partitionBy("text_key").orderBy(F.desc("best.evidence"), "sentence_key")
-    chosen = (F.row_number().over(in_text) <= WITNESSES_PER_TEXT) & (
-        F.col("best.evidence") >= 0.85 * F.first("best.evidence").over(in_text)
-    )
-    labelled = sentences.agg(best).withColumn("chosen", chosen).where("chosen")
-    return labelled.select("sentence_key", "best.word").distinct()
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> dict[str, int]:
-    top = counts.orderBy(F.desc("count"), F.xxhash64("word")).limit(limit).toArrow()
-    return dict(zip(top["word"].to_pylist(), top["count"].to_pylist(), strict=True))
+def _halved(witnesses: Sequence[Witness], clean: Sequence[bytes]) -> Iterator[bytes]:
+    """Witnesses that turn into clean text in the middle of the insult, or start as such."""
+    chance = random.Random(0)
+    for (window, start, end), other in zip(cycle(witnesses), cycle(clean)):
+        middle, other = (start + end) // 2, other.rstrip(b"\0")
+        yield chance.choice([window[: middle + 1] + other, other[:middle] + window[middle:]])
 
 
 def _fit_machine(
-    witnesses: dict[str, int], clean: dict[str, int], training: ToxicityTraining
-) -> WordMachine:
-    """Fit on the most common clean words, then again with those that the machine rates worst.
-
-    Half the landmarks are witnesses, and the rest are the worst mistakes of every pass. Frequent
-    witnesses are also shown with a gap at each place, so that no weight rests on adjacency alone.
+    clean: DataFrame,
+    witnesses: Sequence[Witness],
+    gapped: list[bytes],
+    usual: list[bytes],
+    halves: list[bytes],
+    training: ToxicityTraining,
+) -> Machine:
+    """Fit against `usual` windows, and then again with those of `clean` that are rated worst.
+
+    Up to half the landmarks are the commonest insults and their halves. The rest are the parts of
+    misjudged windows that were to blame, and then common words.
     """
-    gapped = {
-        f"{word[:place]}*{word[place:]}": count / len(word)
-        for word, count in list(witnesses.items())[:GAPPED_WITNESSES]
-        for place in range(1, len(word))
-        if count >= len(word)
-    }
-    positives = gapped | witnesses
-    pool = [word for word, count in clean.items() if count > witnesses.get(word, 0)] or list(clean)
-    common, mistakes, machine = pool[:NEGATIVES_PER_PASS], [], None
+    phrases = Counter(window[start:end] for window, start, end in witnesses).most_common()
+    parts = ((one, one[: len(one) // 2 + 1], one[len(one) // 2 :]) for one, _ in phrases)
+    insults = list(dict.fromkeys(chain(*parts)))[: training.landmarks // 2]
+    blank = bytes([BLANK])
+    words = Counter(blank + word + blank for window in usual for word in window.split(blank)[1:-1])
+    positives = [witness.window for witness in witnesses] + gapped
+    negatives, culprits, machine = usual + halves, Counter(), None
     for _ in range(training.passes):
         if machine:
-            worst = np.argsort(-machine.margins(pool), kind="stable")[:NEGATIVES_PER_PASS]
-            mistakes.append([pool[place] for place in worst])
-        negatives = list(dict.fromkeys(chain(*zip(*mistakes, strict=True), common)))
-        chosen = dict.fromkeys(list(witnesses)[: training.landmarks // 2] + negatives)
-        counts = np.array([*positives.values(), *(clean[word] for word in negatives)])
-        machine = WordMachine(
-            Landmarks(list(chosen)[: training.landmarks]),
-            [*positives, *negatives],
+            mistakes = _worst_windows(clean, machine, training.negatives_per_pass)
+            negatives += mistakes
+            culprits.update(_culprits(Scanner(machine), mistakes))
+        others = (string for string, _ in culprits.most_common() + words.most_common())
+        machine = Machine.fit(
+            as_strings(list(dict.fromkeys(chain(insults, others)))[: training.landmarks]),
+            as_strings(positives + negatives),
             np.repeat([1.0, -1.0], [len(positives), len(negatives)]),
-            training.cost * np.log1p(counts),
+            training.cost,
         )
     return machine
 
 
-def _word_margins(
-    words: list[str], machine: WordMachine | None, known: dict[str, float]
-) -> np.ndarray:
-    """The words' margins. Those of the first words that a task meets are kept in `known`."""
-    if machine is None:
-        return -np.ones(len(words))
-    margins = np.fromiter(map(known.get, words, repeat(np.nan)), float, len(words))
-    is_new = np.isnan(margins)
-    new = list(compress(words, is_new.tolist()))
-    margins[is_new] = machine.margins(new)
-    if len(known) < REMEMBERED_WORDS:
-        known.update(zip(new, margins[is_new].tolist(), strict=True))
-    return margins
+def _culprits(scanner: Scanner, windows: list[bytes]) -> list[bytes]:
+    starts = range(WINDOW - CULPRIT + 1)
+    parts = [window[start : start + CULPRIT] for window in windows for start in starts]
+    worst = scanner.margins_of(as_strings(parts)).reshape(len(windows), -1).argmax(axis=1)
+    return [window[start : start + CULPRIT] for window, start in zip(windows, worst, strict=True)]
 
 
-def _top_margins(texts: DataFrame, machine: WordMachine | None) -> DataFrame:
-    """Per text: its two highest word margins, the mean of the highest hundredth, and the word.
+def _window_margins(scanner: Scanner, letters: Letters) -> tuple[np.ndarray, np.ndarray]:
+    """The margin and the text of every window; minus infinity for those between texts."""
+    # Rounding removes what depends on the texts before.
+    margins = scanner.margins(letters.codes).round(6)
+    margins[letters.codes[::STRIDE] == NOTHING] = -np.inf
+    return margins, unroll(np.diff(letters.starts, append=len(letters.codes)) // STRIDE)[0]
 
-    Margins are clipped to the range from -1 to 1, and a missing word has -1. The one column of
-    whole numbers beside `text` is passed on.
+
+def _worst_windows(clean: DataFrame, machine: Machine, limit: int) -> list[bytes]:
+    """The `limit` distinct windows with the highest margins, at most one of each sentence."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = Scanner(machine)
+        for block in blocks(batches, "text", BLOCK_BYTES):
+            letters = sentences_of(block["text"])[0]
+            margins, sentences = _window_margins(scanner, letters)
+            worst = np.lexsort((-margins, sentences))[letters.starts // STRIDE]
+            windows = letters.codes[worst[:, None] * STRIDE + np.arange(WINDOW)]
+            yield pa.record_batch({"window": list(map(bytes, windows)), "margin": margins[worst]})
+
+    rated = map_texts(clean, rate, "window binary, margin double").distinct()
+    worst = rated.orderBy(F.desc("margin"), F.xxhash64("window")).limit(limit)
+    return [bytes(row.window) for row in worst.collect()]
+
+
+def _top_margins(texts: DataFrame, machine: Machine) -> DataFrame:
+    """Per text: its `MARGINS` and `worst_passage`. The one column beside `text` is passed on.
+
+    They are taken over *peaks*, the windows that beat all that overlap them, so that one insult
+    counts once. Margins are clipped to the range from -1 to 1, and a missing peak has -1.
     """
     (key,) = texts.drop("text").columns
+    reach = WINDOW // STRIDE - 1
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        scanner = Scanner(machine)
         for block in blocks(batches, "text", BLOCK_BYTES):
-            words = split_words(block["text"])
-            margins = _word_margins(words.distinct, machine, known)
-            notable = np.flatnonzero((margins > -1)[words.codes])
-            notable = notable[np.lexsort((-margins[words.codes[notable]], words.rows[notable]))]
-            rows, codes = words.rows[notable], words.codes[notable]
-            rank, gain = unroll(runs(rows)[1])[1], np.minimum(margins[codes], 1) + 1
-            hundredth = np.bincount(words.rows, minlength=len(block)) // 100 + 1
-            worst = [None] * len(block)
-            for place in np.flatnonzero((rank == 0) & (gain > 1)):
-                worst[rows[place]] = words.distinct[codes[place]]
+            originals = block["text"].to_pylist()
+            letters = fold(originals, WINDOW, STRIDE)
+            margins, rows = _window_margins(scanner, letters)
+            padded, peaks = np.pad(margins, reach, constant_values=-1), np.flatnonzero(margins > -1)
+            peaks = peaks[padded[peaks[:, None] + np.arange(2 * reach + 1)].argmax(axis=1) == reach]
+            peaks = peaks[np.lexsort((-margins[peaks], rows[peaks]))]
+            rows, gain = rows[peaks], np.minimum(margins[peaks], 1) + 1
+            rank, wanted = unroll(runs(rows)[1])[1], letters.lengths // LETTERS_PER_PEAK + 1
             highest, second, top = (
                 np.bincount(rows, gain * taken, len(block)).astype(float)
-                for taken in (rank == 0, rank == 1, rank < hundredth[rows])
-            )
-            yield pa.record_batch(
-                {
-                    key: block[key],
-                    "highest": highest - 1,
-                    "second": second - 1,
-                    "top_mean": top / hundredth - 1,
-                    "worst_word": pa.array(worst, pa.string()),
-                }
+                for taken in (rank == 0, rank == 1, rank < wanted[rows])
             )
+            passages, is_shown = [None] * len(block), (rank == 0) & (gain > 1)
+            for row, peak in zip(rows[is_shown], peaks[is_shown], strict=True):
+                passages[row] = originals[row][letters.origin(row, peak * STRIDE, WINDOW)].strip()
+            figures = highest - 1, second - 1, top / wanted - 1, pa.array(passages, pa.string())
+            yield pa.record_batch([block[key], *figures], [key, *MARGINS, "worst_passage"])
 
-    schema = f"{key} long, highest double, second double, top_mean double, worst_word string"
+    schema = f"{key} long, highest double, second double, top_mean double, worst_passage string"
     return map_texts(texts, summarise, schema)

@@ -8,11 +8,13 @@ import re
 import string
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from leadwise.errors import InputError
 from leadwise.llm import queries, secret_scan
-from leadwise.llm.starter_findings import starter_findings
+from leadwise.llm.starter_findings import starter_findings, starter_forest
+from leadwise.session import small_table
 from tests.llm.support import documents, physical_plan, sample_rows
 from tests.support import tuples
 
@@ -28,23 +30,85 @@ PASSWORD = made_up(string.ascii_letters + string.digits, 14)
 
 @pytest.fixture(scope="module")
 def forest(spark) -> secret_scan.SecretForest:
-    return secret_scan.train_secret_forest(starter_findings(spark))
+    return starter_forest(spark)
 
 
 def with_source(rows):
     return rows.withColumn("source", F.lit(None).cast("string"))
 
 
-def test_held_out_findings_are_told_apart(spark, forest):
-    unseen = starter_findings(spark, per_shape=150).exceptAll(starter_findings(spark)).collect()
-    texts = documents(
-        spark, [(at, row.before + row.value + row.after) for at, row in enumerate(unseen)]
+def located(spark, texts_and_paths):
+    rows = [(at, *row) for at, row in enumerate(texts_and_paths)]
+    return small_table(spark, rows, "doc_id long, text string, source string")
+
+
+def redacted_texts(spark, forest, texts_and_paths) -> list[str]:
+    redacted = secret_scan.redact_secrets(located(spark, texts_and_paths), forest)
+    return [text for _, text in tuples(redacted, "doc_id", "text")]
+
+
+def test_the_sql_forest_votes_as_the_fitted_trees_do(spark):
+    model = secret_scan.fit_trees(starter_findings(spark, per_shape=10), trees=5)
+    forest = secret_scan.SecretForest.of(model, secret_scan.DICTIONARY)
+    unseen = starter_findings(spark, per_shape=14).exceptAll(starter_findings(spark, per_shape=10))
+    described = unseen.select(F.struct(secret_scan.finding_features().alias("features")).alias("c"))
+    rows = described.select(array_to_vector(F.col("c.features")), F.expr(forest.votes)).collect()
+    trees = model.trees
+    assert len({votes for _, votes in rows}) > 2
+    for features, votes in rows:
+        assert votes == sum(tree.predict(features) for tree in trees) / 5
+
+
+def test_features_worked_out_by_hand(spark):
+    finding = [("myKey_00aB", 'a fake password = "', '"', "tests/.env")]
+    rows = small_table(spark, finding, "value string, before string, after string, path string")
+    length_and_transitions, character_shares = [10, 0.7, 0.1, 0.2], [0.2, 0.2, 0.1, 0.5]
+    prefix_and_dictionary, path, neighbours = [0, 0.3], [1, 1], [1, 1, 0, 1]
+    assert rows.select(secret_scan.finding_features()).first()[0] == pytest.approx(
+        length_and_transitions + character_shares + prefix_and_dictionary + path + neighbours
     )
-    flagged = {
-        row.doc_id
-        for row in secret_scan.scan_secrets(with_source(texts), forest).collect()
-        if row.is_secret
+
+
+def test_the_path_and_the_neighbouring_words_change_the_verdict(spark, forest):
+    named, unnamed = f'token = "{HEX}"', "MAILER=" + made_up(string.hexdigits + "xyzXYZ", 32)
+    is_secret = {
+        (named, ".env"): True,
+        (named, "tests/fixtures/example.py"): False,
+        (unnamed, ".env"): True,
+        (unnamed, "web"): False,
+        (f"{named} # a dummy value", ".env"): False,
+        (f"{named} for https://example.com", "web"): True,
+        (f'checksum = "{HEX}"', "web"): False,
     }
+    masked = [secret_scan.MASK in text for text in redacted_texts(spark, forest, is_secret)]
+    assert masked == list(is_secret.values())
+
+
+def test_secrets_of_any_length_are_masked_whole(spark, forest):
+    body = "\n".join(re.findall(".{64}", made_up(string.ascii_letters + "0123456789+/", 20_000)))
+    encrypted = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX[:32]}\n\n{body}"
+
+    def armoured(label: str, content: str) -> str:
+        return f"-----BEGIN {label}-----\n{content}\n-----END {label}-----"
+
+    cases = [
+        ("Key:\n{}\nThat is all.", armoured("RSA PRIVATE KEY", encrypted)),
+        ("{}", armoured("PGP PRIVATE KEY BLOCK", f"Version: 2\n\n{body * 20}\n=Ab1c")),
+        ("{}\nThe rest was cut off.", f"-----BEGIN RSA PRIVATE KEY-----\n{encrypted}"),
+        ('password = "{}", key: 3, token = None', "Zq7#kx"),
+        (f"db://{'user' * 30}:{{}}@host", made_up(string.ascii_letters + string.digits, 300)),
+    ]
+    texts = [(around.format(secret), "web") for around, secret in cases]
+    assert redacted_texts(spark, forest, texts) == [
+        around.format(secret_scan.MASK) for around, _ in cases
+    ]
+
+
+def test_held_out_findings_are_told_apart(spark, forest):
+    unseen = starter_findings(spark, per_shape=150).exceptAll(starter_findings(spark)).collect()
+    texts = located(spark, [(row.before + row.value + row.after, row.path) for row in unseen])
+    findings = secret_scan.scan_secrets(texts, forest).collect()
+    flagged = {row.doc_id for row in findings if row.is_secret}
     secrets = {at for at, row in enumerate(unseen) if row.is_secret}
     assert len(flagged & secrets) >= 0.97 * max(len(secrets), len(flagged))
 

@@ -6,68 +6,117 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from leadwise.llm import queries, toxicity
-from leadwise.llm.string_kernel import DECAY, MOST_GAPS, ORDERS, Landmarks
-from leadwise.llm.words import split_words
+from leadwise.llm.letters import code_of, fold
+from leadwise.llm.string_kernel import (
+    DECAY,
+    MOST_GAPS,
+    ORDERS,
+    STRIDE,
+    WINDOW,
+    Landmarks,
+    as_strings,
+)
 from leadwise.session import small_table
 from tests.llm.support import documents, made_up_words, sample_rows
 from tests.support import tuples
 
 # The abusive sentences in these tests are made up for them.
-INSULTS = ["idiot", "stupid", "worthless", "pathetic"]
+INSULTS = ["idiot", "stupid", "worthless", "pathetic", "moron", "waste of space"]
+HARMLESS = ["idiom", "studio", "worth", "path", "less", "worth less", "waste of time", "of space"]
 LABELLED = "text string, toxic int"
 
 
-def kernel(left: str, right: str) -> float:
-    def subsequences(word: str) -> Counter:
-        weights, padded = Counter(), f" {word} "
-        for order in ORDERS:
-            for places in combinations(range(len(padded)), order):
-                if (gaps := places[-1] - places[0] + 1 - order) <= MOST_GAPS:
-                    weights[tuple(padded[place] for place in places)] += DECAY**gaps
-        return weights
+def codes(text: str) -> bytes:
+    return bytes(map(code_of, text))
 
-    a, b = subsequences(left), subsequences(right)
-    return sum(a[key] * b[key] for key in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+
+def subsequences(string: bytes) -> Counter:
+    weights, string = Counter(), string.rstrip(b"\0")
+    for order in ORDERS:
+        for places in combinations(range(len(string)), order):
+            if (gaps := places[-1] - places[0] + 1 - order) <= MOST_GAPS:
+                weights[tuple(string[place] for place in places)] += DECAY**gaps
+    return weights
+
+
+def kernel(left: Counter, right: Counter) -> float:
+    return sum(left[key] * weight for key, weight in right.items())
 
 
 def test_kernel_and_its_landmark_approximation():
-    chosen, others = ["idiot", "a", "aaaaaa", "übel", "banana"], ["idxiot", "bananas", "zzz", "aa"]
-    landmarks = Landmarks(chosen)
-    expected = np.array([[kernel(word, landmark) for landmark in chosen] for word in others])
-    assert landmarks.kernel(others) == pytest.approx(expected, abs=1e-6)
-    assert landmarks.embed(others) @ landmarks.embed(chosen).T == pytest.approx(expected, abs=1e-6)
+    chosen = list(map(codes, [" idiot ", " a ", "aaaaaa", " übel ", "a banana split"]))
+    others = list(map(codes, [" idxiot ", "an id iot", "bananas", "zzz", "aa", "a" * WINDOW]))
+    landmarks = Landmarks(as_strings(chosen))
+    expected = np.array([[kernel(*map(subsequences, (a, b))) for b in chosen] for a in others])
+    assert landmarks.kernel(as_strings(others)) == pytest.approx(expected, rel=1e-6)
+    whitening = landmarks.whitening()
+    left, right = (landmarks.kernel(as_strings(some)) @ whitening for some in (others, chosen))
+    assert left @ right.T == pytest.approx(expected, rel=1e-5, abs=1e-4)
 
 
 def test_disguises_are_undone_within_each_text():
-    words = split_words(pa.array(["I.d.1.o.t! 42 --", "a b c", "d e f g", "", "x" * 40]))
-    assert sorted(
-        (row, words.distinct[code]) for row, code in zip(words.rows, words.codes, strict=True)
-    ) == [
-        (0, "idiot"),
-        *((1, letter) for letter in "abc"),
-        *((2, word) for word in ("d", "defg", "e", "f", "g")),
-        (4, "x" * 24),
-        (4, "x" * 32),
-    ]
+    texts = {
+        "I.d.1.o.t! 42 --": " idiot ",
+        "a b c": " a b c ",
+        "so d e f g": " so defg ",
+        "": " ",
+        "Über$$$\n\t $ie\0": " über sie ",
+    }
+    letters = fold(list(texts), gap=3, stride=4)
+    assert not (letters.starts % 4).any()
+    assert [
+        letters.codes[start : start + length + 3].tobytes()
+        for start, length in zip(letters.starts, letters.lengths, strict=True)
+    ] == [codes(folded) + bytes(3) for folded in texts.values()]
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
     chance, rows = random.Random(13), [(None, 1), ("idiot", None), ("", 0), ("42", 1)]
-    for number in range(600):
-        words = made_up_words(chance, 8) + chance.sample(
-            ["idiom", "studio", "worth", "path", "less"], 1
-        )
+    for number in range(900):
+        words = made_up_words(chance, 8) + chance.sample(HARMLESS, 1)
         if number % 4 == 0:
             words.insert(chance.randrange(9), chance.choice(INSULTS))
         rows.append((" ".join(words), int(number % 4 == 0)))
     return toxicity.train_toxicity(small_table(spark, rows, LABELLED))
 
 
+def test_scores_are_those_of_a_brute_force_kernel_machine(spark, model):
+    machine, filler = model.machine, " ".join(made_up_words(random.Random(3), 40))
+    landmarks = [subsequences(bytes(string)) for string in machine.landmarks]
+
+    def score(text: str) -> float:
+        string, margins, reach = codes(f" {text} "), [], WINDOW // STRIDE
+        for start in range(0, len(string), STRIDE):
+            window = subsequences(string[start : start + WINDOW])
+            values = [kernel(window, landmark) for landmark in landmarks]
+            margins.append((round(values @ machine.coefficients + machine.bias, 6), -start))
+        peaks = [
+            min(max(margin[0], -1), 1)
+            for at, margin in enumerate(margins)
+            if margin == max(margins[max(at - reach + 1, 0) : at + reach])
+        ]
+        peaks = sorted(peaks, reverse=True) + [-1] * 2
+        top_mean = np.mean(peaks[: len(string) // toxicity.LETTERS_PER_PEAK + 1])
+        return 1 / (1 + math.exp(-model.calibration @ [1, *peaks[:2], top_mean]))
+
+    texts = ["you mo ron", "an idiom of space", "x", f"stu pid {filler} pathxetic"]
+    # The first text pushes the second across the edge of what the scanner takes at once.
+    rows = documents(spark, enumerate(["ba " * 10_912, *texts])).coalesce(1)
+    scores = [value for _, value in tuples(toxicity.score_toxicity(rows, model), "doc_id", "score")]
+    assert scores[1:] == pytest.approx(list(map(score, texts)), abs=1e-4)
+
+
+def test_the_first_of_equally_bad_passages_is_shown(spark, model):
+    text = "".join(f"{'ba ' * 10}{word} " for word in ("IDIOT", "idiot", "Idiot")) + "ba " * 10
+    scores = toxicity.score_toxicity(documents(spark, [(1, text), (2, "bade")]), model)
+    [(_, passage), clean] = tuples(scores, "doc_id", "worst_passage")
+    assert "IDIOT" in passage and passage in text and clean == (2, None)
+
+
 def test_gapped_and_padded_insults_are_caught(spark, model):
     toxic = [
         "idiot",
@@ -78,8 +127,11 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
         "worthxless",
         "pathhetic",
         "1d10t",
+        "mo ron",
+        "waste of space",
     ]
     clean = ["idiom", "studio", "worth less", "path", "stapled", "x y z w"]
+    clean += ["waste of time", "lots of space"]
     rows = documents(spark, enumerate(f"bade {word} gohu" for word in toxic + clean))
     assert tuples(toxicity.score_toxicity(rows, model), "doc_id", "predicted") == list(
         enumerate([1] * len(toxic) + [0] * len(clean))
