@@ -4,19 +4,24 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.llm.arrays import blocks, lists, runs, starts_of
 from leadwise.llm.qgram_filter import BLANK, Matches, PassageIndex, fold, folding_table
-from leadwise.llm.tables import hashed_part, parts_for, text_or_empty, without_ids
+from leadwise.llm.tables import hashed_part, parts_for, text_or_empty, without_ids, write_measured
 from leadwise.llm.workers import map_texts
 from leadwise.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
-MATCHES = "doc_id long, item_id long, passage_no int, start long, end long, edits int"
+MATCHES = (
+    "doc_id long, item_id long, passage_no int, start long, end long, edits int, is_short boolean"
+)
+# From this code point on come the scripts that put no blanks between words.
+UNSPACED = 0x2E80
 
 
 @dataclass(frozen=True)
@@ -25,8 +30,11 @@ class MatchRules:
 
     Both are lower-cased, and whatever is neither letter nor digit becomes one blank. A text holds
     an item if it has all of it, or any excerpt of `excerpt_chars` or more wherever that starts,
-    with up to `edit_percent` insertions, deletions and substitutions per hundred characters. Items
-    under `min_chars` say nothing and match nothing.
+    with up to `edit_percent` insertions, deletions and substitutions per hundred characters.
+
+    An item under `min_chars`, counted in bytes of UTF-8 so that an ideograph weighs three, is
+    *short*. It matches only exactly and as whole words. An answer such as "yes" occurs by chance,
+    so such matches are reported apart, and contaminate a text only if `short_items_count`.
 
     An item longer than `passage_chars` is searched and reported as passages of that length. They
     overlap so far that the cuts have no effect on which texts hold the item.
@@ -36,6 +44,7 @@ class MatchRules:
     passage_chars: int = 200
     min_chars: int = 20
     excerpt_chars: int = 60
+    short_items_count: bool = False
 
     def __post_init__(self):
         if not (0 <= self.edit_percent <= 50 and 0 < self.min_chars <= self.passage_chars <= 1000):
@@ -54,12 +63,14 @@ def find_passages(
 
     `start` and `end` are the code points of the occurrence with the fewest `edits`, the first on a
     tie. If only excerpts of the passage occur, the one furthest within its budget is given.
+    `is_short` marks the matches of short items.
 
     The corpus is never shuffled: the passages go to it in batches of about `batch_chars`, one scan
     for each, which also bounds what is broadcast.
 
-    Null texts are empty and match nothing. A repeated document is searched again, a repeated item
-    counts once, and other columns are ignored.
+    Texts of any length are searched whole. Null texts and those without letters or digits match
+    nothing. A repeated document is searched again, a repeated item counts once, other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     spark = documents.sparkSession
     table = spark.sparkContext.broadcast(folding_table())
@@ -68,21 +79,20 @@ def find_passages(
         return (_cut_passages(batch, rules, table.value) for batch in batches)
 
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
-    passages = items.distinct().mapInArrow(cut, "item_id long, passage_no int, letters array<int>")
-    passages = materialize(passages, "passages")
+    schema = "item_id long, passage_no int, letters array<int>, is_short boolean"
+    passages, count, *_ = write_measured(items.distinct().mapInArrow(cut, schema), "passages")
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
 
     def scan_for(batch: pa.Table) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(batch):
-                letters = [cell.values.to_numpy().view(np.uint32) for cell in batch["letters"]]
-                index = PassageIndex(letters, rules.edit_percent, rules.excerpt_chars)
+                search = _Search(batch, rules)
                 for block in blocks(batches, "text", BLOCK_BYTES):
-                    yield from _search_block(block, index, batch, table.value)
+                    yield from _search_block(block, search, table.value)
 
         return materialize(map_texts(texts, scan, MATCHES), "matches")
 
-    parts = parts_for(passages.count() * rules.passage_chars, batch_chars)
+    parts = parts_for(count * rules.passage_chars, batch_chars)
     part = hashed_part(parts, "item_id", "passage_no", "letters")
     scans = (scan_for(passages.where(part == number).toArrow()) for number in range(parts))
     return reduce(DataFrame.union, scans)
@@ -93,20 +103,24 @@ def flag_contaminated(
 ) -> DataFrame:
     """A row per document: whether it is `contaminated`, by how many items, and the `matches`.
 
-    Rows that share an id share their matches, and a row without an id has none.
+    The matches of short items that don't count are its `short_matches`. Rows that share an id share
+    their matches, and a row without an id has none.
     """
     match = F.struct("start", "end", "item_id", "passage_no", "edits")
+    kinds = {"matches": _counts(rules), "short_matches": ~_counts(rules)}
+    lists_of = [F.array_sort(F.collect_set(F.when(kinds[kind], match))) for kind in kinds]
     per_document = (
         find_passages(documents, benchmark, rules)
         .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_set(match)).alias("matches"))
+        .agg(*lists_of)
+        .toDF("doc_id", *kinds)
     )
     ids = documents.select(F.col("doc_id").cast("long"))
     return ids.join(per_document, "doc_id", "left").selectExpr(
         "doc_id",
-        "matches IS NOT NULL AS contaminated",
+        "coalesce(array_size(matches) > 0, false) AS contaminated",
         "coalesce(array_size(array_distinct(matches.item_id)), 0) AS n_items",
-        "coalesce(matches, array()) AS matches",
+        *(f"coalesce({kind}, array()) AS {kind}" for kind in kinds),
     )
 
 
@@ -114,7 +128,41 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The documents that `flag_contaminated` finds clean, with all their columns."""
-    return without_ids(documents, find_passages(documents, benchmark, rules))
+    return without_ids(documents, find_passages(documents, benchmark, rules).where(_counts(rules)))
+
+
+def _counts(rules: MatchRules) -> Column:
+    return F.lit(rules.short_items_count) | ~F.col("is_short")
+
+
+def _spelled(letters: np.ndarray) -> str:
+    return letters.tobytes().decode("utf-32-le")
+
+
+class _Search:
+    """A batch of `passages`: the q-gram index of the usual ones, and an automaton of short ones."""
+
+    def __init__(self, passages: pa.Table, rules: MatchRules):
+        self.passages, self.percent = passages.sort_by("is_short"), rules.edit_percent
+        letters = [cell.values.to_numpy().view(np.uint32) for cell in self.passages["letters"]]
+        self.lengths = np.fromiter(map(len, letters), np.int64)
+        usual = letters[: self.passages["is_short"].to_pylist().count(False)]
+        self.index = PassageIndex(usual, self.percent, rules.excerpt_chars) if usual else None
+        self.automaton = ahocorasick.Automaton()
+        for place, own in enumerate(letters[len(usual) :], len(usual)):
+            lead, trail = (" " if letter < UNSPACED else "" for letter in (own[0], own[-1]))
+            words = lead + _spelled(own) + trail
+            self.automaton.add_word(words, [*self.automaton.get(words, []), (place, len(trail))])
+        self.automaton.make_automaton()
+
+    def matches(self, text: np.ndarray, edges: np.ndarray) -> Iterator[Matches]:
+        if self.index:
+            yield from self.index.search(text, edges)
+        hits = self.automaton.iter(" " + _spelled(text)) if len(self.automaton) else ()
+        if found := [(place, last - trail) for last, items in hits for place, trail in items]:
+            places, ends = np.array(found).T
+            starts, rows = ends - self.lengths[places], np.searchsorted(edges[1:], ends)
+            yield Matches(rows, places, starts, ends, np.zeros_like(ends), ends - starts)
 
 
 def _cut_passages(items: pa.RecordBatch, rules: MatchRules, table: np.ndarray) -> pa.RecordBatch:
@@ -124,35 +172,37 @@ def _cut_passages(items: pa.RecordBatch, rules: MatchRules, table: np.ndarray) -
     rows, numbers, passages = [], [], []
     for row, text in enumerate(items["text"].to_pylist()):
         letters = fold(text + " ", table)[0][:-1]
-        if len(letters) >= rules.min_chars:
+        if len(letters):
             excess = max(len(letters) - rules.passage_chars, 0)
             starts = np.linspace(0, excess, -(-excess // stride) + 1).astype(int)
             rows += [row] * len(starts)
             numbers += range(len(starts))
             passages += [letters[start : start + rules.passage_chars] for start in starts]
     letters = np.concatenate([np.empty(0, np.uint32), *passages]).view(np.int32)
+    sizes = [len(_spelled(passage).encode()) for passage in passages]
     return pa.record_batch(
         {
             "item_id": items["item_id"].take(np.array(rows, np.int64)),
             "passage_no": np.array(numbers, np.int32),
             "letters": lists(letters, np.fromiter(map(len, passages), np.int64)),
+            "is_short": np.array(sizes, np.int64) < rules.min_chars,
         }
     )
 
 
 def _search_block(
-    block: pa.RecordBatch, index: PassageIndex, passages: pa.Table, table: np.ndarray
+    block: pa.RecordBatch, search: _Search, table: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    texts = block["text"].to_pylist()
+    texts, passages = block["text"].to_pylist(), search.passages
     folded, kept = fold(chr(BLANK).join([*texts, ""]), table)
     source = np.flatnonzero(kept)
     origins = starts_of(np.array([len(text) + 1 for text in texts] + [0]))
-    if not (found := list(index.search(folded, np.searchsorted(source, origins)))):
+    if not (found := list(search.matches(folded, np.searchsorted(source, origins)))):
         return
     every = Matches(*map(np.concatenate, zip(*found, strict=True)))
     pair = every.rows * len(passages) + every.passages
-    is_excerpt = every.letters < index.lengths[every.passages]
-    cost = 100 * every.edits - index.percent * every.letters
+    is_excerpt = every.letters < search.lengths[every.passages]
+    cost = 100 * every.edits - search.percent * every.letters
     order = np.lexsort((every.ends, every.starts, -every.letters, cost, is_excerpt, pair))
     best = every.take(order[runs(pair[order])[0]])
     # An excerpt may start or end on a blank, such as the one that parts two texts.
@@ -166,5 +216,6 @@ def _search_block(
             "start": source[np.minimum(firsts, lasts)] - origins[best.rows],
             "end": source[lasts] + 1 - origins[best.rows],
             "edits": best.edits.astype(np.int32),
+            "is_short": passages["is_short"].take(best.passages).combine_chunks(),
         }
     )

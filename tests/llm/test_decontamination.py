@@ -174,6 +174,26 @@ def test_reformatted_and_partial_leaks_are_found_and_odd_rows_pass(spark):
         MatchRules(edit_percent=80)
 
 
+def test_short_items_are_found_exactly_and_reported_apart(spark):
+    question = "中国的首都是哪一座城市？答案是北京"
+    items = small_table(spark, [(1, question), (2, "Yes."), (3, "YES"), (4, "北京")], ITEMS)
+    rows = documents(spark, enumerate(["yes", question, "eyes yet", "?", "Oh, yes, yes", "去北京了"]))
+    assert tuples(decontamination.find_passages(rows, items).drop("passage_no", "edits")) == [
+        (0, 2, 0, 3, True),
+        (0, 3, 0, 3, True),
+        (1, 1, 0, 17, False),
+        (1, 4, 15, 17, True),
+        (4, 2, 4, 7, True),
+        (4, 3, 4, 7, True),
+        (5, 4, 1, 3, True),
+    ]
+    flags = decontamination.flag_contaminated(rows, items).where("size(short_matches) > 0")
+    assert tuples(flags, "doc_id", "contaminated") == [(0, 0), (1, 1), (4, 0), (5, 0)]
+    only_short, strict = items.where("item_id > 1"), MatchRules(short_items_count=True)
+    kept = decontamination.drop_contaminated(rows, only_short, strict)
+    assert tuples(kept, "doc_id") == [(2,), (3,)]
+
+
 def test_sample_documents_with_an_item_are_flagged_and_no_others(spark, medium_dir):
     items = [item["text"] for item in sample_rows(medium_dir, "benchmark")]
     texts = {row["doc_id"]: row["text"] for row in sample_rows(medium_dir, "documents")}
