@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadwise.errors import InputError
 from leadwise.llm.arrays import blocks
-from leadwise.llm.html_tree import FEATURE_VALUES, FEATURES, PageTree
+from leadwise.llm.html_tree import FEATURE_VALUES, FEATURES, FRAME_HINT, HIDDEN, PageTree
 from leadwise.llm.tables import draw, text_or_empty
 from leadwise.llm.tree_crf import Forest, fit_weights, node_states
 from leadwise.sources.scratch import materialize
@@ -73,9 +73,10 @@ def train_extractor(
 def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
     """Per page (`page_id`, `url`, `html`): its main `text`, `n_chars` and `block_marginals`.
 
-    The text is the blocks whose probability of being content reaches `threshold`, in page order and
-    one to a line. Pages are read whole, without a shuffle. A null html, or one without such blocks,
-    gives the empty text. Each row is handled by itself, repeated or not; other columns are ignored.
+    The text is the leaves whose probability of being content reaches `threshold`, in page order and
+    a block to a line. Pages of any length are read whole, without a shuffle. A null html, or one
+    without such leaves, gives the empty text. Each row is handled by itself, repeated or not; other
+    columns are ignored, and no rows give none.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +88,7 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float =
             for tree, marginals in zip(trees, per_page, strict=True):
                 likely = np.flatnonzero(marginals >= threshold).tolist()
                 kept = [node for node in likely if tree.texts[node]]
-                texts.append("\n".join(tree.texts[node] for node in kept))
+                texts.append(tree.text_of(kept))
                 kept_marginals.append(marginals[kept].astype(np.float32))
             yield pa.record_batch(
                 {
@@ -110,19 +111,24 @@ def _true_states(tree: PageTree, main_text: str) -> bytes:
     """Find the lines of the main text among the page's blocks, and derive each node's state.
 
     Going forwards finds where the text ends. Going back from there takes the latest block for each
-    line, and so passes over a menu that repeats the headline.
+    line, and so passes over a menu that repeats the headline. A block may be in the main text
+    whole, or without the parts that are marked as frame.
     """
     blocks_with = defaultdict(list)
-    for node, text in enumerate(tree.texts):
-        blocks_with[text].append(node)
+    for leaves in tree.by_line(range(len(tree.texts))):
+        plain = [at for at in leaves if not tree.hints[tree.parents[at]] & (FRAME_HINT | HIDDEN)]
+        for reading in [leaves] if plain in ([], leaves) else [leaves, plain]:
+            blocks_with[tree.text_of(reading)].append(reading)
     found, position = [], 0
     for line in filter(None, (" ".join(line.split()) for line in main_text.split("\n"))):
-        nodes = blocks_with[line]
-        if (at := bisect_left(nodes, position)) < len(nodes):
-            found.append(nodes)
-            position = nodes[at] + 1
+        readings = blocks_with[line]
+        if (at := bisect_left(readings, [position])) < len(readings):
+            found.append(readings)
+            position = readings[at][-1] + 1
     is_content = [False] * len(tree.texts)
-    for nodes in reversed(found):
-        position = nodes[bisect_left(nodes, position) - 1]
-        is_content[position] = True
+    for readings in reversed(found):
+        reading = readings[bisect_left(readings, [position]) - 1]
+        position = reading[0]
+        for leaf in reading:
+            is_content[leaf] = True
     return bytes(node_states(tree.parents, is_content))

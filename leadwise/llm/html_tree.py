@@ -1,21 +1,34 @@
-"""A page's tree of block elements and text blocks, and the features of its nodes."""
+"""A page's tree of elements and pieces of text, and the features of its nodes."""
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import groupby
+from typing import NamedTuple
 
-TEXT = "#text"
+TEXT, INLINE, CUSTOM = "#text", "#inline", "#custom"
 BLOCK_TAGS = """
     address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul
 """.split()
-TAG_CODES = {tag: code for code, tag in enumerate(["#page", TEXT, *BLOCK_TAGS])}
+TAG_CODES = {tag: code for code, tag in enumerate(["#page", TEXT, *BLOCK_TAGS, INLINE, CUSTOM])}
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is never text to read.
 UNREAD_TAGS = frozenset(
     "button iframe noscript object script select style svg template textarea title".split()
 )
+# The start tags that end such an element if its own end tag was forgotten.
+ENDED_BY = {
+    "button": ("article", "main"),
+    "select": BLOCK_TAGS,
+    "svg": BLOCK_TAGS,
+    "title": ("body",),
+}
 # The open elements that a start tag ends by itself, besides a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -56,20 +69,35 @@ def _hints(attributes: list[tuple[str, str | None]]) -> int:
     return found
 
 
+class _Open(NamedTuple):
+    """An open element, with the nearest `node` at or above it.
+
+    `block` and `unread` are places on the stack: of the nearest block, and of the outermost element
+    that is not read, or 0.
+    """
+
+    tag: str
+    node: int
+    block: int
+    unread: int
+
+
 class PageTree(HTMLParser):
     """Nodes in page order, as parallel lists; node 0 is the page, and parents precede children.
 
-    Inline markup is dissolved. Text between block boundaries or line breaks is one leaf, with its
-    character references decoded and its white space collapsed. Any input gives a tree.
+    Blocks, custom elements and whatever has a hint are nodes; other markup is dissolved. The text
+    between them is a leaf, with its character references decoded. Leaves that no block boundary or
+    line break parts are on the same one of the `lines`. Any input gives a tree.
     """
 
     def __init__(self, html: str):
         super().__init__()
         self.parents, self.tags, self.hints = [-1], ["#page"], [0]
-        self.texts, self.linked = [""], [0]
-        self._path, self._open = [0], Counter()
+        self.texts, self.linked, self.lines = [""], [0], [0]
+        self._spaced: dict[int, str] = {}
+        self._stack, self._places = [_Open("#page", 0, 0, 0)], defaultdict(list)
         self._pending, self._pending_links = [], 0
-        self._in_link, self._unread = False, None
+        self._in_link, self._line = False, 0
         self.feed(ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         # A blank ends the last text. An unfinished tag or comment is dropped, as in a browser;
         # `close` would read it as text, in time that grows with the square of its length.
@@ -80,56 +108,94 @@ class PageTree(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unread:
+        stack = self._stack
+        if (unread := stack[-1].unread) and not self._places["foreignobject"]:
+            if tag in ENDED_BY.get(stack[unread].tag, ()):
+                self._close(unread)
+        _, node, block, unread = stack[-1]
+        if tag in VOID_TAGS:
+            if tag in ("br", "hr") and not unread:
+                self._end_line()
             return
-        if tag in TAG_CODES:
-            self._end_text()
-            while self.tags[self._path[-1]] in ("p", *IMPLIED_ENDS.get(tag, ())):
-                self._leave()
-            self._path.append(self._add(tag, _hints(attrs), "", 0))
-            self._open[tag] += 1
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag in ("br", "hr"):
-            self._end_text()
-        elif tag in UNREAD_TAGS:
-            self._unread = tag
+        if unread or tag in UNREAD_TAGS:
+            unread = unread or len(stack)
+        elif tag in TAG_CODES:
+            self._end_line()
+            while stack[stack[-1].block].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
+                self._close(stack[-1].block)
+            node, block = self._add(tag, _hints(attrs)), len(stack)
+        else:
+            is_custom = "-" in tag
+            hints = _hints([*attrs, ("class", tag)] if is_custom else attrs)
+            if is_custom or hints and tag != "html":
+                self._end_text()
+                node = self._add(CUSTOM if is_custom else INLINE, hints)
+            if tag == "a":
+                self._in_link = any(name == "href" for name, _ in attrs)
+        self._places[tag].append(len(stack))
+        stack.append(_Open(tag, node, block, unread))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread:
-            self._unread = None if tag == self._unread else self._unread
-        elif tag == "a":
-            self._in_link = False
-        elif tag in TAG_CODES:
-            self._end_text()
+        top, is_block = self._stack[-1], tag in TAG_CODES
+        place = self._places[tag][-1] if self._places[tag] else 0
+        if top.unread and (not place or place >= top.unread):
+            self._close(place or len(self._stack))
+            return
+        if is_block:
+            self._end_line()
+        if is_block or tag == "a":
             self._in_link = False
-            while self._open[tag] and self._leave() != tag:
-                pass
+        # As in a browser, dissolved markup that was closed too early doesn't end a block.
+        if place and (place > top.block or self._stack[place].node != self._stack[place - 1].node):
+            self._close(place)
 
     def handle_data(self, data: str) -> None:
-        if not self._unread:
+        if not self._stack[-1].unread:
             self._pending.append(data)
             self._pending_links += len(data) * self._in_link
 
-    def _add(self, tag: str, hints: int, text: str, linked: int) -> int:
-        self.parents.append(self._path[-1])
+    def _add(self, tag: str, hints: int, text: str = "", linked: int = 0) -> int:
+        self.parents.append(self._stack[-1].node)
         self.tags.append(tag)
         self.hints.append(hints)
         self.texts.append(text)
         self.linked.append(linked)
+        self.lines.append(self._line)
         return len(self.tags) - 1
 
-    def _leave(self) -> str:
-        tag = self.tags[self._path.pop()]
-        self._open[tag] -= 1
-        return tag
+    def _close(self, place: int) -> None:
+        """End the element at this place on the stack, and all that are still open inside it."""
+        if self._stack[-1].node != self._stack[place - 1].node:
+            self._end_text()
+        while len(self._stack) > place:
+            self._places[self._stack.pop().tag].pop()
 
     def _end_text(self) -> None:
-        if self._pending:
-            if text := " ".join("".join(self._pending).split()):
-                self._add(TEXT, 0, text, min(self._pending_links, len(text)))
+        raw = "".join(self._pending)
+        if text := " ".join(raw.split()):
+            leaf = self._add(TEXT, 0, text, min(self._pending_links, len(text)))
+            self._spaced[leaf] = " " * raw[0].isspace() + text + " " * raw[-1].isspace()
             self._pending, self._pending_links = [], 0
 
+    def _end_line(self) -> None:
+        if self._pending:
+            self._end_text()
+        self._pending, self._pending_links, self._line = [], 0, self._line + 1
+
+    def by_line(self, nodes: Iterable[int]) -> list[list[int]]:
+        """The leaves among some nodes in page order, in a list for each line."""
+        leaves = filter(self.texts.__getitem__, nodes)
+        return [list(own) for _, own in groupby(leaves, self.lines.__getitem__)]
+
+    def text_of(self, nodes: Iterable[int]) -> str:
+        """The text of the leaves among some nodes, a line for each block."""
+        return "\n".join(map(self._joined, self.by_line(nodes)))
+
+    def _joined(self, leaves: list[int]) -> str:
+        if len(leaves) == 1:
+            return self.texts[leaves[0]]
+        return " ".join("".join(map(self._spaced.get, leaves)).split())
+
     def features(self) -> list[tuple[int, ...]]:
         """For each node, `FEATURES` categories numbered below `FEATURE_VALUES`.
 
@@ -182,6 +248,4 @@ class PageTree(HTMLParser):
             article.append(None if framed[node] else node if tag == "article" else article[parent])
         if len(set(article) - {None}) != 1:
             return None
-        return "\n".join(
-            text for text, own in zip(self.texts, article, strict=True) if text and own
-        )
+        return self.text_of(node for node, own in enumerate(article) if own)

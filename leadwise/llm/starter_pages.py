@@ -31,7 +31,7 @@ class _Layout:
             return f"<{tag}>{inner}</{tag}>"
         if self.markup == "none":
             return f"<div>{inner}</div>"
-        tag = self.chance.choice(["div", "div", "section", tag])
+        tag = self.chance.choice(["div", "div", "section", "x-part", tag])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def links(self, most_words: int = 2) -> str:
@@ -68,13 +68,31 @@ class _Layout:
                 f'<p class="notice">{self.words(3, 40)}</p>',
                 f"<form>{self.blurb()}<input></form>",
                 f"<div hidden>{self.blurb()}</div>",
+                self.inline_frame("ins", self.blurb(60)),
+                self.inline_frame("x-part", self.blurb(60)),
             ]
         )
 
+    def with_inline_part(self, text: str) -> str:
+        """Mark up the end of a text, or put something that isn't the article's into it."""
+        words = text.split()
+        cut = self.chance.randint(0, len(words))
+        start, end = " ".join(words[:cut]), " ".join(words[cut:])
+        tag = self.chance.choice(["span", "x-part"])
+        if self.sometimes(0.4):
+            return f"{start} <{tag}{self.chance.choice([' class=text', ''])}>{end}</{tag}>"
+        return f"{start} {self.inline_frame(tag, self.words(1, 25))} {end}"
+
+    def inline_frame(self, tag: str, inner: str) -> str:
+        mark = self.chance.choice(['class="ad"', 'class="ad"', 'class="post-share"', "hidden"])
+        return f"<{tag} {mark}>{inner}</{tag}>"
+
     def block(self, tag: str, least: int, most: int) -> str:
         text = self.words(least, most)
         link = self.words(1, 3) if len(text) > 60 and self.sometimes(0.2) else ""
         self.main_text.append(f"{text} {link}".strip())
+        if self.markup != "none" and self.sometimes(0.15):
+            text = self.with_inline_part(text)
         inner = f'{text} <a href="/">{link}</a>'
         return f"<{tag}>{inner}</{tag}>" if tag else f"{inner}<br>"
 
