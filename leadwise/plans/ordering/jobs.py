@@ -139,8 +139,8 @@ def build_master_report(store: Store) -> DataFrame:
     store.require("material_requirements", "labelled_shortages")
     requirements = store.read("material_requirements")
     merged = replenishment.master_report(requirements, store.read("labelled_shortages"))
-    master = store.write("master_report", merged)
-    before, after = side_by_side(store.spark, [requirements.count, master.count])
+    master = store.write("master_report", merged, count=True)
+    before, after = store.row_count("material_requirements"), store.row_count("master_report")
     log.info("%d requirements before the merge, %d after", before, after)
     if before != after:
         raise CheckFailed(f"labelling turned {before} requirements into {after}")

@@ -141,7 +141,8 @@ def master_report(spark: SparkSession, data_dir: str, cycle: ReviewCycle = REVIE
     store = Store.temporary(spark)
     requirements, labels = _labelled(ErpExport(spark, data_dir), cycle, *datasets.NEED_DESCRIPTIONS)
     requirements = requirements.select(netting.REQUIREMENT_COLUMNS)
-    store.write_all({"material_requirements": requirements, "labelled_shortages": labels})
+    inputs = {"material_requirements": requirements, "labelled_shortages": labels}
+    store.write_all(inputs, count=True)
     return jobs.build_master_report(store)
 
 

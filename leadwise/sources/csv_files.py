@@ -1,23 +1,26 @@
 """CSV that spreadsheets open correctly and that reads back without loss."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from leadwise.errors import MissingInput, require_columns
 from leadwise.functions.values import quoted
+from leadwise.sources.csv_records import split_records
 from leadwise.sources.files import Location
+from leadwise.sources.scratch import materialize_steps
 
 # Without this mark, spreadsheets take UTF-8 for the local code page and garble Chinese text.
 BYTE_ORDER_MARK = "\ufeff"
 SLASHED_DATES = "yyyy/MM/dd"
 DASHED_DATES = "yyyy-MM-dd"
 
-# A file with quoted line breaks cannot be split between readers, so files are kept small enough
-# for one task, and for a spreadsheet.
+# Files are kept small enough for a spreadsheet.
 ROWS_PER_FILE = 1_000_000
+_BYTES_SHOWING_LINE_ENDS = 1 << 16
 
 _DIALECT = {
     "header": True,
@@ -38,8 +41,8 @@ def write_csv(rows: DataFrame, path: str, date_format: str = SLASHED_DATES) -> N
     writer.csv(path, dateFormat=date_format)
 
 
-def read_csv_text(spark: SparkSession, path: str, has_header: bool = True) -> DataFrame:
-    """Read CSV files that share one header, or have none, with every column as text."""
+def _file_by_file(spark: SparkSession, path: str, has_header: bool) -> DataFrame:
+    """Spark's own reader, which gives a file with quoted line breaks to a single task."""
     if not Location(spark, path).exists():
         raise MissingInput(f"no CSV files at {path}")
     rows = spark.read.options(**_DIALECT).csv(
@@ -48,6 +51,45 @@ def read_csv_text(spark: SparkSession, path: str, has_header: bool = True) -> Da
     return rows.toDF(*[name.removeprefix(BYTE_ORDER_MARK) for name in rows.columns])
 
 
+def read_csv_text(spark: SparkSession, path: str, has_header: bool = True) -> DataFrame:
+    """Read CSV files that share one header, or have none, with every column as text.
+
+    If a file is larger than one task should read, all are cut into records first.
+    """
+    rows = _file_by_file(spark, path, has_header)
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if Location(spark, path).largest_file_size() <= task_bytes:
+        return rows
+    return read_numbered_csv(spark, path, "_record_no", has_header).drop("_record_no")
+
+
+def read_numbered_csv(
+    spark: SparkSession, path: str, number: str, has_header: bool = True
+) -> DataFrame:
+    """`read_csv_text` by many tasks per file, led by a column that counts the records from 1.
+
+    That column is called `number`, and replaces any other of the name.
+    """
+    scan = _file_by_file(spark, path, has_header)
+    if not scan.columns:
+        return scan.withColumn(number, F.lit(None).cast("long"))
+    first_file = Location(spark, unquote(min(scan.inputFiles())))
+    start = first_file.read_bytes(_BYTES_SHOWING_LINE_ENDS)
+    is_plain = first_file.name.lower().endswith((".csv", ".txt"))
+    line_end = "\r" if is_plain and b"\r" in start and b"\n" not in start else "\n"
+
+    schema = ", ".join(f"cell{place} string" for place in range(len(scan.columns)))
+    cells = F.from_csv("text", schema, {**_DIALECT, "header": False, "mode": "FAILFAST"})
+    named = [F.col(f"cells.cell{at}").alias(name) for at, name in enumerate(scan.columns)]
+    wanted = [cell for cell, name in zip(named, scan.columns, strict=True) if name != number]
+
+    def parse() -> DataFrame:
+        records = split_records(spark, path, has_header, line_end).withColumn("cells", cells)
+        return records.select(F.col("record_no").alias(number), *wanted)
+
+    return materialize_steps(spark, parse, "csv-records")
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, date_format: str = SLASHED_DATES
 ) -> DataFrame:
@@ -63,10 +105,15 @@ def read_csv(
     return rows.select(columns)
 
 
-def drop_empty_columns(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
-    """Leave out the columns that are null in every row, except those in `keep`."""
-    candidates = [name for name in rows.columns if name not in keep]
+def watch_for_empty_columns(
+    rows: DataFrame, keep: Collection[str] = ()
+) -> tuple[DataFrame, Callable[[], list[str]]]:
+    """The rows, and a function that names the columns that were all null when they were written.
+
+    Those in `keep` are never named.
+    """
+    candidates, seen = [name for name in rows.columns if name not in keep], Observation()
     if not candidates:
-        return rows
-    filled = rows.selectExpr(*[f"count({quoted(name)})" for name in candidates]).first()
-    return rows.drop(*[name for name, count in zip(candidates, filled, strict=True) if not count])
+        return rows, list
+    watched = rows.observe(seen, *[F.count(F.col(quoted(name))).alias(name) for name in candidates])
+    return watched, lambda: [name for name, filled in seen.get.items() if not filled]

@@ -12,13 +12,14 @@ from leadwise.functions.values import quoted, read_values, stored_double
 from leadwise.operators.joins import with_hot_values
 from leadwise.operators.versions import newest_per_key
 from leadwise.session import side_by_side
-from leadwise.sources.csv_files import read_csv_text
+from leadwise.sources.csv_files import read_csv_text, read_numbered_csv
 from leadwise.sources.files import Location
 from leadwise.sources.sampling import find_hot_values, sample_if_large
 from leadwise.sources.schemas import TABLES, Field
+from leadwise.sources.scratch import lasting_scratch
 
-# A table in one CSV file, or in one Parquet file no larger than a row group, is read by a single
-# task. Cleaning values costs several times as much as reading them, so its rows are spread first.
+# A table in one file no larger than a row group is read by a single task. Cleaning values costs
+# several times as much as reading them, so its rows are spread first.
 _BYTES_WORTH_A_TASK = 128 * 2**10
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -89,7 +90,7 @@ class ErpExport:
     """The tables under one folder, each as `<table>.parquet` or else `<table>.csv`.
 
     A table may be one file or a folder of files. A single file needs no `row_id` column, as its
-    rows are already in order.
+    rows are already in order, and nor does a folder of CSV files, which are taken in order of name.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -98,6 +99,7 @@ class ErpExport:
         self._stored: dict[str, DataFrame] = {}
         self._samples: dict[str, DataFrame | None] = {}
         self._hot_values: dict[str, dict[str, list[str | None]]] = {}
+        self._numbered_here: set[str] = set()
 
     def has(self, table: str) -> bool:
         return self._locate(table) is not None
@@ -105,6 +107,11 @@ class ErpExport:
     def has_column(self, table: str, column: str) -> bool:
         return _find_headers(self.stored(table), table)[column] is not None
 
+    def has_lasting_ids(self, table: str) -> bool:
+        """Whether a `row_id` means the same row in other exports, and not just a place in this."""
+        self.stored(table)
+        return table not in self._numbered_here
+
     def require(self, *tables: str) -> None:
         """Check that the tables are there with their required columns, and name every fault."""
 
@@ -123,7 +130,8 @@ class ErpExport:
     def stored(self, table: str) -> DataFrame:
         """A table exactly as it was exported."""
         if table not in self._stored:
-            self._stored[table] = self._open(table)
+            with lasting_scratch():
+                self._stored[table] = self._open(table)
         return self._stored[table]
 
     def raw(self, table: str, optional: Collection[str] = ()) -> DataFrame:
@@ -170,16 +178,19 @@ class ErpExport:
             rows = read(place.path, has_header=False) if is_csv else rows
             days = quoted(rows.columns[0]) if rows.columns else "NULL"
             return rows.selectExpr(f"{days} AS holiday")
+        size = place.file_size()
+        lacks_ids = TABLES[table].fields[0].name == "row_id" and "row_id" not in rows.columns
+        if lacks_ids:
+            self._numbered_here.add(table)
+        if lacks_ids and is_csv:
+            rows = read_numbered_csv(self.spark, place.path, "row_id")
         if TABLES[table].links:
             self._samples[table] = sample_if_large(rows)
-        size = place.file_size()
         if size is None:
             return rows
-        if TABLES[table].fields[0].name == "row_id" and "row_id" not in rows.columns:
-            # One task reads a CSV file from start to end, so its ids follow the file's order.
-            position = "monotonically_increasing_id()" if is_csv else "_metadata.row_index"
-            rows = rows.selectExpr(f"{position} + 1 AS row_id", "*")
+        if lacks_ids and not is_csv:
+            rows = rows.selectExpr("_metadata.row_index + 1 AS row_id", "*")
         tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
-        if tasks > 1 and (is_csv or size <= _ROW_GROUP_BYTES):
+        if tasks > 1 and size <= _ROW_GROUP_BYTES:
             return rows.repartition(tasks, quoted(rows.columns[0]))
         return rows

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system, so any path that Spark reads will do."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def uri(self) -> str:
+        """The full address, for places that don't resolve a relative path as readers do."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -38,10 +43,23 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a pattern such as `*/*.csv`."""
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
+        found = self._system.globStatus(Location(self.spark, f"{literal}/{pattern}")._handle)
+        return sorted(entry.getPath().toString() for entry in found or ())
+
+    def largest_file_size(self) -> int:
+        """The size in bytes of this file, or of the largest in this folder."""
+        return max((entry.getLen() for entry in self._system.listStatus(self._handle)), default=0)
+
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self, limit: int | None = None) -> bytes:
         stream = self._system.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 

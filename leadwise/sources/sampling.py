@@ -20,15 +20,24 @@ def hot_parts(spark: SparkSession) -> int:
     return max(50, shuffle_partitions(spark) // 2)
 
 
+def _stored_bytes(scan: DataFrame) -> int:
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def is_large(scan: DataFrame) -> bool:
+    """Whether a table that comes straight from files is too large for Spark to broadcast."""
+    settings = scan.sparkSession._jsparkSession.sessionState().conf()
+    return _stored_bytes(scan) > max(settings.autoBroadcastJoinThreshold(), 0)
+
+
 def sample_if_large(scan: DataFrame) -> DataFrame | None:
     """Some rows from evenly spaced files, at least one, of a table that comes straight from files.
 
     None if the table is small enough to be broadcast, so that no join of it can be lopsided.
     """
-    spark = scan.sparkSession
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if size <= max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0):
+    if not is_large(scan):
         return None
+    spark, size = scan.sparkSession, _stored_bytes(scan)
     names = sorted(path.rpartition("/")[2] for path in scan.inputFiles())
     # Counting from the end passes over the first file, which Spark writes even if it has no rows.
     chosen = names[:: -math.ceil(size / SCANNED_BYTES)]
@@ -53,5 +62,5 @@ def find_hot_values(sample: DataFrame, columns: Sequence[str]) -> dict[str, list
 
 def with_sampled_hot_values(written: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Note the hot values of a table that was just written, if it is large enough to have any."""
-    sample = sample_if_large(written)
+    sample = sample_if_large(written) if columns else None
     return written if sample is None else with_hot_values(written, find_hot_values(sample, columns))

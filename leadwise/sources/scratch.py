@@ -70,6 +70,16 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Let the scratch tables made in the block outlive any `short_lived_scratch` around it."""
+    token = _step_folder.set(None)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadwise.errors import MissingInput
-from leadwise.session import side_by_side
+from leadwise.session import counted, side_by_side
 from leadwise.sources.csv_files import SLASHED_DATES, write_csv
 from leadwise.sources.files import Location
 from leadwise.sources.scratch import scratch_path
 
 COMPLETE = "_COMPLETE"
 SCHEMA = "_schema.json"
+_ROW_COUNT = "_row_count.txt"
 _VERSION = re.compile(r"v[0-9]{8}")
 
 
@@ -26,10 +27,10 @@ def write_table(rows: DataFrame, folder: Location, partition_by: Sequence[str] =
     (folder / SCHEMA).write_text(rows.schema.json())
 
 
-def read_table(folder: Location) -> DataFrame:
-    """Read what `write_table` wrote."""
+def read_table(folder: Location, *more: Location) -> DataFrame:
+    """Read what `write_table` wrote to one folder, or with the same columns to several."""
     schema = StructType.fromJson(json.loads((folder / SCHEMA).read_text()))
-    return folder.spark.read.schema(schema).parquet(folder.path)
+    return folder.spark.read.schema(schema).parquet(*map(str, (folder, *more)))
 
 
 class Store:
@@ -87,17 +88,29 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return read_table(self.current(name))
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as read back."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), count: bool = False
+    ) -> DataFrame:
+        """Write a table and return it as read back. With `count`, note its `row_count` too."""
+        rows, row_count = counted(rows) if count else (rows, None)
         with self.new_version(name) as folder:
             write_table(rows, folder, partition_by)
+            if count:
+                (folder / _ROW_COUNT).write_text(str(row_count()))
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(
+        self, tables: Mapping[str, DataFrame], count: bool = False
+    ) -> dict[str, DataFrame]:
         """Write independent tables at the same time and return them as read back."""
-        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        writes = [partial(self.write, name, rows, count=count) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, writes), strict=True))
 
+    def row_count(self, name: str) -> int:
+        """A table's number of rows, which takes a job only if they weren't counted when written."""
+        noted = self.current(name) / _ROW_COUNT
+        return int(noted.read_text()) if noted.exists() else self.read(name).count()
+
     def write_csv(self, name: str, rows: DataFrame, date_format: str = SLASHED_DATES) -> Location:
         """Write a report as CSV files for spreadsheets, and return their folder."""
         with self.new_version(name) as folder:
