@@ -124,6 +124,12 @@ def removed(screened: DataFrame) -> DataFrame:
     return screened.where(stage.isin(CAP, SUPPORT)).withColumn("reason", reason).drop("last_stage")
 
 
+def survivor_counts() -> list[Column]:
+    """Aggregates for the number of all screened facts, and then of those that pass each stage."""
+    passing = [F.count_if(F.col("last_stage") >= no).alias(name) for no, name in enumerate(STAGES)]
+    return [F.count("*").alias("facts"), *passing]
+
+
 def funnel(screened: DataFrame) -> DataFrame:
     """Per stage, the rows that enter and survive it, and the distinct items and names left.
 

@@ -10,12 +10,15 @@ to adaptive execution to split.
 import json
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.operators.versions import has_key_sql, newest_per_key
 from leadwise.session import shuffle_partitions
+from leadwise.sources.scratch import materialize
 
 _HOT_VALUES = "hot_values"
 _MATCH = ["_key_hash", "_key"]
@@ -121,6 +124,33 @@ def join_newest(
     return left.join(newest, _MATCH, how).drop(*_MATCH)
 
 
+def join_bucketed(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left `join_on` that leaves `table` in the buckets that it is stored in.
+
+    `table` has one row per key, and `rows`, which may be a stream, has a `row_id`. Keys are trimmed
+    text. A bucket cannot be split, so the few partners of hot keys are looked up apart. Rows with a
+    hot or missing key then pass the buckets under a decoy that spreads them and matches nothing.
+    """
+    added = [name for name in table.columns if name not in (*key, "row_id")]
+    packed = table.select(*key, F.struct(*added).alias("_found"))
+    hot = {name: hot_values(rows, name) for name in key}
+    served, is_settled, found = rows, ~F.expr(has_key_sql(key)), F.col("_found")
+    if all(hot.values()):
+        is_hot = reduce(and_, [F.col(name).isin(values) for name, values in hot.items()])
+        partners = materialize(packed.where(is_hot).toDF(*key, "_hot"), "hot-partners")
+        served = join_on(rows, partners, key, "left")
+        is_settled, found = is_settled | is_hot, F.coalesce("_hot", found)
+    probes = [F.when(is_settled, F.expr("concat(' ', row_id)")).otherwise(F.col(key[0]))]
+    probes += map(F.col, key[1:])
+    stored = [f"_stored_{name}" for name in key]
+    matches = [probe == F.col(name) for probe, name in zip(probes, stored, strict=True)]
+    joined = served.join(packed.toDF(*stored, "_found"), matches, "left")
+    joined = joined.where(found.isNotNull()) if how == "inner" else joined
+    return joined.select(*rows.columns, *[found[name].alias(name) for name in added])
+
+
 def join_many(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """An inner `join_on` where `other` may have hot keys too; for those the sides swap roles."""
     own = set(hot_values(rows, key))

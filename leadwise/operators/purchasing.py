@@ -1,6 +1,7 @@
 """Purchase orders, goods receipts and the facts that tie them together.
 
 Where lines are joined to `headers`, these may hold several versions; the highest `row_id` counts.
+If headers and orders are `bucketed`, they are stored by their keys with one version of each.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from leadwise.functions.labels import item_prefix
 from leadwise.functions.values import whole_units
 from leadwise.functions.workdays import business_days
-from leadwise.operators.joins import join_newest, join_on, with_details
+from leadwise.operators.joins import join_bucketed, join_newest, join_on, with_details
 from leadwise.settings import ITEM_PREFIXES
 
 ORDER_KEY = ["po_type", "po_no"]
@@ -30,6 +31,11 @@ SHEET_COLUMNS = [
 ]
 FACT_DATES = ["order_date", "due_date", "document_date", "receipt_date", "inspection_date"]
 FACT_DAYS = ["lead_days", "promised_days", "delay_days"]
+MATCH_FIGURES = [
+    "count(*) AS line_count",
+    "count(order_date) AS matched_count",
+    "try_divide(count(order_date), count(*)) AS match_rate",
+]
 
 
 def purchased_items(items: DataFrame, prefixes: Sequence[str] = ITEM_PREFIXES) -> DataFrame:
@@ -71,21 +77,27 @@ def open_lines(orders: DataFrame, purchased: DataFrame) -> DataFrame:
     )
 
 
-def receipt_facts(lines: DataFrame, headers: DataFrame, orders: DataFrame) -> DataFrame:
+def _matched(
+    lines: DataFrame, headers: DataFrame, how: str, orders: DataFrame, bucketed: bool
+) -> DataFrame:
+    """Receipt lines joined to their headers, and to their order lines where they have one."""
+    to_header, to_order = (join_bucketed, join_bucketed) if bucketed else (join_newest, join_on)
+    return to_order(to_header(lines, headers, RECEIPT_KEY, how), orders, ORDER_LINE_KEY, "left")
+
+
+def receipt_facts(
+    lines: DataFrame, headers: DataFrame, orders: DataFrame, bucketed: bool = False
+) -> DataFrame:
     """Measure each receipt line against its order line, in business days.
 
     `lead_days` runs from order to arrival and `promised_days` from order to due date;
     `delay_days` is their difference, positive when late. Lines without a receipt header are left
     out; lines without an order keep nulls.
     """
-    received = join_newest(
-        lines,
-        headers.select(*RECEIPT_KEY, "row_id", "document_date", "receipt_date", "total_qty"),
-        RECEIPT_KEY,
-    )
+    dated = headers.select(*RECEIPT_KEY, "row_id", "document_date", "receipt_date", "total_qty")
     ordered = orders.select(*ORDER_LINE_KEY, "order_date", "order_qty", "delivered_qty", "due_date")
     return (
-        join_on(received, ordered, ORDER_LINE_KEY, "left")
+        _matched(lines, dated, "inner", ordered, bucketed)
         .withColumns(
             {
                 "lead_days": business_days(F.col("order_date"), F.col("receipt_date")),
@@ -109,18 +121,19 @@ def receipt_facts(lines: DataFrame, headers: DataFrame, orders: DataFrame) -> Da
     )
 
 
-def reconcile_receipts(lines: DataFrame, headers: DataFrame, orders: DataFrame) -> DataFrame:
+def reconcile_receipts(
+    lines: DataFrame, headers: DataFrame, orders: DataFrame, bucketed: bool = False
+) -> DataFrame:
     """Give every receipt line its slack: calendar days from arrival to the agreed date.
 
     Unlike `receipt_facts`, no line is dropped, each date has a fallback, and positive is early.
     """
     dated = headers.select(*RECEIPT_KEY, "row_id", "document_date", "receipt_date")
-    received = join_newest(lines, dated, RECEIPT_KEY, "left")
     ordered = orders.selectExpr(
         *ORDER_LINE_KEY, "order_date", "coalesce(confirmed_date, due_date) AS target_date"
     )
     end_date = F.coalesce("receipt_date", "inspection_date")
-    return join_on(received, ordered, ORDER_LINE_KEY, "left").select(
+    return _matched(lines, dated, "left", ordered, bucketed).select(
         "row_id",
         *RECEIPT_KEY,
         *ORDER_LINE_KEY,
@@ -140,8 +153,4 @@ def reconcile_receipts(lines: DataFrame, headers: DataFrame, orders: DataFrame)
 
 def match_rate(reconciled: DataFrame) -> DataFrame:
     """One row: how many receipt lines were tied to an order that has a date."""
-    return reconciled.selectExpr(
-        "count(*) AS line_count",
-        "count(order_date) AS matched_count",
-        "try_divide(count(order_date), count(*)) AS match_rate",
-    )
+    return reconciled.selectExpr(*MATCH_FIGURES)

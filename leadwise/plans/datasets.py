@@ -4,23 +4,39 @@ Some are written to scratch space on the way, and Spark cannot prune columns acr
 functions therefore take the names of the columns that the caller needs.
 """
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from leadwise.functions.values import loose_reader_for, read_values
 from leadwise.functions.workdays import PlantCalendar
 from leadwise.operators import bom, cleaning, item_history, netting, purchasing
+from leadwise.operators.bloom import BloomFilter
+from leadwise.operators.joins import with_hot_values
 from leadwise.operators.lead_times import RuleLeadTimes
+from leadwise.operators.versions import newest_per_key
+from leadwise.session import counted, small_table
 from leadwise.settings import CleaningRules
 from leadwise.sources.erp import ErpExport
+from leadwise.sources.sampling import is_large
+from leadwise.sources.schemas import TABLES
 from leadwise.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The day the queries plan for, unless they are given another. Jobs always take it as an argument.
 DEFAULT_RUN_DATE = date(2026, 3, 2)
 
 RECEIPT_TABLES = ("receipt_headers", "receipt_lines", "po_headers", "po_lines")
 BOM_TABLES = ("work_orders", "bom_lines", "item_master")
 PLAN_TABLES = ("production_plan", *BOM_TABLES)
+ERP_TABLES = (*RECEIPT_TABLES, *BOM_TABLES)
+
+# What the reconciliation takes for the line number in a table that has no such column.
+ABSENT_SEQUENCE = "0000"
 
 NEED_DESCRIPTIONS = ("product_name", "process_name", "item_name", "spec")
 
@@ -41,33 +57,71 @@ def open_lines(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFr
     return purchasing.open_lines(order_lines(erp), purchased(erp, rules))
 
 
-def facts(erp: ErpExport) -> DataFrame:
-    """Every receipt line that has a header, measured against its order line."""
-    erp.require(*RECEIPT_TABLES)
-    return purchasing.receipt_facts(
-        erp.read("receipt_lines"), erp.read("receipt_headers"), order_lines(erp)
-    )
+def thinned_to_purchased(
+    lines: DataFrame, erp: ErpExport, rules: CleaningRules = CleaningRules()
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that may be for purchased items, and those items for the exact test later on.
+
+    If the items are too many to broadcast, a Bloom filter of them drops nearly all other lines at
+    the scan, so that these pass through none of the shuffles on the way.
+    """
+    items = purchased(erp, rules)
+    if not is_large(erp.stored("item_master")):
+        return lines, items
+    items, count = counted(items)
+    items = materialize(items, "purchased-items")
+    return BloomFilter.of(items, "item_id", count()).thin_out(lines), items
+
+
+def read_loosely(erp: ErpExport, name: str) -> DataFrame:
+    """A table under the forgiving rules. It may be absent, as may its dates and line numbers."""
+    table = TABLES[name]
+    if not erp.has(name):
+        log.warning("%s is absent; its columns stay empty", name)
+        return read_values(small_table(erp.spark, [], table.ddl), loose_reader_for)
+    optional = [field.name for field in table.fields if field.name.endswith(("_date", "_seq"))]
+    raw = erp.raw(name, optional)
+    if "po_seq" in optional and not erp.has_column(name, "po_seq"):
+        raw = raw.withColumn("po_seq", F.lit(ABSENT_SEQUENCE))
+    return with_hot_values(read_values(raw, loose_reader_for), erp.hot_values(name))
+
+
+def loose_orders(erp: ErpExport) -> DataFrame:
+    """The `order_lines` under the forgiving rules."""
+    current = newest_per_key(read_loosely(erp, "po_lines"), TABLES["po_lines"].key)
+    return purchasing.dated_lines(read_loosely(erp, "po_headers"), current)
+
+
+def facts(erp: ErpExport, lines: DataFrame | None = None) -> DataFrame:
+    """The receipt lines, or other `lines`, that have a header, measured against their orders."""
+    if lines is None:
+        erp.require(*RECEIPT_TABLES)
+        lines = erp.read("receipt_lines")
+    return purchasing.receipt_facts(lines, erp.read("receipt_headers"), order_lines(erp))
 
 
 def eligible(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The facts that pass the cleaning stages that look at each row alone."""
-    return cleaning.eligible_receipts(facts(erp), purchased(erp, rules), rules)
+    erp.require(*RECEIPT_TABLES)
+    lines, items = thinned_to_purchased(erp.read("receipt_lines"), erp, rules)
+    return cleaning.eligible_receipts(facts(erp, lines), items, rules)
 
 
-def _screen(receipts: DataFrame, columns: tuple[str, ...], rules: CleaningRules) -> DataFrame:
+def screen(receipts: DataFrame, columns: Sequence[str], rules: CleaningRules) -> DataFrame:
+    """`cleaning.screen` on a written copy of the receipts' name, delay and `columns`."""
     narrow = receipts.select(*dict.fromkeys([*columns, "item_name", "delay_days"]))
     return cleaning.screen(materialize(narrow, "receipts"), rules)
 
 
 def screened(erp: ErpExport, *columns: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The eligible receipts with name, delay, `columns` and the last stage that each passes."""
-    return _screen(eligible(erp, rules), columns, rules)
+    return screen(eligible(erp, rules), columns, rules)
 
 
 def graded(erp: ErpExport, *columns: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Like `screened`, but for all facts, including those that fail the first stages."""
     all_facts = cleaning.grade_facts(facts(erp), purchased(erp, rules), rules)
-    return _screen(all_facts, (*columns, "last_stage"), rules)
+    return screen(all_facts, (*columns, "last_stage"), rules)
 
 
 def clean(erp: ErpExport, *columns: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -107,7 +161,8 @@ def work_order_lines(erp: ErpExport) -> DataFrame:
 def purchased_lines(erp: ErpExport, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The BOM lines for purchased items. The item master must have its stock column."""
     erp.require("item_master")
-    return bom.purchased_lines(work_order_lines(erp), purchased(erp, rules))
+    lines, items = thinned_to_purchased(erp.read("bom_lines"), erp, rules)
+    return bom.purchased_lines(bom.work_order_lines(lines, erp.current("work_orders")), items)
 
 
 def requirements(erp: ErpExport, *columns: str) -> DataFrame:
