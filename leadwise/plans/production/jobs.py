@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadwise.functions.workdays import RowCalendar
-from leadwise.operators import production
+from leadwise.functions.workdays import PlantCalendar, RowCalendar
+from leadwise.operators import delay_trace, production
 from leadwise.operators.joins import join_on
 from leadwise.plans import datasets
 from leadwise.plans.intake.jobs import load_progress_sheets
 from leadwise.session import side_by_side
+from leadwise.settings import CleaningRules
 from leadwise.sources.erp import ErpExport
+from leadwise.sources.sampling import with_sampled_hot_values
 from leadwise.sources.scratch import materialize
 from leadwise.sources.store import Store
 
@@ -40,11 +42,25 @@ def volatile_boxes(steps: DataFrame) -> DataFrame:
 def attribute_delays(erp: ErpExport, store: Store) -> DataFrame:
     """Write `process_delay_attribution`: the started steps with their computed delay flags."""
     flagged = production.attribute_delays(dated_steps(erp), datasets.calendar(erp))
-    written = store.write("process_delay_attribution", flagged)
-    log.info("kept %d started steps", written.count())
+    written = store.write("process_delay_attribution", flagged, count=True)
+    log.info("kept %d started steps", store.row_count("process_delay_attribution"))
     return written
 
 
+def trace_material_delays(
+    erp: ErpExport, store: Store, rules: CleaningRules = CleaningRules()
+) -> DataFrame:
+    """Write `material_delay_trace`: the overdue deliveries behind each start blamed on material."""
+    erp.require(*datasets.ERP_TABLES)
+    # Whether a start is late doesn't depend on holidays.
+    steps = production.attribute_delays(dated_steps(erp), PlantCalendar())
+    starts = materialize(delay_trace.late_starts(steps), "late-starts")
+    starts = with_sampled_hot_values(starts, ["work_order"])
+    lines, facts = datasets.purchased_lines(erp, rules), datasets.facts(erp)
+    trace = delay_trace.trace_material_delays(starts, lines, facts)
+    return store.write("material_delay_trace", trace)
+
+
 def attribute_uploaded_delays(files: DataFrame, store: Store) -> DataFrame:
     """Write `uploaded_progress_delays`: the uploads' started steps under each file's own holidays.
 
@@ -64,9 +80,10 @@ def attribute_uploaded_delays(files: DataFrame, store: Store) -> DataFrame:
             "progress_without_calendar": files.select("file_id", "file_name").join(
                 lacking, "file_id"
             ),
-        }
+        },
+        count=True,
     )
-    counts = side_by_side(store.spark, [rows.count for rows in written.values()])
+    counts = map(store.row_count, written)
     log.info("kept %d started steps; %d files have no holiday sheet", *counts)
     return written["uploaded_progress_delays"]
 

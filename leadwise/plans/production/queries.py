@@ -15,6 +15,11 @@ def process_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.attribute_delays(ErpExport(spark, data_dir), Store.temporary(spark))
 
 
+def material_delay_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each start blamed on material, the overdue deliveries that can explain it."""
+    return jobs.trace_material_delays(ErpExport(spark, data_dir), Store.temporary(spark))
+
+
 def uploaded_progress_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cause of delay of each started step in the uploads, under each workbook's holidays."""
     files = ErpExport(spark, data_dir).raw("workbook_files")
