@@ -5,8 +5,9 @@ non-zero positions in ascending order. Any tool that reads Parquet can read them
 """
 
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from leadwise.errors import require_columns
 from leadwise.functions.labels import hash_bucket, item_segments, name_spec
 from leadwise.model.power import PowerTransform, fit_power_transforms
 from leadwise.model.scaling import Scaler
+from leadwise.model.stages import Stage, param
 from leadwise.operators import item_history
 from leadwise.operators.joins import join_on
 from leadwise.session import side_by_side
@@ -74,6 +76,11 @@ def with_split(
     return receipts.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def as_split(rows: DataFrame, split: str) -> DataFrame:
+    """Declare all rows 'train' rows or all 'test' rows, whatever they were."""
+    return rows.withColumn("split", F.lit(split))
+
+
 def with_item_codes(rows: DataFrame) -> DataFrame:
     """Add the `PREFIX_FLAGS` and the buckets of `HASH_WIDTHS`, from `item_id` and `name_spec`."""
     item_id = F.col("item_id")
@@ -129,19 +136,86 @@ def layout(groups: Collection[str]) -> list[Block]:
     return blocks
 
 
-def _with_transformed(rows: DataFrame, transforms: Mapping[str, PowerTransform]) -> DataFrame:
-    """Add the power-transformed inputs, and round off what depends on the order of summation."""
-    derived = {
-        "qty_transformed": transformed_quantity(transforms),
-        "hist_std": F.expr("rint(hist_std * 1e9) / 1e9"),
-        "hist_cv": F.expr("rint(hist_cv * 1e9) / 1e9"),
-        "hist_amount": F.expr("rint(hist_amount * 1e6) / 1e6"),
-    }
-    if "calendar_days" in transforms:
-        require_columns(rows, ["order_date", "receipt_date"], "input of the calendar_lead feature")
-        days = power_variables()["calendar_days"]
-        derived["calendar_transformed"] = transforms["calendar_days"].apply(days)
-    return rows.withColumns(derived)
+class PowerScalerModel(Stage, Model):
+    """Adds the power-transformed inputs, and the `label` where the lead time is known.
+
+    It also rounds off what depends on the order of summation.
+    """
+
+    transforms = param("transforms", "each variable's fitted transform")
+
+    @property
+    def fitted(self) -> dict[str, PowerTransform]:
+        return {name: PowerTransform(**fit) for name, fit in self["transforms"].items()}
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        derived = {
+            "qty_transformed": transformed_quantity(self.fitted),
+            "hist_std": F.expr("rint(hist_std * 1e9) / 1e9"),
+            "hist_cv": F.expr("rint(hist_cv * 1e9) / 1e9"),
+            "hist_amount": F.expr("rint(hist_amount * 1e6) / 1e6"),
+        }
+        if calendar := self.fitted.get("calendar_days"):
+            require_columns(rows, ["order_date", "receipt_date"], "input of calendar_lead")
+            derived["calendar_transformed"] = calendar.apply(power_variables()["calendar_days"])
+        if "lead_days" not in rows.columns:
+            return rows.withColumns(derived)
+        derived["label"] = self.fitted["lead_days"].apply(F.col("lead_days"))
+        return rows.withColumns(derived).withMetadata("label", self["transforms"]["lead_days"])
+
+
+class PowerScaler(Stage, Estimator):
+    """Fits the power transforms of lead time and of the skewed inputs of some feature groups."""
+
+    groups = param("groups", "the feature groups")
+
+    def _fit(self, receipts: DataFrame) -> PowerScalerModel:
+        variables = power_variables()
+        if "calendar_lead" not in self["groups"]:
+            del variables["calendar_days"]
+        fitted = fit_power_transforms(receipts, variables)
+        return PowerScalerModel(transforms={name: asdict(fit) for name, fit in fitted.items()})
+
+
+class FeatureAssemblerModel(Stage, Model):
+    """Adds the `VECTOR`: standardised numeric inputs, prefix flags and hash buckets."""
+
+    groups = param("groups", "the feature groups")
+    scaler = param("scaler", "the means and deviations of the numeric inputs")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        blocks, scaler = layout(self["groups"]), Scaler(**self["scaler"])
+        plain = [
+            F.col(block.source) if block.source in PREFIX_FLAGS else scaler.scale(block.source)
+            for block in blocks
+            if not block.is_hashed
+        ]
+        buckets = [f"{block.start} + {block.source}" for block in blocks if block.is_hashed]
+        coded = with_item_codes(rows)
+        in_use = "array_remove(transform(_plain, (value, index) -> IF(value = 0, -1, index)), -1)"
+        return coded.withColumn("_plain", F.array(*plain).cast("array<double>")).selectExpr(
+            *rows.columns,
+            f"concat({in_use}, array({', '.join(buckets)})) AS feature_indices",
+            f"concat(array_remove(_plain, 0D), array_repeat(1D, {len(buckets)})) AS feature_values",
+        )
+
+
+class FeatureAssembler(Stage, Estimator):
+    """Measures the numeric inputs of some feature groups, after a `PowerScalerModel`."""
+
+    groups = param("groups", "the feature groups")
+
+    def _fit(self, rows: DataFrame) -> FeatureAssemblerModel:
+        blocks = layout(self["groups"])
+        sources = dict.fromkeys(block.source for block in blocks if not block.is_hashed)
+        scaler = Scaler.fit(rows, [name for name in sources if name not in PREFIX_FLAGS])
+        groups = list(dict.fromkeys(block.group for block in blocks))
+        return FeatureAssemblerModel(groups=groups, scaler=asdict(scaler))
+
+
+def to_days(target: PowerTransform, label: Column) -> Column:
+    """Turn a value on the label's scale back into days, which are always finite."""
+    return F.least(F.greatest(target.invert(label), F.lit(-MAX_DAYS)), F.lit(MAX_DAYS))
 
 
 @dataclass(frozen=True)
@@ -152,6 +226,15 @@ class FeatureSpace:
     transforms: Mapping[str, PowerTransform]
     scaler: Scaler
 
+    @classmethod
+    def of(cls, powers: PowerScalerModel, assembler: FeatureAssemblerModel) -> "FeatureSpace":
+        return cls(tuple(assembler["groups"]), powers.fitted, Scaler(**assembler["scaler"]))
+
+    @property
+    def stages(self) -> tuple[PowerScalerModel, FeatureAssemblerModel]:
+        state = self.to_dict()
+        return PowerScalerModel(transforms=state.pop("transforms")), FeatureAssemblerModel(**state)
+
     @property
     def target(self) -> PowerTransform:
         return self.transforms["lead_days"]
@@ -162,35 +245,15 @@ class FeatureSpace:
 
     def scaled_over(self, inputs: DataFrame) -> "FeatureSpace":
         """The same space, with the numeric inputs standardised over these rows."""
-        sources = dict.fromkeys(block.source for block in self.blocks if not block.is_hashed)
-        numeric = [name for name in sources if name not in PREFIX_FLAGS]
-        return replace(self, scaler=Scaler.fit(_with_transformed(inputs, self.transforms), numeric))
+        return _scaled_space(self.stages[0], self.groups, inputs)
 
     def encode(self, inputs: DataFrame) -> DataFrame:
         """Add the `VECTOR` to rows from `receipt_inputs` or `item_history.with_lookup_inputs`."""
-        plain = [
-            F.col(block.source) if block.source in PREFIX_FLAGS else self.scaler.scale(block.source)
-            for block in self.blocks
-            if not block.is_hashed
-        ]
-        buckets = [f"{block.start} + {block.source}" for block in self.blocks if block.is_hashed]
-        coded = with_item_codes(_with_transformed(inputs, self.transforms))
-        in_use = "array_remove(transform(_plain, (value, index) -> IF(value = 0, -1, index)), -1)"
-        return coded.withColumn("_plain", F.array(*plain).cast("array<double>")).selectExpr(
-            *inputs.columns,
-            f"concat({in_use}, array({', '.join(buckets)})) AS feature_indices",
-            f"concat(array_remove(_plain, 0D), array_repeat(1D, {len(buckets)})) AS feature_values",
-        )
+        return PipelineModel(list(self.stages)).transform(inputs).select(*inputs.columns, *VECTOR)
 
     def labelled(self, inputs: DataFrame) -> DataFrame:
         """The `SET_COLUMNS` for rows from `receipt_inputs`."""
-        label = self.target.apply(F.col("lead_days"))
-        return self.encode(inputs).withColumn("label", label).select(SET_COLUMNS)
-
-    def to_days(self, label: Column) -> Column:
-        """Turn a value on the label's scale back into days, which are always finite."""
-        days = self.target.invert(label)
-        return F.least(F.greatest(days, F.lit(-MAX_DAYS)), F.lit(MAX_DAYS))
+        return PipelineModel(list(self.stages)).transform(inputs).select(SET_COLUMNS)
 
     def to_dict(self) -> dict:
         return asdict(self)
@@ -229,16 +292,19 @@ def fit_feature_space(
 
     `receipts` are clean receipts with a `split`, and are read several times.
     """
-    chosen = tuple(dict.fromkeys(block.group for block in layout(groups)))
-    variables = power_variables()
-    if "calendar_lead" not in chosen:
-        del variables["calendar_days"]
-    inputs, transforms = side_by_side(
+    groups = list(dict.fromkeys(block.group for block in layout(groups)))
+    inputs, powers = side_by_side(
         receipts.sparkSession,
         [
             lambda: receipt_inputs(receipts),
-            lambda: fit_power_transforms(receipts.where("split = 'train'"), variables),
+            lambda: PowerScaler(groups=groups).fit(receipts.where("split = 'train'")),
         ],
     )
-    unscaled = FeatureSpace(chosen, transforms, Scaler({}, {}))
-    return unscaled.scaled_over(inputs.where("split = 'train'")), inputs
+    return _scaled_space(powers, groups, inputs.where("split = 'train'")), inputs
+
+
+def _scaled_space(
+    powers: PowerScalerModel, groups: Collection[str], rows: DataFrame
+) -> FeatureSpace:
+    assembler = FeatureAssembler(groups=list(groups)).fit(powers.transform(rows))
+    return FeatureSpace.of(powers, assembler)

@@ -1,19 +1,31 @@
-"""Fitting, saving and applying the boosted trees that predict lead time."""
+"""Fitting, saving and applying the boosted trees that predict lead time.
+
+A model is a `pyspark.ml` pipeline of five stages, from unscaled inputs to `predicted_days`.
+"""
 
-import json
 import math
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.errors import InputError
 from leadwise.functions import values
-from leadwise.model.features import Block, FeatureSpace
-from leadwise.model.vectors import BucketEffects, bucket_effects, for_trees
+from leadwise.model.features import (
+    DEFAULT_GROUPS,
+    Block,
+    FeatureAssembler,
+    FeatureSpace,
+    PowerScaler,
+    as_split,
+    to_days,
+)
+from leadwise.model.power import PowerTransform
+from leadwise.model.stages import Stage, param
+from leadwise.model.vectors import BucketEncoder, BucketEncoderModel
 from leadwise.operators.item_history import with_lookup_inputs
 from leadwise.operators.purchasing import ITEM
 from leadwise.settings import Boosting
@@ -50,6 +62,63 @@ def fit_learner(learner: Estimator, train: DataFrame) -> Model | None:
         rows.unpersist()
 
 
+class BoostedTrees(Stage, Estimator):
+    """MLlib's boosted trees, fitted on rows that are `arranged_for_fitting`. See `Boosting`."""
+
+    rounds = param("rounds", "the number of trees")
+    max_depth = param("max_depth", "the depth of a tree")
+    learning_rate = param("learning_rate", "the weight of each tree after the first")
+    seed = param("seed", "the seed for sampling split points")
+    min_leaf_rows = param("min_leaf_rows", "the least number of rows in a leaf")
+
+    def _fit(self, train: DataFrame) -> GBTRegressionModel | None:
+        # Boosting cuts its growing lineage with checkpoints, which need the shared folder.
+        shared_folder(train.sparkSession)
+        learner = GBTRegressor(
+            lossType="squared",
+            maxIter=self["rounds"],
+            maxDepth=self["max_depth"],
+            stepSize=self["learning_rate"],
+            seed=self["seed"],
+            minInstancesPerNode=self["min_leaf_rows"],
+            maxBins=TREE_BINS,
+        )
+        return fit_learner(learner, train)
+
+
+class DaysDecoderModel(Stage, Model):
+    """Adds the unrounded `predicted_days` for a `prediction` on the label's scale."""
+
+    target = param("target", "the transform that made the label")
+
+    def _transform(self, scored: DataFrame) -> DataFrame:
+        days = to_days(PowerTransform(**self["target"]), F.col("prediction"))
+        return scored.withColumn("predicted_days", days)
+
+
+class DaysDecoder(Stage, Estimator):
+    """Finds the label's transform in the metadata that a `PowerScalerModel` gave it."""
+
+    def _fit(self, rows: DataFrame) -> DaysDecoderModel:
+        return DaysDecoderModel(target=rows.schema["label"].metadata)
+
+
+def lead_time_pipeline(
+    boosting: Boosting = Boosting(), groups: Collection[str] = DEFAULT_GROUPS
+) -> Pipeline:
+    """All stages unfitted, for train rows of `features.receipt_inputs` or for MLlib's tuning."""
+    chosen = {"groups": list(groups)}
+    return Pipeline(
+        stages=[
+            PowerScaler(**chosen),
+            FeatureAssembler(**chosen),
+            BucketEncoder(**chosen, used=list(groups)),
+            BoostedTrees(**asdict(boosting)),
+            DaysDecoder(),
+        ]
+    )
+
+
 def predict_days(model: Model | None, rows: DataFrame, space: FeatureSpace) -> DataFrame:
     """Turn `features` into `prediction`, on the label's scale, and unrounded `predicted_days`."""
     if model is not None:
@@ -58,7 +127,7 @@ def predict_days(model: Model | None, rows: DataFrame, space: FeatureSpace) -> D
         scored = rows.withColumn("prediction", F.lit(None).cast("double"))
     else:
         raise InputError("cannot predict lead times: there were no clean receipts to train on")
-    return scored.drop("features").withColumn("predicted_days", space.to_days(F.col("prediction")))
+    return DaysDecoderModel(target=asdict(space.target)).transform(scored.drop("features"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,9 +138,13 @@ class LeadTimeModel:
     """
 
     space: FeatureSpace
+    encoder: BucketEncoderModel
     trees: GBTRegressionModel | None
-    groups: tuple[str, ...]
-    effects: BucketEffects
+
+    @classmethod
+    def of(cls, pipeline: PipelineModel) -> "LeadTimeModel":
+        powers, assembler, encoder, trees, _ = pipeline.stages
+        return cls(FeatureSpace.of(powers, assembler), encoder, trees)
 
     @classmethod
     def fit(
@@ -82,56 +155,38 @@ class LeadTimeModel:
         without: Collection[str] = (),
     ) -> "LeadTimeModel":
         """Fit the `label` of rows encoded in `space`, ignoring the feature groups in `without`."""
-        # Boosting cuts its growing lineage with checkpoints, which need the shared folder.
-        shared_folder(train.sparkSession)
-        groups = tuple(group for group in space.groups if group not in without)
-        learner = GBTRegressor(
-            lossType="squared",
-            maxIter=boosting.rounds,
-            maxDepth=boosting.max_depth,
-            stepSize=boosting.learning_rate,
-            seed=boosting.seed,
-            minInstancesPerNode=boosting.min_leaf_rows,
-            maxBins=TREE_BINS,
-        )
-        blocks = [block for block in space.blocks if block.group in groups]
-        effects = bucket_effects(train, space)
-        trees = fit_learner(learner, for_trees(train, space, blocks, effects))
-        return cls(space, trees, groups, effects)
+        train = as_split(train, "train")
+        used = [group for group in space.groups if group not in without]
+        encoder = BucketEncoder(groups=space.groups, used=used).fit(train)
+        return cls(space, encoder, BoostedTrees(**asdict(boosting)).fit(encoder.transform(train)))
+
+    @property
+    def pipeline(self) -> PipelineModel:
+        decoder = DaysDecoderModel(target=asdict(self.space.target))
+        return PipelineModel([*self.space.stages, self.encoder, self.trees, decoder])
 
     @property
     def blocks(self) -> list[Block]:
-        return [block for block in self.space.blocks if block.group in self.groups]
+        return self.encoder.blocks
 
     @property
     def rounds(self) -> int:
         return 0 if self.trees is None else self.trees.getNumTrees
 
     def tree_inputs(self, encoded: DataFrame) -> DataFrame:
-        return for_trees(encoded, self.space, self.blocks, self.effects)
+        return self.encoder.transform(encoded)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add `prediction`, on the label's scale, and the unrounded `predicted_days`."""
         return predict_days(self.trees, self.tree_inputs(encoded), self.space)
 
     def save(self, folder: Location) -> None:
-        self.trees.save(f"{folder}/trees")
-        described = {
-            "groups": self.groups,
-            "feature_space": self.space.to_dict(),
-            "bucket_effects": self.effects,
-        }
-        (folder / "model.json").write_text(json.dumps(described))
+        """Save the pipeline in MLlib's format, so that `PipelineModel.load` reads the folder."""
+        self.pipeline.save(folder.path)
 
     @classmethod
     def load(cls, folder: Location) -> "LeadTimeModel":
-        described = json.loads((folder / "model.json").read_text())
-        return cls(
-            FeatureSpace.from_dict(described["feature_space"]),
-            GBTRegressionModel.load(f"{folder}/trees"),
-            tuple(described["groups"]),
-            described["bucket_effects"],
-        )
+        return cls.of(PipelineModel.load(folder.path))
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,31 +1,41 @@
 """Handing the sparse feature vectors to MLlib, in the form that suits each kind of learner."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadwise.model.features import Block, FeatureSpace
-
-BucketEffects = Mapping[str, list[float]]
+from leadwise.model.features import Block, FeatureSpace, layout
+from leadwise.model.stages import Stage, param
 
 # A bucket's mean label is shrunk as if the bucket also held this many average rows.
 PRIOR_ROWS = 20
+FOLDS = 5
+_FOLD_SQL = f"int(pmod(xxhash64('bucket effects', row_id), {FOLDS}))"
+# Labels are added up as whole thousandths, which give the same sum in any order.
+_LABEL_STEPS = 1000
+
+
+def doubles_sql(values: Sequence[float]) -> str:
+    """SQL for a constant array. As one text, even a long one takes no time to analyse."""
+    return f"from_json('{json.dumps(values, separators=(',', ':'))}', 'ARRAY<DOUBLE>')"
 
 
-def position_sql(space: FeatureSpace, block: Block) -> str:
-    """SQL for the position that a row uses in a block: the only one, or that of its bucket."""
+def position_sql(blocks: Sequence[Block], block: Block) -> str:
+    """SQL for the position that a row uses in one of `blocks`: the only one, or its bucket's."""
     if not block.is_hashed:
         return str(block.start)
     # Each hashed block has exactly one entry, and these close the vector.
-    return f"element_at(feature_indices, {space.blocks.index(block) - len(space.blocks)})"
+    return f"element_at(feature_indices, {blocks.index(block) - len(blocks)})"
 
 
-def _bucket_sql(space: FeatureSpace, block: Block) -> str:
-    return f"{position_sql(space, block)} - {block.start}"
+def _bucket_sql(blocks: Sequence[Block], block: Block) -> str:
+    return f"{position_sql(blocks, block)} - {block.start}"
 
 
 def _dense_vector(plain: Sequence[Block], more_sql: Sequence[str] = ()) -> Column:
@@ -36,40 +46,65 @@ def _dense_vector(plain: Sequence[Block], more_sql: Sequence[str] = ()) -> Colum
     return array_to_vector(F.expr(f"concat({values}, array({', '.join(more_sql)}))"))
 
 
-def bucket_effects(train: DataFrame, space: FeatureSpace) -> BucketEffects:
-    """For each hashed block, the shrunken mean `label` of each bucket's rows; 0 if it has none."""
-    hashed = [block for block in space.blocks if block.is_hashed]
-    positions = ", ".join(position_sql(space, block) for block in hashed)
-    # Decimals add up to the same sum in any order.
-    effect = f"double(sum(label::DECIMAL(8, 3))) / (count(*) + {PRIOR_ROWS})"
-    used = train.selectExpr(f"explode(array({positions})::ARRAY<INT>) AS position", "label")
-    found = dict(used.groupBy("position").agg(F.expr(effect)).collect())
-    return {
-        block.source: [
-            round(found.get(block.start + bucket, 0.0), 5) for bucket in range(block.width)
-        ]
-        for block in hashed
-    }
-
-
-def for_trees(
-    rows: DataFrame, space: FeatureSpace, blocks: Sequence[Block], effects: BucketEffects
-) -> DataFrame:
-    """Add MLlib `features` for the given blocks, with each hashed block as its bucket's effect.
+class BucketEncoderModel(Stage, Model):
+    """Adds MLlib `features` for the `used` groups, with each hashed block as its bucket's effect.
 
     MLlib's trees hold every feature of every row densely and visit them all on each pass, so a
     block's mutually exclusive flags are folded into one feature, which leaves 25 of the 1,299.
     Under squared error, the best way to part the buckets in two is a threshold on their mean labels
     (Fisher, 1958), and a threshold is far cheaper to find and to test than a set of categories.
+
+    A row whose `split` is 'train' gets the effects that were fitted without its fold. Otherwise the
+    trees would learn to read a rare bucket's effect as the row's own label.
     """
-    folded = [
-        f"get(from_json('{json.dumps(effects[block.source])}', 'ARRAY<DOUBLE>'), "
-        f"{_bucket_sql(space, block)})"
-        for block in blocks
-        if block.is_hashed
-    ]
-    plain = [block for block in blocks if not block.is_hashed]
-    return rows.withColumn("features", _dense_vector(plain, folded))
+
+    groups = param("groups", "the feature groups of the sparse vector")
+    used = param("used", "the groups that the learner gets")
+    effects = param("effects", "per block, the buckets' effects without each fold, then with all")
+
+    @property
+    def blocks(self) -> list[Block]:
+        return [block for block in layout(self["groups"]) if block.group in self["used"]]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        fold = f"IF(split = 'train', {_FOLD_SQL}, {FOLDS})" if "split" in rows.columns else FOLDS
+        folded = [
+            f"get({doubles_sql(self['effects'][block.source])}, "
+            f"{fold} * {block.width} + {_bucket_sql(layout(self['groups']), block)})"
+            for block in self.blocks
+            if block.is_hashed
+        ]
+        plain = [block for block in self.blocks if not block.is_hashed]
+        return rows.withColumn("features", _dense_vector(plain, folded))
+
+
+class BucketEncoder(Stage, Estimator):
+    """Fits each hash bucket's effect: the shrunken mean `label` of its rows, 0 if it has none."""
+
+    groups = param("groups", "the feature groups of the sparse vector")
+    used = param("used", "the groups that the learner gets")
+
+    def _fit(self, train: DataFrame) -> BucketEncoderModel:
+        blocks = layout(self["groups"])
+        hashed = [block for block in blocks if block.is_hashed and block.group in self["used"]]
+        positions = ", ".join(position_sql(blocks, block) for block in hashed)
+        uses = train.selectExpr(
+            f"{_FOLD_SQL} AS fold",
+            f"explode(array({positions})::ARRAY<INT>) AS position",
+            f"bigint(rint(label * {_LABEL_STEPS})) AS steps",
+        )
+        found = uses.groupBy("fold", "position").agg(F.sum("steps"), F.count("*")).toArrow()
+        fold, position, *figures = (column.to_numpy() for column in found.columns)
+        # One more fold stays empty, and leaving that out gives the effects of all rows.
+        within = np.zeros((2, FOLDS + 1, blocks[-1].start + blocks[-1].width), np.int64)
+        within[:, fold, position] = figures
+        steps, counts = within.sum(axis=1, keepdims=True) - within
+        effects = (steps / _LABEL_STEPS / (counts + PRIOR_ROWS)).round(5)
+        per_block = {
+            block.source: effects[:, block.start : block.start + block.width].ravel().tolist()
+            for block in hashed
+        }
+        return BucketEncoderModel(groups=self["groups"], used=self["used"], effects=per_block)
 
 
 def for_linear_models(rows: DataFrame, space: FeatureSpace) -> DataFrame:
@@ -82,7 +117,7 @@ def for_linear_models(rows: DataFrame, space: FeatureSpace) -> DataFrame:
     if hashed:
         # Declaring the number of buckets fixes each block's width without a pass over the rows.
         buckets = [
-            F.expr(f"double({_bucket_sql(space, block)})").alias(
+            F.expr(f"double({_bucket_sql(space.blocks, block)})").alias(
                 name, metadata={"ml_attr": {"type": "nominal", "num_vals": block.width}}
             )
             for name, block in hashed.items()

@@ -235,11 +235,14 @@ def feature_group_ablation(
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, candidates: Sequence[Boosting] = ()
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[Boosting] = (),
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Depths, learning rates and numbers of rounds, ranked by validation error in days."""
     clean = datasets.history(ErpExport(spark, data_dir))
-    rounds = Boosting.configured().rounds
+    rounds = (boosting or Boosting.configured()).rounds
     grid = candidates or experiments.settings_grid((4, 6), (0.05, 0.2), (rounds, 2 * rounds))
     return jobs.search_settings(clean, Store.temporary(spark), grid)
 
