@@ -8,8 +8,9 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadwise.errors import CheckFailed, InputError, MissingInput
@@ -24,8 +25,11 @@ from leadwise.plans.intake import jobs as intake
 from leadwise.plans.materials import jobs as materials
 from leadwise.plans.ordering import jobs as ordering
 from leadwise.plans.ordering.planning import run_planning
+from leadwise.plans.ordering.reports import rebuild_reports
 from leadwise.plans.production import jobs as production
 from leadwise.plans.purchasing import jobs as purchasing
+from leadwise.plans.purchasing.history import Coverage, sync_receipt_export
+from leadwise.plans.purchasing.order_book import OrderBook
 from leadwise.session import build_session
 from leadwise.settings import Boosting, CleaningRules, ReviewCycle
 from leadwise.sources.catalog import CatalogDatabase
@@ -75,6 +79,10 @@ JDBC: list[Option] = [
     ("--jdbc-option", {"action": "append", "default": [], "metavar": "KEY=VALUE"}),
 ]
 UPLOADS: list[Option] = [("--uploads", {"help": "read files from this folder, not from a table"})]
+ORDER_BOOK: Option = (
+    "--order-book",
+    {"action": "store_true", "help": "take headers and orders from the stored order book"},
+)
 FROM_EXTRACT: Option = (
     "--from-extract",
     {"action": "store_true", "help": "read the ERP's tables from the stored extract"},
@@ -104,11 +112,15 @@ class Run:
     spark: SparkSession
     args: argparse.Namespace
 
-    @property
+    @cached_property
     def erp(self) -> ErpExport:
-        if getattr(self.args, "from_extract", False):
-            return intake.open_extract(self.store, *datasets.RECEIPT_TABLES, *datasets.BOM_TABLES)
-        return self.exports
+        if not self.args.from_extract:
+            return self.exports
+        planners = self.exports if self.args.input else None
+        return intake.open_extract(self.store, *datasets.ERP_TABLES, planners=planners)
+
+    def book(self, loosely: bool = False) -> OrderBook | None:
+        return OrderBook.read(self.store, loosely) if self.args.order_book else None
 
     @property
     def exports(self) -> ErpExport:
@@ -180,10 +192,16 @@ def plan(run: Run) -> None:
     run_planning(run.erp, run.store, run.cycle, run.boosting, run.rules, run.args.restart)
 
 
-@command(*JDBC)
+@command(*JDBC, ("--sheets", {"nargs": "+", "default": (), "help": "refresh only these"}))
 def extract(run: Run) -> None:
     """Extract the data dictionary's tables, from the exports or from the ERP's database."""
-    intake.extract_erp_tables(run.erp, run.store, run.open_table)
+    intake.extract_erp_tables(run.exports, run.store, run.open_table, run.args.sheets)
+
+
+@command(*CYCLE, *RULES)
+def reports(run: Run) -> None:
+    """Rebuild the purchasing, shortage and ordering reports that need no model."""
+    rebuild_reports(run.erp, run.store, run.cycle, run.rules)
 
 
 @command(*JDBC, ("tables", {"nargs": "+", "metavar": "TABLE[=SPLIT_COLUMN]"}))
@@ -206,25 +224,45 @@ def load_sheets(run: Run) -> None:
     intake.load_progress_sheets(run.files, run.store)
 
 
-@command(FROM_EXTRACT)
+@command(("--loosely", {"action": "store_true"}), ("--buckets", {"type": int}))
+def order_book(run: Run) -> None:
+    """Store current headers and orders in buckets; read loosely, they serve the reconciliation."""
+    OrderBook.write(run.erp, run.store, run.args.loosely, run.args.buckets)
+
+
+@command(ORDER_BOOK)
 def facts(run: Run) -> None:
     """Measure every receipt against its purchase order."""
-    purchasing.build_receipt_facts(run.erp, run.store)
+    purchasing.build_receipt_facts(run.erp, run.store, run.book())
 
 
 @command(*JDBC)
 def extract_facts(run: Run) -> None:
     """Extract just the purchasing tables, and measure the receipts in that extract."""
-    purchasing.build_facts_from_extract(run.store, run.erp, run.open_table)
+    purchasing.build_facts_from_extract(run.store, run.exports, run.open_table)
 
 
-@command()
+@command(ORDER_BOOK)
 def reconcile(run: Run) -> None:
     """Match receipts to orders under forgiving key rules."""
-    purchasing.reconcile_receipts(run.erp, run.store)
+    purchasing.reconcile_receipts(run.erp, run.store, run.book(loosely=True))
+
+
+@command(
+    *RULES,
+    ORDER_BOOK,
+    ("export", {"help": "a CSV file of receipt lines, or a folder of them"}),
+    ("--first-day", {"type": date.fromisoformat, "help": "the first inspection date it covers"}),
+    ("--last-day", {"type": date.fromisoformat, "help": "the last one"}),
+    ("--undated", {"action": "store_true", "help": "it covers the lines without a date"}),
+)
+def sync_receipts(run: Run) -> None:
+    """Bring the receipt history and the item lookup in line with an export that has no ids."""
+    coverage = Coverage(run.args.first_day, run.args.last_day, run.args.undated)
+    sync_receipt_export(run.args.export, coverage, run.erp, run.store, run.rules, run.book())
 
 
-@command(*RULES, FROM_EXTRACT)
+@command(*RULES)
 def clean(run: Run) -> None:
     """Clean the stored facts, and sum them up per item name."""
     purchasing.clean_receipts(run.store.read("receipt_facts"), run.erp, run.store, run.rules)
@@ -244,6 +282,12 @@ def process_delays(run: Run) -> None:
     production.measure_durations(run.erp, run.store)
 
 
+@command(*RULES)
+def trace_delays(run: Run) -> None:
+    """Trace the starts blamed on material to overdue deliveries."""
+    production.trace_material_delays(run.erp, run.store, run.rules)
+
+
 @command(*UPLOADS)
 def uploaded_delays(run: Run) -> None:
     """Attribute the delays in uploaded progress reports, each under its own holiday sheet."""
@@ -256,7 +300,7 @@ def bottlenecks(run: Run) -> None:
     production.report_bottlenecks(run.erp, run.store)
 
 
-@command(FROM_EXTRACT)
+@command()
 def product_bom(run: Run) -> None:
     """Derive a master bill of materials per product."""
     materials.build_product_bom(run.erp, run.store)
@@ -275,7 +319,7 @@ def requirements(run: Run) -> None:
     materials.net_requirements(run.erp, run.store, run.rules)
 
 
-@command(*UPLOADS, *RULES, FROM_EXTRACT)
+@command(*UPLOADS, *RULES)
 def uploaded_requirements(run: Run) -> None:
     """Net stock against the material needs of uploaded plans."""
     materials.net_uploaded_plans(run.files, run.erp, run.store, run.rules)
@@ -335,7 +379,7 @@ def retrain(run: Run) -> None:
     upkeep.retrain_periodically(history, run.store, run.args.cutoffs, run.boosting)
 
 
-@command(*RULES, FROM_EXTRACT)
+@command(*RULES)
 def lookup(run: Run) -> None:
     """Build the item lookup from the stored clean receipts."""
     forecasting.build_item_lookup(run.store.read("clean_receipts"), run.erp, run.store, run.rules)
@@ -353,7 +397,7 @@ def what_if(run: Run) -> None:
     forecasting.predict_by_quantity(run.store, run.args.factors)
 
 
-@command(*CYCLE, *RULES, FROM_EXTRACT, ("--business-days", {"action": "store_true"}))
+@command(*CYCLE, *RULES, ("--business-days", {"action": "store_true"}))
 def open_orders(run: Run) -> None:
     """Predict when each undelivered order line will arrive."""
     run_date, business_days = run.args.run_date, run.args.business_days
@@ -367,14 +411,14 @@ def replenish(run: Run) -> None:
     ordering.trace_replenishment(run.store, run.cycle)
 
 
-@command(*CYCLE, *RULES, FROM_EXTRACT)
+@command(*CYCLE, *RULES)
 def purchase_batches(run: Run) -> None:
     """Group the stored shortages that open orders don't cover into dated purchase batches."""
     open_lines = datasets.open_lines(run.erp, run.rules)
     ordering.batch_purchases(open_lines, run.store, run.cycle.run_date, run.cycle.review_days)
 
 
-@command(*RULES, FROM_EXTRACT, ("--starts", {"help": "CSV of chosen work_order and new_start"}))
+@command(*RULES, ("--starts", {"help": "CSV of chosen work_order and new_start"}))
 def reschedule(run: Run) -> None:
     """Move work orders to their suggested or chosen starts, and net the stock again."""
     stock = datasets.purchased(run.erp, run.rules).select("item_id", "stock")
@@ -432,6 +476,8 @@ def stream(run: Run) -> None:
 @command(*BOOSTING, ("name", {"choices": named_queries(), "metavar": "NAME", "help": "see below"}))
 def query(run: Run) -> None:
     """Work out one named query from the exports, and store its result."""
+    if run.args.from_extract:
+        raise InputError("named queries read the exports; the other commands can read the extract")
     function = named_queries()[run.args.name]
     if "boosting" in inspect.signature(function).parameters:
         function = partial(function, boosting=run.boosting)
@@ -446,7 +492,7 @@ def build_parser() -> argparse.ArgumentParser:
         each.add_argument("--input", help="folder of exported tables")
         each.add_argument("--output", required=True, help="folder that jobs read and write")
         each.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
-        for flag, keywords in options:
+        for flag, keywords in (FROM_EXTRACT, *options):
             each.add_argument(flag, **keywords)
     query_help = commands.choices["query"]
     query_help.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -469,4 +515,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (InputError, CheckFailed) as fault:
         log.error("%s", fault)
         return 1
+    except SparkRuntimeException as fault:
+        if fault.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        log.error("%s", fault.getMessageParameters()["errorMessage"])
+        return 1
     return 0

@@ -18,7 +18,7 @@ from leadwise.plans.forecasting.jobs import LOOKUP, MODEL
 from leadwise.session import small_table
 from leadwise.settings import Boosting, CleaningRules
 from leadwise.sources.erp import ErpExport
-from leadwise.sources.keyed_table import KeyedTable
+from leadwise.sources.journal import Journal
 from tests.support import altered_export, assert_same_rows, stated, tuples
 
 
@@ -48,7 +48,7 @@ def test_refresh_inserts_updates_and_deletes_even_after_a_stop(spark, store, mon
     assert set(tuples(upkeep.refresh_item_lookup(old, store), "change_kind")) == {("added",)}
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(KeyedTable, "apply", lambda *_: None)
+        stopped.setattr(Journal, "write", lambda *_: None)
         changes = upkeep.refresh_item_lookup(new, store)
     assert tuples(changes, "item_id", "change_kind", "old_count", "new_count") == [
         ("busy", "changed", 2, 7),
