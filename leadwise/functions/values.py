@@ -54,14 +54,21 @@ def blank_to_null(value: Column) -> Column:
     return F.when(value.rlike(r"(?U)\S"), value)
 
 
+def _as_units(quantity: Column, kind: str) -> Column:
+    """An oversized quantity has no stand-in: as 0, the largest need would never be short."""
+    complaint = F.format_string("the quantity %s is too large to be counted; correct it", quantity)
+    missing = F.when(quantity.isNull(), 0).otherwise(F.raise_error(complaint))
+    return F.coalesce(quantity.try_cast(kind), missing)
+
+
 def whole_units(quantity: Column) -> Column:
-    """A quantity truncated toward zero, with 0 for one that is missing or beyond 64 bits."""
-    return F.coalesce(quantity.try_cast("long"), F.lit(0))
+    """A quantity truncated toward zero; 0 if it is missing. One beyond 64 bits stops the job."""
+    return _as_units(quantity, "long")
 
 
 def exact_units(quantity: Column) -> Column:
-    """A quantity to six decimals, which add up exactly; 0 if it is missing or over 32 digits."""
-    return F.coalesce(quantity.try_cast("decimal(38, 6)"), F.lit(0))
+    """A quantity to six decimals, which add up exactly; 0 if missing. Over 32 digits fail."""
+    return _as_units(quantity, "decimal(38, 6)")
 
 
 def _is_bare(raw: str) -> str:

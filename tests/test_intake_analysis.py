@@ -6,7 +6,9 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from leadwise import cli
 from leadwise.errors import CheckFailed
 from leadwise.model.features import transformed_quantity
 from leadwise.operators import replenishment
@@ -139,18 +141,23 @@ def test_an_unfitted_quantity_is_its_logarithm_wherever_that_exists(spark):
     assert tuples(rows, transformed_quantity({})) == [(math.log(0.5),), (0.0,), (0.0,)]
 
 
-def test_huge_quantities_are_netted(spark, tmp_path):
-    order = {"mo_type": "W", "mo_no": "1"}
-    pending = {"work_order": "W-1", "production_status": "未生產", "execution_status": "未開始"}
-    folder = write_export(
-        tmp_path,
-        work_orders=[order],
-        bom_lines=[{**order, "item_id": "E1", "required_qty": size} for size in (1e20, 1e300)],
-        item_master=[{"item_id": "E1", "item_attr": "P"}],
-        production_plan=[pending],
-    )
-    assert tuples(materials.fractional_shortages(spark, folder), "shortage_qty") == [(1e20,)]
-    assert tuples(materials.material_requirements(spark, folder), "required_qty") == [(0,), (0,)]
+def test_a_huge_quantity_is_netted_or_reported_but_never_zero(spark, store, tmp_path, caplog):
+    def export(quantity: float) -> str:
+        order = {"mo_type": "W", "mo_no": "1"}
+        pending = {"production_status": "未生產", "execution_status": "未開始"}
+        return write_export(
+            tmp_path / str(quantity),
+            work_orders=[order],
+            bom_lines=[{**order, "item_id": "E1", "required_qty": quantity}],
+            item_master=[{"item_id": "E1", "item_attr": "P"}],
+            production_plan=[{"work_order": "W-1", **pending}],
+        )
+
+    assert tuples(materials.fractional_shortages(spark, export(1e20)), "shortage_qty") == [(1e20,)]
+    with pytest.raises(SparkRuntimeException, match="1.0E300 is too large"):
+        materials.fractional_shortages(spark, export(1e300))
+    assert cli.main(["requirements", "--input", export(1e19), "--output", str(store.root)]) == 1
+    assert "1.0E19 is too large" in caplog.text and not store.has("material_requirements")
 
 
 def test_labels_with_a_stray_colour_never_become_current(spark, store, small_dir, monkeypatch):
