@@ -3,7 +3,6 @@
 import os
 import uuid
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from leadwise.errors import CheckFailed, InputError, MissingColumns, MissingInput
+from leadwise.errors import TABLE_FAULTS, CheckFailed, InputError, MissingColumns, MissingInput
 from leadwise.plans.intake.jobs import copy_database_tables
 from leadwise.plans.ordering.jobs import publish_reports
 from leadwise.session import small_table
@@ -19,8 +18,8 @@ from leadwise.sources import csv_files, scratch
 from leadwise.sources.catalog import CatalogDatabase
 from leadwise.sources.database import Database
 from leadwise.sources.erp import ErpExport
-from leadwise.sources.keyed_table import DELETED, KeyedTable
-from tests.support import altered_export, tuples
+from leadwise.sources.journal import Journal
+from tests.support import altered_export, in_file_order, tuples
 
 # Made-up texts that tend to get damaged on their way through files and databases.
 AWKWARD_TEXTS = [
@@ -136,30 +135,43 @@ def test_csv_reader_names_what_is_absent(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path / "csv"), schema)
 
 
-@pytest.mark.parametrize("buckets", [1, 3])
-def test_keyed_table_applies_changes_through_snapshots(spark, store, buckets):
-    table, expected = KeyedTable(store, "table", ["key"], max_parts=2, buckets=buckets), {}
-    batches = [{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None}, {"b": 4, "c": None}, {"d": 5}]
-    for batch_id, batch in enumerate(batches):
-        changes = small_table(spark, batch.items(), "key string, value int")
-        table.apply(changes.withColumn(DELETED, F.isnull("value")), batch_id)
-        expected = {key: value for key, value in (expected | batch).items() if value}
-        assert dict(tuples(table.read())) == expected
-        only_b = table.read(matching=small_table(spark, [("b",)] * 2, "key string"))
-        assert tuples(only_b) == [row for row in expected.items() if row[0] == "b"]
-        assert table.has_applied(batch_id) and not table.has_applied(batch_id + 1)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2 * buckets
-
-
-def test_a_batch_of_one_key_reads_and_merges_only_its_own_bucket(spark, store):
-    table = KeyedTable(store, "table", ["id"], max_parts=1, buckets=16)
-    table.apply(spark.range(1000).withColumn("value", F.lit(0)))
-    before = set(table.read().inputFiles())
-    table.apply(spark.range(7, 8).withColumn("value", F.lit(1)))
-    one = table.read(matching=spark.range(7, 8))
-    assert tuples(one) == [(7, 1)] and table.read().count() == 1000
-    assert len(before) == 16 and len(before - set(table.read().inputFiles())) == 1
-    assert len(one.inputFiles()) == 1
+def test_a_journal_shows_each_whole_part_once(spark, store):
+    journal = Journal(store, "table")
+    assert journal.next_number() == 1 and journal.before(1) is None
+    with pytest.raises(MissingInput):
+        journal.read()
+    for number, value in ((0, 5), (2, 6), (10, 7), (2, 8)):
+        journal.write(number, numbers(spark, value))
+    with pytest.raises(KeyboardInterrupt), journal.parts.new_version("00000011") as folder:
+        numbers(spark, 9).write.parquet(folder.path)
+        raise KeyboardInterrupt
+    assert journal.numbers() == [0, 2, 10] and tuples(journal.read()) == [(5,), (7,), (8,)]
+    assert tuples(journal.read(through=2)) == [(5,), (8,)]
+    assert tuples(journal.before(10)) == [(8,)] and tuples(journal.last()) == [(7,)]
+
+
+def jobs_run_by(spark, action) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_rows_are_counted_by_the_job_that_writes_them(spark, store):
+    rows = spark.range(500).selectExpr("id % 7 AS n", "int(NULL) AS empty").orderBy("n")
+    plain = jobs_run_by(spark, lambda: store.write("plain", rows))
+    assert jobs_run_by(spark, lambda: store.write("counted", rows, count=True)) == plain > 0
+    assert jobs_run_by(spark, lambda: store.row_count("counted")) == 0
+    assert store.row_count("counted") == store.row_count("plain") == 500
+    assert in_file_order(store.current("counted")) == in_file_order(store.current("plain"))
+
+    watched, empty_columns = csv_files.watch_for_empty_columns(rows)
+    store.write("watched", watched)
+    assert empty_columns() == ["empty"]
 
 
 def test_a_table_is_read_in_even_ranges_of_a_text_key(spark, database):
@@ -201,6 +213,27 @@ def test_publishing_again_replaces_the_rows(spark, store, database, kind):
     assert tuples(emptied) == [("item_delay_stats", 0, 0, 0)]
 
 
+def test_a_failed_publication_leaves_the_old_report_readable(spark, database, monkeypatch):
+    database.replace("report", numbers(spark, 1, 2))
+    with database._transaction() as execute:
+        execute('ALTER TABLE report ADD CHECK ("n" > 0)')
+    failing_task = spark.range(9).select(F.expr("int(10 / (id - 8)) AS n"))
+    refused_by_the_table, other_columns = numbers(spark, 3, -1), numbers(spark, 3).toDF("m")
+    for rows in (failing_task, refused_by_the_table, other_columns):
+        with pytest.raises(TABLE_FAULTS):
+            database.replace("report", rows)
+        assert tuples(database.read("report")) == [(1,), (2,)]
+
+    create = Database.create
+    monkeypatch.setattr(
+        Database, "create", lambda db, name, rows, **how: create(db, name, rows.union(rows), **how)
+    )
+    with pytest.raises(CheckFailed, match="1 rows, but 2 were staged"):
+        database.replace("report", numbers(spark, 3))
+    tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert tuples(tables, "TABLENAME") == [("REPORT",)] and database.read("report").count() == 2
+
+
 def test_publishing_notices_lost_rows(spark):
     stats = small_table(spark, [("a", 1), ("b", 2)], "item_name string, receipt_count bigint")
     lossy = SimpleNamespace(spark=spark, replace=lambda *_: None, read=lambda _: stats.limit(1))
