@@ -1,5 +1,6 @@
 """Tables that stay up to date while exports stream in.
 
-Late bookings must count in their own month and place, so no job uses a watermark. What a job
-must remember is kept in stored tables, and each batch writes only the rows that it changes.
+Late bookings must count in their own month and place, so no job uses a watermark. Counts, sums and
+newest versions live in Spark's streaming state, and facts go to its Parquet sink. The two results
+that no aggregate function can keep are worked out from the batch and the result before it.
 """

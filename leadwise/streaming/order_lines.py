@@ -5,35 +5,45 @@ from pyspark.sql import functions as F
 
 from leadwise.functions.values import key, read_values
 from leadwise.operators.purchasing import ORDER_LINE_KEY
-from leadwise.operators.versions import newest_per_key
-from leadwise.sources.keyed_table import KeyedTable
+from leadwise.operators.versions import has_key_sql, newest_per_key
+from leadwise.sources.journal import Journal
 from leadwise.sources.store import Store
-from leadwise.streaming.feed import Feed, LiveTable
+from leadwise.streaming.feed import Feed, LiveTable, for_each_batch
 
+_UPSERTS = "live_po_lines"
 
-def quarantined_lines(store: Store) -> KeyedTable:
+
+def quarantined_lines(store: Store) -> Journal:
     """The exported rows that lack part of their key, as they were exported."""
-    return KeyedTable(store, "live_po_lines_quarantine", ["row_id"])
+    return Journal(store, "live_po_lines_quarantine")
+
+
+def current_lines(store: Store) -> DataFrame:
+    """Each order line as it was last upserted."""
+    return newest_per_key(Journal(store, _UPSERTS).read(), ORDER_LINE_KEY)
 
 
 def track_order_lines(feed: Feed, store: Store) -> LiveTable:
-    """Upsert each batch of versions. The highest `row_id` wins, whichever arrives first."""
-    table = KeyedTable(store, "live_po_lines", ORDER_LINE_KEY, version="row_id")
+    """Upsert each batch of versions. The highest `row_id` wins, whichever arrives first.
 
-    def upsert(exported: DataFrame, batch_id: int) -> None:
-        newest = newest_per_key(read_values(exported), ORDER_LINE_KEY).selectExpr(
+    Spark's state holds each key's newest version, and a batch stores those of the keys in it.
+    """
+
+    def upsert(touched: DataFrame, batch_id: int) -> None:
+        newest = read_values(touched.where("stray_id IS NULL").select("exported.*")).selectExpr(
             *ORDER_LINE_KEY,
-            "row_id",
-            "item_id",
-            "order_qty",
-            "delivered_qty",
-            "due_date",
-            "confirmed_date",
+            *("row_id", "item_id", "order_qty", "delivered_qty", "due_date", "confirmed_date"),
             "coalesce(delivered_qty, 0) <= 0 AS is_undelivered",
         )
-        lacks_key = F.concat(*map(key, ORDER_LINE_KEY)).isNull()
-        table.apply(newest, batch_id)
-        quarantined_lines(store).apply(exported.where(lacks_key), batch_id)
-
-    writer = feed.raw(store.spark, "po_lines").writeStream.foreachBatch(upsert)
-    return LiveTable(feed.start(writer, store, table.name), table.read)
+        Journal(store, _UPSERTS).write(batch_id, newest)
+        strays = touched.where("stray_id IS NOT NULL").select("exported.*")
+        quarantined_lines(store).write(batch_id, strays)
+
+    versions = feed.raw(store.spark, "po_lines").select(
+        *[key(name).alias(name) for name in ORDER_LINE_KEY], F.struct("*").alias("exported")
+    )
+    stray_id = F.expr(f"IF({has_key_sql(ORDER_LINE_KEY)}, NULL, exported.row_id) AS stray_id")
+    newest_version = F.max_by("exported", "exported.row_id").alias("exported")
+    state = versions.groupBy(*ORDER_LINE_KEY, stray_id).agg(newest_version)
+    writer = for_each_batch(state, [], upsert).outputMode("update")
+    return LiveTable(feed.start(writer, store, _UPSERTS), lambda: current_lines(store))

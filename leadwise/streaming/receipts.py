@@ -1,23 +1,18 @@
 """Streams over arriving receipt lines. Headers, orders and items are as exported at the start."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from leadwise.functions.labels import item_prefix
 from leadwise.operators import cleaning, delivery_risk, item_history, purchasing
 from leadwise.plans import datasets
-from leadwise.session import side_by_side
+from leadwise.plans.purchasing.order_book import OrderBook
 from leadwise.settings import CleaningRules
 from leadwise.sources.erp import ErpExport
-from leadwise.sources.keyed_table import KeyedTable
-from leadwise.sources.schemas import TABLES
+from leadwise.sources.journal import Journal
 from leadwise.sources.scratch import materialize
 from leadwise.sources.store import Store
-from leadwise.streaming.feed import Feed, LiveTable, for_each_batch, merge_summaries, static_table
+from leadwise.streaming.feed import Feed, LiveTable, for_each_batch, keep_aggregate
 
 LIVE_FACT_COLUMNS = [
     "row_id",
@@ -29,90 +24,27 @@ LIVE_FACT_COLUMNS = [
     *purchasing.FACT_DAYS,
 ]
 
-# Facts never change, so their parts are merged only to keep the number of files down.
-FACT_PARTS = 512
-
-_DELAY_SUMS = ["delay_sum", "square_sum"]
 _RECEIPT = [*item_history.RECEIPT_ORDER, "lead_days"]
 
 
-def _follow_facts(
-    feed: Feed, erp: ErpExport, table: KeyedTable, update: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
-    """Start a stream that calls `update` with the facts of each batch of receipt lines."""
-    erp.require("receipt_headers", "po_headers", "po_lines")
-    current = erp.current("receipt_headers").drop("remark")
-    dated = datasets.order_lines(erp).drop(*purchasing.ITEM, "confirmed_date")
-    sources = side_by_side(
-        erp.spark,
-        [
-            partial(static_table, current, purchasing.RECEIPT_KEY),
-            partial(static_table, dated, purchasing.ORDER_LINE_KEY),
-        ],
-    )
-
-    def measure(lines: DataFrame, batch_id: int) -> None:
-        if not table.has_applied(batch_id):
-            headers, orders = (source.read(matching=lines.select(source.key)) for source in sources)
-            update(purchasing.receipt_facts(lines, headers, orders), batch_id)
-
-    arriving = feed.read(erp.spark, "receipt_lines")
-    writer = for_each_batch(arriving, TABLES["receipt_lines"].links, measure)
-    return feed.start(writer, table.store, table.name)
-
+def _facts(feed: Feed, erp: ErpExport) -> DataFrame:
+    """The stream of facts. Headers and orders lie in buckets, so only lines are shuffled."""
+    book = OrderBook.write(erp, Store.temporary(erp.spark))
+    return book.facts(feed.read(erp.spark, "receipt_lines"))
 
-def _summarise_eligible(
-    feed: Feed,
-    erp: ErpExport,
-    rules: CleaningRules,
-    part: Sequence[Column | str],
-    merge: Callable[[DataFrame], DataFrame],
-    table: KeyedTable,
-) -> StreamingQuery:
-    """Merge the `part` of every eligible receipt into `table`, unless it lacks the table's key."""
-    purchased = static_table(datasets.purchased(erp, rules).select("item_id"), ["item_id"])
 
-    def update(facts: DataFrame, batch_id: int) -> None:
-        facts = materialize(facts, "facts")
-        items = purchased.read(matching=facts.select("item_id"))
-        parts = cleaning.eligible_receipts(facts, items, rules).select(*part)
-        merge_summaries(parts.dropna(subset=table.key), merge, table, batch_id)
-
-    return _follow_facts(feed, erp, table, update)
+def _eligible(feed: Feed, erp: ErpExport, rules: CleaningRules) -> DataFrame:
+    purchased = materialize(datasets.purchased(erp, rules).select("item_id"), "purchased-items")
+    return cleaning.eligible_receipts(_facts(feed, erp), purchased, rules)
 
 
 def append_facts(feed: Feed, erp: ErpExport, store: Store) -> LiveTable:
-    """Turn each arriving line into a delay fact with `is_late`, stored exactly once."""
-    table = KeyedTable(store, "live_receipt_facts", ["row_id"], max_parts=FACT_PARTS)
-
-    def append(facts: DataFrame, batch_id: int) -> None:
-        table.apply(facts.selectExpr(*LIVE_FACT_COLUMNS, "delay_days > 0 AS is_late"), batch_id)
-
-    return LiveTable(_follow_facts(feed, erp, table, append), table.read)
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
-def _merge_delays(summaries: DataFrame) -> DataFrame:
-    merged = summaries.groupBy("item_name").agg(
-        *_sums("receipt_count", *_DELAY_SUMS),
-        F.min("delay_min").alias("delay_min"),
-        F.max("delay_max").alias("delay_max"),
-    )
-    count = F.col("receipt_count")
-    mean = F.col("delay_sum") / count
-    squares_about_mean = F.greatest(F.col("square_sum") - F.col("delay_sum") * mean, F.lit(0))
-    return merged.select(
-        "item_name",
-        count,
-        mean.alias("delay_mean"),
-        F.sqrt(F.try_divide(squares_about_mean, count - 1)).alias("delay_std"),
-        "delay_min",
-        "delay_max",
-        *_DELAY_SUMS,
-    ).select("*", delivery_risk.origin_distance())
+    """Turn each arriving line into a delay fact with `is_late`, stored exactly once as Parquet."""
+    facts = _facts(feed, erp).selectExpr(*LIVE_FACT_COLUMNS, "delay_days > 0 AS is_late")
+    folder = store.root / "live_receipt_facts"
+    writer = facts.writeStream.format("parquet").option("path", folder.path)
+    query = feed.start(writer, store, folder.name)
+    return LiveTable(query, lambda: store.spark.read.schema(facts.schema).parquet(folder.path))
 
 
 def track_delay_stats(
@@ -120,28 +52,22 @@ def track_delay_stats(
 ) -> LiveTable:
     """Keep running delay statistics per item name, shown once a name has enough receipts.
 
-    Outliers stay in: whether a receipt is one depends on receipts that are yet to come.
+    Outliers stay in: whether a receipt is one depends on receipts that are yet to come. The state
+    is sums of whole numbers, so that the order of arrival doesn't even change the rounding.
     """
-    part = [
-        "item_name",
-        F.expr("1L AS receipt_count"),
-        F.expr("bigint(delay_days) AS delay_sum"),
-        F.expr("bigint(delay_days) * delay_days AS square_sum"),
-        F.expr("delay_days AS delay_min"),
-        F.expr("delay_days AS delay_max"),
-    ]
-    table = KeyedTable(store, "live_item_delay_stats", ["item_name"])
-    is_supported = F.col("receipt_count") >= rules.min_receipts
-    return LiveTable(
-        _summarise_eligible(feed, erp, rules, part, _merge_delays, table),
-        lambda: table.read().where(is_supported).drop(*_DELAY_SUMS),
+    delay, count = F.col("delay_days").cast("long"), F.count("*")
+    mean = F.sum(delay) / count
+    squares_about_mean = F.greatest(F.sum(delay * delay) - F.sum(delay) * mean, F.lit(0))
+    stats = _eligible(feed, erp, rules).groupBy("item_name").agg(
+        count.alias("receipt_count"),
+        mean.alias("delay_mean"),
+        F.sqrt(F.try_divide(squares_about_mean, count - 1)).alias("delay_std"),
+        F.min("delay_days").alias("delay_min"),
+        F.max("delay_days").alias("delay_max"),
     )
-
-
-def _merge_statuses(summaries: DataFrame) -> DataFrame:
-    counts = [f"{status}_count" for status in delivery_risk.STATUSES]
-    merged = summaries.groupBy("month_start", "prefix").agg(*_sums(*counts))
-    return merged.withColumn("late_share", F.col("late_count") / sum(map(F.col, counts)))
+    supported = stats.where(F.col("receipt_count") >= rules.min_receipts)
+    shown = supported.select("*", delivery_risk.origin_distance())
+    return keep_aggregate(shown, feed, store, "live_item_delay_stats")
 
 
 def track_monthly_status(
@@ -149,18 +75,19 @@ def track_monthly_status(
 ) -> LiveTable:
     """Keep counts of late, early and on-time deliveries per booking month and item family."""
     status = delivery_risk.delivery_status()
-    part = [
+    booked = _eligible(feed, erp, rules).where("document_date IS NOT NULL")
+    counts = booked.groupBy(
         F.trunc("document_date", "month").alias("month_start"),
         item_prefix(F.col("item_id"), rules.prefixes).alias("prefix"),
-        *[(status == name).cast("long").alias(f"{name}_count") for name in delivery_risk.STATUSES],
-    ]
-    table = KeyedTable(store, "live_monthly_delivery_status", ["month_start", "prefix"])
-    query = _summarise_eligible(feed, erp, rules, part, _merge_statuses, table)
-    return LiveTable(query, table.read)
+    ).agg(
+        *[F.count_if(status == name).alias(f"{name}_count") for name in delivery_risk.STATUSES],
+        (F.count_if(status == "late") / F.count("*")).alias("late_share"),
+    )
+    return keep_aggregate(counts, feed, store, "live_monthly_delivery_status")
 
 
 def _merge_latest(summaries: DataFrame) -> DataFrame:
-    counts = summaries.groupBy("item_id").agg(*_sums("receipt_count"))
+    counts = summaries.groupBy("item_id").agg(F.sum("receipt_count").alias("receipt_count"))
     latest = item_history.latest_receipts(summaries.select("item_id", F.inline("latest")))
     averages = latest.groupBy("item_id").agg(
         F.min_by("row_id", "recency").alias("last_row_id"),
@@ -178,7 +105,15 @@ def track_lead_averages(
 
     An item's five latest receipts are stored with it; no other can ever return to that list.
     """
-    part = ["item_id", F.expr("1L AS receipt_count"), F.array(F.struct(*_RECEIPT)).alias("latest")]
-    table = KeyedTable(store, "live_lead_averages", ["item_id"])
-    query = _summarise_eligible(feed, erp, rules, part, _merge_latest, table)
-    return LiveTable(query, lambda: table.read().drop("latest"))
+    results = Journal(store, name := "live_lead_averages")
+
+    def update(summaries: DataFrame, batch_id: int) -> None:
+        if (earlier := results.before(batch_id)) is not None:
+            summaries = summaries.unionByName(earlier.select(summaries.columns))
+        results.write(batch_id, _merge_latest(summaries))
+
+    arriving = _eligible(feed, erp, rules).select(
+        "item_id", F.expr("1L AS receipt_count"), F.array(F.struct(*_RECEIPT)).alias("latest")
+    )
+    query = feed.start(for_each_batch(arriving, [], update), store, name)
+    return LiveTable(query, lambda: results.last().drop("latest"))
