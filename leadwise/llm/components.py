@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadwise.llm.tables import look_up, parts_for
-from leadwise.sources.scratch import materialize
+from leadwise.llm.tables import Written, look_up, parts_for, write_measured
 
 LINKS_PER_TASK = 1_000_000
 
@@ -35,22 +34,31 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """From two columns of linked ids: each `node` that reaches a smaller id, the least as `root`.
+    """From two columns of linked ids: each `node` that reaches a smaller, the least as `root`."""
+    return write_components(links, links_per_task).rows
+
+
+def write_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Written:
+    """The `connected_components` as a measured table.
 
     In each pass, tasks take even shares of the links, whatever their nodes, and contract them to
     stars. Every node then takes its smallest neighbour as parent, and the links move up to the
     parents, which halves the length of chains. The number of links never grows.
     """
-    links = materialize(links.toDF("node", "root").dropna(), "links")
+    pending = write_measured(links.toDF("node", "root").dropna(), "links")
     while True:
-        shares = links.repartition(parts_for(links.count(), links_per_task))
-        links = materialize(shares.mapInArrow(_contract, "node long, root long"), "stars")
-        parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")), "parents")
-        above = parents.toDF("root", "above")
-        joined = look_up(look_up(links, parents, "node", "root"), above, "root", "node")
+        shares = parts_for(pending.count, links_per_task)
+        contracted = pending.rows.repartition(shares).mapInArrow(_contract, "node long, root long")
+        found = write_measured(contracted, "stars")
+        if shares == 1:
+            return found
+        least = found.rows.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = write_measured(least, "parents")
+        above = parents._replace(rows=parents.rows.toDF("root", "above"))
+        joined = look_up(look_up(found.rows, parents, "node", "root"), above, "root", "node")
         if joined.where("root != parent OR above IS NOT NULL").count() == 0:
-            return parents.toDF("node", "root")
+            return parents._replace(rows=parents.rows.toDF("node", "root"))
         moved = joined.selectExpr(
             "if(root = parent, node, parent) AS node", "coalesce(above, root) AS root"
         )
-        links = materialize(moved.where("node != root").distinct(), "links")
+        pending = write_measured(moved.where("node != root").distinct(), "links")

@@ -11,16 +11,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadwise.llm.components import connected_components
+from leadwise.llm.components import write_components
 from leadwise.llm.shingle_index import BLOCK_BYTES, profile_documents
-from leadwise.llm.tables import (
-    broadcast_if_small,
-    bytes_or_empty,
-    fits_broadcast,
-    hashed_part,
-    look_up,
-)
-from leadwise.sources.scratch import materialize, materialize_steps
+from leadwise.llm.tables import Written, bytes_or_empty, hashed_part, look_up, write_measured
+from leadwise.sources.scratch import materialize_steps
 
 # The documents that share a signature are split into tiles of at most about this many.
 TILE_ROWS = 256
@@ -35,19 +29,22 @@ def near_duplicate_groups(
     of those that either has, and a group is all that links lead to. Shingles are compared as 64-bit
     hashes. A text with fewer words is one shingle. A null text or one without words has none and
     links with nothing, and neither does a row without an id. Rows that repeat an id each get a row
-    and are one member of a group. Other columns are ignored.
+    and are one member of a group. Texts of any length are shingled whole. Other columns are
+    ignored, and no rows give none.
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
     texts = documents.select(F.col("doc_id").cast("long"), bytes_or_empty("text").alias("text"))
 
     def steps() -> DataFrame:
-        profiles = materialize(profile_documents(texts, width, percent, block_bytes), "profiles")
+        profiled = profile_documents(texts, width, percent, block_bytes)
+        profiles, _, _, [linkable_count] = write_measured(profiled, "profiles", F.count("digest"))
         linkable = profiles.where("digest IS NOT NULL").withColumnRenamed("doc_id", "node")
         copies = _exact_copies(linkable.select("node", "digest"))
-        sets = linkable.join(broadcast_if_small(copies), ["node", "digest"], "left_anti")
-        roots = _link_all(sets, copies.select("node", "partner"), percent).toDF("doc_id", "root")
-        return profiles.join(broadcast_if_small(roots), "doc_id", "left").selectExpr(
+        sets = linkable.join(copies.for_join(), ["node", "digest"], "left_anti")
+        known_links = copies.rows.select("node", "partner")
+        roots = _link_all(sets, linkable_count - copies.count, known_links, percent)
+        return profiles.join(roots.for_join().toDF("doc_id", "root"), "doc_id", "left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"
         )
 
@@ -66,48 +63,47 @@ def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 75)
         .where("doc_id != component_id OR count > 1")
         .selectExpr("doc_id", "doc_id = component_id AS stays")
     )
-    contested = materialize(contested, "contested-ids")
-    kept = documents.join(broadcast_if_small(contested.select("doc_id")), "doc_id", "left_anti")
-    repeated = contested.where("stays").select("doc_id")
-    if not repeated.isEmpty():
-        rows = documents.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+    written = write_measured(contested, "contested-ids", F.count_if("stays"))
+    contested, [repeated_count] = written.for_join(), written.figures
+    kept = documents.join(contested.select("doc_id"), "doc_id", "left_anti")
+    if repeated_count:
+        rows = documents.join(contested.where("stays").select("doc_id"), "doc_id", "left_semi")
         first = F.min_by(F.struct(rows["*"]), F.to_json(F.struct(rows["*"])))
         kept = kept.unionByName(rows.groupBy("doc_id").agg(first.alias("row")).select("row.*"))
     return kept.select(documents["*"])
 
 
-def _exact_copies(digests: DataFrame) -> DataFrame:
+def _exact_copies(digests: DataFrame) -> Written:
     """The documents whose set a smaller id has too, with the smallest such id as `partner`."""
     firsts = (
         digests.groupBy("digest")
         .agg(F.min("node").alias("partner"), F.max("node").alias("last"))
         .where("partner < last")
     )
-    paired = look_up(digests, materialize(firsts.drop("last"), "firsts"), "digest", "node")
-    return materialize(paired.where("partner < node"), "exact-copies")
+    paired = look_up(digests, write_measured(firsts.drop("last"), "firsts"), "digest", "node")
+    return write_measured(paired.where("partner < node"), "exact-copies")
 
 
-def _link_all(sets: DataFrame, known_links: DataFrame, percent: int) -> DataFrame:
+def _link_all(sets: DataFrame, set_count: int, known_links: DataFrame, percent: int) -> Written:
     """The components of all links, as (`node`, `root`).
 
     Each document first tries only its most promising candidate, again and again for as long as that
     halves the candidate pairs between different groups. All pairs that are left are then verified.
     """
-    affordable, open_pairs = 4 * sets.count(), math.inf
+    affordable, open_pairs = 4 * set_count, math.inf
     # Until the holders of a signature are counted, the band of its rarest token bounds them.
     postings = _postings(sets, F.col("node")).withColumn("holders", F.expr("shiftleft(1L, band)"))
     for attempt in count():
         links = _verified(_promising_pairs(postings, attempt), sets, percent)
-        known_links = connected_components(links.union(known_links))
-        grouped = sets.join(broadcast_if_small(known_links), "node", "left")
-        postings = _open_postings(_postings(grouped, F.coalesce("root", "node")))
+        groups, before = write_components(links.union(known_links)), open_pairs
+        known_links, grouped = groups.rows, sets.join(groups.for_join(), "node", "left")
+        postings, open_pairs = _open_postings(_postings(grouped, F.coalesce("root", "node")))
         strays = postings.where("root != main_root")
-        before, open_pairs = open_pairs, strays.agg(F.sum("holders")).first()[0]
         if open_pairs is None:
-            return known_links
+            return groups
         if open_pairs <= affordable or 2 * open_pairs > before:
             links = _verified(_remaining_pairs(strays, postings), sets, percent)
-            return connected_components(links.union(known_links))
+            return write_components(links.union(known_links))
 
 
 def _postings(sets: DataFrame, root: Column) -> DataFrame:
@@ -115,10 +111,11 @@ def _postings(sets: DataFrame, root: Column) -> DataFrame:
     return sets.select("node", root.alias("root"), "size", F.inline("signatures"))
 
 
-def _open_postings(postings: DataFrame) -> DataFrame:
+def _open_postings(postings: DataFrame) -> tuple[DataFrame, int | None]:
     """Keep the signatures that several groups have, with `holders` and the group that has most.
 
-    A set that is out of reach of all others under a signature is left out there.
+    A set that is out of reach of all others under a signature is left out there. Also gives a bound
+    on the candidate pairs between groups, or None if there are none.
     """
     bounds = [F.min("size").alias("size"), F.max("reach").alias("reach")]
     contested = (
@@ -134,9 +131,11 @@ def _open_postings(postings: DataFrame) -> DataFrame:
         .where("groups > 1 AND size <= reach")
         .selectExpr("signature", "holders", "main_root", "size AS smallest", "reach AS farthest")
     )
-    counted = look_up(postings, materialize(contested, "contested"), "signature", "node")
+    counted = look_up(postings, write_measured(contested, "contested"), "signature", "node")
     within_reach = counted.where("size <= farthest AND smallest <= reach")
-    return materialize(within_reach.drop("smallest", "farthest"), "open-postings")
+    pairs = F.expr("sum(if(root != main_root, holders, NULL))")
+    written = write_measured(within_reach.drop("smallest", "farthest"), "open-postings", pairs)
+    return written.rows, written.figures[0]
 
 
 def _tile_count() -> Column:
@@ -182,11 +181,11 @@ def _remaining_pairs(strays: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar. A set with many candidates is copied to several tasks."""
-    pairs = candidates = materialize(pairs, "candidates")
-    are_few = fits_broadcast(candidates)
+    candidates = write_measured(pairs, "candidates")
+    pairs = candidates.rows
     for side, opposite in (("node", "partner"), ("partner", "node")):
-        ids = candidates.select(side).distinct().toDF("node")
-        wanted = sets.join(F.broadcast(ids) if are_few else ids, "node", "left_semi")
+        ids = candidates.rows.select(side).distinct().toDF("node")
+        wanted = sets.join(candidates.for_join(ids), "node", "left_semi")
         own = wanted.select("node", F.struct("size", "shared")).toDF(side, f"{side}_set")
         pairs = look_up(pairs, own, side, opposite)
     common = F.size(F.array_intersect("node_set.shared", "partner_set.shared")).cast("long")
