@@ -1,15 +1,16 @@
-"""Running Arrow code in tasks so that an executor's memory doesn't grow from job to job.
+"""Running Arrow code in tasks so that memory doesn't grow from job to job.
 
 Spark reuses its Python workers, and their allocators keep freed pages. Left alone, every worker
-stays as large as the hungriest task that it ever ran.
+stays as large as the hungriest task that it ever ran. The same goes for Spark's driver.
 """
 
 import ctypes
+import gc
 import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -24,6 +25,28 @@ def release_memory() -> None:
         trim(0)
 
 
+def release_driver_memory(spark: SparkSession) -> None:
+    """`release_memory` in the driver's Python process and, if its JVM can do the same, there too.
+
+    Compiling the code of many different plans leaves hundreds of freed megabytes with the JVM.
+    """
+    gc.collect()
+    release_memory()
+    java = spark._jvm
+    beans = java.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    commands = java.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    # The registry's class is private to the JVM, so it is called through its interface.
+    interface = java.java.lang.Class.forName("javax.management.MBeanServerConnection")
+    methods = {method.getName(): method for method in interface.getMethods()}
+
+    def ask(name: str, *more: object) -> object:
+        return methods[name].invoke(beans, java.java.util.ArrayList([commands, *more]).toArray())
+
+    known = ask("getMBeanInfo").getOperations() if ask("isRegistered") else []
+    if any(operation.getName() == "systemTrimNativeHeap" for operation in known):
+        ask("invoke", "systemTrimNativeHeap", None, None)
+
+
 def released(result: pa.Table) -> pa.Table:
     """Pass on a group's result, and release the memory that it took to work it out."""
     release_memory()

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from leadwise.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, map_texts
+from leadwise.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, map_texts, release_driver_memory
 
 
 @pytest.fixture(autouse=True)
@@ -36,3 +36,8 @@ def test_a_text_longer_than_a_batch_comes_whole(spark):
 def test_a_size_that_the_session_chose_is_kept(spark):
     spark.conf.set(BATCH_BYTES_SETTING, "64m")
     assert batch_sizes(spark, 100, 100_000) == [100 * 100_000]
+
+
+def test_the_session_works_on_after_its_memory_is_released(spark):
+    release_driver_memory(spark)
+    assert spark.range(3).count() == 3
