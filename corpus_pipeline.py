@@ -1,49 +1,84 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before kept. All but the last return the columns they were given,
-and what they do with nulls, empty texts and repeated rows is stated by the operator that they call.
+Each stage takes all that the one before kept, reads texts of any length whole, and gives no rows
+for none. All but the last return the columns they were given, whatever those are.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadwise.llm import decontamination, jaccard_join, packing, queries, secret_scan, toxicity
-from leadwise.llm.starter_findings import starter_findings
+from leadwise.llm.starter_findings import starter_forest
 from leadwise.llm.tables import read_table
+from leadwise.llm.workers import release_driver_memory
 from leadwise.sources.scratch import materialize_steps
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def releasing_memory(stage: Stage) -> Stage:
+    """Free what planning and training left behind, both before and after a stage."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_driver_memory(spark)
+        result = stage(spark, docs, sf_dir)
+        release_driver_memory(spark)
+        return result
+
+    return run_stage
+
+
+@releasing_memory
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents rejects."""
+    """Drop the documents that a model of the folder's labelled documents rejects.
+
+    Null and empty texts and rows without an id stay. Rows that share an id go or stay together.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
+@releasing_memory
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are copies of nothing, and rows without an id stay. A repeated id stays
+    once.
+    """
     return jaccard_join.keep_one_per_group(docs)
 
 
+@releasing_memory
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Null and empty texts and rows without an id stay. Rows that share an id go or stay together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@releasing_memory
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and bring `n_chars` up to date in the documents that had any."""
-    forest = secret_scan.train_secret_forest(starter_findings(spark))
-    redacted = secret_scan.redact_secrets(docs, forest)
+    """Mask credentials, and bring `n_chars` up to date in the documents that had any.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
+    redacted = secret_scan.redact_secrets(docs, starter_forest(spark))
     if "n_chars" not in docs.columns:
         return redacted
     new_length = F.when(F.col("text").contains(secret_scan.MASK), F.length("text"))
     return redacted.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
+@releasing_memory
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document, with its token `ids`, in a sequence of 2,048 tokens.
 
-    `packing.assemble_sequences` needs only these rows to give a row per sequence.
+    `packing.assemble_sequences` needs only these rows to give a row per sequence. A null or empty
+    text is the end token alone, and a repeated row is placed again.
     """
     return packing.pack(packing.cut_into_pieces(docs))
 
