@@ -3,6 +3,11 @@
 Documents are dealt into blocks. A block asks for the counts of its distinct tokens, in one packed
 row per shard of the token space, and each shard answers with one byte per token. So a shingle in a
 third of all documents costs one entry per block, and no task ever sees all documents that have it.
+
+There are as many shards as blocks, and a row for each pair would grow with the square of the
+corpus. So a block asks about at most `FAN_OUT` ranges of shards. While a range spans several,
+relays merge the questions of `FAN_OUT` askers about it, ask about its parts, and hand the answers
+back.
 """
 
 from collections.abc import Iterator
@@ -21,6 +26,9 @@ from leadwise.llm.workers import released
 
 BLOCK_BYTES = 6 << 20
 STRIP_BYTES = 1 << 18
+FAN_OUT = 1024
+QUESTIONS = "route int, asker int, keys binary, counts binary"
+ANSWERS = "route int, asker int, bands binary"
 PROFILES = (
     "doc_id long, size long, digest binary, shared array<long>, "
     "signatures array<struct<signature: long, band: byte, reach: long>>"
@@ -40,16 +48,30 @@ def profile_documents(
     total = texts.agg(F.sum(F.length("text") + 64)).first()[0]
     parts = max(parts_for(total, block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     by_block = texts.withColumn("block", hashed_part(parts, "doc_id", "text")).groupBy("block")
+    span = 1
+    while span * FAN_OUT < parts:
+        span *= FAN_OUT
     questions = by_block.applyInArrow(
-        lambda block: released(_ask(block, width, parts)),
-        "shard int, asker int, keys binary, counts binary",
+        lambda block: released(_ask(block, width, parts, span)), QUESTIONS
     )
-    answers = questions.groupBy("shard").applyInArrow(_answer, "shard int, asker int, bands binary")
+    answers = _answers(questions, span)
     return by_block.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda block, replies: released(_profile(block, replies, width, parts, percent)), PROFILES
     )
 
 
+def _answers(questions: DataFrame, span: int) -> DataFrame:
+    """An answer to each question, whose `route` stands for `span` shards."""
+    if span == 1:
+        return questions.groupBy("route").applyInArrow(_answer, ANSWERS)
+    narrower = span // FAN_OUT
+    relayed = questions.selectExpr("*", f"int(asker DIV {FAN_OUT}) AS relay")
+    by_relay = relayed.groupBy("route", "relay")
+    forwarded = by_relay.applyInArrow(lambda asked: _forward(asked, narrower), QUESTIONS)
+    replies = _answers(forwarded, narrower).selectExpr("*", f"int(route DIV {FAN_OUT}) AS wider")
+    return by_relay.cogroup(replies.groupBy("wider", "asker")).applyInArrow(_hand_back, ANSWERS)
+
+
 def _sets(block: pa.Table, width: int) -> Iterator[np.ndarray]:
     for strip in blocks(block.to_batches(), "text", STRIP_BYTES):
         yield from shingle_sets(strip["text"].to_pylist(), width)
@@ -75,34 +97,54 @@ def _joined(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), kind)
 
 
-def _ask(block: pa.Table, width: int, shards: int) -> pa.Table:
-    keys = np.sort(_counter_keys(np.concatenate(list(_sets(block, width))), shards))
-    firsts, counts = runs(keys)
-    shard = (keys[firsts] >> np.uint64(32)).astype(np.int32)
-    shard_firsts, per_shard = runs(shard)
+def _questions(keys: np.ndarray, counts: np.ndarray, asker: pa.Scalar, span: int) -> pa.Table:
+    """Sorted keys, packed by route. A route to a single shard needn't repeat it in its keys."""
+    routes = (keys >> np.uint64(32)).astype(np.int32) // span
+    firsts, per_route = runs(routes)
     return pa.table(
         {
-            "shard": shard[shard_firsts],
-            "asker": pa.repeat(block["block"][0], len(per_shard)),
-            "keys": _cut(keys[firsts].astype(np.uint32), per_shard),
-            "counts": _cut(counts.astype(np.uint32), per_shard),
+            "route": routes[firsts],
+            "asker": pa.repeat(asker, len(per_route)),
+            "keys": _cut(keys if span > 1 else keys.astype(np.uint32), per_route),
+            "counts": _cut(counts.astype(np.uint32), per_route),
         }
     )
 
 
+def _ask(block: pa.Table, width: int, shards: int, span: int) -> pa.Table:
+    keys = np.sort(_counter_keys(np.concatenate(list(_sets(block, width))), shards))
+    firsts, counts = runs(keys)
+    return _questions(keys[firsts], counts, block["block"][0], span)
+
+
+def _forward(questions: pa.Table, span: int) -> pa.Table:
+    keys, counter = np.unique(_joined(questions["keys"], np.uint64), return_inverse=True)
+    totals = np.bincount(counter, _joined(questions["counts"], np.uint32))
+    # A count only orders the tokens, and every document is told the same one.
+    return _questions(keys, np.minimum(totals, 2**32 - 1), questions["relay"][0], span)
+
+
+def _replies(questions: pa.Table, bands: np.ndarray) -> pa.Table:
+    asked = [len(cell.as_buffer()) // 4 for cell in questions["counts"]]
+    return questions.select(["route", "asker"]).append_column("bands", _cut(bands, asked))
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     counter = np.unique(_joined(questions["keys"], np.uint32), return_inverse=True)[1]
     totals = np.bincount(counter, _joined(questions["counts"], np.uint32))
-    asked = [len(cell.as_buffer()) // 4 for cell in questions["keys"]]
-    bands = _cut(np.frexp(totals)[1].astype(np.int8)[counter], asked)
-    return questions.select(["shard", "asker"]).append_column("bands", bands)
+    return _replies(questions, np.frexp(totals)[1].astype(np.int8)[counter])
+
+
+def _hand_back(questions: pa.Table, replies: pa.Table) -> pa.Table:
+    counter = np.unique(_joined(questions["keys"], np.uint64), return_inverse=True)[1]
+    return _replies(questions, _joined(replies.sort_by("route")["bands"], np.int8)[counter])
 
 
 def _profile(block: pa.Table, replies: pa.Table, width: int, shards: int, percent: int) -> pa.Table:
     sets = list(_sets(block, width))
     sizes = np.fromiter(map(len, sets), np.int64)
     counter = np.unique(_counter_keys(np.concatenate(sets), shards), return_inverse=True)[1]
-    all_bands = _joined(replies.sort_by("shard")["bands"], np.int8)[counter]
+    all_bands = _joined(replies.sort_by("route")["bands"], np.int8)[counter]
 
     digests, tokens, bands, seen = [], [], [], set()
     for doc_id, own, first in zip(block["doc_id"].to_pylist(), sets, starts_of(sizes), strict=True):

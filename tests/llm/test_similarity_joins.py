@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leadwise.llm import embedding_join, jaccard_join, plain_sql, queries, tables
+from leadwise.llm import embedding_join, jaccard_join, plain_sql, queries, shingle_index, tables
 from leadwise.llm.components import connected_components
 from leadwise.llm.prefixes import OrderedSets, signatures
 from leadwise.llm.shingles import shingle_sets
@@ -17,6 +17,7 @@ from leadwise.session import small_table
 from tests.llm.support import (
     documents,
     made_up_words,
+    physical_plan,
     run_sql,
     smallest_reachable,
     with_clashing_columns,
@@ -103,6 +104,17 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch):
     assert tuples(groups) == [(at, len(own), roots[at]) for at, own in enumerate(sets)]
 
 
+def test_counts_are_the_same_through_any_number_of_relays(spark, monkeypatch):
+    chance = random.Random(7)
+    words = made_up_words(chance, 300)
+    texts = [" ".join(words[at : at + 40]).encode() for at in chance.choices(range(99), k=80)]
+    rows = small_table(spark, enumerate([*texts, b""]), "doc_id long, text binary")
+    direct = tuples(shingle_index.profile_documents(rows, 5, 75, block_bytes=1200))
+    monkeypatch.setattr(shingle_index, "FAN_OUT", 3)
+    relayed = shingle_index.profile_documents(rows, 5, 75, block_bytes=1200)
+    assert physical_plan(relayed).count("FlatMapCoGroups") >= 3 and tuples(relayed) == direct
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (4, None), (5, None), (6, "c")]
     kept = jaccard_join.keep_one_per_group(table := documents(spark, rows))
