@@ -38,7 +38,7 @@ def link_embeddings(
 
     A vector that is null, empty or zero, holds a null or non-finite component, or has no id links
     with nothing, and vectors of different lengths never link. A repeated row counts as another
-    vector. Other columns are ignored.
+    vector. Other columns are ignored, and no rows give none.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")

@@ -35,7 +35,7 @@ def cut_into_pieces(
     A document longer than `capacity` becomes full pieces, of which only the first may be shorter.
     `start` counts the document's ids before the piece, and `ids` holds the piece's own as
     little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Each row is
-    encoded by itself, repeated or not; other columns are ignored.
+    encoded by itself, repeated or not; other columns are ignored, and no rows give none.
     """
     vocabulary = Vocabulary(documents.sparkSession, tokenizer_path)
 

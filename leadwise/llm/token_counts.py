@@ -79,7 +79,8 @@ def count_tokens(
 
     Sections are cut off at the end of the text, and a null or negative length is 0. Text that they
     leave over, or a document without any, gets one more section with a null name. A null text is
-    empty. Each row is counted by itself, repeated or not; other columns are ignored.
+    empty, and one of any length is encoded whole. Each row is counted by itself, repeated or not;
+    other columns are ignored, and no rows give none.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}")

@@ -132,7 +132,7 @@ def filter_urls(
     `log_ratio` is the log-likelihood under the blocked URLs' model minus that under the allowed
     URLs', per character. The model blocks if `block_probability` is over `threshold`, so one that
     was trained on nothing allows everything. A null url is scored as an empty one, and a repeated
-    row is judged again.
+    row is judged again. Every character of a url of any length counts, and no rows give none.
     """
     ruled = apply_rules(pages, rules).withColumn("address", _address())
     ratios = materialize(log_ratios(ruled.select("address").distinct(), model), "url-ratios")
