@@ -34,10 +34,13 @@ SYMBOLS = {
     "syllable": SYLLABLES,
     "SYLLABLE": [syllable.upper() for syllable in (*SYLLABLES, "th", "sch", "nt", "r", "n")],
     "x": ["x"],
+    "variable": ["$", "${", "{{", "%"],
     "constant": ["true", "false", "null", "None", "required", "TODO", "****", "...", "$VALUE", "="],
 }
 
-PASSWORDS = ("password: ", 'password = "', "DB_PASSWD=", '"pwd": "')
+QUOTED_PASSWORDS = ('password = "', '"pwd": "')
+PASSWORDS = ("password: ", "DB_PASSWD=", *QUOTED_PASSWORDS)
+IN_URLS = ("db://admin:", "https://ci-bot:")
 NAMED = ('token = "', "API_KEY=", '"secret": "', "password: ", "Bearer ", "the access key is ")
 IDENTIFIED = ("commit ", "sha256: ", 'checksum = "', '"id": "', "etag: ", "revision ", "md5 ")
 IN_PROSE = ("", "and then ", "as follows.\n", "see ", "first | ", "(")
@@ -82,8 +85,13 @@ SECRETS = (
     Kind("{typed:8-20}", NAMED, LIVE_FILES),
     Kind("{typed:4-8}", PASSWORDS, LIVE_FILES),
     Kind("{syllable:2-5}{digit:1-4}{typed:0-2}", PASSWORDS + NAMED, LIVE_FILES),
-    Kind("{mixed:4-40}", ("db://admin:", "https://ci-bot:"), LIVE_FILES, ("@host/app",)),
+    Kind("{syllable:3-7}", QUOTED_PASSWORDS, LIVE_FILES),
+    Kind("{syllable:1-4} {syllable:1-4} {syllable:1-4}", QUOTED_PASSWORDS, LIVE_FILES),
+    Kind("{mixed:4-40}", IN_URLS, LIVE_FILES, ("@host/app",)),
+    Kind("{syllable:1-3}{typed:1-6}", IN_URLS, LIVE_FILES, ("@host/app",)),
     Kind("{mixed:24-48}", UNTELLING_NAMES, SETTINGS_FILES),
+    Kind("{hex:32-64}", UNTELLING_NAMES, SETTINGS_FILES),
+    Kind("{HEX:32-64}", UNTELLING_NAMES, SETTINGS_FILES),
 )
 LOOK_ALIKES = (
     Kind("{hex:32-64}", NAMED, EXAMPLE_FILES),
@@ -93,8 +101,9 @@ LOOK_ALIKES = (
     Kind("{typed:4-20}", PASSWORDS + NAMED, LIVE_FILES, DISCLAIMERS),
     Kind("{mixed:16-48}", CALLED_EXAMPLES, LIVE_FILES),
     Kind("{mixed:24-48}", UNTELLING_NAMES + IN_PROSE, OTHER_FILES + EXAMPLE_FILES),
-    Kind("{hex:32-64}", IDENTIFIED + IN_PROSE),
-    Kind("{HEX:32-64}", IDENTIFIED + IN_PROSE),
+    Kind("{hex:32-64}", IDENTIFIED),
+    Kind("{hex:32-64}", IN_PROSE, OTHER_FILES + EXAMPLE_FILES),
+    Kind("{HEX:32-64}", IDENTIFIED + IN_PROSE, OTHER_FILES + EXAMPLE_FILES),
     Kind("{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}", IDENTIFIED + IN_PROSE),
     Kind("{base64:20-200}", (*IDENTIFIED, "image/png;base64,")),
     Kind("{digit:16-24}", IDENTIFIED + IN_PROSE),
@@ -104,7 +113,9 @@ LOOK_ALIKES = (
     Kind("{syllable:1-4}", ("key: ", "token=", 'sort_key = "')),
     Kind("{syllable:2-5}{digit:0-3}", ("mailto:", "email:"), after=("@example.org",)),
     Kind("{digit:1-3}", ("key: ", "token=")),
+    Kind("{mixed:1-3}", ("key: ", "token=")),
     Kind("{constant:1}", PASSWORDS + NAMED),
+    Kind("{variable:1}{SYLLABLE:1-4}_{WORD_:0-2}TOKEN}", PASSWORDS + NAMED),
     Kind("{Word:1-6}{digit:0-2}", ANYWHERE),
     Kind("{WORD_:1-4}HERE", ANYWHERE),
     Kind("{word_:1-4}value", ANYWHERE),

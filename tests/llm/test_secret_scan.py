@@ -79,6 +79,9 @@ def test_the_path_and_the_neighbouring_words_change_the_verdict(spark, forest):
         (f"{named} # a dummy value", ".env"): False,
         (f"{named} for https://example.com", "web"): True,
         (f'checksum = "{HEX}"', "web"): False,
+        ('password = "correct horse battery"', "web"): True,
+        ("export DEPLOY_TOKEN=${DEPLOY_TOKEN}", "web"): False,
+        ("Key: C major", "web"): False,
     }
     masked = [secret_scan.MASK in text for text in redacted_texts(spark, forest, is_secret)]
     assert masked == list(is_secret.values())
