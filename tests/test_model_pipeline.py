@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadwise.model import features
 from leadwise.model.training import LeadTimeModel, lead_time_pipeline
-from leadwise.model.vectors import FOLDS, PRIOR_ROWS, BucketEncoder
+from leadwise.model.vectors import FOLDS, PRIOR_ROWS, BucketEncoder, doubles_sql
 from leadwise.plans import datasets
 from leadwise.settings import Boosting
 from leadwise.sources.erp import ErpExport
@@ -50,3 +50,11 @@ def test_a_train_rows_label_does_not_move_its_own_feature(spark):
     (usual, _), (moved, for_orders) = effects(1.0), effects(41.0)
     assert moved[0] == usual[0] and (moved > usual).mean() == pytest.approx(1 - 1 / FOLDS, abs=0.15)
     assert set(for_orders) == {(41 + 59) / (60 + PRIOR_ROWS)}
+
+
+def test_an_array_for_all_leaves_of_a_full_model_is_parsed_once(spark):
+    credits = np.random.default_rng(1).random(Boosting.rounds * 2**Boosting.max_depth)
+    lookup = f"(total, leaf) -> total + get({doubles_sql(credits.tolist())}, leaf)"
+    rows = spark.range(2).selectExpr(f"aggregate(array(int(id), 63999), 0D, {lookup}) AS credit")
+    assert "from_json" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [row.credit for row in rows.collect()] == (credits[:2] + credits[-1]).tolist()
