@@ -27,6 +27,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Jobs and micro-batches repeat more stages than the default of 100 compiled classes covers.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has one session. With a class loader of its own, tasks would compile each stage again
+    # and ask the driver for every class name that the compiler tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
