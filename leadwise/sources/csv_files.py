@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from leadwise.errors import MissingInput, require_columns
+from leadwise.errors import InputError, MissingInput, require_columns
 from leadwise.functions.values import quoted
 from leadwise.sources.csv_records import split_records
 from leadwise.sources.files import Location
@@ -68,7 +68,8 @@ def read_numbered_csv(
 ) -> DataFrame:
     """`read_csv_text` by many tasks per file, led by a column that counts the records from 1.
 
-    That column is called `number`, and replaces any other of the name.
+    That column is called `number`, and replaces any other of the name. Records with too many or too
+    few fields are an `InputError`, which counts them all and says where the first is.
     """
     scan = _file_by_file(spark, path, has_header)
     if not scan.columns:
@@ -79,15 +80,25 @@ def read_numbered_csv(
     line_end = "\r" if is_plain and b"\r" in start and b"\n" not in start else "\n"
 
     schema = ", ".join(f"cell{place} string" for place in range(len(scan.columns)))
-    cells = F.from_csv("text", schema, {**_DIALECT, "header": False, "mode": "FAILFAST"})
+    options = {**_DIALECT, "header": False, "columnNameOfCorruptRecord": "misfit"}
+    cells, seen = F.from_csv("text", f"{schema}, misfit string", options), Observation()
+    misfit_no = F.when(F.isnotnull("cells.misfit"), F.col("record_no"))
     named = [F.col(f"cells.cell{at}").alias(name) for at, name in enumerate(scan.columns)]
     wanted = [cell for cell, name in zip(named, scan.columns, strict=True) if name != number]
 
     def parse() -> DataFrame:
         records = split_records(spark, path, has_header, line_end).withColumn("cells", cells)
-        return records.select(F.col("record_no").alias(number), *wanted)
-
-    return materialize_steps(spark, parse, "csv-records")
+        misfits = F.count(misfit_no).alias("count"), F.min(misfit_no).alias("first")
+        return records.observe(seen, *misfits).select(F.col("record_no").alias(number), *wanted)
+
+    rows = materialize_steps(spark, parse, "csv-records")
+    count, first = seen.get.values()
+    if count:
+        raise InputError(
+            f"{count} records of {path} don't have {len(scan.columns)} fields; "
+            f"the first is number {first}"
+        )
+    return rows
 
 
 def read_csv(

@@ -55,6 +55,12 @@ def test_a_file_that_ends_inside_quotes_is_refused(spark, tmp_path):
         read_numbered_csv(spark, str(file), "n")
 
 
+def test_records_with_the_wrong_number_of_fields_are_counted_and_located(spark, tmp_path):
+    (file := tmp_path / "ragged.csv").write_text('a,b\n1,"two\nlines"\n2,\n3,x,y\n4,z\n5\n')
+    with pytest.raises(InputError, match="2 records .* don't have 2 fields; the first is number 3"):
+        read_numbered_csv(spark, str(file), "n")
+
+
 def test_a_folder_without_ids_is_numbered_through_its_files(spark, tmp_path):
     (folder := tmp_path / "old exports" / "item_master.csv").mkdir(parents=True)
     for name, stock in (("2.csv", 9), ("1.csv", 4)):
