@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from leadwise.errors import InputError
+from leadwise.errors import InputError, MissingInput
 from leadwise.functions.values import read_values
 from leadwise.operators import cleaning, item_history
+from leadwise.operators.corrections import LINE_KEY, line_changes
 from leadwise.operators.identity import lasting_id, unmatched_rows
 from leadwise.plans import datasets
 from leadwise.plans.forecasting.jobs import LOOKUP
@@ -27,7 +28,6 @@ from leadwise.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-LINE_KEY = ["export_no", "line_no"]
 LINE_VALUES = [field.name for field in TABLES["receipt_lines"].fields[1:]]
 
 _LATEST = "latest_export"
@@ -66,17 +66,34 @@ class ReceiptHistory:
         self._added = Journal(self.store, "added")
         self._withdrawn = Journal(self.store, "withdrawn")
 
-    def read(self) -> DataFrame:
-        """Each line with the `export_no` that added it, its `line_no` there, and `is_current`."""
-        through = self.store.read_json(_LATEST)["export_no"]
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """Each line with the `export_no` that added it, its `line_no` there, and `is_current`.
+
+        With `as_of`, the history is as that export left it, so an old report can be made again.
+        """
+        through = self._loaded(as_of)
         lines = with_sampled_hot_values(self._added.read(through), TABLES["receipt_lines"].links)
         withdrawn = self._withdrawn.read(through).withColumn("is_current", F.lit(False))
         return lines.join(withdrawn, LINE_KEY, "left").fillna({"is_current": True})
 
-    def current_lines(self) -> DataFrame:
+    def current_lines(self, as_of: int | None = None) -> DataFrame:
         """The lines that stand, with a `row_id` that never changes and follows their arrival."""
         row_id = lasting_id(*map(F.col, LINE_KEY)).alias("row_id")
-        return self.read().where("is_current").select(row_id, *LINE_VALUES)
+        return self.read(as_of).where("is_current").select(row_id, *LINE_VALUES)
+
+    def changes(self, export_no: int | None = None) -> DataFrame:
+        """The `corrections.line_changes` that an export made, by default the latest."""
+        export_no = self._loaded(export_no)
+        gone = self._added.read(export_no).join(self._withdrawn.part(export_no), LINE_KEY, "semi")
+        sides = self._added.part(export_no), materialize(gone, "withdrawn")
+        links = TABLES["receipt_lines"].links
+        return line_changes(*(with_sampled_hot_values(lines, links) for lines in sides))
+
+    def load_csv(self, path: str, coverage: Coverage) -> tuple[int, int]:
+        """`load` one CSV file of any size, or a folder of files in order of name."""
+        with short_lived_scratch(self.store.spark):
+            exported = read_numbered_csv(self.store.spark, path, "row_id")
+            return self.load(read_values(conform(exported, "receipt_lines")), coverage)
 
     def load(self, lines: DataFrame, coverage: Coverage) -> tuple[int, int]:
         """Make an export's typed `lines`, in `row_id` order, the current ones of its dates.
@@ -113,6 +130,19 @@ class ReceiptHistory:
             self.store.write_json(_LATEST, {"export_no": export_no, "coverage": repr(coverage)})
         return counts
 
+    def _loaded(self, export_no: int | None) -> int:
+        """The number of an export whose load has taken effect, by default the latest."""
+        latest = self.store.read_json(_LATEST)["export_no"]
+        if export_no is not None and not 1 <= export_no <= latest:
+            raise MissingInput(f"export {export_no} is not among the {latest} that were loaded")
+        return export_no or latest
+
+
+def report_corrections(store: Store, export_no: int | None = None) -> DataFrame:
+    """Write `receipt_corrections`: what an export, by default the latest, did to the history."""
+    with short_lived_scratch(store.spark):
+        return store.write("receipt_corrections", ReceiptHistory(store).changes(export_no))
+
 
 def sync_receipt_export(
     path: str,
@@ -129,10 +159,9 @@ def sync_receipt_export(
     """
     erp.require("item_master", *([] if book else ["receipt_headers", "po_headers", "po_lines"]))
     history = ReceiptHistory(store)
+    counts = history.load_csv(path, coverage)
+    log.info("the export adds %d receipt lines and withdraws %d", *counts)
     with short_lived_scratch(store.spark):
-        exported = read_numbered_csv(store.spark, path, "row_id")
-        counts = history.load(read_values(conform(exported, "receipt_lines")), coverage)
-        log.info("the export adds %d receipt lines and withdraws %d", *counts)
         lines = history.current_lines()
         facts = book.facts(lines) if book else datasets.facts(erp, lines)
         eligible = cleaning.eligible_receipts(facts, datasets.purchased(erp, rules), rules)
