@@ -9,6 +9,7 @@ from leadwise.functions.values import whole_units
 from leadwise.operators.joins import join_on
 from leadwise.operators.lead_times import LeadTimes
 from leadwise.operators.ordered import numbered, running_total
+from leadwise.operators.purchasing import ORDER_LINE_KEY
 
 NEED_KEY = ["plan_row_id", "bom_row_id"]
 DEMAND = ["need_date", "demand_qty", "cum_qty"]
@@ -160,7 +161,7 @@ def expected_supplies(lines: DataFrame, lead_times: LeadTimes, run_date: date) -
     today = F.lit(run_date)
     arrival = F.greatest(F.date_add(F.coalesce("order_date", today), F.col("lead_days")), today)
     return lead_times.attach(supplies.where("supply_qty > 0"), "supply_qty").select(
-        "item_id", arrival.alias("arrival"), "supply_qty"
+        *ORDER_LINE_KEY, "item_id", arrival.alias("arrival"), "supply_qty"
     )
 
 
@@ -174,7 +175,7 @@ def net_supplies(requirements: DataFrame, supplies: DataFrame) -> DataFrame:
     day = ["item_id", "planned_start"]
     by_then = Window.partitionBy("item_id").orderBy("planned_start")
     arrived = (
-        supplies.withColumnRenamed("arrival", "planned_start")
+        supplies.selectExpr("item_id", "arrival AS planned_start", "supply_qty")
         .unionByName(dated.select(*day, F.lit(0).alias("supply_qty")))
         .groupBy(*day)
         .agg(F.sum("supply_qty").alias("supply_qty"))

@@ -119,6 +119,22 @@ def preceding_values(rows: DataFrame, key: str, order: Order, value: str, count:
     return carried.select(*rows.columns, preceding.alias("preceding"))
 
 
+def filled_forward(rows: DataFrame, key: str, order: Order, values: Sequence[str]) -> DataFrame:
+    """Replace each null in the columns `values` by the key's last earlier value, if it has one."""
+
+    def in_slice(sliced: DataFrame, window: WindowSpec) -> DataFrame:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return sliced.withColumns({name: F.last(name, True).over(so_far) for name in values})
+
+    def across_slices(slices: WindowSpec) -> dict[str, Column]:
+        before = slices.rowsBetween(Window.unboundedPreceding, -1)
+        return {f"_carried_{name}": F.last(name, True).over(before) for name in values}
+
+    carried = _with_carry(_within_slices(rows, key, order, in_slice), key, across_slices)
+    filled = {name: F.coalesce(name, f"_carried_{name}") for name in values}
+    return carried.withColumns(filled).select(rows.columns)
+
+
 def sorted_with(rows: DataFrame, key: str, order: Sequence[str], per_key: DataFrame) -> DataFrame:
     """Sort `rows` by key and `order`, and add the columns of `per_key`, which has a row per key.
 

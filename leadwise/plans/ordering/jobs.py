@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadwise.errors import CheckFailed
-from leadwise.operators import netting, replenishment, shortage_risk
+from leadwise.operators import netting, pegging, replenishment, shortage_risk
 from leadwise.operators.lead_times import LeadTimes, open_line_eta
 from leadwise.operators.purchasing import ITEM
 from leadwise.plans import datasets
@@ -115,6 +115,21 @@ def batch_purchases(
     return store.write("purchase_batches", batches.select(*columns))
 
 
+def peg_open_orders(
+    open_lines: DataFrame, store: Store, cycle: ReviewCycle, lead_times: LeadTimes | None = None
+) -> DataFrame:
+    """Write `supply_pegging` for the saved shortages, and the `open_order_actions` that follow.
+
+    Lead times come from the saved model unless others are given.
+    """
+    demands = netting.dated_demands(store.read("material_shortages"))
+    lead_times = lead_times or saved_lead_times(store)
+    supplies = netting.expected_supplies(open_lines, lead_times, cycle.run_date)
+    supplies = materialize(supplies, "supplies")
+    pegs = store.write("supply_pegging", pegging.peg_supplies(demands, supplies))
+    return store.write("open_order_actions", pegging.order_actions(supplies, pegs, cycle))
+
+
 def reschedule_plan(
     master: DataFrame, store: Store, chosen_starts: DataFrame | None = None
 ) -> DataFrame:

@@ -122,6 +122,29 @@ def supply_aware_netting(
     return netting.net_supplies(requirements, supplies)
 
 
+def _pegged(spark: SparkSession, data_dir: str, cycle: ReviewCycle) -> Store:
+    erp, store = ErpExport(spark, data_dir), Store.temporary(spark)
+
+    def write_shortages() -> DataFrame:
+        return store.write("material_shortages", datasets.requirements(erp).where("is_short"))
+
+    _, lead_times = _with_rule_leads(erp, write_shortages)
+    jobs.peg_open_orders(datasets.open_lines(erp), store, cycle, lead_times)
+    return store
+
+
+def supply_pegging(spark: SparkSession, data_dir: str, cycle: ReviewCycle = REVIEW) -> DataFrame:
+    """Which open order line covers how much of which shortage, and how late; and what none does."""
+    return _pegged(spark, data_dir, cycle).read("supply_pegging")
+
+
+def open_order_actions(
+    spark: SparkSession, data_dir: str, cycle: ReviewCycle = REVIEW
+) -> DataFrame:
+    """The open order lines to expedite, to defer or to keep, and those that no shortage claims."""
+    return _pegged(spark, data_dir, cycle).read("open_order_actions")
+
+
 def risky_item_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each short item beside its delivery record: which shortages hang on late suppliers?"""
     erp = ErpExport(spark, data_dir)

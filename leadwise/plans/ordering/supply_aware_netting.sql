@@ -1,17 +1,9 @@
 -- Dated needs against the open orders that arrive by their date.
-WITH supplies AS (
-    SELECT item_id, quantity,
-        greatest(coalesce(order_date, DATE '2026-03-02') + rule_lead(quantity), DATE '2026-03-02')
-            AS arrival
-    FROM (SELECT item_id, order_date, trunc(order_qty)::BIGINT AS quantity FROM open_po_lines)
-    LEFT JOIN item_feature_lookup USING (item_id)
-    WHERE quantity > 0
-),
-supplied AS (
+WITH supplied AS (
     SELECT plan_row_id, bom_row_id, item_id, planned_start, is_short, cum_shortage,
         (
-            SELECT coalesce(sum(quantity), 0)::BIGINT
-            FROM supplies s
+            SELECT coalesce(sum(supply_qty), 0)::BIGINT
+            FROM expected_supplies s
             WHERE s.item_id = r.item_id AND arrival <= planned_start
         ) AS arrived_qty
     FROM material_requirements r
