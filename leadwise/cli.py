@@ -28,7 +28,7 @@ from leadwise.plans.ordering.planning import run_planning
 from leadwise.plans.ordering.reports import rebuild_reports
 from leadwise.plans.production import jobs as production
 from leadwise.plans.purchasing import jobs as purchasing
-from leadwise.plans.purchasing.history import Coverage, sync_receipt_export
+from leadwise.plans.purchasing.history import Coverage, report_corrections, sync_receipt_export
 from leadwise.plans.purchasing.order_book import OrderBook
 from leadwise.session import build_session
 from leadwise.settings import Boosting, CleaningRules, ReviewCycle
@@ -262,6 +262,12 @@ def sync_receipts(run: Run) -> None:
     sync_receipt_export(run.args.export, coverage, run.erp, run.store, run.rules, run.book())
 
 
+@command(("--export-no", {"type": int, "help": "an earlier export instead of the latest"}))
+def receipt_corrections(run: Run) -> None:
+    """List the lines that a synced export added, corrected or withdrew."""
+    report_corrections(run.store, run.args.export_no)
+
+
 @command(*RULES)
 def clean(run: Run) -> None:
     """Clean the stored facts, and sum them up per item name."""
@@ -418,6 +424,12 @@ def purchase_batches(run: Run) -> None:
     ordering.batch_purchases(open_lines, run.store, run.cycle.run_date, run.cycle.review_days)
 
 
+@command(*CYCLE, *RULES)
+def peg_orders(run: Run) -> None:
+    """Tie open order lines to the stored shortages, and say which to expedite or defer."""
+    ordering.peg_open_orders(datasets.open_lines(run.erp, run.rules), run.store, run.cycle)
+
+
 @command(*RULES, ("--starts", {"help": "CSV of chosen work_order and new_start"}))
 def reschedule(run: Run) -> None:
     """Move work orders to their suggested or chosen starts, and net the stock again."""

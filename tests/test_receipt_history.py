@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadwise import cli
-from leadwise.errors import InputError
-from leadwise.operators.identity import unmatched_rows
+from leadwise.errors import InputError, MissingInput
+from leadwise.operators.identity import paired_rows, unmatched_rows
 from leadwise.plans.forecasting.jobs import LOOKUP
 from leadwise.plans.purchasing.history import LINE_VALUES, Coverage, ReceiptHistory
 from leadwise.session import small_table
@@ -73,6 +73,67 @@ def test_exports_add_and_withdraw_only_within_their_dates(spark, store, monkeypa
         (2, 5, "nut", True),
         (3, 3, "nut", True),
     ]
+    assert tuples(history.read(as_of=1), "export_no", "is_current") == [(1, True)] * 5
+    assert tuples(history.current_lines(as_of=2).where("item_id = 'pin'"), "accepted_qty") == [(2,)]
+    with pytest.raises(MissingInput, match="export 4 is not among the 3"):
+        history.read(as_of=4)
+
+
+def test_rows_are_paired_as_by_trying_each_key_in_turn(spark, many_slices):
+    chance, cells = random.Random(2), ["hot"] * 12 + [None, *"abcdefgh"]
+    sides = [[(at, *chance.choices(cells, k=2)) for at in range(count)] for count in (160, 140)]
+    new, old = (small_table(spark, rows, "at long, a string, b string") for rows in sides)
+    expected = []
+    for key in (slice(1, 3), slice(1, 2), slice(2, 3)):
+        for row in list(sides[0]):
+            if partner := next((other for other in sides[1] if other[key] == row[key]), None):
+                expected.append((row[0], partner[0]))
+                sides[0].remove(row)
+                sides[1].remove(partner)
+    pairs = paired_rows(new, old, [["a", "b"], ["a"], ["b"]], ["at"])
+    assert tuples(pairs, "new_place.at", "old_place.at") == sorted(expected)
+
+
+def test_corrections_are_told_from_additions_and_withdrawals(spark, store):
+    def export(*rows):
+        """Lines from (receipt, order, item, quantity, inspection date)."""
+        documents = [(at, *row[:2]) for at, row in enumerate(rows, start=1)]
+        keys = small_table(spark, documents, "row_id long, receipt_no string, po_no string")
+        typed = lines(spark, *(row[2:] for row in rows)).drop("receipt_no", "po_no")
+        return typed.join(keys, "row_id").fillna({"receipt_type": "R"})
+
+    before = [
+        ("1", "A", "bolt", None, JANUARY),
+        ("2", "B", "nut", 5.0, JANUARY),
+        ("3", "C", "pin", 7.0, JANUARY),
+        ("4", "D", "cap", 1.0, JANUARY),
+        (None, "E", "rod", 2.0, JANUARY),
+        ("6", "F", "hub", 3.0, JANUARY),
+    ]
+    after = [
+        ("6", "F", "hub", 3.0, JANUARY),
+        ("1", "A", "bolt", 4.0, JANUARY),
+        ("1", "A", "bolt", 4.0, JANUARY),
+        ("2", "B", "washer", 5.0, FEBRUARY),
+        ("3", "Z", "pin", 7.0, JANUARY),
+        ("4", "Y", "lid", 9.0, JANUARY),
+        (None, "E", "rod", 8.0, JANUARY),
+    ]
+    for rows in (before, after):
+        ReceiptHistory(store).load(export(*rows), Coverage())
+    assert cli.main(["receipt-corrections", "--output", str(store.root)]) == 0
+    shown = ["line_no", "old_line_no", "change_kind", "item_id", "changed_columns", "qty_change"]
+    assert tuples(store.read("receipt_corrections"), *shown) == [
+        (2, 1, "corrected", "bolt", "accepted_qty", 4),
+        (3, None, "added", "bolt", None, 4),
+        (4, 2, "corrected", "washer", "item_id, inspection_date", 0),
+        (5, 3, "corrected", "pin", "po_no", 0),
+        (6, None, "added", "lid", None, 9),
+        (7, None, "added", "rod", None, 8),
+        (None, 4, "withdrawn", "cap", None, -1),
+        (None, 5, "withdrawn", "rod", None, -2),
+    ]
+    assert cli.main(["receipt-corrections", "--export-no", "3", "--output", str(store.root)]) == 1
 
 
 @pytest.fixture(scope="module")
