@@ -7,16 +7,26 @@ from functools import reduce
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkConf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwise.llm.arrays import blocks, lists, runs, starts_of
-from leadwise.llm.qgram_filter import BLANK, Matches, PassageIndex, fold, folding_table
+from leadwise.llm.qgram_filter import (
+    BLANK,
+    INDEX_BYTES_PER_CHAR,
+    Matches,
+    PassageIndex,
+    fold,
+    folding_table,
+)
 from leadwise.llm.tables import hashed_part, parts_for, text_or_empty, without_ids, write_measured
-from leadwise.llm.workers import map_texts
+from leadwise.llm.workers import map_texts, worker_bytes
 from leadwise.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
+# At four bytes a character, the largest batch is a broadcast of 32 MB.
+LEAST_BATCH_CHARS, MOST_BATCH_CHARS = 1 << 19, 1 << 23
 MATCHES = (
     "doc_id long, item_id long, passage_no int, start long, end long, edits int, is_short boolean"
 )
@@ -53,11 +63,17 @@ class MatchRules:
             raise ValueError("need 0 < 2 * excerpt_chars <= passage_chars")
 
 
+def batch_chars_for(settings: SparkConf) -> int:
+    """How many characters of passages a task can index in half of its worker's memory."""
+    fitting = worker_bytes(settings) // (2 * INDEX_BYTES_PER_CHAR)
+    return min(max(fitting, LEAST_BATCH_CHARS), MOST_BATCH_CHARS)
+
+
 def find_passages(
     documents: DataFrame,
     benchmark: DataFrame,
     rules: MatchRules = MatchRules(),
-    batch_chars: int = 1 << 19,
+    batch_chars: int | None = None,
 ) -> DataFrame:
     """A row per document (`doc_id`, `text`) and passage of `benchmark` (`item_id`, `text`) in it.
 
@@ -66,7 +82,8 @@ def find_passages(
     `is_short` marks the matches of short items.
 
     The corpus is never shuffled: the passages go to it in batches of about `batch_chars`, one scan
-    for each, which also bounds what is broadcast.
+    for each, which also bounds what is broadcast. By default, batches are as large as the memory
+    of the executors allows (`batch_chars_for`). Their size has no effect on which passages match.
 
     Texts of any length are searched whole. Null texts and those without letters or digits match
     nothing. A repeated document is searched again, a repeated item counts once, other columns are
@@ -84,14 +101,20 @@ def find_passages(
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
 
     def scan_for(batch: pa.Table) -> DataFrame:
+        shared = spark.sparkContext.broadcast(batch)
+
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if len(batch):
-                search = _Search(batch, rules)
+            if len(shared.value):
+                search = _Search(shared.value, rules)
                 for block in blocks(batches, "text", BLOCK_BYTES):
                     yield from _search_block(block, search, table.value)
 
-        return materialize(map_texts(texts, scan, MATCHES), "matches")
+        try:
+            return materialize(map_texts(texts, scan, MATCHES), "matches")
+        finally:
+            shared.destroy()
 
+    batch_chars = batch_chars or batch_chars_for(spark.sparkContext.getConf())
     parts = parts_for(count * rules.passage_chars, batch_chars)
     part = hashed_part(parts, "item_id", "passage_no", "letters")
     scans = (scan_for(passages.where(part == number).toArrow()) for number in range(parts))

@@ -22,6 +22,8 @@ HITS_AT_ONCE = 1 << 21
 BANDS_AT_ONCE = 2048
 BLANK, NO_CHARACTER = ord(" "), 0
 COST = 1 << 12
+# What building a `PassageIndex` takes at most, per character of its passages.
+INDEX_BYTES_PER_CHAR = 256
 
 
 def folding_table() -> np.ndarray:
@@ -74,8 +76,9 @@ class _GramTable:
         order = np.argsort(keys := np.concatenate(grams))
         self.q, self.bits = q, len(keys).bit_length() + 4
         self.places = ((members[owner] << 32) - offsets)[order]
-        counts = np.bincount(self._slots(keys), minlength=1 << self.bits)
-        self.taken, self.edges = counts > 0, np.append(0, np.cumsum(counts)).astype(np.int32)
+        gaps = np.diff(self._slots(keys[order]), prepend=-1, append=1 << self.bits)
+        self.edges = np.repeat(np.arange(len(gaps), dtype=np.int32), gaps)
+        self.taken = self.edges[1:] > self.edges[:-1]
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - self.bits)).view(np.int64)

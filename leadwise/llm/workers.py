@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -18,6 +19,14 @@ BATCH_BYTES = 4 << 20
 Batches = Iterator[pa.RecordBatch]
 
 
+def worker_bytes(settings: SparkConf) -> int:
+    """The memory outside the heap that a cluster grants each core; 0 if its settings don't say."""
+    names = "spark.executor.pyspark.memory", "spark.executor.memoryOverhead"
+    own, shared = (settings._jconf.getSizeAsMb(name, "0") << 20 for name in names)
+    cores = int(settings.get("spark.executor.cores", "0"))
+    return cores and (own or shared) // cores
+
+
 def release_memory() -> None:
     """Hand the pages that Arrow and the C library no longer use back to the system."""
     pa.default_memory_pool().release_unused()

@@ -1,9 +1,11 @@
 """The q-gram filter and banded alignment, against a full edit-distance table."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark import SparkConf
 
 from leadwise.llm import decontamination, qgram_filter, queries
 from leadwise.llm.arrays import code_points
@@ -174,6 +176,31 @@ def test_reformatted_and_partial_leaks_are_found_and_odd_rows_pass(spark):
         MatchRules(edit_percent=80)
 
 
+@pytest.mark.parametrize(
+    ("executor", "chars"),
+    [
+        ({}, 1 << 19),
+        ({"pyspark.memory": "8g"}, 1 << 19),
+        ({"cores": "4", "memoryOverhead": "2048"}, 1 << 20),
+        ({"cores": "4", "memoryOverhead": "2048", "pyspark.memory": "8g"}, 1 << 22),
+        ({"cores": "1", "pyspark.memory": "64g"}, 1 << 23),
+    ],
+)
+def test_batches_grow_with_the_memory_of_a_worker(spark, executor, chars):
+    settings = [(f"spark.executor.{name}", value) for name, value in executor.items()]
+    assert decontamination.batch_chars_for(SparkConf(False).setAll(settings)) == chars
+
+
+def test_an_index_is_built_within_its_stated_memory():
+    # Just over a power of two of q-grams, where the table has the most slots for each.
+    passages = list(np.random.default_rng(0).integers(97, 123, (675, 200), np.uint32))
+    tracemalloc.start()
+    qgram_filter.PassageIndex(passages, 10, 60)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak <= 675 * 200 * qgram_filter.INDEX_BYTES_PER_CHAR
+
+
 def test_short_items_are_found_exactly_and_reported_apart(spark):
     question = "中国的首都是哪一座城市？答案是北京"
     items = small_table(spark, [(1, question), (2, "Yes."), (3, "YES"), (4, "北京")], ITEMS)
