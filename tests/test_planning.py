@@ -126,6 +126,7 @@ def test_inputs_are_checked_before_anything_is_written(spark, store, small_dir,
         ("what-if --factors 3", "quantity_what_if"),
         ("recall --grace-days 2 --prefixes M0 E", "saved_model_recall"),
         ("stoppage-risk --run-date 2026-04-01", "stoppage_risk"),
+        ("peg-orders --run-date 2026-03-02", "open_order_actions"),
         ("reschedule --from-extract", "rescheduled_requirements"),
         ("uploaded-requirements --from-extract", "uploaded_shortages"),
         ("uploaded-delays", "progress_without_calendar"),
