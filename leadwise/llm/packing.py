@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from leadwise.llm.arrays import blocks, starts_of, unroll
 from leadwise.llm.bin_completion import Bin, complete_bins
@@ -78,19 +78,36 @@ def pack(
     Each pool then hands its emptiest sequences on to a pool that `POOLS_MERGED` share, which packs
     them anew if that saves a sequence. This repeats until one pool is left.
 
-    Other columns are carried along, but for an earlier `sequence_id` or `offset`. Pieces of equal
-    length are placed in the order of `doc_id` and `piece`, and a repeated piece is placed again.
-    A length that is null or not from 1 to `capacity` is a `ValueError`.
+    Other columns are carried along, but for an earlier `sequence_id` or `offset`. Only numbers
+    enter the pools, so token ids of any size don't add to a task's memory. Pieces of equal length
+    are placed in the order of `doc_id` and `piece`, and a repeated piece is placed again. A length
+    that is null or not from 1 to `capacity` is a `ValueError`.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    settings = capacity, pool_pieces, steps_per_piece
+    pieces = pieces.drop("sequence_id", "offset")
+    if all(isinstance(field.dataType, NumericType) for field in pieces.schema):
+        return _placed(materialize(pieces, "pieces"), *settings)
+    row_no = _unused_name(pieces, "_row")
+    numbered = materialize(pieces.withColumn(row_no, F.monotonically_increasing_id()), "pieces")
+    placed = _placed(numbered.select(row_no, "doc_id", "piece", "length"), *settings)
+    # The places are hashed, so that the ids stream past them without being sorted.
+    places = placed.select(row_no, "sequence_id", "offset").hint("shuffle_hash")
+    return numbered.join(places, row_no).drop(row_no)
+
+
+def _unused_name(rows: DataFrame, stem: str) -> str:
+    return stem.ljust(max(map(len, rows.columns)) + 1, "_")
+
+
+def _placed(pieces: DataFrame, capacity: int, pool_pieces: int, steps_per_piece: int) -> DataFrame:
+    """`pack` a written table whose rows are narrow enough to pass through the pools whole."""
     total, fitting = pieces.agg(
         F.count("*"), F.count_if(F.col("length").between(1, capacity))
     ).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces don't have a length from 1 to {capacity}")
     pools = parts_for(total, pool_pieces)
-    # Longer than the name of any column that is carried along.
-    pool_no = "_pool".ljust(max(map(len, pieces.columns)) + 1, "_")
+    pool_no = _unused_name(pieces, "_pool")
     schema = StructType(pieces.schema.fields[:])
     schema.add("sequence_id", "long").add("offset", "long").add(pool_no, "integer")
 
