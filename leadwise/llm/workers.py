@@ -1,7 +1,7 @@
 """Running Arrow code in tasks so that memory doesn't grow from job to job.
 
 Spark reuses its Python workers, and their allocators keep freed pages. Left alone, every worker
-stays as large as the hungriest task that it ever ran. The same goes for Spark's driver.
+stays as large as the hungriest task that it ever ran. The same goes for Spark's JVMs.
 """
 
 import ctypes
@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -56,6 +57,17 @@ def release_driver_memory(spark: SparkSession) -> None:
         ask("invoke", "systemTrimNativeHeap", None, None)
 
 
+def release_executor_heaps(spark: SparkSession) -> None:
+    """Let the executors' heaps shrink to what is still in use, by a job with a task for each core.
+
+    A JVM seldom gives pages back except in a full collection. Without one, a heap that grew for one
+    step's sorts stays that large beside the Python workers of the next.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collect_garbage = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(cores, numPartitions=cores).select(collect_garbage).collect()
+
+
 def released(result: pa.Table) -> pa.Table:
     """Pass on a group's result, and release the memory that it took to work it out."""
     release_memory()

@@ -1,10 +1,18 @@
 """Batches of texts are bounded by their bytes, and no text is cut for it."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from leadwise.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, map_texts, release_driver_memory
+from leadwise.llm.workers import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    map_texts,
+    release_driver_memory,
+    release_executor_heaps,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +46,18 @@ def test_a_size_that_the_session_chose_is_kept(spark):
     assert batch_sizes(spark, 100, 100_000) == [100 * 100_000]
 
 
+def test_releasing_the_heaps_runs_a_full_collection(spark):
+    collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+
+    def full_collections() -> int:
+        old = (one for one in collectors if re.search("Old|MarkSweep", one.getName()))
+        return sum(one.getCollectionCount() for one in old)
+
+    before = full_collections()
+    release_executor_heaps(spark)
+    assert full_collections() > before
+
+
 def test_the_session_works_on_after_its_memory_is_released(spark):
     release_driver_memory(spark)
     assert spark.range(3).count() == 3
