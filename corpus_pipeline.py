@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from leadwise.llm import decontamination, jaccard_join, packing, queries, secret_scan, toxicity
 from leadwise.llm.starter_findings import starter_forest
 from leadwise.llm.tables import read_table
-from leadwise.llm.workers import release_driver_memory
+from leadwise.llm.workers import release_driver_memory, release_executor_heaps
 from leadwise.sources.scratch import materialize_steps
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def releasing_memory(stage: Stage) -> Stage:
-    """Free what planning and training left behind, both before and after a stage."""
+    """Free what the stage before left behind, and afterwards what planning and training did."""
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_executor_heaps(spark)
         release_driver_memory(spark)
         result = stage(spark, docs, sf_dir)
         release_driver_memory(spark)
