@@ -32,3 +32,15 @@ def audit_values(raw: DataFrame, table_name: str) -> DataFrame:
             for field in fields
         ),
     )
+
+
+def uncountable_rows(rows: DataFrame, table_name: str, column: str) -> DataFrame:
+    """The typed rows whose quantity in `column` is too large for `values.whole_units`."""
+    quantity = F.col(column)
+    return rows.where(quantity.isNotNull() & quantity.try_cast("long").isNull()).select(
+        F.lit(table_name).alias("table_name"),
+        "row_id",
+        "item_id",
+        F.lit(column).alias("column_name"),
+        quantity.alias("quantity"),
+    )

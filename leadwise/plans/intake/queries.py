@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from leadwise.operators import dictionary
-from leadwise.operators.audit import audit_values
+from leadwise.operators.audit import audit_values, uncountable_rows
 from leadwise.plans.datasets import PLAN_TABLES, RECEIPT_TABLES
 from leadwise.plans.intake import jobs
 from leadwise.session import side_by_side
@@ -14,6 +14,9 @@ from leadwise.sources.store import Store
 
 AUDITED_TABLES = (*RECEIPT_TABLES, *PLAN_TABLES, "process_log", "holidays")
 
+# The quantities that planning counts in whole units, by table.
+COUNTED_COLUMNS = {"item_master": "on_hand", "bom_lines": "required_qty", "po_lines": "order_qty"}
+
 
 def value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the exports against their schemas and count missing and invalid values per column."""
@@ -23,6 +26,20 @@ def value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
+def oversized_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported stock, need and order quantity beyond 64 bits, with the row to correct.
+
+    Planning stops at the first one that it meets. Rows that it never uses are listed too.
+    """
+    erp = ErpExport(spark, data_dir)
+    erp.require(*COUNTED_COLUMNS)
+    found = [
+        uncountable_rows(erp.read(table), table, column)
+        for table, column in COUNTED_COLUMNS.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def extract_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ERP tables are extracted as header and detail pairs, and which alone."""
     return dictionary.extract_targets(ErpExport(spark, data_dir).read("data_dictionary"))
