@@ -6,11 +6,12 @@ third of all documents costs one entry per block, and no task ever sees all docu
 
 There are as many shards as blocks, and a row for each pair would grow with the square of the
 corpus. So a block asks about at most `FAN_OUT` ranges of shards. While a range spans several,
-relays merge the questions of `FAN_OUT` askers about it, ask about its parts, and hand the answers
-back.
+relays merge the questions about it, ask about its parts, and hand the answers back. A relay serves
+as many askers as each of them has ranges, so it holds about as many tokens as one block.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -48,27 +49,37 @@ def profile_documents(
     total = texts.agg(F.sum(F.length("text") + 64)).first()[0]
     parts = max(parts_for(total, block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     by_block = texts.withColumn("block", hashed_part(parts, "doc_id", "text")).groupBy("block")
-    span = 1
-    while span * FAN_OUT < parts:
-        span *= FAN_OUT
+    fan_out, span = _routing(parts)
     questions = by_block.applyInArrow(
         lambda block: released(_ask(block, width, parts, span)), QUESTIONS
     )
-    answers = _answers(questions, span)
+    answers = _answers(questions, fan_out, span)
     return by_block.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda block, replies: released(_profile(block, replies, width, parts, percent)), PROFILES
     )
 
 
-def _answers(questions: DataFrame, span: int) -> DataFrame:
+def _routing(shards: int) -> tuple[int, int]:
+    """The fan-out of every step towards the shards, and how many of them a block's route spans.
+
+    It is the least that takes no more steps than `FAN_OUT` would. A wider one would leave the first
+    step with few routes, and their relays with much of the corpus.
+    """
+    steps = next(steps for steps in count(1) if FAN_OUT**steps >= shards)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**steps >= shards)
+    return fan_out, fan_out ** (steps - 1)
+
+
+def _answers(questions: DataFrame, fan_out: int, span: int) -> DataFrame:
     """An answer to each question, whose `route` stands for `span` shards."""
     if span == 1:
         return questions.groupBy("route").applyInArrow(_answer, ANSWERS)
-    narrower = span // FAN_OUT
-    relayed = questions.selectExpr("*", f"int(asker DIV {FAN_OUT}) AS relay")
+    narrower = span // fan_out
+    relayed = questions.selectExpr("*", f"int(asker DIV {fan_out}) AS relay")
     by_relay = relayed.groupBy("route", "relay")
     forwarded = by_relay.applyInArrow(lambda asked: _forward(asked, narrower), QUESTIONS)
-    replies = _answers(forwarded, narrower).selectExpr("*", f"int(route DIV {FAN_OUT}) AS wider")
+    answers = _answers(forwarded, fan_out, narrower)
+    replies = answers.selectExpr("*", f"int(route DIV {fan_out}) AS wider")
     return by_relay.cogroup(replies.groupBy("wider", "asker")).applyInArrow(_hand_back, ANSWERS)
 
 
@@ -97,6 +108,23 @@ def _joined(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), kind)
 
 
+def _packed_keys(keys: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Sorted runs of keys as cells of their gaps, byte by byte, so that the high bytes compress."""
+    firsts, gaps = starts_of(counts), np.diff(keys, prepend=keys[:1])
+    gaps[firsts] = keys[firsts]
+    parts = np.split(gaps.view(np.uint8).reshape(-1, keys.itemsize), firsts)[1:]
+    return pa.array([part.T.tobytes() for part in parts], pa.binary())
+
+
+def _asked_keys(questions: pa.Table, kind: type) -> np.ndarray:
+    """The `_packed_keys` of all questions, in their order."""
+    keys = []
+    for cell in questions["keys"]:
+        planes = np.frombuffer(cell.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+        keys.append(np.stack(planes, axis=1).view(kind).cumsum(dtype=kind))
+    return np.concatenate(keys)
+
+
 def _questions(keys: np.ndarray, counts: np.ndarray, asker: pa.Scalar, span: int) -> pa.Table:
     """Sorted keys, packed by route. A route to a single shard needn't repeat it in its keys."""
     routes = (keys >> np.uint64(32)).astype(np.int32) // span
@@ -105,7 +133,7 @@ def _questions(keys: np.ndarray, counts: np.ndarray, asker: pa.Scalar, span: int
         {
             "route": routes[firsts],
             "asker": pa.repeat(asker, len(per_route)),
-            "keys": _cut(keys if span > 1 else keys.astype(np.uint32), per_route),
+            "keys": _packed_keys(keys if span > 1 else keys.astype(np.uint32), per_route),
             "counts": _cut(counts.astype(np.uint32), per_route),
         }
     )
@@ -118,7 +146,7 @@ def _ask(block: pa.Table, width: int, shards: int, span: int) -> pa.Table:
 
 
 def _forward(questions: pa.Table, span: int) -> pa.Table:
-    keys, counter = np.unique(_joined(questions["keys"], np.uint64), return_inverse=True)
+    keys, counter = np.unique(_asked_keys(questions, np.uint64), return_inverse=True)
     totals = np.bincount(counter, _joined(questions["counts"], np.uint32))
     # A count only orders the tokens, and every document is told the same one.
     return _questions(keys, np.minimum(totals, 2**32 - 1), questions["relay"][0], span)
@@ -130,13 +158,13 @@ def _replies(questions: pa.Table, bands: np.ndarray) -> pa.Table:
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    counter = np.unique(_joined(questions["keys"], np.uint32), return_inverse=True)[1]
+    counter = np.unique(_asked_keys(questions, np.uint32), return_inverse=True)[1]
     totals = np.bincount(counter, _joined(questions["counts"], np.uint32))
     return _replies(questions, np.frexp(totals)[1].astype(np.int8)[counter])
 
 
 def _hand_back(questions: pa.Table, replies: pa.Table) -> pa.Table:
-    counter = np.unique(_joined(questions["keys"], np.uint64), return_inverse=True)[1]
+    counter = np.unique(_asked_keys(questions, np.uint64), return_inverse=True)[1]
     return _replies(questions, _joined(replies.sort_by("route")["bands"], np.int8)[counter])
 
 

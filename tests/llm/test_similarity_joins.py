@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from leadwise.llm import embedding_join, jaccard_join, plain_sql, queries, shingle_index, tables
@@ -115,6 +116,28 @@ def test_counts_are_the_same_through_any_number_of_relays(spark, monkeypatch):
     assert physical_plan(relayed).count("FlatMapCoGroups") >= 3 and tuples(relayed) == direct
 
 
+@pytest.mark.parametrize("block_count", [33, 50])
+def test_a_relay_holds_about_as_many_tokens_as_a_block(spark, monkeypatch, block_count):
+    chance, forward = random.Random(12), shingle_index._forward
+    texts = [" ".join(made_up_words(chance, 24)).encode() for _ in range(50 * block_count)]
+    block_bytes = math.ceil(sum(len(text) + 64 for text in texts) / block_count)
+    block_tokens = 50 * 20
+
+    def bounded_forward(questions, span):
+        held = sum(map(len, questions["counts"].to_pylist())) // 4
+        if held > 2 * block_tokens:
+            raise MemoryError(f"a relay holds {held} tokens")
+        return forward(questions, span)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(shingle_index, "FAN_OUT", 32)
+    monkeypatch.setattr(shingle_index, "_forward", bounded_forward)
+    rows = small_table(spark, enumerate(texts), "doc_id long, text binary")
+    profiles = shingle_index.profile_documents(rows, 5, 75, block_bytes)
+    assert physical_plan(profiles).count("FlatMapCoGroups") >= 2
+    assert tuples(profiles, "doc_id", "size") == [(at, 20) for at in range(len(texts))]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (4, None), (5, None), (6, "c")]
     kept = jaccard_join.keep_one_per_group(table := documents(spark, rows))
