@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leadwise.llm.components import write_components
 from leadwise.llm.shingle_index import BLOCK_BYTES, profile_documents
 from leadwise.llm.tables import Written, bytes_or_empty, hashed_part, look_up, write_measured
+from leadwise.session import release_shuffles
 from leadwise.sources.scratch import materialize_steps
 
 # The documents that share a signature are split into tiles of at most about this many.
@@ -39,6 +40,7 @@ def near_duplicate_groups(
     def steps() -> DataFrame:
         profiled = profile_documents(texts, width, percent, block_bytes)
         profiles, _, _, [linkable_count] = write_measured(profiled, "profiles", F.count("digest"))
+        release_shuffles(documents.sparkSession)
         linkable = profiles.where("digest IS NOT NULL").withColumnRenamed("doc_id", "node")
         copies = _exact_copies(linkable.select("node", "digest"))
         sets = linkable.join(copies.for_join(), ["node", "digest"], "left_anti")
