@@ -123,7 +123,9 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     `deviation` is the vector's exact squared distance from the mean, times the square of their
     number `n`; it is null if that exceeds 64 bits. A vector whose codes do is unusable.
     """
-    code = f"try_add(floor({CODE_STEPS} * double(entry)), {ZERO_CODE})"
+    # `floor` would turn NaN and the infinities into ordinary whole numbers.
+    finite = "IF(abs(double(entry)) < double('inf'), double(entry), NULL)"
+    code = f"try_add(floor({CODE_STEPS} * {finite}), {ZERO_CODE})"
     vectors = read_table(spark, sf_dir, "embeddings").selectExpr(
         "vec_id", f"transform(embedding, entry -> {code}) AS embedding"
     )

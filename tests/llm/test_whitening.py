@@ -75,6 +75,18 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     assert result.isEmpty() and "identity_error" in result.columns
 
 
+@pytest.mark.parametrize("odd", [math.nan, -math.inf, math.inf, None])
+def test_a_vector_with_a_non_finite_entry_gets_no_codes(spark, tmp_path, odd):
+    good = [[0.0, 1.0], [0.5, -1.0], [2.0, 0.25]]
+    embeddings(spark, [*good, [odd, 1.0]]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    codes = np.floor(64 * np.array(good)).astype(int)
+    deviations = ((3 * codes - codes.sum(axis=0)) ** 2).sum(axis=1)
+    result = queries.whitened_embeddings(spark, str(tmp_path))
+    assert tuples(result, "vec_id", "component", "n", "deviation") == [
+        (at, component, 3, deviations[at]) for at in range(3) for component in (1, 2)
+    ]
+
+
 def test_sample_embeddings(spark, small_dir):
     rows = sorted(sample_rows(small_dir, "embeddings"), key=lambda row: row["vec_id"])
     codes = np.floor(64 * np.array([row["embedding"] for row in rows])).astype(int) + 1_000_000
