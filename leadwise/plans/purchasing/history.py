@@ -108,7 +108,7 @@ class ReceiptHistory:
         keyed = lines.selectExpr(f"{export_no} AS export_no", "row_id AS line_no", *LINE_VALUES)
         checked, compared = Observation(), Observation()
         strays = F.count_if(~coverage.holds()).alias("strays")
-        export = materialize(keyed.observe(checked, strays), "export")
+        export = materialize(keyed.observe(checked, strays, F.count("*").alias("lines")), "export")
         if count := checked.get["strays"]:
             raise InputError(f"{count} lines of the export lie outside {coverage}")
 
@@ -118,7 +118,9 @@ class ReceiptHistory:
         unmatched = materialize(unmatched.observe(compared, *sides), "unmatched")
         counts = compared.get["added"], compared.get["withdrawn"]
         if any(counts) or latest.get("coverage") != repr(coverage):
-            added = export.join(unmatched.where("is_new"), LINE_KEY, "semi")
+            added = export
+            if compared.get["added"] < checked.get["lines"]:
+                added = export.join(unmatched.where("is_new"), LINE_KEY, "semi")
             # Sorted files let the next load skip the dates that it doesn't cover.
             added = added.sortWithinPartitions("inspection_date")
             withdrawn = unmatched.where("NOT is_new").select(LINE_KEY)
@@ -162,9 +164,9 @@ def sync_receipt_export(
     counts = history.load_csv(path, coverage)
     log.info("the export adds %d receipt lines and withdraws %d", *counts)
     with short_lived_scratch(store.spark):
-        lines = history.current_lines()
+        lines, purchased = datasets.thinned_to_purchased(history.current_lines(), erp, rules)
         facts = book.facts(lines) if book else datasets.facts(erp, lines)
-        eligible = cleaning.eligible_receipts(facts, datasets.purchased(erp, rules), rules)
+        eligible = cleaning.eligible_receipts(facts, purchased, rules)
         clean = cleaning.kept(datasets.screen(eligible, item_history.HISTORY_COLUMNS, rules))
         store.write(LOOKUP, item_history.item_lookup(materialize(clean, "history")))
     return history.read()

@@ -11,12 +11,14 @@ import pytest
 
 from leadwise import cli
 from leadwise.errors import InputError, MissingInput
+from leadwise.operators import identity
 from leadwise.operators.identity import paired_rows, unmatched_rows
 from leadwise.plans.forecasting.jobs import LOOKUP
 from leadwise.plans.purchasing.history import LINE_VALUES, Coverage, ReceiptHistory
 from leadwise.session import small_table
 from leadwise.sources.store import Store
 from tests.support import altered_export, assert_same_rows, stated, tuples
+from tests.test_query_plans import physical_plan
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
@@ -44,6 +46,14 @@ def test_the_last_copies_of_a_surplus_are_the_unmatched_ones(spark, many_slices)
     assert tuples(unmatched_rows(new, old, ["a", "b", "c"], ["at"])) == sorted(expected)
 
 
+def test_rows_with_nothing_to_match_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(identity, "materialize", lambda rows, label: rows)
+    new = spark.range(4).selectExpr("id AS at", "string(id % 2) AS a")
+    unmatched = unmatched_rows(new, new.where("false"), ["a"], ["at"])
+    assert "Exchange" not in physical_plan(unmatched)
+    assert tuples(unmatched) == [(at, True) for at in range(4)]
+
+
 def test_exports_add_and_withdraw_only_within_their_dates(spark, store, monkeypatch):
     history, nut = ReceiptHistory(store), ("nut", 5.0, FEBRUARY)
     first = lines(spark, ("bolt", 1.0, JANUARY), nut, nut, nut, ("pin", None, FEBRUARY))
