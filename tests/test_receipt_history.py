@@ -54,6 +54,20 @@ def test_rows_with_nothing_to_match_are_not_shuffled(spark, monkeypatch):
     assert tuples(unmatched) == [(at, True) for at in range(4)]
 
 
+def test_only_repeated_contents_are_looked_up_again(spark, monkeypatch):
+    join_on, joined = identity.join_on, []
+
+    def counting_join(rows, *more):
+        joined.append(rows.count())
+        return join_on(rows, *more)
+
+    monkeypatch.setattr(identity, "join_on", counting_join)
+    new = spark.range(1000).selectExpr("id AS at", "string(least(id, 997)) AS a")
+    old = spark.range(500, 998).selectExpr("id AS at", "string(id) AS a")
+    unmatched = tuples(unmatched_rows(new, old, ["a"], ["at"]))
+    assert unmatched == [(at, True) for at in (*range(500), 998, 999)] and max(joined) < 50
+
+
 def test_exports_add_and_withdraw_only_within_their_dates(spark, store, monkeypatch):
     history, nut = ReceiptHistory(store), ("nut", 5.0, FEBRUARY)
     first = lines(spark, ("bolt", 1.0, JANUARY), nut, nut, nut, ("pin", None, FEBRUARY))
