@@ -59,6 +59,13 @@ def test_a_bloom_filter_loses_no_key_at_any_size(spark, max_bytes, most_false):
     assert BloomFilter.of(rows.where("false"), "key", 0).thin_out(rows).isEmpty()
 
 
+def test_a_bloom_filter_cleans_its_key_only_once(spark):
+    rows = spark.range(100).selectExpr("regexp_replace(string(id), '0', 'x') AS key")
+    passed = BloomFilter.of(rows, "key", 100).thin_out(rows)
+    plan = passed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1 and passed.columns == ["key"] and passed.count() == 100
+
+
 def shuffled_rows(rows) -> int:
     """Run a query and add up the rows that its joins' and aggregations' shuffles wrote."""
     rows.collect()
