@@ -6,6 +6,7 @@ import pytest
 
 from leadwise.cli import named_queries
 from leadwise.operators import delivery_risk, item_history, replenishment
+from leadwise.operators.joins import join_on
 from leadwise.plans import datasets
 from leadwise.sources.erp import ErpExport
 
@@ -67,6 +68,15 @@ def test_headers_are_shuffled_once_for_both_versions_and_join(spark, small_dir,
         assert physical_plan(datasets.facts(erp)).count("ENSURE_REQUIREMENTS") <= 7
 
 
+def test_a_join_shuffles_nothing_but_the_columns_of_its_sides(spark, with_settings):
+    rows = spark.range(9).selectExpr("string(nullif(id, 0)) AS key", "id AS own")
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_on(rows, rows.toDF("key", "theirs"), "key")
+        widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", physical_plan(joined))
+        assert widths == ["2", "2"]
+        assert sorted(joined.collect()) == [(str(at), at, at) for at in range(1, 9)]
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, unbroken_lineage):
     clean = datasets.clean(ErpExport(spark, small_dir), *item_history.HISTORY_COLUMNS)
     lists = delivery_risk.risk_lists(delivery_risk.item_delay_stats(clean))
